@@ -1,8 +1,8 @@
-"""Submitting independent Spark actions together."""
+"""Submitting independent Spark actions together, so that they share the cluster."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,13 +10,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 10
 
 
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run `action` on all items at once, so that small jobs share the cluster instead of queuing.
+    """Run `action` on all items at once.
 
     Results keep the order of the items. The first failure is raised once all actions have ended.
     """
@@ -24,3 +24,8 @@ def map_concurrently(
         # Each wrapper carries its own copy of the caller's job group and tags.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run different actions at once, and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -66,3 +66,13 @@ def money_sum(column: Column | str) -> Column:
 def or_zero(column: Column | str) -> Column:
     """The value, or 0 of the same type in place of null."""
     return F.coalesce(column, F.lit(0))
+
+
+def wide(integer: Column) -> Column:
+    """An integer as a decimal, whose sums and products have room where a bigint would overflow."""
+    return integer.cast("decimal(19,0)")
+
+
+def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
+    """The nearest value between two limits."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

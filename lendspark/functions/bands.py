@@ -15,7 +15,7 @@ def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None
     return chain.otherwise(otherwise)
 
 
-def band_below(value: Column, limits: Mapping[str, int | float], otherwise: str) -> Column:
+def band_below(value: Column, limits: Mapping[str, object], otherwise: str) -> Column:
     """The first label whose limit the value stays below. Null values get `otherwise` too."""
     return first_match(((value < limit, label) for label, limit in limits.items()), otherwise)
 

@@ -25,3 +25,8 @@ def month_number(day: Column) -> Column:
 def month_start(number: Column) -> Column:
     """Midnight on the first day of the month with this `month_number`."""
     return F.add_months(F.lit("0000-01-01").cast("date"), number).cast("timestamp_ntz")
+
+
+def months_later(month: Column, months: Column | int) -> Column:
+    """Midnight on the first day of a later month, or of an earlier one for negative `months`."""
+    return month_start(month_number(month) + months)

@@ -1,0 +1,49 @@
+"""Made-up values that depend only on a seed and a row number, never on partitioning or retries."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lendspark.functions.bands import first_match
+
+
+@dataclass(frozen=True)
+class Draws:
+    """A source of values for rows that are numbered in the column `n`."""
+
+    seed: int
+
+    def among(self, name: str, count: Column | int) -> Column:
+        """A uniform number from 1 to `count`. Draws of different names are independent."""
+        return F.pmod(F.xxhash64(F.lit(self.seed), F.lit(name), "n"), count) + 1
+
+    def between(self, name: str, lowest: Column | int, highest: Column | int) -> Column:
+        """A uniform 32-bit integer, both ends included."""
+        return (lowest - 1 + self.among(name, highest - lowest + 1)).cast("int")
+
+    def by_shares(
+        self, name: str, shares: Mapping[str, int], cycle: tuple[int, int] | None = None
+    ) -> Column:
+        """A category, given the percentage of each.
+
+        A `cycle` of (stride, offset) walks through the hundred percent in a fixed order, so that
+        every hundred rows have exactly these shares. Without one, each row is drawn on its own.
+        """
+        place = (F.col("n") * cycle[0] + cycle[1]) % 100 if cycle else self.between(name, 0, 99)
+        limits = accumulate(shares.values())
+        return first_match((place < limit, category) for category, limit in zip(shares, limits))
+
+
+def in_turn(values: Sequence[str], stride: int = 1) -> Column:
+    """The values one after the other as `n` rises, starting over after the last."""
+    return F.get(F.lit(list(values)), (F.col("n") * stride % len(values)).cast("int"))
+
+
+def numbered(prefix: str, digits: int, number: Column) -> Column:
+    """An id such as 'APP-000042'. It grows beyond `digits` if the number needs more."""
+    text = number.cast("string")
+    padded = F.lpad(text, F.greatest(F.length(text), F.lit(digits)), "0")
+    return F.concat(F.lit(prefix), padded)

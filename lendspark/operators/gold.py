@@ -1,5 +1,7 @@
 """The gold layer: loan performance, one view per customer, and the monthly portfolio summary."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from lendspark.functions.arithmetic import (
 )
 from lendspark.functions.bands import first_match
 from lendspark.operators.relational import lookup
+from lendspark.operators.silver import approved
 
 # Payment health: the full score, the penalties, and the repaid percentage that avoids the second.
 FULL_HEALTH = 100
@@ -57,57 +60,67 @@ PAYMENT_SUMS = {
     "total_late_fees": "Late Fee",
 }
 PAYMENT_COUNTS = {"late_payment_count": "Late Fee", "repayment_count": "Repayment"}
+ALL_TOTALS = (*PAYMENT_SUMS, *PAYMENT_COUNTS, "last_payment_date")
+HEALTH_TOTALS = ("total_repaid", "late_payment_count")
 
 
-def loan_performance(applications: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Every approved loan with its payment totals, repayment ratio and payment health score."""
-    return add_payments(unpaid_loans(applications), payment_totals(transactions))
+def loan_performance(
+    applications: DataFrame, transactions: DataFrame, totals: Sequence[str] = ALL_TOTALS
+) -> DataFrame:
+    """Every approved loan with its payment totals, repayment ratio and payment health score.
 
+    Asking for fewer `totals` leaves out the columns that depend on the others.
+    """
+    loans = approved(applications).select(*LOAN_COLUMNS)
+    return with_payments(loans, payment_totals(transactions, totals)) if totals else loans
 
-def approved(applications: DataFrame) -> DataFrame:
-    """The applications that became loans."""
-    return applications.where(F.col("status") == "Approved")
 
+def payment_totals(transactions: DataFrame, totals: Sequence[str] = ALL_TOTALS) -> DataFrame:
+    """One row per loan with the totals of its cleaned transactions. Works on a stream as well.
 
-def unpaid_loans(applications: DataFrame) -> DataFrame:
-    """The performance rows of all approved loans before their first transaction."""
-    loans = approved(applications).select(
-        *LOAN_COLUMNS,
-        *(F.lit(0).cast(MONEY_TOTAL).alias(name) for name in PAYMENT_SUMS),
-        *(F.lit(0).cast("bigint").alias(name) for name in PAYMENT_COUNTS),
-        F.lit(None).cast("date").alias("last_payment_date"),
-    )
-    return _with_scores(loans)
+    Types of transaction that add to none of the totals are dropped at the scan, and a busy loan is
+    summed up before the shuffle.
+    """
+    if "last_payment_date" not in totals:
+        types = sorted({(PAYMENT_SUMS | PAYMENT_COUNTS)[name] for name in totals})
+        transactions = transactions.where(F.col("transaction_type").isin(types))
+    by_loan = transactions.groupBy(F.col("loan_id").alias("application_id"))
+    return by_loan.agg(*(payment_total(name).alias(name) for name in totals))
 
 
-def payment_totals(transactions: DataFrame) -> DataFrame:
-    """What cleaned transactions add to each loan. A busy loan is summed up before the shuffle."""
+def payment_total(name: str, counted: Column | bool = True) -> Column:
+    """Aggregate: one of `ALL_TOTALS`, over the transactions that are `counted`."""
     kind = F.col("transaction_type")
-    return transactions.groupBy(F.col("loan_id").alias("application_id")).agg(
-        *(
-            F.sum(F.when(kind == wanted, F.col("amount"))).alias(f"new_{name}")
-            for name, wanted in PAYMENT_SUMS.items()
-        ),
-        *(
-            F.count_if(kind == wanted).alias(f"new_{name}")
-            for name, wanted in PAYMENT_COUNTS.items()
-        ),
-        F.max("transaction_date").alias("new_last_payment_date"),
-    )
+    if name in PAYMENT_SUMS:
+        return money_sum(F.when((kind == PAYMENT_SUMS[name]) & counted, F.col("amount")))
+    if name in PAYMENT_COUNTS:
+        return F.count_if((kind == PAYMENT_COUNTS[name]) & counted)
+    return F.max(F.when(F.lit(counted), F.col("transaction_date")))
 
 
-def add_payments(loans: DataFrame, totals: DataFrame, *, touched_only: bool = False) -> DataFrame:
-    """Add `payment_totals` to performance rows and renew their ratio and score.
+def with_payments(loans: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
+    """Give loans their `payment_totals`, and the ratio and score that follow from these."""
+    amounts_and_counts = [name for name in PAYMENT_SUMS | PAYMENT_COUNTS if name in totals.columns]
+    joined = lookup(loans, totals, "application_id", how)
+    joined = joined.withColumns({name: or_zero(name) for name in amounts_and_counts})
+    return with_scores(joined) if set(HEALTH_TOTALS) <= set(totals.columns) else joined
 
-    With `touched_only`, loans without new transactions are left out.
-    """
-    joined = lookup(loans, totals, "application_id", "inner" if touched_only else "left")
-    updates = {name: F.col(name) + or_zero(f"new_{name}") for name in PAYMENT_SUMS | PAYMENT_COUNTS}
-    updates["last_payment_date"] = F.greatest("last_payment_date", "new_last_payment_date")
-    return _with_scores(joined.withColumns(updates)).select(loans.columns)
+
+def add_payments(loans: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The performance rows of the loans that further transactions touch, brought up to date."""
+    added = payment_totals(transactions).withColumnsRenamed(
+        {name: f"added_{name}" for name in ALL_TOTALS}
+    )
+    updates = {
+        name: F.col(name) + or_zero(f"added_{name}") for name in PAYMENT_SUMS | PAYMENT_COUNTS
+    }
+    updates["last_payment_date"] = F.greatest("last_payment_date", "added_last_payment_date")
+    touched = lookup(loans, added, "application_id", "inner")
+    return with_scores(touched.withColumns(updates)).select(loans.columns)
 
 
-def _with_scores(loans: DataFrame) -> DataFrame:
+def with_scores(loans: DataFrame) -> DataFrame:
+    """Work out each loan's repayment ratio and payment health from its `HEALTH_TOTALS`."""
     repaid, late_payments = F.col("total_repaid"), F.col("late_payment_count")
     return loans.withColumns(
         {
@@ -154,6 +167,15 @@ def with_customer(
     return lookup(rows, customers.select("customer_id", *columns), "customer_id", how)
 
 
+def with_segment(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add industry and state to totals that are down to a few rows per customer.
+
+    No key is hot any more, so a plain join will do, and it reuses the customers' partitioning.
+    """
+    segments = customers.select("customer_id", "industry", "state")
+    return per_customer.join(segments, "customer_id", "left")
+
+
 def customer_360(customers: DataFrame, loans: DataFrame) -> DataFrame:
     """Every cleaned customer with loan totals, means and a risk category."""
     per_customer = loans.groupBy("customer_id").agg(
@@ -203,7 +225,7 @@ def portfolio_summary(applications: DataFrame, customers: DataFrame) -> DataFram
         return rounded_ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_count"), places)
 
     return (
-        with_customer(per_customer, customers, "industry", "state")
+        with_segment(per_customer, customers)
         .groupBy(*SUMMARY_DIMENSIONS)
         .agg(
             F.sum("applications").alias("total_applications"),
@@ -216,3 +238,17 @@ def portfolio_summary(applications: DataFrame, customers: DataFrame) -> DataFram
             rounded_percent(F.sum("approvals"), F.sum("applications")).alias("approval_rate"),
         )
     )
+
+
+def application_volumes(
+    applications: DataFrame, customers: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Rows whose counts add up to those of `portfolio_summary` along some of its dimensions.
+
+    This costs less than the summary, and reads the customers only for industry or state.
+    """
+    own = [name for name in by if name in applications.columns]
+    counts = F.count("*").alias("total_applications"), F.sum("is_approved").alias("total_approvals")
+    if len(own) == len(by):
+        return applications.groupBy(*own).agg(*counts)
+    return with_segment(applications.groupBy("customer_id", *own).agg(*counts), customers)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 _KEY_HASH = "_key_hash"
+_OTHER_KEY = "_other_key"
 
 
 def lookup(
@@ -33,20 +34,29 @@ def lookup(
 
 
 def left_join_many(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """A left join in which a key may be hot on either side.
+    """A left join in which a key may be hot on either side. Null keys match nothing.
 
     Spark cannot split the right side of a left join, but it can split both sides of an inner join.
-    So the matches come from an inner join, and the rows without a match are added to them.
+    So every key without details is given one row of nulls, and an inner join does the rest.
+    Finding those keys shuffles nothing but the distinct keys of each task.
     """
-    matched = rows.join(details, key)
-    unmatched = lookup(rows, details.select(key).distinct(), key, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    details = details.where(F.col(key).isNotNull())
+    keys_without_details = (
+        rows.select(key, F.lit(False).alias("has_details"))
+        .union(details.select(key, F.lit(True)))
+        .groupBy(key)
+        .agg(F.bool_or("has_details").alias("has_details"))
+        .where(~F.col("has_details"))
+        .select(key)
+    )
+    padded = stack([details, keys_without_details]).withColumnRenamed(key, _OTHER_KEY)
+    return rows.join(padded, F.col(key).eqNullSafe(F.col(_OTHER_KEY))).drop(_OTHER_KEY)
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `other`. Null counts as a key like any other."""
-    wanted = other.select(F.col(key).alias("_wanted")).distinct()
-    return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+    wanted = other.select(F.col(key).alias(_OTHER_KEY)).distinct()
+    return rows.join(wanted, F.col(key).eqNullSafe(F.col(_OTHER_KEY)), "left_semi")
 
 
 def ascending(*columns: str | Column) -> list[Column]:
@@ -63,6 +73,15 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
+def over_all_groups(aggregate: Column) -> Column:
+    """An aggregate of all rows, repeated in each of them.
+
+    This runs in one task, so it is only for reports that are already down to one row per month or
+    category.
+    """
+    return aggregate.over(Window.partitionBy())
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns match by name, and are null where a frame lacks them."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -74,8 +93,15 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
     return stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A few constant rows under a schema given as DDL. Arrow spares them the Python workers."""
-    schema = T.StructType.fromDDL(columns)
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str
+) -> DataFrame:
+    """A few constant rows. Going through Arrow spares them the Python workers."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty frame with these columns."""
+    return literal_rows(spark, [], schema)

@@ -1,9 +1,12 @@
 """The silver layer: cleaned customers, enriched applications and validated transactions."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendspark.functions.bands import band_below
+from lendspark.functions.bands import band_below, first_match
+from lendspark.functions.dates import zoneless
 from lendspark.operators.relational import ascending, left_join_many
 from lendspark.sources.schemas import SCHEMAS
 
@@ -14,6 +17,10 @@ REVENUE_BANDS = {"Micro": 500_000, "Small": 2_000_000, "Medium": 10_000_000}
 EMPLOYEE_BANDS = {"1-4": 5, "5-19": 20, "20-99": 100}
 AMOUNT_CATEGORIES = {"Small": 1_000, "Medium": 10_000, "Large": 100_000}
 
+# The lowest credit score of each risk tier but the riskiest.
+TIER_FLOORS = {"Low": 750, "Medium": 650, "High": 550}
+RISKIEST_TIER = "Very High"
+
 ASSESSMENT_COLUMNS = (
     "credit_score",
     "risk_tier",
@@ -45,6 +52,20 @@ def latest_valid_versions(raw_customers: DataFrame) -> DataFrame:
     )
 
 
+def latest_valid_versions_so_far(raw_customers: DataFrame) -> DataFrame:
+    """`latest_valid_versions` as an aggregate, which unlike a window can run on a stream."""
+    details = [name for name in SCHEMAS["raw_customers"].names if name != "customer_id"]
+    age = zoneless(datetime.max) - F.col("created_at")
+    # Structs sort nulls first, so every key is preceded by whether it is null.
+    keys = [part for key in (age, *map(F.col, details)) for part in (key.isNull(), key)]
+    return (
+        raw_customers.where(has_valid_business_number())
+        .groupBy("customer_id")
+        .agg(F.min(F.struct(*keys)).alias("latest"))
+        .select("customer_id", *(f"latest.{name}" for name in details))
+    )
+
+
 def has_valid_business_number() -> Column:
     """Whether a raw profile's business number has the right length."""
     return F.length("abn") == BUSINESS_NUMBER_LENGTH
@@ -66,6 +87,22 @@ def standing_applications(raw_applications: DataFrame) -> DataFrame:
     return raw_applications.where(F.col("status") != "Withdrawn")
 
 
+def approved(applications: DataFrame) -> DataFrame:
+    """The applications that became loans."""
+    return applications.where(F.col("status") == "Approved")
+
+
+def pending(applications: DataFrame) -> DataFrame:
+    """The applications that await a decision."""
+    return applications.where(F.col("status") == "Pending")
+
+
+def tier_of_score(score: Column) -> Column:
+    """The risk tier that a credit score falls in, null without a score."""
+    floors = [(score >= floor, tier) for tier, floor in TIER_FLOORS.items()]
+    return first_match([*floors, (score.isNotNull(), RISKIEST_TIER)])
+
+
 def application_month() -> Column:
     """The first day of the month in which an application was made."""
     return F.trunc("application_date", "month")

@@ -16,29 +16,39 @@ class SourceError(ValueError):
     """A source table is missing or does not fit its declared schema."""
 
 
+def source_path(folder: str, name: str) -> str:
+    """Where a source table lies in a landing folder."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a source table with its declared columns and types. Names match in any case."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(source_path(folder, name))
 
 
 def stream_source(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a source table's files as they land, with its declared columns and types."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark ignores a file that is a week older than the newest one, however new to it.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern matches a single file as well.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(source_path(folder, f"{{{name}}}"))
 
 
 def check_source(spark: SparkSession, folder: str, name: str) -> None:
     """Raise `SourceError` unless the table exists and has all declared columns in fitting types."""
     try:
-        found = spark.read.parquet(f"{folder}/{name}.parquet").schema
+        found = spark.read.parquet(source_path(folder, name)).schema
     except AnalysisException as error:
         raise SourceError(f"{name}: no readable table in {folder}") from error
+    check_schema(found, name)
+
 
+def check_schema(found: T.StructType, name: str) -> None:
+    """Raise `SourceError` unless `found` has all declared columns of a table in fitting types."""
     types = {field.name.lower(): field.dataType for field in found}
     problems = []
     for field in SCHEMAS[name]:

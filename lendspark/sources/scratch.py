@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +12,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def scratch_path(spark: SparkSession) -> str:
     """A new path under the cluster's shared folder.
 
-    Only a local session that names no such folder falls back on the machine's temporary one.
+    Only a session on a single machine that names no such folder falls back on a temporary one.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
+        shared = _temporary_folder().name
     return f"{shared.rstrip('/')}/lendspark-{uuid.uuid4().hex}"
 
 
@@ -31,3 +32,9 @@ def stage(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """This process's own folder, which goes away when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="lendspark-", ignore_cleanup_errors=True)

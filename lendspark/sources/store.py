@@ -8,6 +8,7 @@ from lendspark.concurrency import map_concurrently
 from lendspark.sources.files import Folder
 from lendspark.sources.scratch import scratch_path
 from lendspark.sources.tables import Table
+from lendspark.sources.versions import Versions
 
 # Default namespaces.
 RAW = "raw"
@@ -28,32 +29,34 @@ class Store:
 
     def create_namespace(self, namespace: str) -> None:
         """Make the namespace if it is absent."""
-        Folder(self.spark, f"{self.root}/{folder_name(namespace)}").create()
+        Folder(self.spark, self._path(namespace)).create()
 
     def table(self, namespace: str, name: str) -> Table:
         """The table of this name, whether or not it has been written yet."""
-        return Table(self.spark, f"{self.root}/{folder_name(namespace)}/{folder_name(name)}")
-
-    def tables(self) -> dict[tuple[str, str], Table]:
-        """Every stored table, by namespace and name."""
-        found = {
-            (namespace, name): self.table(namespace, name)
-            for namespace in sorted(Folder(self.spark, self.root).names())
-            for name in sorted(Folder(self.spark, f"{self.root}/{namespace}").names())
-        }
-        return {names: table for names, table in found.items() if table.exists()}
-
-    def deliver(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace each report under its name, and return them as stored."""
+        return Table(self.spark, self._path(namespace, name))
+
+    def model(self, name: str) -> Versions:
+        """Where the fitted model of this name is kept."""
+        return Versions(self.spark, self._path(MODELS, name))
+
+    def replace(self, namespace: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables at the same time, and return them as stored."""
 
         def write(name: str) -> DataFrame:
-            return self.table(REPORTS, name).replace(reports[name])
+            return self.table(namespace, name).replace(tables[name])
 
-        return dict(zip(reports, map_concurrently(self.spark, write, reports)))
+        return dict(zip(tables, map_concurrently(self.spark, write, tables)))
+
+    def deliver(self, **reports: DataFrame) -> dict[str, DataFrame]:
+        """Replace each report under its name, and return them as stored."""
+        return self.replace(REPORTS, reports)
 
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream records its progress, beside the tables that it keeps."""
-        return f"{self.root}/_checkpoints/{folder_name(stream)}"
+        return self._path("_checkpoints", stream)
+
+    def _path(self, *names: str) -> str:
+        return "/".join([self.root, *map(folder_name, names)])
 
 
 def folder_name(name: str) -> str:

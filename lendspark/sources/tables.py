@@ -1,31 +1,18 @@
-"""Parquet tables that a stopped job never leaves half written.
+"""Parquet tables that jobs can replace, append to and upsert into, and safely do so again."""
 
-Spark's overwrite mode deletes the old files before it writes the new ones. Here every write goes
-to a new numbered folder instead, and counts only once a small manifest has been added to it::
-
-    gold_loan_performance/version=1/   a full build
-    gold_loan_performance/version=2/   a stopped write: no manifest, so it is never read
-    gold_loan_performance/version=3/   an upsert: only the rows of the keys that it changed
-
-Nothing is ever deleted. A table takes one writer at a time and any number of readers.
-"""
-
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendspark.sources.files import Folder
+from lendspark.sources.versions import VERSION, Versions
 
-UPSERTS_BEFORE_COMPACTION = 16
+UPSERTS_BEFORE_REWRITE = 16
 
-_MANIFEST = "_manifest.json"
 _FILE_SINK_LOG = "_spark_metadata"
-_VERSION = "version"
 _REMOVED = "_removed"
 
 
@@ -36,7 +23,7 @@ class Delivery(NamedTuple):
     number: int = 0
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Manifest:
     """The versions that make up a table, and the latest delivery taken from each sender."""
 
@@ -52,36 +39,35 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+        self._versions = Versions(spark, path)
+        self.path = self._versions.path
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._manifest() is not None or self._folder.contains(_FILE_SINK_LOG)
-
-    def has_taken(self, delivery: Delivery | None) -> bool:
-        """Whether the write of this name has completed before."""
-        manifest = self._manifest() if delivery else None
-        if manifest is None or delivery.sender not in manifest.deliveries:
-            return False
-        return delivery.number <= manifest.deliveries[delivery.sender]
+        return self._manifest() is not None or self._versions.contains(_FILE_SINK_LOG)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        if self._folder.contains(_FILE_SINK_LOG):
+        manifest = self._manifest()
+        if manifest is None:
+            if not self._versions.contains(_FILE_SINK_LOG):
+                raise FileNotFoundError(f"no table is stored at {self.path}")
             return self.spark.read.parquet(self.path)
-        manifest = self._required_manifest()
-        schema = T.StructType.fromJson(manifest.schema)
-        rows = self._scan(schema, manifest.inserts + manifest.upserts)
+        rows = self._scan(manifest, manifest.inserts + manifest.upserts)
         if manifest.upserts:
-            rows = _without_superseded(rows, self._scan(schema, manifest.upserts), manifest.key)
-        return rows.drop(_VERSION, _REMOVED)
+            rows = _without_superseded(rows, self._scan(manifest, manifest.upserts), manifest.key)
+        return rows.drop(VERSION, _REMOVED)
+
+    def create(self, schema: T.StructType) -> None:
+        """Make the table exist, without rows, unless it does already."""
+        if not self.exists():
+            self._publish(self._versions.next_number(), _Manifest(schema.jsonValue()))
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Make `rows` the whole content, and return the table as stored."""
-        if not self.has_taken(delivery):
-            earlier = self._manifest()
-            deliveries = earlier.deliveries if earlier else {}
+        earlier = self._manifest()
+        deliveries = earlier.deliveries if earlier else {}
+        if _is_new(delivery, deliveries):
             version = self._write(rows)
             manifest = _Manifest(rows.schema.jsonValue(), [version], deliveries=deliveries)
             self._publish(version, manifest, delivery)
@@ -89,11 +75,11 @@ class Table:
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add rows."""
-        if self.has_taken(delivery):
-            return
         manifest = self._manifest_for(rows)
-        version = self._write(rows)
-        self._publish(version, replace(manifest, inserts=[*manifest.inserts, version]), delivery)
+        if _is_new(delivery, manifest.deliveries):
+            version = self._write(rows)
+            manifest.inserts.append(version)
+            self._publish(version, manifest, delivery)
 
     def upsert(
         self,
@@ -107,46 +93,27 @@ class Table:
         Rows that meet the condition `remove` displace stored rows without being kept themselves.
         Only `rows` are written; the whole table is rewritten once upserts have piled up.
         """
-        if self.has_taken(delivery):
-            return
         manifest = self._manifest_for(rows)
         if manifest.upserts and manifest.key != list(key):
             raise ValueError(f"{self.path} is keyed by {manifest.key}, not by {list(key)}")
-        version = self._write(rows if remove is None else rows.withColumn(_REMOVED, remove))
-        manifest = replace(manifest, upserts=[*manifest.upserts, version], key=list(key))
-        self._publish(version, manifest, delivery)
-        if len(manifest.upserts) >= UPSERTS_BEFORE_COMPACTION:
+        if _is_new(delivery, manifest.deliveries):
+            version = self._write(rows if remove is None else rows.withColumn(_REMOVED, remove))
+            manifest.upserts.append(version)
+            manifest.key = list(key)
+            self._publish(version, manifest, delivery)
+        if len(manifest.upserts) >= UPSERTS_BEFORE_REWRITE:
             self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and stopped writes, which housekeeping may delete."""
         manifest = self._manifest()
-        if manifest is None:
-            return []
-        used = {*manifest.inserts, *manifest.upserts}
-        current = max(used)
-        unused = [number for number in self._versions() if number < current and number not in used]
-        return [self._version_path(number) for number in unused]
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/{_VERSION}={version}"
-
-    def _versions(self) -> list[int]:
-        entries = (name.partition("=") for name in self._folder.names())
-        return sorted(int(number) for label, _, number in entries if label == _VERSION)
+        used = {*manifest.inserts, *manifest.upserts} if manifest else set()
+        older = (number for number in self._versions.numbers() if number < max(used, default=0))
+        return [self._versions.path_of(number) for number in older if number not in used]
 
     def _manifest(self) -> _Manifest | None:
-        for version in reversed(self._versions()):
-            name = f"{_VERSION}={version}/{_MANIFEST}"
-            if self._folder.contains(name):
-                return _Manifest(**json.loads(self._folder.read_text(name)))
-        return None
-
-    def _required_manifest(self) -> _Manifest:
-        manifest = self._manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
-        return manifest
+        published = self._versions.current_manifest()
+        return _Manifest(**published) if published else None
 
     def _manifest_for(self, rows: DataFrame) -> _Manifest:
         """The manifest that `rows` are added to, after checking that their columns fit."""
@@ -156,29 +123,32 @@ class Table:
             raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
         return manifest
 
-    def _scan(self, schema: T.StructType, versions: list[int]) -> DataFrame:
-        marked = T.StructType([*schema, T.StructField(_REMOVED, T.BooleanType())])
-        reader = self.spark.read.schema(marked).option("basePath", self.path)
-        return reader.parquet(*map(self._version_path, versions))
+    def _scan(self, manifest: _Manifest, versions: list[int]) -> DataFrame:
+        schema = T.StructType.fromJson(manifest.schema).add(_REMOVED, T.BooleanType())
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._versions.path_of, versions))
 
     def _write(self, rows: DataFrame) -> int:
-        if _VERSION in rows.columns:
-            raise ValueError(f"the column name '{_VERSION}' is reserved in stored tables")
-        version = max(self._versions(), default=0) + 1
-        rows.write.parquet(self._version_path(version))
+        if VERSION in rows.columns:
+            raise ValueError(f"the column name '{VERSION}' is reserved in stored tables")
+        version = self._versions.next_number()
+        rows.write.parquet(self._versions.path_of(version))
         return version
 
-    def _publish(self, version: int, manifest: _Manifest, delivery: Delivery | None) -> None:
+    def _publish(self, version: int, manifest: _Manifest, delivery: Delivery | None = None) -> None:
         if delivery:
-            deliveries = {**manifest.deliveries, delivery.sender: delivery.number}
-            manifest = replace(manifest, deliveries=deliveries)
-        self._folder.publish_text(f"{_VERSION}={version}/{_MANIFEST}", json.dumps(asdict(manifest)))
+            manifest.deliveries[delivery.sender] = delivery.number
+        self._versions.publish(version, asdict(manifest))
+
+
+def _is_new(delivery: Delivery | None, taken: dict[str, int]) -> bool:
+    return delivery is None or delivery.number > taken.get(delivery.sender, -1)
 
 
 def _without_superseded(rows: DataFrame, upserted: DataFrame, key: list[str]) -> DataFrame:
     """Drop the removal markers, and the rows whose key was upserted in a later version."""
-    latest = upserted.groupBy(*key).agg(F.max(_VERSION).alias(_VERSION)).alias("latest")
+    latest = upserted.groupBy(*key).agg(F.max(VERSION).alias(VERSION)).alias("latest")
     same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"latest.{name}")) for name in key]
-    is_older = F.col(f"stored.{_VERSION}") < F.col(f"latest.{_VERSION}")
+    is_older = F.col(f"stored.{VERSION}") < F.col(f"latest.{VERSION}")
     kept = rows.where(~F.col(_REMOVED).eqNullSafe(True)).alias("stored")
     return kept.join(latest, [*same_key, is_older], "left_anti")
