@@ -80,18 +80,19 @@ class ProbabilityForests:
         version = place.next_number()
         for outcome, forest in self.forests.items():
             forest.save(f"{place.path_of(version)}/{outcome}")
-        manifest = {"version": version, "outcomes": list(self.forests), **asdict(self.encoding)}
-        place.publish(version, manifest)
+        place.publish(version, {"outcomes": list(self.forests), "encoding": asdict(self.encoding)})
 
     @classmethod
     def load(cls, place: Versions) -> "ProbabilityForests":
         """The model that was saved there last."""
-        manifest = place.current_manifest()
-        if manifest is None:
+        saved = place.current()
+        if saved is None:
             raise FileNotFoundError(f"no model is saved at {place.path}")
-        path, outcomes = place.path_of(manifest.pop("version")), manifest.pop("outcomes")
-        forests = {name: RandomForestRegressionModel.load(f"{path}/{name}") for name in outcomes}
-        return cls(Encoding(**manifest), forests)
+        forests = {
+            outcome: RandomForestRegressionModel.load(f"{place.path_of(saved.number)}/{outcome}")
+            for outcome in saved.details["outcomes"]
+        }
+        return cls(Encoding(**saved.details["encoding"]), forests)
 
 
 def _cells(

@@ -174,7 +174,7 @@ def default_model_monthly_retrain(
 
 def saved_model(spark: SparkSession, source: str, store: Store, name: str) -> ProbabilityForests:
     """The default model saved under this name. If there is none, it is trained and saved first."""
-    if store.model(name).current_manifest() is None:
+    if store.model(name).current() is None:
         _train(_with_holdout(stage(_labelled(spark, source)))).save(store.model(name))
     return ProbabilityForests.load(store.model(name))
 

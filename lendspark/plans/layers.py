@@ -198,6 +198,12 @@ def gold_portfolio_summary(spark: SparkSession, source: str, store: str | None =
     return _rebuild(spark, source, store, "gold_portfolio_summary")
 
 
+def list_unused_folders(spark: SparkSession, store: str) -> DataFrame:
+    """The replaced versions in a store, for housekeeping to delete once no reader is using them."""
+    paths = sorted(Store(spark, store).unused_paths())
+    return literal_rows(spark, [(path,) for path in paths], "path string")
+
+
 def _rebuild(spark: SparkSession, source: str, store: str | None, name: str) -> DataFrame:
     rows = LoanBook(spark, source).derive(name)
     return Store(spark, store).table(layer_of(name), name).replace(rows)

@@ -20,6 +20,12 @@ def answer_business_question(
     return answers.answer(request, book.loans(), book.customer_360(), summary)
 
 
+def run_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement over the raw, silver and gold tables, for any other question."""
+    LoanBook(spark, source).create_views()
+    return spark.sql(statement)
+
+
 def total_portfolio_value(spark: SparkSession, source: str) -> DataFrame:
     """What the whole book is worth, counted as approved principal whatever has been repaid."""
     loans = LoanBook(spark, source).loans(())

@@ -51,6 +51,15 @@ class Store:
         """Replace each report under its name, and return them as stored."""
         return self.replace(REPORTS, reports)
 
+    def unused_paths(self) -> list[str]:
+        """The folders that no current table or model needs any more."""
+        return [
+            path
+            for namespace in Folder(self.spark, self.root).names()
+            for name in Folder(self.spark, self._path(namespace)).names()
+            for path in Versions(self.spark, self._path(namespace, name)).unused_paths()
+        ]
+
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream records its progress, beside the tables that it keeps."""
         return self._path("_checkpoints", stream)

@@ -24,7 +24,7 @@ class Delivery(NamedTuple):
 
 
 @dataclass
-class _Manifest:
+class _Contents:
     """The versions that make up a table, and the latest delivery taken from each sender."""
 
     schema: dict
@@ -44,42 +44,42 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._manifest() is not None or self._versions.contains(_FILE_SINK_LOG)
+        return self._contents() is not None or self._versions.contains(_FILE_SINK_LOG)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        manifest = self._manifest()
-        if manifest is None:
+        contents = self._contents()
+        if contents is None:
             if not self._versions.contains(_FILE_SINK_LOG):
                 raise FileNotFoundError(f"no table is stored at {self.path}")
             return self.spark.read.parquet(self.path)
-        rows = self._scan(manifest, manifest.inserts + manifest.upserts)
-        if manifest.upserts:
-            rows = _without_superseded(rows, self._scan(manifest, manifest.upserts), manifest.key)
+        rows = self._scan(contents, contents.inserts + contents.upserts)
+        if contents.upserts:
+            rows = _without_superseded(rows, self._scan(contents, contents.upserts), contents.key)
         return rows.drop(VERSION, _REMOVED)
 
     def create(self, schema: T.StructType) -> None:
         """Make the table exist, without rows, unless it does already."""
         if not self.exists():
-            self._publish(self._versions.next_number(), _Manifest(schema.jsonValue()))
+            self._publish(self._versions.next_number(), _Contents(schema.jsonValue()))
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Make `rows` the whole content, and return the table as stored."""
-        earlier = self._manifest()
+        earlier = self._contents()
         deliveries = earlier.deliveries if earlier else {}
         if _is_new(delivery, deliveries):
             version = self._write(rows)
-            manifest = _Manifest(rows.schema.jsonValue(), [version], deliveries=deliveries)
-            self._publish(version, manifest, delivery)
+            contents = _Contents(rows.schema.jsonValue(), [version], deliveries=deliveries)
+            self._publish(version, contents, delivery)
         return self.read()
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add rows."""
-        manifest = self._manifest_for(rows)
-        if _is_new(delivery, manifest.deliveries):
+        contents = self._contents_for(rows)
+        if _is_new(delivery, contents.deliveries):
             version = self._write(rows)
-            manifest.inserts.append(version)
-            self._publish(version, manifest, delivery)
+            contents.inserts.append(version)
+            self._publish(version, contents, delivery)
 
     def upsert(
         self,
@@ -93,38 +93,31 @@ class Table:
         Rows that meet the condition `remove` displace stored rows without being kept themselves.
         Only `rows` are written; the whole table is rewritten once upserts have piled up.
         """
-        manifest = self._manifest_for(rows)
-        if manifest.upserts and manifest.key != list(key):
-            raise ValueError(f"{self.path} is keyed by {manifest.key}, not by {list(key)}")
-        if _is_new(delivery, manifest.deliveries):
+        contents = self._contents_for(rows)
+        if contents.upserts and contents.key != list(key):
+            raise ValueError(f"{self.path} is keyed by {contents.key}, not by {list(key)}")
+        if _is_new(delivery, contents.deliveries):
             version = self._write(rows if remove is None else rows.withColumn(_REMOVED, remove))
-            manifest.upserts.append(version)
-            manifest.key = list(key)
-            self._publish(version, manifest, delivery)
-        if len(manifest.upserts) >= UPSERTS_BEFORE_REWRITE:
+            contents.upserts.append(version)
+            contents.key = list(key)
+            self._publish(version, contents, delivery)
+        if len(contents.upserts) >= UPSERTS_BEFORE_REWRITE:
             self.replace(self.read())
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced and stopped writes, which housekeeping may delete."""
-        manifest = self._manifest()
-        used = {*manifest.inserts, *manifest.upserts} if manifest else set()
-        older = (number for number in self._versions.numbers() if number < max(used, default=0))
-        return [self._versions.path_of(number) for number in older if number not in used]
-
-    def _manifest(self) -> _Manifest | None:
-        published = self._versions.current_manifest()
-        return _Manifest(**published) if published else None
-
-    def _manifest_for(self, rows: DataFrame) -> _Manifest:
-        """The manifest that `rows` are added to, after checking that their columns fit."""
-        manifest = self._manifest() or _Manifest(rows.schema.jsonValue())
-        stored = T.StructType.fromJson(manifest.schema).simpleString()
+    def _contents(self) -> _Contents | None:
+        current = self._versions.current()
+        return _Contents(**current.details) if current else None
+
+    def _contents_for(self, rows: DataFrame) -> _Contents:
+        """The contents that `rows` are added to, after checking that their columns fit."""
+        contents = self._contents() or _Contents(rows.schema.jsonValue())
+        stored = T.StructType.fromJson(contents.schema).simpleString()
         if rows.schema.simpleString() != stored:
             raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
-        return manifest
+        return contents
 
-    def _scan(self, manifest: _Manifest, versions: list[int]) -> DataFrame:
-        schema = T.StructType.fromJson(manifest.schema).add(_REMOVED, T.BooleanType())
+    def _scan(self, contents: _Contents, versions: list[int]) -> DataFrame:
+        schema = T.StructType.fromJson(contents.schema).add(_REMOVED, T.BooleanType())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._versions.path_of, versions))
 
@@ -135,10 +128,10 @@ class Table:
         rows.write.parquet(self._versions.path_of(version))
         return version
 
-    def _publish(self, version: int, manifest: _Manifest, delivery: Delivery | None = None) -> None:
+    def _publish(self, version: int, contents: _Contents, delivery: Delivery | None = None) -> None:
         if delivery:
-            manifest.deliveries[delivery.sender] = delivery.number
-        self._versions.publish(version, asdict(manifest))
+            contents.deliveries[delivery.sender] = delivery.number
+        self._versions.publish(version, asdict(contents), contents.inserts + contents.upserts)
 
 
 def _is_new(delivery: Delivery | None, taken: dict[str, int]) -> bool:

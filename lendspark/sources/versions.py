@@ -12,6 +12,8 @@ Nothing is ever deleted. There may be one writer at a time and any number of rea
 """
 
 import json
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from lendspark.sources.files import Folder
 
@@ -20,6 +22,14 @@ VERSION = "version"
 _MANIFEST = "_manifest.json"
 
 
+class Manifest(NamedTuple):
+    """A finished write: its number, the earlier ones that it needs, and what its readers need."""
+
+    number: int
+    builds_on: Sequence[int]
+    details: dict
+
+
 class Versions(Folder):
     """A folder of numbered writes."""
 
@@ -36,14 +46,21 @@ class Versions(Folder):
         """Where the write of this number goes."""
         return f"{self.path}/{VERSION}={number}"
 
-    def publish(self, number: int, manifest: dict) -> None:
+    def publish(self, number: int, details: dict, builds_on: Sequence[int] = ()) -> None:
         """Make a finished write the current one."""
-        self.publish_text(f"{VERSION}={number}/{_MANIFEST}", json.dumps(manifest))
+        manifest = Manifest(number, builds_on, details)
+        self.publish_text(f"{VERSION}={number}/{_MANIFEST}", json.dumps(manifest._asdict()))
 
-    def current_manifest(self) -> dict | None:
-        """What the latest finished write published, if there is one."""
+    def current(self) -> Manifest | None:
+        """The latest finished write, if there is one."""
         for number in reversed(self.numbers()):
             name = f"{VERSION}={number}/{_MANIFEST}"
             if self.contains(name):
-                return json.loads(self.read_text(name))
+                return Manifest(**json.loads(self.read_text(name)))
         return None
+
+    def unused_paths(self) -> list[str]:
+        """The folders of replaced and stopped writes. A write that is under way is not listed."""
+        current = self.current()
+        older = (number for number in self.numbers() if current and number < current.number)
+        return [self.path_of(number) for number in older if number not in current.builds_on]
