@@ -10,11 +10,12 @@ def is_json_object(text: Column) -> Column:
     """Whether the text is one well-formed JSON object and nothing else.
 
     Spark stops reading after the first value. Nesting the text in an outer object makes it read
-    on to a closing marker, which it does not reach if anything trails the value.
+    on: whatever trails the value either breaks the outer object or shows up as a second value.
     """
-    nested = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(nested, "closed boolean", _STRICT)
-    return text.rlike(r"^\s*\{") & parsed["closed"].eqNullSafe(True)
+    nested = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    parsed = F.from_json(nested, "values array<string>, closed boolean", _STRICT)
+    is_single_value = parsed["closed"] & (F.size(parsed["values"]) == 1)
+    return text.rlike(r"^\s*\{") & is_single_value.eqNullSafe(True)
 
 
 def json_member(text: Column, name: str) -> Column:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 LOG2_HASHES = 14
 
 
-def distinct_sketch(column: str) -> Column:
-    """Aggregate: a sketch of the non-null values.
+def fingerprint(column: str) -> Column:
+    """A hash of each non-null value. Sketches take only some types, and would skip empty text."""
+    return F.when(F.isnotnull(column), F.xxhash64(column))
 
-    Values are hashed first, because sketches take only some types and would skip empty text.
-    """
-    return F.theta_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), LOG2_HASHES)
+
+def distinct_sketch(fingerprints: Column | str) -> Column:
+    """Aggregate: a sketch of the non-null `fingerprint` values."""
+    return F.theta_sketch_agg(fingerprints, LOG2_HASHES)
 
 
 def merged_sketch(sketches: str) -> Column:

@@ -1 +1 @@
-"""Models fitted with MLlib. Fitting runs Spark jobs at once; scoring is lazy."""
+"""The predictive models. Fitting runs Spark jobs at once; scoring is lazy."""

@@ -1,10 +1,15 @@
-"""A logistic scorecard: a default model whose every weight can be read and explained."""
+"""A logistic scorecard: a default model whose every weight can be read and explained.
 
+Its terms are an intercept, the standardised numeric features, and an indicator for each tier and
+product. Rare indicators make the problem so ill-conditioned that MLlib's solver needs over a
+hundred passes. Newton's method needs about six, each of them one grouped aggregation.
+"""
+
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,118 +18,186 @@ from lendspark.functions.arithmetic import or_zero
 from lendspark.operators.defaults import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from lendspark.operators.relational import literal_rows
 
-# The fit minimises the mean log loss plus this multiple of the sum of squared weights.
+# The fit minimises the mean log loss plus this multiple of the squared weights but the intercept.
 WEIGHT_PENALTY = 0.005
-MAX_ITERATIONS = 500
-TOLERANCE = 1e-12
 
-# More tiers and products than this are a fault in the data, and the fit refuses them.
-MAX_INDICATORS = 100_000
+# The error shrinks quadratically, so a step this short leaves one of about its square.
+FINAL_STEP = 1e-5
+MAX_PASSES = 50
 
+# More combinations of tier and product than this are a fault in the data, and the fit refuses them.
+MAX_SEGMENTS = 2_000
 
-@dataclass(frozen=True)
-class Terms:
-    """The inputs: standardised numbers, and an indicator such as 'risk_tier=Low' per category."""
 
-    means: dict[str, float]
-    deviations: dict[str, float]
-    indicators: list[str]
+class Term(NamedTuple):
+    """A numeric input of the model, or with a `value` the indicator of one category."""
+
+    feature: str
+    value: str | None = None
+
+
+class Scale(NamedTuple):
+    """What a numeric feature is standardised with."""
+
+    mean: float | None = None
+    deviation: float | None = None
 
-    @classmethod
-    def learn(cls, training_set: DataFrame) -> "Terms":
-        """Measure the numeric features and list the values of the others."""
-        numbers = [F.col(name).cast("double") for name in NUMERIC_FEATURES]
-        # The deviation of a constant column must be exactly 0, not a remainder of rounding.
-        deviations = (F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0) for x in numbers)
-        moments = training_set.agg(F.array(*map(F.avg, numbers)), F.array(*deviations))
-        values = training_set.select(F.explode(_indicators())).distinct().limit(MAX_INDICATORS + 1)
-
-        (means, spreads), found = concurrently(moments.sparkSession, moments.first, values.collect)
-        if len(found) > MAX_INDICATORS:
-            raise ValueError(f"more than {MAX_INDICATORS} values in {CATEGORICAL_FEATURES}")
-        return cls(
-            dict(zip(NUMERIC_FEATURES, means)),
-            dict(zip(NUMERIC_FEATURES, spreads)),
-            sorted(value for (value,) in found),
-        )
 
-    def with_vector(self, loans: DataFrame) -> DataFrame:
-        """Add all terms as the vector `features`. A missing number counts as the mean."""
-        inputs = {
-            f"{name}_standardised": or_zero(
-                F.try_divide(F.col(name).cast("double") - mean, F.lit(self.deviations[name]))
-            )
-            for name, mean in self.means.items()
-        }
-        loans, columns = loans.withColumns(inputs), list(inputs)
-        if self.indicators:
-            encoder = CountVectorizerModel.from_vocabulary(self.indicators, "values", "indicators")
-            loans = encoder.transform(loans.withColumn("values", _indicators()))
-            columns.append("indicators")
-        return VectorAssembler(inputCols=columns, outputCol="features").transform(loans)
+_INTERCEPT = Term("intercept")
+_NUMERIC_TERMS = (_INTERCEPT, *map(Term, NUMERIC_FEATURES))
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """The fitted model. There is no `regression` unless the training set had both classes."""
+    """The fitted model. It has no weights unless the training set had both classes."""
 
-    terms: Terms
-    regression: LogisticRegressionModel | None
+    scales: Mapping[str, Scale]
+    weights: Mapping[Term, float]
+    passes: int = 0
+    converged: bool = False
 
     @classmethod
     def fit(cls, training_set: DataFrame) -> "Scorecard":
-        """Fit the weights on all rows."""
-        classes = training_set.select("is_default").distinct()
-        terms, class_count = concurrently(
-            training_set.sparkSession, lambda: Terms.learn(training_set), classes.count
-        )
-        if class_count < 2:
-            return cls(terms, None)
-        # MLlib halves its penalty. Its own standardisation would reweigh that of the indicators.
-        regression = LogisticRegression(
-            labelCol="is_default",
-            regParam=2 * WEIGHT_PENALTY,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        )
-        return cls(terms, regression.fit(terms.with_vector(training_set)))
+        """Find the optimal weights for all rows."""
+        scales, terms, has_both_classes = _describe(training_set)
+        if not has_both_classes:
+            return cls(scales, {})
+
+        rows = _standardised(training_set, scales)
+        weights, step = np.zeros(len(terms)), np.zeros(len(terms))
+        best_loss, passes, converged = np.inf, 0, False
+        while not converged and passes < MAX_PASSES:
+            loss, gradient, hessian = _objective(rows, dict(zip(terms, (weights + step).tolist())))
+            passes += 1
+            if loss > best_loss and not np.isclose(loss, best_loss, rtol=1e-10, atol=0):
+                step /= 2
+                continue
+            weights, best_loss = weights + step, loss
+            step = -np.linalg.solve(hessian, gradient)
+            converged = bool(np.abs(step).max() < FINAL_STEP)
+        return cls(scales, dict(zip(terms, (weights + step).tolist())), passes, converged)
 
     def score_applications(self, loans: DataFrame) -> DataFrame:
         """One row per application, with the highest probability among its assessments."""
-        if self.regression is None:
-            scored, probability = loans.limit(0), F.lit(None).cast("double")
-        else:
-            scored = self.regression.transform(self.terms.with_vector(loans))
-            probability = vector_to_array("probability")[1]
         return (
-            scored.where(F.isnotnull("application_id"))
+            _standardised(loans, self.scales)
+            .where(F.isnotnull("application_id") & bool(self.weights))
             .groupBy("application_id", "is_default")
-            .agg(F.max(probability).alias("default_probability"))
+            .agg(_logistic(F.max(_log_odds(self.weights))).alias("default_probability"))
         )
 
-    def weights(self, spark: SparkSession) -> DataFrame:
+    def weight_table(self, spark: SparkSession) -> DataFrame:
         """Each term's weight on the log odds, with the mean and deviation of numeric terms."""
-        rows = []
-        if self.regression is not None:
-            names = ["intercept", *self.terms.means, *self.terms.indicators]
-            weights = [self.regression.intercept, *self.regression.coefficients.toArray().tolist()]
-            means, deviations = self.terms.means, self.terms.deviations
-            rows = [(n, w, means.get(n), deviations.get(n)) for n, w in zip(names, weights)]
-        return literal_rows(spark, rows, "term string, weight double, mean double, deviation double")
+        rows = [
+            (*term, weight, *self.scales.get(term.feature, Scale()))
+            for term, weight in self.weights.items()
+        ]
+        columns = "feature string, value string, weight double, mean double, deviation double"
+        return literal_rows(spark, rows, columns)
 
     def fit_report(self, spark: SparkSession) -> DataFrame:
-        """One row: whether the fit converged, after how many iterations and at what objective."""
-        row = (False, 0, None)
-        if self.regression is not None:
-            summary = self.regression.summary
-            iterations = summary.totalIterations
-            row = (iterations < MAX_ITERATIONS, iterations, summary.objectiveHistory[-1])
-        return literal_rows(spark, [row], "converged boolean, iterations int, objective double")
-
-
-def _indicators() -> Column:
-    """The names of the indicators that are 1 in a row."""
-    return F.array_compact(
-        F.array(*(F.concat(F.lit(f"{name}="), name) for name in CATEGORICAL_FEATURES))
+        """One row: whether the fit converged, and how many passes over the loans it made."""
+        return literal_rows(spark, [(self.converged, self.passes)], "converged boolean, passes int")
+
+
+def _describe(training_set: DataFrame) -> tuple[dict[str, Scale], list[Term], bool]:
+    """The scales and terms that a training set calls for, and whether it has both classes."""
+
+    def scale(name: str) -> Column:
+        number = F.col(name).cast("double")
+        # The deviation of a constant column must be exactly 0, not a remainder of rounding.
+        deviation = F.when(F.min(number) < F.max(number), F.stddev_pop(number)).otherwise(0)
+        return F.struct(F.avg(number), deviation)
+
+    figures = training_set.agg(
+        F.min("is_default") < F.max("is_default"), *map(scale, NUMERIC_FEATURES)
+    )
+    combinations = training_set.select(*CATEGORICAL_FEATURES).distinct().limit(MAX_SEGMENTS + 1)
+    (has_both_classes, *scales), segments = concurrently(
+        training_set.sparkSession, figures.first, combinations.collect
     )
+    if len(segments) > MAX_SEGMENTS:
+        raise ValueError(f"more than {MAX_SEGMENTS} combinations of {CATEGORICAL_FEATURES}")
+    indicators = sorted({term for segment in segments for term in _indicators(segment)})
+    return (
+        {name: Scale(*found) for name, found in zip(NUMERIC_FEATURES, scales)},
+        [*_NUMERIC_TERMS, *indicators],
+        bool(has_both_classes),
+    )
+
+
+def _standardised(loans: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
+    """The loans with one column per numeric term. A missing number counts as the mean."""
+    numbers = {
+        name: or_zero(F.try_divide(F.col(name).cast("double") - mean, F.lit(deviation)))
+        for name, (mean, deviation) in scales.items()
+    }
+    return loans.withColumns({_INTERCEPT.feature: F.lit(1.0), **numbers})
+
+
+def _objective(rows: DataFrame, weights: Mapping[Term, float]) -> tuple[float, np.ndarray, np.ndarray]:
+    """The penalised mean log loss at these weights, with its gradient and Hessian.
+
+    Within one combination of tier and product, the indicators that apply equal the intercept's 1.
+    So sums over the numeric terms per combination are all that Spark has to return.
+    """
+    inputs = [F.col(term.feature) for term in _NUMERIC_TERMS]
+    odds, label = F.col("log_odds"), F.col("is_default")
+    residual, variance = F.col("residual"), F.col("variance")
+    segments = (
+        rows.withColumn("log_odds", _log_odds(weights))
+        .withColumns(
+            {"residual": _logistic(odds) - label, "variance": _logistic(odds) * _logistic(-odds)}
+        )
+        .groupBy(*CATEGORICAL_FEATURES)
+        .agg(
+            F.count("*").alias("loans"),
+            F.sum(_softplus(odds) - label * odds).alias("loss"),
+            F.array(*(F.sum(residual * x) for x in inputs)).alias("gradient"),
+            F.array(*(F.sum(variance * (x * y)) for x in inputs for y in inputs)).alias("hessian"),
+        )
+        .collect()
+    )
+
+    place = {term: index for index, term in enumerate(weights)}
+    gradient, hessian = np.zeros(len(place)), np.zeros((len(place), len(place)))
+    for segment in segments:
+        indicators = _indicators(segment)
+        targets = [place[term] for term in (*_NUMERIC_TERMS, *indicators)]
+        sources = [*range(len(inputs)), *[0] * len(indicators)]
+        products = np.reshape(segment.hessian, (len(inputs), len(inputs)))
+        gradient[targets] += np.take(segment.gradient, sources)
+        hessian[np.ix_(targets, targets)] += products[np.ix_(sources, sources)]
+
+    loans = sum(segment.loans for segment in segments)
+    values = np.array(list(weights.values()))
+    penalties = np.array([0 if term == _INTERCEPT else WEIGHT_PENALTY for term in weights])
+    return (
+        sum(segment.loss for segment in segments) / loans + penalties @ values**2,
+        gradient / loans + 2 * penalties * values,
+        hessian / loans + np.diag(2 * penalties),
+    )
+
+
+def _indicators(segment: Mapping[str, str | None]) -> list[Term]:
+    terms = (Term(name, segment[name]) for name in CATEGORICAL_FEATURES)
+    return [term for term in terms if term.value is not None]
+
+
+def _log_odds(weights: Mapping[Term, float]) -> Column:
+    total = sum(F.col(term.feature) * weights.get(term, 0.0) for term in _NUMERIC_TERMS)
+    for name in CATEGORICAL_FEATURES:
+        points = {term.value: weight for term, weight in weights.items() if term.feature == name}
+        if points:
+            by_value = F.map_from_arrays(F.lit(list(points)), F.lit(list(points.values())))
+            total += or_zero(F.try_element_at(by_value, name))
+    return total
+
+
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _softplus(value: Column) -> Column:
+    """log(1 + exp(value)), in a form that cannot overflow."""
+    return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))

@@ -36,13 +36,13 @@ METRIC_PHRASES = {
     "avg_payment_health": r"payment health",
     "total_portfolio_value": r"portfolio value|total value|worth",
     "total_exposure": r"(loan )?exposures?",
-    "total_active_customers": r"(how many|number of|active) (customers|borrowers)",
+    "total_active_customers": r"(how many|number of|active) (\w+.risk )?(customers|borrowers)",
     "avg_approval_rate": r"(average|mean) approval rates?",
     "approval_rate": r"approval rates?",
     "total_approvals": r"approvals",
     "total_loan_volume": r"loan volume",
     "total_applications": r"applications",
-    "total_loans": r"(how many|number of|(?<=most)|(?<=fewest)) loans",
+    "total_loans": r"(how many|number of|most|fewest) (\w+.risk )?loans",
 }
 DIMENSION_PHRASES = {
     "application_month": r"monthly|(by|per|each|which) month|trend\w*",
@@ -53,7 +53,7 @@ DIMENSION_PHRASES = {
     "customer_risk_category": r"(customer )?risk categor(y|ies)",
     "revenue_band": r"revenue bands?",
     "employee_band": r"employee bands?",
-    "customer_id": r"(which|by|per|each|\d+) (customer|borrower)s?",
+    "customer_id": r"(which|by|per|each|\d+) (\w+.risk )?(customer|borrower)s?",
 }
 FILTER_DIMENSIONS = ("industry", "state", "loan_product")
 
@@ -65,6 +65,7 @@ _SAMPLE_SIZES = {
 }
 _AMOUNTS = ("total_portfolio_value", "avg_loan_size", "total_exposure", "total_loan_volume")
 _TOP = r"(?:top|bottom) (\d+)"
+_RISK_LEVEL = r"\b(low|medium|high|very high).risk\b"
 _PERIOD = r"(?:last|latest|past) (?:(\d+) months|year)"
 
 
@@ -111,7 +112,13 @@ def interpret(question: str, filters: Mapping[str, Sequence[str]]) -> Request:
         raise UnclearQuestion(f"ask about loans, customers or applications; found {wanted or 'none'}")
     if re.search(r"\d", re.sub(f"{_TOP}|{_PERIOD}", "", text)):
         raise UnclearQuestion("numbers are understood only as in 'top 5' or 'last 6 months'")
+    if re.search(r"\b(not|no|non|except|excluding|without|outside)\b|n't", text):
+        raise UnclearQuestion("name the segments to include instead of those to leave out")
 
+    if levels := [level.title() for level in re.findall(_RISK_LEVEL, text)]:
+        by_category = {"customer_risk_category": [f"{level} Risk" for level in levels]}
+        is_of_customers = re.search(r"risk (customer|borrower)", text)
+        filters = {**filters, **(by_category if is_of_customers else {"risk_tier": levels})}
     by, _ = _mentions(DIMENSION_PHRASES, rest)
     # Naming two different values of a dimension asks to compare them.
     by += [name for name, values in filters.items() if name not in by and len(_distinct(values)) > 1]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import MONEY, decimal_mean, percent, rounded_mean
-from lendspark.functions.sketches import distinct_sketch, estimate, merged_sketch
+from lendspark.functions.sketches import distinct_sketch, estimate, fingerprint, merged_sketch
 from lendspark.operators.gold import SUMMARY_DIMENSIONS, with_customer
 from lendspark.operators.relational import over_all_groups
 from lendspark.operators.silver import RISKIEST_TIER, TIER_FLOORS
@@ -126,8 +126,9 @@ def unique_customers_cube(applications: DataFrame, customers: DataFrame) -> Data
     """
     finest = (
         with_customer(applications, customers, "industry", "state")
+        .withColumn("applicant", fingerprint("customer_id"))
         .groupBy(*SUMMARY_DIMENSIONS)
-        .agg(F.count("*").alias("applications"), distinct_sketch("customer_id").alias("applicants"))
+        .agg(F.count("*").alias("applications"), distinct_sketch("applicant").alias("applicants"))
     )
     grain = F.concat(*((1 - F.grouping(name)).cast("string") for name in SUMMARY_DIMENSIONS))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import money_sum, or_zero
-from lendspark.functions.sketches import distinct_sketch, estimate
+from lendspark.functions.sketches import distinct_sketch, estimate, fingerprint
 from lendspark.operators.relational import ascending, stack, top_rows
 from lendspark.operators.silver import approved, has_valid_business_number
 
@@ -169,9 +169,10 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             estimate(distinct_sketch(column)).alias("approx_distinct"),
         )
 
+    # Hashing in a step of its own keeps it in generated code, which sketching cannot be.
     return stack(
-        table.agg(F.array(*map(profile, table.columns)).alias("profiles")).select(
-            F.lit(name).alias("table_name"), F.inline("profiles")
-        )
+        table.withColumns({column: fingerprint(column) for column in table.columns})
+        .agg(F.array(*map(profile, table.columns)).alias("profiles"))
+        .select(F.lit(name).alias("table_name"), F.inline("profiles"))
         for name, table in tables.items()
     )

@@ -7,7 +7,7 @@ from lendspark.operators import advisor
 from lendspark.plans.book import LoanBook
 from lendspark.sources.landing import read_source
 from lendspark.sources.scratch import stage
-from lendspark.sources.store import REPORTS, Store
+from lendspark.sources.store import Store
 
 
 def loan_risk_advisor(
@@ -16,11 +16,14 @@ def loan_risk_advisor(
     """Recommend approval, conditional approval, review or decline for every proposed loan.
 
     `requests` is the folder with the table `advisor_requests`, if that is not the source. The
-    requests are delivered with their benchmarks, so that staff can see what the advice rests on.
+    benchmarks are delivered beside the advice, so that staff can see what it rests on.
     """
-    benchmarked = _benchmarked_requests(spark, source, requests)
-    delivered = Store(spark, store).table(REPORTS, "advisor_benchmarks").replace(benchmarked)
-    return advisor.with_advice(delivered).select("request_id", *advisor.ADVICE_COLUMNS)
+    advised = advisor.with_advice(stage(_benchmarked_requests(spark, source, requests)))
+    reports = Store(spark, store).deliver(
+        advisor_benchmarks=advised.select("request_id", *advisor.BENCHMARK_COLUMNS),
+        loan_risk_advisor=advised.select("request_id", *advisor.ADVICE_COLUMNS),
+    )
+    return reports["loan_risk_advisor"]
 
 
 def advisor_benchmarks(spark: SparkSession, source: str, requests: str | None = None) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.concurrency import map_concurrently
 from lendspark.operators import gold, silver
-from lendspark.sources.landing import check_schema, check_source, read_source
-from lendspark.sources.schemas import RAW_TABLES
+from lendspark.sources.landing import check_schema, check_source, has_source, read_source
+from lendspark.sources.schemas import RAW_TABLES, SCHEMAS
 from lendspark.sources.scratch import stage
 from lendspark.sources.store import GOLD, RAW, SILVER, Store
 
@@ -123,10 +123,17 @@ class LoanBook:
         return gold.application_volumes(self.applications(), self.customers(), by)
 
     def create_views(self) -> None:
-        """Make all ten tables available to `spark.sql` under their names."""
-        for name in (*RAW_TABLES, *RECIPES):
+        """Make every table that the source has or can derive available to `spark.sql`."""
+        for name in filter(self._is_available, (*SCHEMAS, *RECIPES)):
             self.table(name).createOrReplaceTempView(name)
 
+    def _is_available(self, name: str) -> bool:
+        if self._is_written(name):
+            return True
+        if name in RECIPES:
+            return all(map(self._is_available, RECIPES[name].inputs))
+        return has_source(self.spark, self.source, name)
+
     def _is_written(self, name: str) -> bool:
         if name not in self._written:
             stored = Store(self.spark, self.source).table(layer_of(name), name)

@@ -128,7 +128,7 @@ def default_scorecard(
     scorecard = Scorecard.fit(loans)
     concurrently(
         spark,
-        lambda: target.table(MODELS, model_name).replace(scorecard.weights(spark)),
+        lambda: target.table(MODELS, model_name).replace(scorecard.weight_table(spark)),
         lambda: target.deliver(scorecard_fit=scorecard.fit_report(spark)),
     )
     return scorecard.score_applications(loans)

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lendspark.sources.files import Folder
 from lendspark.sources.schemas import SCHEMAS
 
 _INTEGERS_BY_WIDTH = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
@@ -16,14 +17,14 @@ class SourceError(ValueError):
     """A source table is missing or does not fit its declared schema."""
 
 
-def source_path(folder: str, name: str) -> str:
-    """Where a source table lies in a landing folder."""
-    return f"{folder}/{name}.parquet"
+def has_source(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a source table is in the folder."""
+    return Folder(spark, folder).contains(f"{name}.parquet")
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a source table with its declared columns and types. Names match in any case."""
-    return spark.read.schema(SCHEMAS[name]).parquet(source_path(folder, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_source(
@@ -35,13 +36,13 @@ def stream_source(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern matches a single file as well.
-    return reader.parquet(source_path(folder, f"{{{name}}}"))
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def check_source(spark: SparkSession, folder: str, name: str) -> None:
     """Raise `SourceError` unless the table exists and has all declared columns in fitting types."""
     try:
-        found = spark.read.parquet(source_path(folder, name)).schema
+        found = spark.read.parquet(f"{folder}/{name}.parquet").schema
     except AnalysisException as error:
         raise SourceError(f"{name}: no readable table in {folder}") from error
     check_schema(found, name)

@@ -1,9 +1,10 @@
-"""Building small tables, and comparing results."""
+"""Building small tables, comparing results and interrupting writes."""
 
 import math
 import uuid
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lendspark.definitions import definition
 from lendspark.sources.schemas import SCHEMAS
+from lendspark.sources.versions import Versions
 
 
 def _schema(table_or_ddl):
@@ -44,7 +46,9 @@ def land(folder, **tables):
     for name, rows in tables.items():
         path = Path(folder) / f"{name}.parquet"
         path.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(SCHEMAS[name], rows), path / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(_arrow(SCHEMAS[name], rows), path / "_landing")
+        (path / "_landing").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -106,3 +110,30 @@ def final_plan(result):
     """The physical plan that ran, after adaptive execution has revised it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for the loss of the running application."""
+
+
+def stop_before_publishing(table):
+    """Within this context, a write to the table stops once its files are written."""
+    return _stop_at(table, is_published=False)
+
+
+def stop_after_publishing(table):
+    """Within this context, a write to the table takes effect but its caller never learns so."""
+    return _stop_at(table, is_published=True)
+
+
+def _stop_at(table, is_published):
+    publish = Versions.publish
+
+    def interrupted(versions, *arguments):
+        is_hit = versions.path.endswith(f"/{table}")
+        if is_published or not is_hit:
+            publish(versions, *arguments)
+        if is_hit:
+            raise Stopped(table)
+
+    return mock.patch.object(Versions, "publish", interrupted)
