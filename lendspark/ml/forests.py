@@ -12,6 +12,7 @@ fixed order, so the same rows give the same model on any cluster.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -56,9 +57,8 @@ class ProbabilityForests:
         """
         cells = _cells(rows, encoding, outcomes, validates & (len(depths) > 1), weight).persist()
         try:
-            forests = map_concurrently(
-                rows.sparkSession, lambda name: _best_forest(cells, encoding, name, depths), outcomes
-            )
+            best_forest = partial(_best_forest, cells, encoding, depths=depths)
+            forests = map_concurrently(rows.sparkSession, best_forest, outcomes)
         finally:
             cells.unpersist()
         return cls(encoding, dict(zip(outcomes, forests)))

@@ -135,7 +135,9 @@ def _standardised(loans: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     return loans.withColumns({_INTERCEPT.feature: F.lit(1.0), **numbers})
 
 
-def _objective(rows: DataFrame, weights: Mapping[Term, float]) -> tuple[float, np.ndarray, np.ndarray]:
+def _objective(
+    rows: DataFrame, weights: Mapping[Term, float]
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The penalised mean log loss at these weights, with its gradient and Hessian.
 
     Within one combination of tier and product, the indicators that apply equal the intercept's 1.

@@ -65,6 +65,9 @@ _SAMPLE_SIZES = {
 }
 _AMOUNTS = ("total_portfolio_value", "avg_loan_size", "total_exposure", "total_loan_volume")
 _TOP = r"(?:top|bottom) (\d+)"
+_HIGHEST = r"\b(highest|largest|biggest|most)\b"
+_LOWEST = r"\b(lowest|smallest|fewest|least|bottom)\b"
+_NEGATION = r"\b(not|no|non|except|excluding|without|outside)\b|n't"
 _RISK_LEVEL = r"\b(low|medium|high|very high).risk\b"
 _PERIOD = r"(?:last|latest|past) (?:(\d+) months|year)"
 
@@ -103,37 +106,29 @@ def named_values(question: str, summary: DataFrame) -> dict[str, list[str]]:
     return found
 
 
-def interpret(question: str, filters: Mapping[str, Sequence[str]]) -> Request:
+def interpret(question: str, named: Mapping[str, Sequence[str]]) -> Request:
     """The request behind a question, given its `named_values`."""
     text = question.lower()
-    wanted, rest = _mentions(METRIC_PHRASES, text)
-    subjects = [s for s in (LOANS, CUSTOMERS, PORTFOLIO) if wanted and {*wanted} <= {*s.metrics}]
-    if not subjects:
-        raise UnclearQuestion(f"ask about loans, customers or applications; found {wanted or 'none'}")
     if re.search(r"\d", re.sub(f"{_TOP}|{_PERIOD}", "", text)):
         raise UnclearQuestion("numbers are understood only as in 'top 5' or 'last 6 months'")
-    if re.search(r"\b(not|no|non|except|excluding|without|outside)\b|n't", text):
+    if re.search(_NEGATION, text):
         raise UnclearQuestion("name the segments to include instead of those to leave out")
 
-    if levels := [level.title() for level in re.findall(_RISK_LEVEL, text)]:
-        by_category = {"customer_risk_category": [f"{level} Risk" for level in levels]}
-        is_of_customers = re.search(r"risk (customer|borrower)", text)
-        filters = {**filters, **(by_category if is_of_customers else {"risk_tier": levels})}
-    by, _ = _mentions(DIMENSION_PHRASES, rest)
-    # Naming two different values of a dimension asks to compare them.
-    by += [name for name, values in filters.items() if name not in by and len(_distinct(values)) > 1]
-    top, period = re.search(_TOP, text), re.search(_PERIOD, text)
-    if period and subjects[0] is not PORTFOLIO:
+    wanted, rest = _mentions(METRIC_PHRASES, text)
+    subject, period = _subject_of(wanted), re.search(_PERIOD, text)
+    if period and subject is not PORTFOLIO:
         raise UnclearQuestion("only questions on applications can be limited to recent months")
-    asks_lowest = re.search(r"\b(lowest|smallest|fewest|least|bottom)\b", text)
-    asks_one = asks_lowest or re.search(r"\b(highest|largest|biggest|most)\b", text)
+
+    filters = {**named, **_risk_filter(text)}
+    by, _ = _mentions(DIMENSION_PHRASES, rest)
+    compared = [name for name, values in filters.items() if len(_distinct(values)) > 1]
     return Request(
-        subjects[0],
+        subject,
         wanted,
-        by,
+        list(dict.fromkeys(by + compared)),
         filters,
-        lowest_first=bool(asks_lowest),
-        count=int(top[1]) if top else 1 if asks_one and " has " in text else None,
+        lowest_first=bool(re.search(_LOWEST, text)),
+        count=_count_asked_for(text),
         months=int(period[1] or 12) if period else None,
     )
 
@@ -179,6 +174,29 @@ def _mentions(phrases: Mapping[str, str], text: str) -> tuple[list[str], str]:
     return found, text
 
 
+def _subject_of(wanted: Sequence[str]) -> Subject:
+    if not wanted:
+        raise UnclearQuestion(f"ask for one of {sorted(METRIC_PHRASES)}")
+    for subject in (LOANS, CUSTOMERS, PORTFOLIO):
+        if set(wanted) <= set(subject.metrics):
+            return subject
+    raise UnclearQuestion(f"{wanted} come from different tables; ask for them one at a time")
+
+
+def _risk_filter(text: str) -> dict[str, list[str]]:
+    """'High-risk' means the risk category when said of customers, and else the loans' tier."""
+    levels = [level.title() for level in re.findall(_RISK_LEVEL, text)]
+    if levels and re.search(r"risk (customer|borrower)", text):
+        return {"customer_risk_category": [f"{level} Risk" for level in levels]}
+    return {"risk_tier": levels} if levels else {}
+
+
+def _count_asked_for(text: str) -> int | None:
+    if top := re.search(_TOP, text):
+        return int(top[1])
+    return 1 if re.search(rf"\bhas\b.*({_LOWEST}|{_HIGHEST})", text) else None
+
+
 def _distinct(values: Sequence[str]) -> list[str]:
     """One spelling of each value."""
     return sorted({value.strip().lower(): value.strip() for value in reversed(values)}.values())

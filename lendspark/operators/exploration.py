@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import MONEY, decimal_mean, percent, rounded_mean
 from lendspark.functions.sketches import distinct_sketch, estimate, fingerprint, merged_sketch
-from lendspark.operators.gold import SUMMARY_DIMENSIONS, with_customer
+from lendspark.operators.gold import SUMMARY_DIMENSIONS, with_segment
 from lendspark.operators.relational import over_all_groups
 from lendspark.operators.silver import RISKIEST_TIER, TIER_FLOORS
 
@@ -124,11 +124,12 @@ def unique_customers_cube(applications: DataFrame, customers: DataFrame) -> Data
     `grain` has one digit per dimension: 1 if it is grouped by, 0 if it is rolled up. Only the
     finest groups are sketched from the applications; all coarser ones merge those sketches.
     """
+    per_customer = applications.groupBy("customer_id", "application_month", "loan_product").count()
     finest = (
-        with_customer(applications, customers, "industry", "state")
+        with_segment(per_customer, customers)
         .withColumn("applicant", fingerprint("customer_id"))
         .groupBy(*SUMMARY_DIMENSIONS)
-        .agg(F.count("*").alias("applications"), distinct_sketch("applicant").alias("applicants"))
+        .agg(F.sum("count").alias("applications"), distinct_sketch("applicant").alias("applicants"))
     )
     grain = F.concat(*((1 - F.grouping(name)).cast("string") for name in SUMMARY_DIMENSIONS))
     return (

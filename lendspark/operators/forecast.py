@@ -35,8 +35,6 @@ RECENT_MONTHS = 3
 # Grades of the mean absolute percentage error, each with the fraction that it stays below.
 MAPE_GRADES = {"Excellent": 0.1, "Good": 0.25, "Fair": 0.5}
 
-FORECAST_COLUMNS = ("month", "forecast", "lower_bound", "upper_bound")
-
 _NORMAL_QUANTILE_95 = 1.959964
 
 
@@ -123,7 +121,8 @@ def fit(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     centre = F.struct("months", "time", "value")
     overall = F.struct(
         months.alias("months"),
-        *((F.sum(F.col(name) * F.col("months")) / months).alias(name) for name in ("time", "value")),
+        (F.sum(F.col("months") * F.col("time")) / months).alias("time"),
+        (F.sum(F.col("months") * value) / months).alias("value"),
     )
     models = seasons.groupBy(*keys).agg(
         F.max("last_month").alias("last_month"),

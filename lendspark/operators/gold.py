@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import (
     MONEY,
-    MONEY_TOTAL,
     decimal_mean,
     money_sum,
     or_zero,
@@ -71,8 +70,12 @@ def loan_performance(
 
     Asking for fewer `totals` leaves out the columns that depend on the others.
     """
-    loans = approved(applications).select(*LOAN_COLUMNS)
-    return with_payments(loans, payment_totals(transactions, totals)) if totals else loans
+    return with_payments(loan_terms(applications), payment_totals(transactions, totals))
+
+
+def loan_terms(applications: DataFrame) -> DataFrame:
+    """The `LOAN_COLUMNS` of the approved applications."""
+    return approved(applications).select(*LOAN_COLUMNS)
 
 
 def payment_totals(transactions: DataFrame, totals: Sequence[str] = ALL_TOTALS) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import money_sum, or_zero, percent
 from lendspark.functions.bands import direction, first_match
-from lendspark.operators import gold
+from lendspark.operators import gold, silver
 from lendspark.operators.advisor import HIGH_DELINQUENCY, LOW_DELINQUENCY
 from lendspark.operators.questions import latest_months
 from lendspark.operators.relational import ascending, over_all_groups, side_by_side
@@ -94,9 +94,8 @@ def trends(loans: DataFrame, summary: DataFrame, months: int) -> DataFrame:
         F.col("total_applications").alias("applications"),
         percent(F.col("total_approvals"), F.col("total_applications")).alias("approval_rate"),
     )
-    delinquency = loans.groupBy(F.trunc("application_date", "month").alias("application_month")).agg(
-        _delinquency_rate()
-    )
+    vintages = loans.groupBy(silver.application_month().alias("application_month"))
+    delinquency = vintages.agg(_delinquency_rate())
     # At most `months + 1` rows are left, so one map holds them for looking up any month.
     by_month = volumes.join(delinquency, "application_month", "left").agg(
         F.max(month).alias("latest"),

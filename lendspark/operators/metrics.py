@@ -128,8 +128,8 @@ def customers_by_loan_segment(
 def _with_missing_columns(
     rows: DataFrame, customers: DataFrame, wanted: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    present = rows.columns
-    return with_customer(rows, customers, *(name for name in wanted if name not in present), how=how)
+    missing = (name for name in wanted if name not in rows.columns)
+    return with_customer(rows, customers, *missing, how=how)
 
 
 def _filtered(rows: DataFrame, where: RowFilter) -> DataFrame:

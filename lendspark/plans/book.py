@@ -108,6 +108,12 @@ class LoanBook:
             return self.table("gold_loan_performance")
         return gold.loan_performance(self.applications(), self.transactions(), totals)
 
+    def loan_terms(self) -> DataFrame:
+        """The loans as they were approved, for which no transaction has to be read."""
+        if self._is_written("gold_loan_performance"):
+            return self.table("gold_loan_performance").select(*gold.LOAN_COLUMNS)
+        return gold.loan_terms(self.applications())
+
     def customer_360(self) -> DataFrame:
         """The customers with their loan totals and risk category."""
         return self.table("gold_customer_360")

@@ -55,7 +55,7 @@ def loan_default_classifier(
 ) -> DataFrame:
     """Train, evaluate and save the default model, and store its score for every approved loan.
 
-    About a fifth of the loans are held out to judge it. Warnings on the training data are
+    About a fifth of the loans are held out to test it. Warnings on the training data are
     delivered but stop nothing. A `default_weight` above 1 makes the model flag more loans.
     """
     target = Store(spark, store)

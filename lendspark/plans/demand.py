@@ -79,7 +79,9 @@ def forecast_backtest(
     return forecast.backtest(stage(_book_series(spark, source)), folds=folds, periods=periods)
 
 
-def forecast_summary(spark: SparkSession, source: str, periods: int = forecast.HORIZON) -> DataFrame:
+def forecast_summary(
+    spark: SparkSession, source: str, periods: int = forecast.HORIZON
+) -> DataFrame:
     """Whether demand is set to rise or fall against the latest three months."""
     series = stage(_book_series(spark, source))
     return forecast.outlook(series, forecast.predict(forecast.fit(series), periods=periods))

@@ -43,7 +43,7 @@ def early_warning_migration(
 ) -> DataFrame:
     """How loans have moved between severities since the cut-off, to show what is getting worse."""
     book = LoanBook(spark, source)
-    return early_warning.migration(book.loans(()), book.transactions(), cut_off)
+    return early_warning.migration(book.loan_terms(), book.transactions(), cut_off)
 
 
 def _graded(spark: SparkSession, source: str) -> DataFrame:

@@ -21,7 +21,9 @@ def generate_loan_book(
 ) -> DataFrame:
     """Fill a store's raw layer with a made-up loan book of the given size, and count its tables."""
     target = Store(spark, store)
-    profiles = target.table(RAW, "raw_customers").replace(synthetic.customers(spark, customers, seed))
+    profiles = target.table(RAW, "raw_customers").replace(
+        synthetic.customers(spark, customers, seed)
+    )
     applied = target.table(RAW, "raw_loan_applications").replace(
         synthetic.applications(spark, applications, customers, seed)
     )

@@ -33,10 +33,10 @@ def health_trends(
 def concentration_risk(spark: SparkSession, source: str) -> DataFrame:
     """Whether too much of the book hangs on one industry, state, product or customer."""
     book = LoanBook(spark, source)
-    return health.concentration(book.loans(()), book.customers())
+    return health.concentration(book.loan_terms(), book.customers())
 
 
 def problem_areas(spark: SparkSession, source: str) -> DataFrame:
-    """The book's weak spots: worst industry and product, unhealthy loans, repeat risky borrowers."""
+    """The weak spots: worst industry and product, unhealthy loans, repeatedly risky borrowers."""
     book = LoanBook(spark, source)
     return health.problem_areas(book.loans(), book.customers())

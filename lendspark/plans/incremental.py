@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.operators import gold, silver
-from lendspark.operators.relational import with_keys_of
 from lendspark.plans.book import LoanBook
 from lendspark.sources.landing import check_source, read_source
 from lendspark.sources.store import GOLD, Store
@@ -65,15 +64,14 @@ def rebuild_touched_months(
     Distinct counts and rounded means cannot be adjusted, so a month is rebuilt from all of its
     applications.
     """
-    standing = silver.standing_applications(arrivals)
-    months = {month for (month,) in standing.select(silver.application_month()).distinct().collect()}
+    touched = silver.standing_applications(arrivals).select(silver.application_month()).distinct()
+    months = {month for (month,) in touched.collect()}
     if months:
         # Unlike the test of the month, the bound on the date lets the scan skip older files.
         day, earliest = F.col("application_date"), min(months - {None}, default=date.max)
         applications = raw_applications.where((day >= earliest) | (day.isNull() & (None in months)))
         applications = applications.where(_is_among(silver.application_month(), months))
-        assessments = with_keys_of(raw_assessments, applications, "application_id")
-        enriched = silver.enrich_applications(applications, assessments)
+        enriched = silver.enrich_applications(applications, raw_assessments)
         summary.upsert(gold.portfolio_summary(enriched, customers), ["application_month"])
     return summary.read().withColumn("refreshed", _is_among(F.col("application_month"), months))
 

@@ -1,7 +1,7 @@
 """Jobs that fill the raw, silver and gold layers."""
 
 import logging
-from dataclasses import dataclass, field
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from lendspark.sources.tables import Delivery, Table
 log = logging.getLogger(__name__)
 
 
-@dataclass
 class Build:
     """One run that stores the silver and gold tables in a pair of namespaces.
 
@@ -25,20 +24,23 @@ class Build:
     started again under the same `run_id` keeps the tables that it had already finished.
     """
 
-    tables: dict[str, DataFrame]
-    store: Store
-    silver_namespace: str = SILVER
-    gold_namespace: str = GOLD
-    run_id: str | None = None
-    failures: dict[str, Exception] = field(default_factory=dict)
-
-    def namespace(self, layer: str) -> str:
-        """The namespace that takes the tables of a layer."""
-        return folder_name(self.silver_namespace if layer == SILVER else self.gold_namespace)
+    def __init__(
+        self,
+        raw_tables: Mapping[str, DataFrame],
+        store: Store,
+        silver_namespace: str = SILVER,
+        gold_namespace: str = GOLD,
+        run_id: str | None = None,
+    ):
+        self.store = store
+        self.namespaces = {SILVER: folder_name(silver_namespace), GOLD: folder_name(gold_namespace)}
+        self.tables = dict(raw_tables)
+        self.failures: dict[str, Exception] = {}
+        self._delivery = Delivery(f"run {run_id}") if run_id else None
 
     def target(self, name: str) -> Table:
         """Where this build keeps a table."""
-        return self.store.table(self.namespace(layer_of(name)), name)
+        return self.store.table(self.namespaces[layer_of(name)], name)
 
     def derived_tables(self) -> dict[str, DataFrame]:
         """The silver and gold tables that are finished."""
@@ -49,7 +51,7 @@ class Build:
 
         A table that fails is noted in `failures`, and only what depends on it is left out.
         """
-        self.store.create_namespace(self.namespace(layer))
+        self.store.create_namespace(self.namespaces[layer])
         while ready := [name for name in RECIPES if layer_of(name) == layer and self._is_due(name)]:
             map_concurrently(self.store.spark, self._replace, ready)
 
@@ -66,7 +68,7 @@ class Build:
                 return "failed", str(self.failures[name])
             return "success" if name in self.tables else "skipped", None
 
-        rows = [(name, self.namespace(layer_of(name)), *outcome(name)) for name in RECIPES]
+        rows = [(name, self.namespaces[layer_of(name)], *outcome(name)) for name in RECIPES]
         columns = "table_name string, target_namespace string, status string, error string"
         return literal_rows(self.store.spark, rows, columns)
 
@@ -76,10 +78,9 @@ class Build:
 
     def _replace(self, name: str) -> None:
         recipe = RECIPES[name]
-        delivery = Delivery(f"run {self.run_id}") if self.run_id else None
         try:
             rows = recipe.build(*(self.tables[needed] for needed in recipe.inputs))
-            self.tables[name] = self.target(name).replace(rows, delivery)
+            self.tables[name] = self.target(name).replace(rows, self._delivery)
         except Exception as error:
             log.error("could not build %s: %s", name, error)
             self.failures[name] = error
@@ -148,8 +149,8 @@ def build_models_with_parity(
     store has none yet. The report `build_status` tells how each table fared.
     """
     raw, target = LoanBook(spark, source).checked_raw_tables(), Store(spark, store)
-    main, trial = Build(dict(raw), target), Build(raw, target, silver_namespace, gold_namespace)
-    if {trial.namespace(SILVER), trial.namespace(GOLD)} & {SILVER, GOLD}:
+    main, trial = Build(raw, target), Build(raw, target, silver_namespace, gold_namespace)
+    if set(trial.namespaces.values()) & set(main.namespaces.values()):
         raise ValueError(f"the namespaces {SILVER!r} and {GOLD!r} belong to the main build")
     if not any(main.target(name).exists() for name in RECIPES):
         refresh(main)

@@ -70,7 +70,7 @@ def customer_metrics_by_loan_segment(
 ) -> DataFrame:
     """Customer metrics by what kind of loans they hold, counting no customer twice in a group."""
     book = LoanBook(spark, source)
-    return customers_by_loan_segment(book.loans(()), book.customer_360(), metrics, by, where)
+    return customers_by_loan_segment(book.loan_terms(), book.customer_360(), metrics, by, where)
 
 
 def _loans(book: LoanBook, where: RowFilter) -> DataFrame:

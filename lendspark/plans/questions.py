@@ -28,7 +28,7 @@ def run_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
 
 def total_portfolio_value(spark: SparkSession, source: str) -> DataFrame:
     """What the whole book is worth, counted as approved principal whatever has been repaid."""
-    loans = LoanBook(spark, source).loans(())
+    loans = LoanBook(spark, source).loan_terms()
     return metrics.measure(metrics.LOANS, loans, ["total_portfolio_value"])
 
 

@@ -9,6 +9,13 @@ SETTINGS = {
     # Joins leave it to adaptive execution to broadcast small sides and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark would otherwise average block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streams keep a row of state for every customer and loan, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -3,6 +3,7 @@
 A table called NAME is `NAME.parquet` in that folder: one file, or a folder of files.
 """
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -42,9 +43,11 @@ def stream_source(
 def check_source(spark: SparkSession, folder: str, name: str) -> None:
     """Raise `SourceError` unless the table exists and has all declared columns in fitting types."""
     try:
-        found = spark.read.parquet(f"{folder}/{name}.parquet").schema
+        found = spark.read.parquet(f"{folder}/{name}.parquet", mergeSchema=True).schema
     except AnalysisException as error:
         raise SourceError(f"{name}: no readable table in {folder}") from error
+    except Py4JJavaError as error:
+        raise SourceError(f"{name}: its files are unreadable or differ in their types") from error
     check_schema(found, name)
 
 

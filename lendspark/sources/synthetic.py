@@ -163,13 +163,12 @@ def transactions(
     decided = silver.approved(raw_applications).where(F.isnotnull("decision_date"))
     terms = ("application_id", "customer_id", "loan_amount", "loan_term_months", "decision_date")
     loans = _numbered_in_order(decided.select(*terms)).withColumnRenamed("n", "loan")
+    kind = draws.by_shares("type", TRANSACTION_TYPES, None if mixed else (1, 0))
     rows = (
         _numbers(raw_applications.sparkSession, count)
         .withColumn("loan", F.try_mod(n - 1, F.lit(decided.count())) + 1)
         .join(loans, "loan")
-        .withColumn(
-            "transaction_type", draws.by_shares("type", TRANSACTION_TYPES, None if mixed else (1, 0))
-        )
+        .withColumn("transaction_type", kind)
     )
     principal, months = F.col("loan_amount"), F.col("loan_term_months")
     varied = principal * draws.between("variation", 80, 120)

@@ -117,7 +117,8 @@ class Table:
         return contents
 
     def _scan(self, contents: _Contents, versions: list[int]) -> DataFrame:
-        schema = T.StructType.fromJson(contents.schema).add(_REMOVED, T.BooleanType())
+        schema = T.StructType.fromJson(contents.schema)
+        schema = schema.add(_REMOVED, T.BooleanType()).add(VERSION, T.IntegerType())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._versions.path_of, versions))
 

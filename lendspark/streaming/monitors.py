@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from lendspark.ml import default_model
 from lendspark.operators import early_warning, gold, silver, workload
-from lendspark.operators.relational import no_rows
+from lendspark.operators.relational import no_rows, with_keys_of
 from lendspark.plans.book import LoanBook
 from lendspark.plans.default_risk import MODEL_NAME, saved_model
 from lendspark.sources.landing import stream_source
 from lendspark.sources.store import LIVE, Store
 from lendspark.sources.tables import Delivery
-from lendspark.streaming.runner import changes_of, run
+from lendspark.streaming.runner import changes_of, computed, run
 
 
 def stream_early_warnings(
@@ -31,7 +31,7 @@ def stream_early_warnings(
     totals = gold.payment_totals(silver.clean_transactions(landed), gold.HEALTH_TOTALS)
 
     first_start = Delivery("first start")
-    watched = early_warning.with_context(book.loans(()).select(*gold.LOAN_COLUMNS), book.customers())
+    watched = early_warning.with_context(book.loan_terms(), book.customers())
     watched = target.table(LIVE, "watched_loans").replace(watched, first_start)
     flagged = target.table(LIVE, "early_warnings")
 
@@ -40,7 +40,10 @@ def stream_early_warnings(
         return early_warning.with_severity(loans).select(*early_warning.WARNING_COLUMNS)
 
     def regrade(changed: DataFrame) -> None:
-        flagged.upsert(graded(changed, "inner"), ["application_id"], remove=F.isnull("severity"))
+        # A join may skip part of its input, but the state is saved only where a batch is read.
+        with computed(changed):
+            regraded = graded(changed, "inner")
+            flagged.upsert(regraded, ["application_id"], remove=F.isnull("severity"))
 
     unpaid = graded(no_rows(spark, totals.schema), "left")
     flagged.replace(early_warning.flagged_loans(unpaid), first_start)
@@ -64,7 +67,8 @@ def stream_application_scoring(
     scores = target.table(LIVE, "application_scores")
 
     def scored(applications: DataFrame) -> DataFrame:
-        return default_model.screen(model, silver.enrich_applications(applications, assessments))
+        theirs = with_keys_of(assessments, applications, "application_id")
+        return default_model.screen(model, silver.enrich_applications(applications, theirs))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         scores.append(scored(batch), Delivery("stream", batch_id))

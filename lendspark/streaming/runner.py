@@ -1,6 +1,7 @@
 """Running a stream against the store, so that it can stop and resume at any point."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,3 +30,13 @@ def changes_of(aggregate: DataFrame, apply: Callable[[DataFrame], None]) -> Data
     watermark, because a row counts however late it is; the state is one row per group.
     """
     return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: apply(rows))
+
+
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[None]:
+    """Compute every partition of a batch, and keep it cached within this context."""
+    try:
+        batch.persist().count()
+        yield
+    finally:
+        batch.unpersist()

@@ -25,7 +25,9 @@ def transactions(spark, rows):
     return silver.clean_transactions(frame(spark, "raw_transactions", complete))
 
 
-@pytest.mark.parametrize("latest", [silver.latest_valid_versions, silver.latest_valid_versions_so_far])
+@pytest.mark.parametrize(
+    "latest", [silver.latest_valid_versions, silver.latest_valid_versions_so_far]
+)
 def test_the_latest_valid_version_wins_and_ties_go_to_the_smallest_row(spark, latest):
     old, new = datetime(2020, 1, 1), datetime(2021, 1, 1)
     versions = [
@@ -80,7 +82,8 @@ def test_an_application_appears_once_per_assessment_or_once_without(spark):
 
 
 def test_only_transactions_that_moved_money_stay(spark):
-    dropped = [{"status": "Failed"}, {"status": None}, {"amount": 0}, {"amount": -1}, {"amount": None}]
+    dropped = [{"status": status} for status in ("Failed", None)]
+    dropped += [{"amount": amount} for amount in (0, -1, None)]
     kept = [
         {"status": "Pending", "amount": 999.99},
         {"status": "FAILED", "amount": 1_000},
@@ -95,7 +98,9 @@ def test_only_transactions_that_moved_money_stay(spark):
 
 def test_payment_health_uses_the_unrounded_ratio_and_stops_at_zero(spark):
     amounts = {"idle": 100_000, "short": 100_000, "enough": 100_000, "late": 100_000, "zero": 0}
-    loans = applications(spark, [{"application_id": k, "loan_amount": v} for k, v in amounts.items()])
+    loans = applications(
+        spark, [{"application_id": loan, "loan_amount": amount} for loan, amount in amounts.items()]
+    )
     postings = [
         {"loan_id": "short", "transaction_type": "Repayment", "amount": 19_999.99},
         {"loan_id": "enough", "transaction_type": "Repayment", "amount": 20_000},
@@ -114,20 +119,16 @@ def test_payment_health_uses_the_unrounded_ratio_and_stops_at_zero(spark):
 
 
 def test_risk_categories_start_at_their_limit(spark):
-    late_fees = {"low": [2], "medium": [5], "high": [5, 6], "none": []}
-    held = {f"{name}{n}": (name, fees) for name, each in late_fees.items() for n, fees in enumerate(each)}
-    loans = gold.loan_performance(
-        applications(spark, [{"application_id": k, "customer_id": c} for k, (c, _) in held.items()]),
-        transactions(
-            spark,
-            [
-                {"loan_id": loan, "transaction_type": "Late Fee"}
-                for loan, (_, fees) in held.items()
-                for _ in range(fees)
-            ],
-        ),
-    )
-    profiles = silver.clean_customers(customers(spark, [{"customer_id": c} for c in late_fees]))
+    late_fees = {"low 1": 2, "medium 1": 5, "high 1": 5, "high 2": 6}
+    held = [{"application_id": loan, "customer_id": loan.split()[0]} for loan in late_fees]
+    postings = [
+        {"loan_id": loan, "transaction_type": "Late Fee"}
+        for loan, count in late_fees.items()
+        for _ in range(count)
+    ]
+    loans = gold.loan_performance(applications(spark, held), transactions(spark, postings))
+    known = [{"customer_id": name} for name in ("low", "medium", "high", "none")]
+    profiles = silver.clean_customers(customers(spark, known))
 
     view = gold.customer_360(profiles, loans).select("customer_id", "customer_risk_category")
 

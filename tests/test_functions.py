@@ -22,7 +22,8 @@ def evaluate(spark, expression, columns, rows):
 @pytest.mark.parametrize("places", [0, 1, 2])
 def test_rounded_ratio_agrees_with_exact_arithmetic(spark, places, half_even, mode):
     rng = random.Random(places)
-    pairs = [(Decimal(rng.randint(-9_999, 9_999)) / 20, rng.choice([-8, 2, 3, 10])) for _ in range(400)]
+    amounts = (Decimal(rng.randint(-9_999, 9_999)) / 20 for _ in range(400))
+    pairs = [(amount, rng.choice([-8, 2, 3, 10])) for amount in amounts]
     # Quotients so near a half that dividing to six decimals would land on it.
     half = Decimal(25 * 10 ** (11 - places))
     pairs += [(half + cents, 10**12) for cents in (Decimal("-0.01"), 0, Decimal("0.01"))]
@@ -77,7 +78,9 @@ def test_hours_ignore_the_sessions_time_zone(spark):
     # Clocks in the session's zone skip from 2:00 to 3:00 on this day.
     rows = [(datetime(2023, 10, 1, 2, 45),)]
 
-    assert evaluate(spark, full_hour(F.col("t")), "t timestamp_ntz", rows) == [datetime(2023, 10, 1, 2)]
+    hours = evaluate(spark, full_hour(F.col("t")), "t timestamp_ntz", rows)
+
+    assert hours == [datetime(2023, 10, 1, 2)]
 
 
 def test_months_later_crosses_years_both_ways(spark):

@@ -21,7 +21,9 @@ def test_batches_merge_once_despite_repeats_and_stops(spark, awkward, store, tmp
     tables = awkward_tables()
     first, *later = (tables["raw_transactions"][part::3] for part in range(3))
     start = land(tmp_path / "start", **tables | {"raw_transactions": first})
-    batches = {name: land(tmp_path / name, raw_transactions=rows) for name, rows in zip("ab", later)}
+    batches = {
+        name: land(tmp_path / name, raw_transactions=rows) for name, rows in zip("ab", later)
+    }
     layers.gold_loan_performance(spark, start, store)
 
     with stop_before_publishing("gold_loan_performance"), pytest.raises(Stopped):

@@ -27,7 +27,8 @@ def older_book(tmp_path_factory):
 
 def assert_delivered(spark, store, source, reports):
     for name in reports:
-        assert_same_rows(Store(spark, store).table(REPORTS, name).read(), defined_rows(name, source))
+        delivered = Store(spark, store).table(REPORTS, name).read()
+        assert_same_rows(delivered, defined_rows(name, source))
 
 
 def test_a_load_replaces_the_raw_tables_only_if_all_sources_are_sound(

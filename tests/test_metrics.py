@@ -7,7 +7,7 @@ from lendspark.operators.answers import UnclearQuestion, interpret
 from lendspark.plans import layers, metrics
 from lendspark.plans.questions import answer_business_question, run_sql
 from tests import support
-from tests.support import assert_same_rows, by_key, column, defined_rows, records
+from tests.support import assert_same_rows, column, defined_rows, records
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,7 @@ def test_names_that_do_not_fit_are_rejected(spark, book, request_metrics, option
         ("How many active customers are there?", ["total_active_customers"], [], None),
         ("What is the mean approval rate?", ["avg_approval_rate"], [], None),
         ("Approval rate per state, please", ["approval_rate"], ["state"], None),
-        ("Which sector has the highest delinquency?", ["overall_delinquency_rate"], ["industry"], 1),
+        ("Which sector has most delinquency?", ["overall_delinquency_rate"], ["industry"], 1),
         ("Which products repay best?", ["avg_repayment_ratio"], ["loan_product"], None),
         ("Top 7 customers by loan exposure", ["total_exposure"], ["customer_id"], 7),
         ("Monthly applications", ["total_applications"], ["application_month"], None),
@@ -114,9 +114,8 @@ def test_two_named_values_are_compared(spark, sample, book):
     answer = answer_business_question(spark, book, "Compare the approval rates of NSW and Vic")
 
     states = {row["state"]: row for row in defined_rows("approval_rate_by_state", sample)}
-    assert {state: row["value"] for state, row in by_key(answer, "segment").items()} == pytest.approx(
-        {state: states[state]["approval_rate"] for state in ("NSW", "VIC")}, abs=0.05
-    )
+    expected = {state: states[state]["approval_rate"] for state in ("NSW", "VIC")}
+    assert dict(answer.select("segment", "value").collect()) == pytest.approx(expected, abs=0.05)
 
 
 def test_a_trend_covers_the_months_asked_for_in_order(spark, sample, book):

@@ -92,7 +92,11 @@ def test_the_advisors_rules_at_their_limits(spark):
         ({"industry_product_delinquency": 40.1}, "Decline", "risky_segment"),
         ({"customer_min_health": None}, "Conditional Approve", ""),
         ({"customer_min_health": 80}, "Conditional Approve", ""),
-        ({"customer_min_health": 49, "customer_late_payments": 6}, "Decline", "poor_health,prior_late"),
+        (
+            {"customer_min_health": 49, "customer_late_payments": 6},
+            "Decline",
+            "poor_health,prior_late",
+        ),
         ({"credit_score": None, "loan_amount": None, "state": None}, "Review", ""),
     ]
     requests = frame(spark, REQUESTS, [STRONG_REQUEST | change for change, _, _ in cases])
@@ -107,7 +111,8 @@ def test_the_advisors_rules_at_their_limits(spark):
 
 def test_a_share_exactly_at_its_limit_is_not_flagged(spark):
     holdings = [("at limit", "A", 5), ("above", "A", 5.01), (None, "A", 19.99), (None, "B", 70)]
-    loans = frame(spark, "customer_id string, loan_product string, loan_amount decimal(15,2)", holdings)
+    columns = "customer_id string, loan_product string, loan_amount decimal(15,2)"
+    loans = frame(spark, columns, holdings)
 
     shares = health.concentration(loans, frame(spark, "raw_customers", []))
 
@@ -130,10 +135,11 @@ def test_trends_show_empty_months_and_compare_the_first_with_the_one_before(spar
 def test_the_overall_status_worsens_with_delinquency_and_poor_health(spark, is_concentrated, best):
     books = [(14.9, 80.0), (15.0, 80.0), (0.0, 79.9), (30.0, 50.0), (30.1, 100.0), (0.0, 49.9)]
     figures = frame(spark, "delinquency_rate double, avg_payment_health double", books)
+    concentration = frame(spark, "flagged boolean", [(is_concentrated,)])
 
-    judged = health.with_overall_status(figures, frame(spark, "flagged boolean", [(is_concentrated,)]))
+    graded = health.with_overall_status(figures, concentration)
 
-    assert column(judged, "overall_status") == [best, *["Watch"] * 3, *["Concern"] * 2]
+    assert column(graded, "overall_status") == [best, *["Watch"] * 3, *["Concern"] * 2]
 
 
 @pytest.mark.parametrize("by", ["industry", "loan_product"])
@@ -144,4 +150,5 @@ def test_mix_and_rate_effects_add_up_to_the_gap_between_two_states(spark, awkwar
 
     states = by_key(questions.approval_rates(volumes, "state"), "state")
     a, b = (states[s]["total_approvals"] / states[s]["total_applications"] for s in ("NSW", "VIC"))
-    assert sum(row["mix_effect"] + row["rate_effect"] for row in effects) == pytest.approx(100 * (a - b))
+    explained = sum(row["mix_effect"] + row["rate_effect"] for row in effects)
+    assert explained == pytest.approx(100 * (a - b))

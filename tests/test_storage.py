@@ -33,9 +33,10 @@ def content(table):
 
 def test_a_failed_write_leaves_the_old_rows_and_does_not_block_the_next(table, rows):
     table.replace(rows(("a", 1)))
+    failing = rows(("b", 2)).repartition(2).withColumn("value", F.raise_error("lost").cast("int"))
 
     with pytest.raises(Exception, match="lost"):
-        table.replace(rows(("b", 2)).repartition(2).withColumn("value", F.raise_error("lost").cast("int")))
+        table.replace(failing)
     assert content(table) == [("a", 1)]
 
     table.replace(rows(("c", 3)))
@@ -124,7 +125,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def write_requests(folder, **changes):
+def write_requests(folder, file="first", **changes):
     columns = {
         "REQUEST_ID": pa.array([1], pa.int32()),
         "Customer_Id": ["C"],
@@ -135,7 +136,9 @@ def write_requests(folder, **changes):
         "credit_score": pa.array([700], pa.int16()),
     }
     present = {name: values for name, values in (columns | changes).items() if values is not None}
-    pq.write_table(pa.table(present), folder / "advisor_requests.parquet")
+    path = folder / "advisor_requests.parquet"
+    path.mkdir(exist_ok=True)
+    pq.write_table(pa.table(present), path / f"{file}.parquet")
     return str(folder)
 
 
@@ -159,3 +162,11 @@ def test_a_source_may_use_any_case_and_narrower_types(spark, tmp_path):
 def test_a_source_that_does_not_fit_is_refused(spark, tmp_path, change, complaint):
     with pytest.raises(SourceError, match=complaint):
         check_source(spark, write_requests(tmp_path, **change), "advisor_requests")
+
+
+def test_one_odd_file_among_several_is_enough_to_refuse_a_source(spark, tmp_path):
+    write_requests(tmp_path)
+    folder = write_requests(tmp_path, "second", credit_score=["high"])
+
+    with pytest.raises(SourceError, match="differ in their types"):
+        check_source(spark, folder, "advisor_requests")

@@ -21,7 +21,7 @@ from tests.support import (
     stop_before_publishing,
 )
 
-# Each upserting stream with the table that it keeps, its definition and the sources that it follows.
+# Each upserting stream with its table, that table's definition, and the sources that it follows.
 STREAMS = [
     (silver.stream_customer_upsert, "silver_customers", "silver_customers", ["raw_customers"]),
     (
@@ -31,7 +31,12 @@ STREAMS = [
         ["raw_loan_applications", "raw_risk_assessments"],
     ),
     (monitors.stream_early_warnings, "early_warnings", "early_warning_scan", ["raw_transactions"]),
-    (monitors.stream_hourly_credits, "hourly_credits", "hourly_credit_totals", ["metering_history"]),
+    (
+        monitors.stream_hourly_credits,
+        "hourly_credits",
+        "hourly_credit_totals",
+        ["metering_history"],
+    ),
 ]
 
 
@@ -78,10 +83,10 @@ def test_transactions_are_appended_once_however_late_their_file_is(spark, tmp_pa
 
 
 def test_the_first_assessment_replaces_the_unassessed_row(spark, tmp_path, store):
-    def scores_after(applications, scores):
+    def scores_after(applied, scores):
         folder = land(
             tmp_path / "landing",
-            raw_loan_applications=[{"application_id": a, "status": "Pending"} for a in applications],
+            raw_loan_applications=[{"application_id": a, "status": "Pending"} for a in applied],
             raw_risk_assessments=[{"application_id": a, "credit_score": s} for a, s in scores],
         )
         table = silver.stream_application_enrichment(spark, folder, store)
@@ -94,9 +99,7 @@ def test_the_first_assessment_replaces_the_unassessed_row(spark, tmp_path, store
 
 def test_a_loan_leaves_the_warning_list_when_it_recovers_and_can_return(spark, tmp_path, store):
     loan = {"application_id": "A", "status": "Approved", "loan_amount": 100}
-    folder = land(
-        tmp_path / "landing", raw_customers=[], raw_loan_applications=[loan], raw_risk_assessments=[]
-    )
+    folder = land(tmp_path, raw_customers=[], raw_loan_applications=[loan], raw_risk_assessments=[])
 
     def severities_after(kind):
         posting = {"loan_id": "A", "status": "Completed", "amount": 50, "transaction_type": kind}
@@ -108,13 +111,23 @@ def test_a_loan_leaves_the_warning_list_when_it_recovers_and_can_return(spark, t
     assert severities_after("Late Fee") == ["Watch"]
 
 
+def test_the_warning_stream_goes_on_when_there_are_postings_but_no_loans(spark, tmp_path, store):
+    folder = land(tmp_path, raw_customers=[], raw_loan_applications=[], raw_risk_assessments=[])
+
+    for _ in range(2):
+        land(folder, raw_transactions=awkward_tables()["raw_transactions"])
+        assert monitors.stream_early_warnings(spark, folder, store).count() == 0
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, store):
     folder = str(tmp_path / "landing")
     first, second = in_parts(folder, ["metering_history"], 2)
     land(folder, **first)
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(monitors.stream_hourly_credits, spark, folder, store, every="1 second")
+        running = pool.submit(
+            monitors.stream_hourly_credits, spark, folder, store, every="1 second"
+        )
         while not spark.streams.active and not running.done():
             time.sleep(0.1)
         (query,) = spark.streams.active
