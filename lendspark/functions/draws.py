@@ -15,6 +15,8 @@ class Draws:
     """A source of values for rows that are numbered in the column `n`."""
 
     seed: int
+    ranges: Mapping[str, tuple[int, int]]
+    cycles: Mapping[str, tuple[int, int]]
 
     def among(self, name: str, count: Column | int) -> Column:
         """A uniform number from 1 to `count`. Draws of different names are independent."""
@@ -24,15 +26,21 @@ class Draws:
         """A uniform 32-bit integer, both ends included."""
         return (lowest - 1 + self.among(name, highest - lowest + 1)).cast("int")
 
-    def by_shares(
-        self, name: str, shares: Mapping[str, int], cycle: tuple[int, int] | None = None
-    ) -> Column:
+    def figure(self, name: str) -> Column:
+        """A draw from the range of this name."""
+        return self.between(name, *self.ranges[name])
+
+    def category(self, name: str, shares: Mapping[str, int]) -> Column:
         """A category, given the percentage of each.
 
-        A `cycle` of (stride, offset) walks through the hundred percent in a fixed order, so that
-        every hundred rows have exactly these shares. Without one, each row is drawn on its own.
+        A cycle of this name walks through the hundred percent in a fixed order, so that every
+        hundred rows have exactly these shares. Without one, each row is drawn on its own.
         """
-        place = (F.col("n") * cycle[0] + cycle[1]) % 100 if cycle else self.between(name, 0, 99)
+        if name in self.cycles:
+            stride, offset = self.cycles[name]
+            place = (F.col("n") * stride + offset) % 100
+        else:
+            place = self.between(name, 0, 99)
         limits = accumulate(shares.values())
         return first_match((place < limit, category) for category, limit in zip(shares, limits))
 

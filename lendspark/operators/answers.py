@@ -120,6 +120,9 @@ def interpret(question: str, named: Mapping[str, Sequence[str]]) -> Request:
         raise UnclearQuestion("only questions on applications can be limited to recent months")
 
     filters = {**named, **_risk_filter(text)}
+    if subject is PORTFOLIO and not set(filters) <= set(PORTFOLIO.dimensions):
+        raise UnclearQuestion("applications are not summarised by risk; ask about loans instead")
+
     by, _ = _mentions(DIMENSION_PHRASES, rest)
     compared = [name for name, values in filters.items() if len(_distinct(values)) > 1]
     return Request(
@@ -150,6 +153,8 @@ def answer(
         figures = metrics.loans_by_customer_segment(loans, customers, wanted, request.by, where)
     elif request.subject is PORTFOLIO:
         figures = metrics.measure(PORTFOLIO, summary, wanted, request.by, where)
+    elif {*request.by, *request.filters} <= set(CUSTOMERS.dimensions):
+        figures = metrics.measure(CUSTOMERS, customers, wanted, request.by, where)
     else:
         figures = metrics.customers_by_loan_segment(loans, customers, wanted, request.by, where)
 
@@ -202,6 +207,23 @@ def _distinct(values: Sequence[str]) -> list[str]:
     return sorted({value.strip().lower(): value.strip() for value in reversed(values)}.values())
 
 
+def _scope(request: Request) -> str:
+    """Words for what an answer covers, apart from what its segment already says."""
+    scope = request.subject.name
+    conditions = [
+        f"{dimension.replace('_', ' ')} {' or '.join(_distinct(values))}"
+        for dimension, values in request.filters.items()
+        if dimension not in request.by
+    ]
+    if conditions:
+        scope += f" with {' and '.join(conditions)}"
+    if request.months:
+        scope += f" in the last {request.months} months"
+    if request.count == 1 and request.by:
+        scope += f", the {'lowest' if request.lowest_first else 'highest'} of all"
+    return scope
+
+
 def _explained(request: Request, metric: str, sample_size: Column) -> Column:
     names = (F.coalesce(F.col(name).cast("string"), F.lit("unknown")) for name in request.by)
     segment = F.concat_ws(" / ", *names) if request.by else F.lit("Overall")
@@ -212,18 +234,13 @@ def _explained(request: Request, metric: str, sample_size: Column) -> Column:
     else:
         shown = F.concat(F.format_number(metric, 1), F.lit("/100" if "health" in metric else "%"))
 
-    scope = "".join(f" in {' or '.join(_distinct(values))}" for values in request.filters.values())
-    if request.months:
-        scope += f" of the last {request.months} months"
-    if request.count == 1 and request.by:
-        scope += f", the {'lowest' if request.lowest_first else 'highest'} of all"
     sentence = F.concat(
         segment,
         F.lit(f": {metric.replace('avg_', 'average_').replace('_', ' ')} is "),
         F.coalesce(shown, F.lit("unknown")),
         F.lit(" across "),
         F.format_number(F.coalesce(sample_size, F.lit(0)), 0),
-        F.lit(f" {request.subject.name}{scope}."),
+        F.lit(f" {_scope(request)}."),
     )
     return F.struct(
         segment.alias("segment"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import or_zero, rounded_percent
-from lendspark.operators import silver
+from lendspark.operators import gold, silver
 from lendspark.operators.evaluation import QUALITY_COLUMNS, binary_metrics
 from lendspark.operators.relational import (
     ascending,
@@ -43,11 +43,7 @@ def labelled_loans(applications: DataFrame, transactions: DataFrame, *extra: str
 
     `extra` names further columns of the application, or `first_late_fee_date`.
     """
-    late_fees = (
-        transactions.where(F.col("transaction_type") == "Late Fee")
-        .groupBy(F.col("loan_id").alias("application_id"))
-        .agg(F.lit(1).alias("is_default"), F.min("transaction_date").alias("first_late_fee_date"))
-    )
+    late_fees = gold.first_late_fees(transactions).withColumn("is_default", F.lit(1))
     loans = silver.approved(applications).where(is_assessed())
     labelled = lookup(loans, late_fees, "application_id").fillna({"is_default": 0})
     return labelled.select(*TRAINING_COLUMNS, *extra)

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,19 @@ from lendspark.functions.bands import first_match
 from lendspark.operators import gold
 from lendspark.operators.relational import ascending, lookup, top_rows
 
-# What staff should do about a loan of each severity, most severe first.
+
+class Signals(NamedTuple):
+    """The limits at which a loan reaches a severity. Any one of them is enough."""
+
+    health_at_most: int
+    late_payments_at_least: int
+    repaid_percent_below: int | None = None
+
+
+SIGNALS = {"Critical": Signals(29, 5, 10), "Warning": Signals(50, 3, 30), "Watch": Signals(65, 1)}
+SEVERITIES = tuple(SIGNALS)
+
+# What staff should do about a loan of each severity.
 ACTIONS = {
     "Critical": (
         "Start customer outreach now; do a collateral review; weigh restructuring; "
@@ -23,7 +36,6 @@ ACTIONS = {
     ),
     "Watch": "Keep tracking the loan until the next review",
 }
-SEVERITIES = tuple(ACTIONS)
 
 WARNING_COLUMNS = (
     "application_id",
@@ -42,15 +54,20 @@ PATTERN_DIMENSIONS = ("industry", "loan_product", "risk_tier", "application_year
 
 
 def severity(health: Column, late_payments: Column, repaid_percent: Column) -> Column:
-    """The worst severity of which a loan shows any one signal, or null. Needs `with_size_flag`."""
-    large_and_risky = gold.is_high_risk_tier() & F.col("is_above_mean")
-    return first_match(
-        [
-            ((health < 30) | (late_payments >= 5) | (repaid_percent < 10), "Critical"),
-            ((health <= 50) | (late_payments >= 3) | (repaid_percent < 30), "Warning"),
-            ((health <= 65) | (late_payments >= 1) | large_and_risky, "Watch"),
-        ]
+    """The worst severity whose `SIGNALS` a loan shows, or null. Needs `with_size_flag`.
+
+    A large loan in a risky tier is watched even before it shows any.
+    """
+    shown = (
+        (
+            (health <= limits.health_at_most)
+            | (late_payments >= limits.late_payments_at_least)
+            | (repaid_percent < F.lit(limits.repaid_percent_below)),
+            name,
+        )
+        for name, limits in SIGNALS.items()
     )
+    return first_match([*shown, (gold.is_high_risk_tier() & F.col("is_above_mean"), "Watch")])
 
 
 def with_size_flag(loans: DataFrame) -> DataFrame:
@@ -161,7 +178,7 @@ def migration(loans: DataFrame, transactions: DataFrame, cut_off: date) -> DataF
     One scan of the transactions yields the totals of both dates. A loan that was not yet decided
     at the cut-off was 'New'; one without signals is 'None'.
     """
-    periods = {"previous": F.col("transaction_date") <= cut_off, "current": F.lit(True)}
+    periods = {"previous": f"transaction_date <= DATE '{cut_off:%Y-%m-%d}'", "current": "true"}
     totals = (
         transactions.where(F.col("transaction_type").isin("Repayment", "Late Fee"))
         .groupBy(F.col("loan_id").alias("application_id"))

@@ -48,6 +48,11 @@ def demand_series(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def total_series(series: DataFrame) -> DataFrame:
+    """Several series summed into one."""
+    return series.groupBy("month").agg(F.sum("total_applications").alias("total_applications"))
+
+
 def fill_gaps(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Extend every series with zeros over the months from the overall first to the overall last."""
     number = month_number(F.col("month"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import (
     MONEY,
+    MONEY_TOTAL,
     decimal_mean,
     money_sum,
     or_zero,
@@ -59,7 +60,8 @@ PAYMENT_SUMS = {
     "total_late_fees": "Late Fee",
 }
 PAYMENT_COUNTS = {"late_payment_count": "Late Fee", "repayment_count": "Repayment"}
-ALL_TOTALS = (*PAYMENT_SUMS, *PAYMENT_COUNTS, "last_payment_date")
+TYPE_OF_TOTAL = PAYMENT_SUMS | PAYMENT_COUNTS
+ALL_TOTALS = (*TYPE_OF_TOTAL, "last_payment_date")
 HEALTH_TOTALS = ("total_repaid", "late_payment_count")
 
 
@@ -85,25 +87,37 @@ def payment_totals(transactions: DataFrame, totals: Sequence[str] = ALL_TOTALS)
     summed up before the shuffle.
     """
     if "last_payment_date" not in totals:
-        types = sorted({(PAYMENT_SUMS | PAYMENT_COUNTS)[name] for name in totals})
+        types = sorted({TYPE_OF_TOTAL[name] for name in totals})
         transactions = transactions.where(F.col("transaction_type").isin(types))
     by_loan = transactions.groupBy(F.col("loan_id").alias("application_id"))
     return by_loan.agg(*(payment_total(name).alias(name) for name in totals))
 
 
-def payment_total(name: str, counted: Column | bool = True) -> Column:
-    """Aggregate: one of `ALL_TOTALS`, over the transactions that are `counted`."""
-    kind = F.col("transaction_type")
+def payment_total(name: str, counted: str = "true") -> Column:
+    """Aggregate: one of `ALL_TOTALS`, over the transactions that meet the SQL condition `counted`.
+
+    Unlike a sum of conditional values, a FILTER clause does no decimal arithmetic on other rows.
+    """
+    if name == "last_payment_date":
+        return F.expr(f"max(transaction_date) FILTER (WHERE {counted})")
+    only = f"FILTER (WHERE transaction_type = '{TYPE_OF_TOTAL[name]}' AND ({counted}))"
     if name in PAYMENT_SUMS:
-        return money_sum(F.when((kind == PAYMENT_SUMS[name]) & counted, F.col("amount")))
-    if name in PAYMENT_COUNTS:
-        return F.count_if((kind == PAYMENT_COUNTS[name]) & counted)
-    return F.max(F.when(F.lit(counted), F.col("transaction_date")))
+        return F.expr(f"sum(amount) {only}").cast(MONEY_TOTAL)
+    return F.expr(f"count(*) {only}")
+
+
+def first_late_fees(transactions: DataFrame) -> DataFrame:
+    """One row per loan that has had a late fee, with the date of the first if any is dated."""
+    return (
+        transactions.where(F.col("transaction_type") == "Late Fee")
+        .groupBy(F.col("loan_id").alias("application_id"))
+        .agg(F.min("transaction_date").alias("first_late_fee_date"))
+    )
 
 
 def with_payments(loans: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
     """Give loans their `payment_totals`, and the ratio and score that follow from these."""
-    amounts_and_counts = [name for name in PAYMENT_SUMS | PAYMENT_COUNTS if name in totals.columns]
+    amounts_and_counts = [name for name in TYPE_OF_TOTAL if name in totals.columns]
     joined = lookup(loans, totals, "application_id", how)
     joined = joined.withColumns({name: or_zero(name) for name in amounts_and_counts})
     return with_scores(joined) if set(HEALTH_TOTALS) <= set(totals.columns) else joined
@@ -114,9 +128,7 @@ def add_payments(loans: DataFrame, transactions: DataFrame) -> DataFrame:
     added = payment_totals(transactions).withColumnsRenamed(
         {name: f"added_{name}" for name in ALL_TOTALS}
     )
-    updates = {
-        name: F.col(name) + or_zero(f"added_{name}") for name in PAYMENT_SUMS | PAYMENT_COUNTS
-    }
+    updates = {name: F.col(name) + or_zero(f"added_{name}") for name in TYPE_OF_TOTAL}
     updates["last_payment_date"] = F.greatest("last_payment_date", "added_last_payment_date")
     touched = lookup(loans, added, "application_id", "inner")
     return with_scores(touched.withColumns(updates)).select(loans.columns)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import money_sum, or_zero, percent
 from lendspark.functions.bands import direction, first_match
+from lendspark.functions.dates import month_number, month_start
 from lendspark.operators import gold, silver
 from lendspark.operators.advisor import HIGH_DELINQUENCY, LOW_DELINQUENCY
 from lendspark.operators.questions import latest_months
-from lendspark.operators.relational import ascending, over_all_groups, side_by_side
+from lendspark.operators.relational import ascending, lookup, over_all_groups, side_by_side
 
 TRAILING_MONTHS = 12
 
@@ -94,8 +95,8 @@ def trends(loans: DataFrame, summary: DataFrame, months: int) -> DataFrame:
         F.col("total_applications").alias("applications"),
         percent(F.col("total_approvals"), F.col("total_applications")).alias("approval_rate"),
     )
-    vintages = loans.groupBy(silver.application_month().alias("application_month"))
-    delinquency = vintages.agg(_delinquency_rate())
+    loans_by_month = loans.groupBy(silver.application_month().alias("application_month"))
+    delinquency = loans_by_month.agg(_delinquency_rate())
     # At most `months + 1` rows are left, so one map holds them for looking up any month.
     by_month = volumes.join(delinquency, "application_month", "left").agg(
         F.max(month).alias("latest"),
@@ -116,6 +117,41 @@ def trends(loans: DataFrame, summary: DataFrame, months: int) -> DataFrame:
     )
 
 
+def vintage_curves(loans: DataFrame, transactions: DataFrame) -> DataFrame:
+    """For the loans decided in each month, how many had had a late fee by each month since.
+
+    Plain delinquency flatters young loans, which have had no time to fall behind. The curves run
+    to the latest month with a decision or a first late fee. Undated loans and fees are left out.
+    """
+    vintage, late_since = F.col("vintage"), F.col("late_since")
+    decided = month_number(F.col("decision_date"))
+    first_fee = month_number(F.col("first_late_fee_date"))
+    cohorts = (
+        lookup(loans, gold.first_late_fees(transactions), "application_id")
+        .where(F.isnotnull("decision_date"))
+        .groupBy(
+            decided.alias("vintage"),
+            F.when(first_fee < decided, decided).otherwise(first_fee).alias("late_since"),
+        )
+        .count()
+    )
+    newly_late = F.collect_list(F.when(late_since.isNotNull(), F.struct(late_since, "count")))
+    vintages = cohorts.groupBy(vintage).agg(
+        F.sum("count").alias("total_loans"),
+        F.map_from_entries(newly_late).alias("newly_late"),
+        over_all_groups(F.max(F.greatest(vintage, F.max(late_since)))).alias("latest"),
+    )
+    so_far = Window.partitionBy(vintage).orderBy("month")
+    delinquent = or_zero(F.sum(F.try_element_at("newly_late", "month")).over(so_far))
+    return vintages.withColumn("month", F.explode(F.sequence(vintage, "latest"))).select(
+        month_start(vintage).cast("date").alias("vintage_month"),
+        (F.col("month") - vintage).alias("months_on_book"),
+        "total_loans",
+        delinquent.alias("delinquent_loans"),
+        percent(delinquent, F.col("total_loans")).alias("delinquency_rate"),
+    )
+
+
 def concentration(loans: DataFrame, customers: DataFrame) -> DataFrame:
     """Shares of exposure by industry, state and product, and the customers with too large a share.
 

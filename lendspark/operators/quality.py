@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.functions.arithmetic import money_sum, or_zero
+from lendspark.functions.arithmetic import money_sum, or_zero, percent
 from lendspark.functions.sketches import distinct_sketch, estimate, fingerprint
 from lendspark.operators.relational import ascending, stack, top_rows
 from lendspark.operators.silver import approved, has_valid_business_number
@@ -158,6 +158,28 @@ def _rows(origin: str, condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col(origin))))
 
 
+def repeated_postings(transactions: DataFrame) -> DataFrame:
+    """Per type, the postings that repeat another's id, loan and amount, and what they add up to.
+
+    A posting without an id cannot be recognised again, so it never counts as a repeat.
+    """
+    copies, amount = F.col("count"), F.col("amount")
+    surplus = F.when(F.isnull("transaction_id"), 0).otherwise(copies - 1)
+    total, overstated = money_sum(amount * copies), money_sum(amount * surplus)
+    return (
+        transactions.groupBy("transaction_type", "transaction_id", "loan_id", "amount")
+        .count()
+        .groupBy("transaction_type")
+        .agg(
+            F.sum(copies).alias("posting_count"),
+            F.sum(surplus).alias("repeated_count"),
+            total.alias("total_amount"),
+            overstated.alias("repeated_amount"),
+            percent(overstated, total).alias("repeated_amount_pct"),
+        )
+    )
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column, in one scan of each table."""
 

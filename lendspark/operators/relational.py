@@ -21,7 +21,7 @@ _OTHER_KEY = "_other_key"
 def lookup(
     rows: DataFrame, unique: DataFrame, key: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows to a side that has at most one row per key. Null keys match nothing.
+    """Join rows to a side with at most one row per key, of the same type. Null matches nothing.
 
     Spark splits a hot key only if both inputs of the join come straight from a shuffle, and a side
     that was just grouped by the key would not be shuffled again. Joining on the key's hash as well

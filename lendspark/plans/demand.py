@@ -23,19 +23,21 @@ def loan_demand_forecast(
     The job also delivers the checks on its input, a backtest and a summary of the outlook.
     """
     target = Store(spark, store)
-    summary = LoanBook(spark, source).compute_once("gold_portfolio_summary").summary()
-    checks = forecast.readiness(forecast.demand_series(summary, SEGMENT), SEGMENT)
-    series, _ = concurrently(
-        spark,
-        lambda: target.table(ML, "forecast_input").replace(forecast.demand_series(summary)),
-        lambda: target.deliver(series_readiness=checks),
-    )
-    model = target.table(MODELS, model_name).replace(forecast.fit(series))
-    future = target.table(ML, "demand_forecast").replace(forecast.predict(model, periods=periods))
-    target.deliver(
-        forecast_backtest=forecast.backtest(series, periods=periods),
-        forecast_summary=forecast.outlook(series, future),
-    )
+    segments = stage(_segment_series(spark, source))
+    series = target.table(ML, "forecast_input").replace(forecast.total_series(segments))
+
+    def fit_and_predict() -> DataFrame:
+        model = target.table(MODELS, model_name).replace(forecast.fit(series))
+        return target.table(ML, "demand_forecast").replace(forecast.predict(model, periods=periods))
+
+    def check() -> None:
+        target.deliver(
+            series_readiness=forecast.readiness(segments, SEGMENT),
+            forecast_backtest=forecast.backtest(series, periods=periods),
+        )
+
+    future, _ = concurrently(spark, fit_and_predict, check)
+    target.deliver(forecast_summary=forecast.outlook(series, future))
     return forecast.with_history(series, future).orderBy("month")
 
 
@@ -51,7 +53,7 @@ def segment_demand_forecast(
     A month in which a segment has no applications counts as zero.
     """
     target = Store(spark, store)
-    observed = stage(forecast.demand_series(LoanBook(spark, source).summary(), SEGMENT))
+    observed = stage(_segment_series(spark, source))
     fitted = forecast.fit(forecast.fill_gaps(observed, SEGMENT), SEGMENT)
     models = target.table(MODELS, model_name).replace(fitted)
     future = forecast.predict(models, SEGMENT, periods, steady=True)
@@ -65,8 +67,7 @@ def forecast_input(spark: SparkSession, source: str, store: str | None = None) -
 
 def series_readiness(spark: SparkSession, source: str) -> DataFrame:
     """Whether the book and each segment have enough unbroken history to be forecast."""
-    series = forecast.demand_series(LoanBook(spark, source).summary(), SEGMENT)
-    return forecast.readiness(series, SEGMENT)
+    return forecast.readiness(_segment_series(spark, source), SEGMENT)
 
 
 def forecast_backtest(
@@ -89,3 +90,7 @@ def forecast_summary(
 
 def _book_series(spark: SparkSession, source: str) -> DataFrame:
     return forecast.demand_series(LoanBook(spark, source).volumes("application_month"))
+
+
+def _segment_series(spark: SparkSession, source: str) -> DataFrame:
+    return forecast.demand_series(LoanBook(spark, source).summary(), SEGMENT)

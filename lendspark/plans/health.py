@@ -4,21 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.operators import health
 from lendspark.plans.book import LoanBook
-from lendspark.sources.store import Store
+from lendspark.sources.store import REPORTS, Store
 
 
 def portfolio_health_check(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Deliver trends, concentration and problem areas, and return the figures and the status."""
-    book = LoanBook(spark, source)
+    book, target = LoanBook(spark, source), Store(spark, store)
     book.compute_once("silver_customers", "gold_loan_performance", "gold_portfolio_summary")
     loans, customers, summary = book.loans(), book.customer_360(), book.summary()
-    reports = Store(spark, store).deliver(
+    reports = target.deliver(
         health_figures=health.headline_figures(loans, customers, summary),
         health_trends=health.trends(loans, summary, health.TRAILING_MONTHS),
         concentration_risk=health.concentration(loans, customers),
         problem_areas=health.problem_areas(loans, customers),
     )
-    return health.with_overall_status(reports["health_figures"], reports["concentration_risk"])
+    verdict = health.with_overall_status(reports["health_figures"], reports["concentration_risk"])
+    return target.table(REPORTS, "portfolio_health_check").replace(verdict)
 
 
 def health_trends(
@@ -30,6 +31,12 @@ def health_trends(
     return health.trends(loans, volumes, months)
 
 
+def delinquency_by_vintage(spark: SparkSession, source: str) -> DataFrame:
+    """Whether newer loans fall behind sooner than older ones did at the same age."""
+    book = LoanBook(spark, source)
+    return health.vintage_curves(book.loan_terms(), book.transactions())
+
+
 def concentration_risk(spark: SparkSession, source: str) -> DataFrame:
     """Whether too much of the book hangs on one industry, state, product or customer."""
     book = LoanBook(spark, source)

@@ -84,6 +84,8 @@ class Build:
         except Exception as error:
             log.error("could not build %s: %s", name, error)
             self.failures[name] = error
+        else:
+            log.info("%s is stored at %s", name, self.target(name).path)
 
 
 def refresh(build: Build) -> dict[str, DataFrame]:

@@ -31,6 +31,11 @@ def key_integrity(spark: SparkSession, source: str) -> DataFrame:
     return quality.key_integrity(*LoanBook(spark, source).raw_tables().values())
 
 
+def repeated_postings(spark: SparkSession, source: str) -> DataFrame:
+    """By how much copied and resent transactions overstate the totals in the gold tables."""
+    return quality.repeated_postings(LoanBook(spark, source).transactions())
+
+
 def approx_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Rows, nulls and estimated distinct values of every raw column, to spot a broken feed."""
     return quality.column_profile(LoanBook(spark, source).raw_tables())

@@ -25,7 +25,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or scratch_path(spark)).rstrip("/")
+        self.root = str(root or scratch_path(spark)).rstrip("/")
 
     def create_namespace(self, namespace: str) -> None:
         """Make the namespace if it is absent."""

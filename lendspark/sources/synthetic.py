@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendspark.functions.arithmetic import MONEY, rounded_ratio
+from lendspark.functions.arithmetic import rounded_ratio
 from lendspark.functions.bands import band_below, translate
 from lendspark.functions.draws import Draws, in_turn, numbered
 from lendspark.operators import gold, silver
@@ -59,6 +59,38 @@ APPLICATION_STATUSES = {"Approved": 65, "Declined": 20, "Pending": 8, "Withdrawn
 TRANSACTION_TYPES = {"Disbursement": 5, "Repayment": 70, "Interest": 13, "Fee": 7, "Late Fee": 5}
 TRANSACTION_STATUSES = {"Completed": 92, "Failed": 5, "Pending": 3}
 
+# The stride and offset with which each kind of category walks through its shares.
+CYCLES = {
+    "industry": (7, 13),
+    "state": (3, 7),
+    "product": (11, 3),
+    "application status": (17, 5),
+    "transaction type": (1, 0),
+    "transaction status": (13, 0),
+}
+
+# The ranges of the figures that depend on neither industry nor product.
+RANGES = {
+    "revenue per employee": (80_000, 200_000),
+    "years in business": (1, 35),
+    "days registered": (365, 3_650),
+    "seconds recorded early": (0, 30 * 86_400),
+    "day of the book": (0, 1_277),
+    "day of the peak season": (181, 272),
+    "year of the book": (0, 3),
+    "days until posting": (1, 900),
+    "percent of the instalment": (80, 120),
+    "fee": (50, 500),
+    "late fee": (100, 1_000),
+    "days until assessment": (0, 3),
+    "debt in percent of the amount": (80, 200),
+    "collateral in percent of the amount": (50, 150),
+    "assessor": (1, 15),
+}
+MOST_DAYS_TO_DECISION = {"Approved": 14, "Declined": 14, "Withdrawn": 7}
+MONTHLY_INTEREST = Decimal("0.005")
+MAX_DEBT_SERVICE_RATIO = 5
+
 # Values that are used in turn. In a name, 1 is the industry, 2 the state, 3 and 4 are numbers.
 PAYMENT_METHODS = ("Direct Debit", "Bank Transfer", "BPAY", "Direct Debit", "Manual Payment")
 PURPOSES = (
@@ -85,29 +117,27 @@ BUSINESS_NAMES = (
 )
 
 # The span of the book, and the day on which each earlier version of the risk model was retired.
+REGISTERED_BY = date(2024, 1, 1)
 FIRST_DAY = date(2021, 1, 1)
 LAST_DAY = date(2024, 6, 30)
 RETIRED_MODELS = {"v1.0": date(2022, 7, 1), "v2.0": date(2023, 6, 1)}
 CURRENT_MODEL = "v3.0"
 
-MAX_DEBT_SERVICE_RATIO = 5
-ASSESSORS = 15
-
 
 def customers(spark: SparkSession, count: int, seed: int) -> DataFrame:
     """Business profiles whose revenue depends on the industry, and whose staff on the revenue."""
-    draws, n = Draws(seed), F.col("n")
+    draws, n = Draws(seed, RANGES, CYCLES), F.col("n")
     shares = {name: industry.share for name, industry in INDUSTRIES.items()}
     rows = _numbers(spark, count).withColumns(
         {
-            "industry": draws.by_shares("industry", shares, cycle=(7, 13)),
-            "state": draws.by_shares("state", STATES, cycle=(3, 7)),
+            "industry": draws.category("industry", shares),
+            "state": draws.category("state", STATES),
         }
     )
     revenue = _within_range(draws, "industry", INDUSTRIES, "revenue")
-    staff = F.round(revenue / draws.between("revenue per head", 80_000, 200_000))
-    registered = F.date_sub(F.lit(date(2024, 1, 1)), draws.between("registered", 365, 3650))
-    lead_time = F.make_dt_interval(secs=draws.between("recorded", 0, 30 * 86_400))
+    staff = F.round(revenue / draws.figure("revenue per employee"))
+    registered = F.date_sub(F.lit(REGISTERED_BY), draws.figure("days registered"))
+    lead_time = F.make_dt_interval(secs=draws.figure("seconds recorded early"))
     return _as_table(
         rows,
         "raw_customers",
@@ -116,7 +146,7 @@ def customers(spark: SparkSession, count: int, seed: int) -> DataFrame:
         abn=numbered("", 11, n.cast("decimal(19,0)") * 123_456_789 % 99_999_999_999),
         annual_revenue=revenue,
         employees=F.greatest(staff, F.lit(1)),
-        years_in_business=draws.between("years", 1, 35),
+        years_in_business=draws.figure("years in business"),
         registration_date=registered,
         created_at=registered.cast("timestamp_ntz") - lead_time,
     )
@@ -124,18 +154,18 @@ def customers(spark: SparkSession, count: int, seed: int) -> DataFrame:
 
 def applications(spark: SparkSession, count: int, customer_count: int, seed: int) -> DataFrame:
     """Applications by random customers. Every fourth is drawn from July to September."""
-    draws, n = Draws(seed), F.col("n")
+    draws, n = Draws(seed, RANGES, CYCLES), F.col("n")
     shares = {name: product.share for name, product in PRODUCTS.items()}
     rows = _numbers(spark, count).withColumns(
         {
-            "loan_product": draws.by_shares("product", shares, cycle=(11, 3)),
-            "status": draws.by_shares("decision", APPLICATION_STATUSES, cycle=(17, 5)),
+            "loan_product": draws.category("product", shares),
+            "status": draws.category("application status", APPLICATION_STATUSES),
         }
     )
-    in_peak = draws.between("peak day", 181, 272) + 365 * draws.between("peak year", 0, 3)
-    day = F.when(n % 4 == 0, in_peak).otherwise(draws.between("day", 0, 1277))
+    in_peak = draws.figure("day of the peak season") + 365 * draws.figure("year of the book")
+    day = F.when(n % 4 == 0, in_peak).otherwise(draws.figure("day of the book"))
     applied = F.date_add(F.lit(FIRST_DAY), day)
-    longest_wait = translate(F.col("status"), {"Approved": 14, "Declined": 14, "Withdrawn": 7})
+    longest_wait = translate(F.col("status"), MOST_DAYS_TO_DECISION)
     return _as_table(
         rows,
         "raw_loan_applications",
@@ -159,11 +189,11 @@ def transactions(
     Types and statuses repeat every hundred rows and have exact shares. If the number of loans is a
     multiple of a hundred, each loan then gets just one type. `mixed` draws them row by row instead.
     """
-    draws, n = Draws(seed), F.col("n")
+    draws, n = Draws(seed, RANGES, {} if mixed else CYCLES), F.col("n")
     decided = silver.approved(raw_applications).where(F.isnotnull("decision_date"))
     terms = ("application_id", "customer_id", "loan_amount", "loan_term_months", "decision_date")
     loans = _numbered_in_order(decided.select(*terms)).withColumnRenamed("n", "loan")
-    kind = draws.by_shares("type", TRANSACTION_TYPES, None if mixed else (1, 0))
+    kind = draws.category("transaction type", TRANSACTION_TYPES)
     rows = (
         _numbers(raw_applications.sparkSession, count)
         .withColumn("loan", F.try_mod(n - 1, F.lit(decided.count())) + 1)
@@ -171,15 +201,15 @@ def transactions(
         .withColumn("transaction_type", kind)
     )
     principal, months = F.col("loan_amount"), F.col("loan_term_months")
-    varied = principal * draws.between("variation", 80, 120)
+    varied = principal * draws.figure("percent of the instalment")
     amounts = {
         "Disbursement": principal,
-        "Repayment": rounded_ratio(varied, months * 100, 2).cast(MONEY),
-        "Interest": rounded_ratio(varied, 200 * 100, 2).cast(MONEY),
-        "Fee": draws.between("fee", 50, 500),
-        "Late Fee": draws.between("late fee", 100, 1000),
+        "Repayment": rounded_ratio(varied, months * 100, 2),
+        "Interest": rounded_ratio(varied * MONTHLY_INTEREST, 100, 2),
+        "Fee": draws.figure("fee"),
+        "Late Fee": draws.figure("late fee"),
     }
-    posted = F.date_add("decision_date", F.least(draws.between("delay", 1, 900), months * 30))
+    posted = F.date_add("decision_date", F.least(draws.figure("days until posting"), months * 30))
     return _as_table(
         rows,
         "raw_transactions",
@@ -187,7 +217,7 @@ def transactions(
         loan_id=F.col("application_id"),
         transaction_date=F.least(posted, F.lit(LAST_DAY)),
         amount=translate(F.col("transaction_type"), amounts),
-        status=draws.by_shares("outcome", TRANSACTION_STATUSES, None if mixed else (13, 0)),
+        status=draws.category("transaction status", TRANSACTION_STATUSES),
         payment_method=in_turn(PAYMENT_METHODS, stride=7),
         created_at=posted,
     )
@@ -198,7 +228,7 @@ def assessments(raw_applications: DataFrame, profiles: DataFrame, seed: int) ->
 
     An unknown applicant or industry is scored like the riskiest industry.
     """
-    draws, amount = Draws(seed), F.col("loan_amount")
+    draws, amount = Draws(seed, RANGES, CYCLES), F.col("loan_amount")
     facts = ("application_id", "customer_id", "application_date", "loan_amount")
     ordered = _numbered_in_order(raw_applications.select(*facts))
     riskiest = min(INDUSTRIES, key=lambda name: INDUSTRIES[name].credit_score)
@@ -208,9 +238,10 @@ def assessments(raw_applications: DataFrame, profiles: DataFrame, seed: int) ->
         .withColumn("industry", industry)
         .withColumn("credit_score", _within_range(draws, "industry", INDUSTRIES, "credit_score"))
     )
-    debt = amount * draws.between("debt", 80, 200)
+    debt = amount * draws.figure("debt in percent of the amount")
     ratio = rounded_ratio(debt, F.col("annual_revenue") * 100, 2)
-    assessed = F.date_add("application_date", draws.between("assessed", 0, 3))
+    assessed = F.date_add("application_date", draws.figure("days until assessment"))
+    collateral = amount * draws.figure("collateral in percent of the amount")
     return _as_table(
         rows,
         "raw_risk_assessments",
@@ -218,8 +249,8 @@ def assessments(raw_applications: DataFrame, profiles: DataFrame, seed: int) ->
         assessment_date=assessed,
         risk_tier=silver.tier_of_score(F.col("credit_score")),
         debt_service_ratio=F.when(ratio >= 0, F.least(ratio, F.lit(MAX_DEBT_SERVICE_RATIO))),
-        collateral_value=rounded_ratio(amount * draws.between("collateral", 50, 150), 100, 2),
-        assessor_id=numbered("ASR-", 3, draws.between("assessor", 1, ASSESSORS)),
+        collateral_value=rounded_ratio(collateral, 100, 2),
+        assessor_id=numbered("ASR-", 3, draws.figure("assessor")),
         model_version=band_below(F.col("application_date"), RETIRED_MODELS, CURRENT_MODEL),
         created_at=assessed,
     )
@@ -246,7 +277,7 @@ def _as_table(rows: DataFrame, table: str, **values: Column) -> DataFrame:
     """The table's declared columns, taken from `values` or else from `rows`."""
     return rows.select(
         *(
-            values.get(field.name, F.col(field.name)).cast(field.dataType).alias(field.name)
+            values.get(field.name, F.col(field.name)).try_cast(field.dataType).alias(field.name)
             for field in SCHEMAS[table]
         )
     )

@@ -91,6 +91,7 @@ def test_questions_pick_metrics_dimensions_and_ranking(question, wanted, by, cou
         "Delinquency and approvals by state",
         "How many customers have exposure over $1M?",
         "Delinquency in the last 6 months",
+        "Approval rate of high-risk applicants",
         "Exposure of customers who are not in Retail",
     ],
 )
