@@ -23,6 +23,10 @@ BACKTEST_FOLDS = 3
 MIN_MONTHS = 12
 MIN_SEASONAL_MONTHS = 24
 
+# A month is a spike beyond this multiple of its usual value, plus a margin for small counts.
+SPIKE_FACTOR = 3
+SPIKE_MARGIN = 10
+
 # A forecast stays within a factor of the range of the latest actuals.
 PLAUSIBLE_FACTOR = 2
 PLAUSIBLE_MONTHS = 24
@@ -95,53 +99,77 @@ def fit(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     common `slope` through the centre of its observations. `overall` is the centre of all of them,
     and stands in where a series is too short for a pattern or has never seen a month.
     """
-    history = Window.partitionBy(*keys)
-    number, value, recency = month_number(F.col("month")), F.col("value"), F.col("recency")
-    is_seasonal = F.count("*").over(history) >= MIN_SEASONAL_MONTHS
-    points = series.select(
-        *keys,
-        "month",
-        F.col("total_applications").alias("value"),
-        (number - F.max(number).over(history)).alias("time"),
-        F.row_number().over(history.orderBy(F.desc("month"))).alias("recency"),
-        F.when(is_seasonal, F.month("month")).otherwise(0).alias("season"),
-    )
-    seasons = points.groupBy(*keys, "season").agg(
-        F.count("*").alias("months"),
-        F.avg("time").alias("time"),
-        F.avg(value).alias("value"),
-        F.regr_sxx(value, "time").alias("sxx"),
-        F.regr_sxy(value, "time").alias("sxy"),
-        F.regr_syy(value, "time").alias("syy"),
-        F.max("month").alias("last_month"),
-        F.min(F.when(recency <= PLAUSIBLE_MONTHS, value)).alias("recent_low"),
-        F.max(F.when(recency <= PLAUSIBLE_MONTHS, value)).alias("recent_high"),
-        F.sum(F.when(recency <= 12, value)).alias("latest_year"),
-    )
-
-    months = F.sum("months")
+    value, months = F.col("value"), F.sum("months")
     slope = F.try_divide(F.sum("sxy"), F.sum("sxx"))
-    freedom = months - F.count("*") - 1
+    freedom = months - F.count(value) - 1
     squared_error = F.greatest(F.sum("syy") - slope * F.sum("sxy"), F.lit(0.0))
-    centre = F.struct("months", "time", "value")
+    centre = F.when(value.isNotNull(), F.struct("season", F.struct("months", "time", "value")))
     overall = F.struct(
         months.alias("months"),
         (F.sum(F.col("months") * F.col("time")) / months).alias("time"),
         (F.sum(F.col("months") * value) / months).alias("value"),
     )
-    models = seasons.groupBy(*keys).agg(
-        F.max("last_month").alias("last_month"),
-        slope.alias("slope"),
-        F.map_from_entries(F.collect_list(F.struct("season", centre))).alias("seasons"),
-        overall.alias("overall"),
-        F.sum("sxx").alias("time_spread"),
-        freedom.alias("degrees_of_freedom"),
-        F.try_divide(squared_error, freedom).alias("error_variance"),
-        (F.min("recent_low") / PLAUSIBLE_FACTOR).alias("floor"),
-        (F.max("recent_high") * PLAUSIBLE_FACTOR).alias("ceiling"),
-        (F.sum("latest_year") / 12).alias("latest_year_mean"),
+    return (
+        _season_totals(series, keys)
+        .groupBy(*keys)
+        .agg(
+            F.max("last_month").alias("last_month"),
+            slope.alias("slope"),
+            F.map_from_entries(F.collect_list(centre)).alias("seasons"),
+            overall.alias("overall"),
+            F.sum("sxx").alias("time_spread"),
+            freedom.alias("degrees_of_freedom"),
+            F.try_divide(squared_error, freedom).alias("error_variance"),
+            (F.min("recent_low") / PLAUSIBLE_FACTOR).alias("floor"),
+            (F.max("recent_high") * PLAUSIBLE_FACTOR).alias("ceiling"),
+            (F.sum("latest_year") / 12).alias("latest_year_mean"),
+        )
+        .where(F.isnotnull("last_month"))
+    )
+
+
+def _season_totals(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums that the fit needs, per series and month of the year, or season 0 if it is short."""
+    history = Window.partitionBy(*keys)
+    number, actual = month_number(F.col("month")), F.col("total_applications")
+    points = series.select(
+        "*",
+        F.count("*").over(history).alias("length"),
+        F.row_number().over(history.orderBy(F.desc("month"))).alias("recency"),
+        (number - F.max(number).over(history)).alias("time"),
+        F.when(~_is_spike(keys), actual).alias("value"),
+    )
+    length, recency = F.col("length"), F.col("recency")
+    season = F.when(length >= MIN_SEASONAL_MONTHS, F.month("month")).otherwise(0)
+    return (
+        points.where(length >= MIN_MONTHS)
+        .groupBy(*keys, season.alias("season"))
+        .agg(
+            F.regr_count("value", "time").alias("months"),
+            F.regr_avgx("value", "time").alias("time"),
+            F.regr_avgy("value", "time").alias("value"),
+            F.regr_sxx("value", "time").alias("sxx"),
+            F.regr_sxy("value", "time").alias("sxy"),
+            F.regr_syy("value", "time").alias("syy"),
+            F.max("month").alias("last_month"),
+            F.min(F.when(recency <= PLAUSIBLE_MONTHS, actual)).alias("recent_low"),
+            F.max(F.when(recency <= PLAUSIBLE_MONTHS, actual)).alias("recent_high"),
+            F.sum(F.when(recency <= 12, actual)).alias("latest_year"),
+        )
+    )
+
+
+def _is_spike(keys: Sequence[str]) -> Column:
+    """Whether a month towers over both its series' median and the same month of other years.
+
+    A feed that repeats rows causes such months. They would tilt the trend, so the fit skips them.
+    """
+    actual, same_month = F.col("total_applications"), Window.partitionBy(*keys, F.month("month"))
+    other_years = F.try_divide(
+        F.sum(actual).over(same_month) - actual, F.count("*").over(same_month) - 1
     )
-    return models.where(F.col("overall.months") >= MIN_MONTHS)
+    usual = F.greatest(other_years, F.median(actual).over(Window.partitionBy(*keys)))
+    return actual > SPIKE_FACTOR * usual + SPIKE_MARGIN
 
 
 def predict(

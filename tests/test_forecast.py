@@ -42,6 +42,20 @@ def test_a_line_with_a_yearly_pattern_is_continued_exactly(spark, missing):
     assert [row["forecast"] for row in future] == pytest.approx([planted(n) for n in range(36, 42)])
 
 
+@pytest.mark.parametrize("length, spike", [(24, 2), (36, 35)])
+def test_a_month_inflated_by_copies_does_not_tilt_the_forecast(spark, length, spike):
+    history = series_of(spark, {n: planted(n) + 5_000 * (n == spike) for n in range(length)})
+
+    expected = [planted(n) for n in range(length, length + 6)]
+    assert [row["forecast"] for row in forecast_of(history)] == pytest.approx(expected)
+
+
+def test_a_peak_that_comes_every_year_is_no_spike(spark):
+    history = series_of(spark, {n: 1 + n + 5_000 * (n % 12 == 0) for n in range(36)})
+
+    assert forecast_of(history)[0]["forecast"] == pytest.approx(5_037)
+
+
 def test_forecasts_and_intervals_match_ordinary_least_squares(spark):
     rng = random.Random(1)
     values = {n: planted(n) + rng.gauss(0, 8) for n in range(43)}
