@@ -30,29 +30,19 @@ class Encoding:
         cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
     ) -> "Encoding":
         """Find the levels. They do not depend on the order or partitioning of the rows."""
-        fractions = [step / (MAX_LEVELS - 1) for step in range(1, MAX_LEVELS - 1)]
-        quantiles = rows.agg(
-            F.count("*"), *(F.percentile(_on_grid(name), fractions) for name in numeric)
-        )
-        by_frequency = Window.partitionBy("feature").orderBy(F.desc("count"), "value")
-        frequent = (
-            rows.unpivot([], list(categorical), "feature", "value")
-            .where(F.isnotnull("value"))
-            .groupBy("feature", "value")
-            .count()
-            .withColumn("level", F.row_number().over(by_frequency))
-            .where(F.col("level") < MAX_LEVELS)
-        )
-        (row_count, *edges), values = concurrently(
-            rows.sparkSession, quantiles.first, frequent.collect
+        quantiles, frequent = concurrently(
+            rows.sparkSession,
+            _quantiles(rows, numeric).collect,
+            _frequent_values(rows, categorical).collect,
         )
+        edges = {row.feature: row.edges for row in quantiles}
         return cls(
-            {name: sorted(set(found or [0.0])) for name, found in zip(numeric, edges)},
+            {name: sorted(set(edges.get(name) or [0.0])) for name in numeric},
             {
-                name: sorted(row.value for row in values if row.feature == name)
+                name: sorted(row.value for row in frequent if row.feature == name)
                 for name in categorical
             },
-            row_count,
+            max((row.row_count for row in quantiles), default=0),
         )
 
     @property
@@ -87,6 +77,34 @@ class Encoding:
         return bucketizer.transform(gridded).select(*rows.columns, *levels)
 
 
+def _quantiles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    fractions = [step / (MAX_LEVELS - 1) for step in range(1, MAX_LEVELS - 1)]
+    gridded = rows.select(*(_on_grid(name).alias(name) for name in features))
+    return (
+        _value_counts(gridded)
+        .groupBy("feature")
+        .agg(
+            F.percentile("value", fractions, F.col("count")).alias("edges"),
+            F.sum("count").alias("row_count"),
+        )
+    )
+
+
+def _frequent_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    by_frequency = Window.partitionBy("feature").orderBy(F.desc("count"), "value")
+    return (
+        _value_counts(rows.select(*features))
+        .where(F.isnotnull("value"))
+        .withColumn("place", F.row_number().over(by_frequency))
+        .where(F.col("place") < MAX_LEVELS)
+    )
+
+
+def _value_counts(features: DataFrame) -> DataFrame:
+    values = features.unpivot([], features.columns, "feature", "value")
+    return values.groupBy("feature", "value").count()
+
+
 def _on_grid(column: str) -> Column:
     """A number on a logarithmic grid with steps of about 0.1%.
 

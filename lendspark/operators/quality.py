@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import money_sum, or_zero, percent
-from lendspark.functions.sketches import distinct_sketch, estimate, fingerprint
+from lendspark.functions.sketches import distinct_sketch, estimate, fingerprint, merged_sketch
 from lendspark.operators.relational import ascending, stack, top_rows
 from lendspark.operators.silver import approved, has_valid_business_number
 
@@ -26,6 +26,8 @@ CONTROL_COLUMNS = {
     "gold_portfolio_summary": "total_loan_amount",
 }
 
+SKETCH_SHARDS = 512
+
 
 def preview(table: DataFrame, count: int) -> DataFrame:
     """The smallest rows, comparing columns from left to right, so always the same ones."""
@@ -182,19 +184,33 @@ def repeated_postings(transactions: DataFrame) -> DataFrame:
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column, in one scan of each table."""
+    return stack(
+        _profile_of(table).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()
+    )
+
+
+def _profile_of(table: DataFrame) -> DataFrame:
+    """Sketches are merged in two steps, because one task could not take those of a large scan."""
+    columns = table.columns
+    # Hashing in a step of its own keeps it in generated code, which sketching cannot be.
+    shards = (
+        table.withColumns({column: fingerprint(column) for column in columns})
+        .groupBy((F.spark_partition_id() % SKETCH_SHARDS).alias("shard"))
+        .agg(
+            F.count("*").alias("rows"),
+            *(F.count(column).alias(f"{column}_filled") for column in columns),
+            *(distinct_sketch(column).alias(f"{column}_sketch") for column in columns),
+        )
+    )
 
     def profile(column: str) -> Column:
         return F.struct(
             F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column)).alias("null_count"),
-            estimate(distinct_sketch(column)).alias("approx_distinct"),
+            or_zero(F.sum("rows")).alias("row_count"),
+            or_zero(F.sum("rows") - F.sum(f"{column}_filled")).alias("null_count"),
+            estimate(merged_sketch(f"{column}_sketch")).alias("approx_distinct"),
         )
 
-    # Hashing in a step of its own keeps it in generated code, which sketching cannot be.
-    return stack(
-        table.withColumns({column: fingerprint(column) for column in table.columns})
-        .agg(F.array(*map(profile, table.columns)).alias("profiles"))
-        .select(F.lit(name).alias("table_name"), F.inline("profiles"))
-        for name, table in tables.items()
-    )
+    profiles = shards.agg(F.array(*map(profile, columns)).alias("profiles"))
+    return profiles.select(F.inline("profiles"))

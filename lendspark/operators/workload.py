@@ -20,8 +20,9 @@ PRUNING_GRADES = {"EXCELLENT pruning": 20, "GOOD pruning": 50, "MODERATE - consi
 FULL_SCAN = "FULL SCAN - needs optimization"
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-# An estimated quantile is off by at most one in this many places of the sorted values.
-LATENCY_ACCURACY = 10_000
+# An estimated quantile is off by at most one in this many places of the sorted values. Every task
+# sends a summary of about that many values per group, so it is no higher than it has to be.
+LATENCY_ACCURACY = 1_000
 
 HOUR_KEY = ("hour", "warehouse_name")
 

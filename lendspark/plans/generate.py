@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.operators import quality
 from lendspark.plans.book import LoanBook
-from lendspark.sources import synthetic
 from lendspark.sources.store import RAW, Store
+from lendspark.synthetic import tables as synthetic
 
 SEED = 42
 

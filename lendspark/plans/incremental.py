@@ -48,7 +48,8 @@ def merge_transactions(loans: Table, raw_batch: DataFrame, batch_name: str) -> N
     Earlier transactions are not read, and only the touched loans are written. The new totals and
     the batch's name are published together, so neither a stop nor a repeat can double anything.
     """
-    touched = gold.add_payments(loans.read(), silver.clean_transactions(raw_batch))
+    batch = silver.clean_transactions(raw_batch)
+    touched = loans.read(lambda stored: gold.add_payments(stored, batch))
     loans.upsert(touched, ["application_id"], Delivery(f"batch {batch_name}"))
 
 

@@ -1,6 +1,6 @@
 """Parquet tables that jobs can replace, append to and upsert into, and safely do so again."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -46,14 +46,18 @@ class Table:
         """Whether any write has completed."""
         return self._contents() is not None or self._versions.contains(_FILE_SINK_LOG)
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned DataFrame.
+
+        `narrow` may drop rows and change values other than the key, but must keep all columns. It
+        runs before upserts are resolved, so that only the rows that it keeps are shuffled for that.
+        """
         contents = self._contents()
         if contents is None:
             if not self._versions.contains(_FILE_SINK_LOG):
                 raise FileNotFoundError(f"no table is stored at {self.path}")
-            return self.spark.read.parquet(self.path)
-        rows = self._scan(contents, contents.inserts + contents.upserts)
+            return narrow(self.spark.read.parquet(self.path))
+        rows = narrow(self._scan(contents, contents.inserts + contents.upserts))
         if contents.upserts:
             rows = _without_superseded(rows, self._scan(contents, contents.upserts), contents.key)
         return rows.drop(VERSION, _REMOVED)

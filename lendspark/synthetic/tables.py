@@ -1,4 +1,4 @@
-"""A made-up loan book of any size, for training environments and load tests.
+"""The four raw tables of a made-up book.
 
 Every value follows from the seed and the row's number, so any cluster generates the same tables.
 """
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import rounded_ratio
 from lendspark.functions.bands import band_below, translate
-from lendspark.functions.draws import Draws, in_turn, numbered
 from lendspark.operators import gold, silver
 from lendspark.sources.schemas import SCHEMAS
 from lendspark.sources.scratch import stage
+from lendspark.synthetic.draws import Draws, in_turn, numbered
 
 
 class Industry(NamedTuple):
@@ -143,7 +143,7 @@ def customers(spark: SparkSession, count: int, seed: int) -> DataFrame:
         "raw_customers",
         customer_id=_customer_id(n),
         business_name=F.printf(in_turn(BUSINESS_NAMES), "industry", "state", n % 100, n % 50),
-        abn=numbered("", 11, n.cast("decimal(19,0)") * 123_456_789 % 99_999_999_999),
+        abn=numbered("", silver.BUSINESS_NUMBER_LENGTH, n),
         annual_revenue=revenue,
         employees=F.greatest(staff, F.lit(1)),
         years_in_business=draws.figure("years in business"),
@@ -169,7 +169,7 @@ def applications(spark: SparkSession, count: int, customer_count: int, seed: int
     return _as_table(
         rows,
         "raw_loan_applications",
-        application_id=numbered("APP-", max(6, len(str(count))), n),
+        application_id=numbered("APP-", 6, n),
         customer_id=_customer_id(draws.among("applicant", customer_count)),
         application_date=F.least(applied, F.lit(LAST_DAY)),
         loan_amount=_within_range(draws, "loan_product", PRODUCTS, "amount"),

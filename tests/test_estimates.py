@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendspark.definitions import definition
 from lendspark.operators import quality, workload
@@ -83,3 +84,18 @@ def test_latency_quantiles_are_values_at_nearly_the_right_place(request, spark,
         for name, fraction in workload.LATENCY_QUANTILES.items():
             first, last = math.ceil(fraction * count - slack), math.floor(fraction * count + slack)
             assert row[name] in durations[max(first - 1, 0) : last]
+
+
+def test_latency_quantiles_stay_accurate_when_many_tasks_are_merged(spark):
+    count = 1_000_003
+    statements = spark.range(count, numPartitions=200).select(
+        F.lit("SUCCESS").alias("execution_status"),
+        F.lit("LENDING_WH").alias("warehouse_name"),
+        F.lit("SELECT").alias("query_type"),
+        (F.col("id") * 7_919 % count + 1).alias("total_elapsed_time"),
+    )
+
+    (row,) = records(workload.latency_quantiles(statements))
+
+    for name, fraction in workload.LATENCY_QUANTILES.items():
+        assert row[name] == pytest.approx(fraction * count, abs=0.002 * count)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendspark.plans import generate, profiles
 from lendspark.plans.book import LoanBook
-from lendspark.sources import synthetic
+from lendspark.synthetic import tables as synthetic
 from tests.support import assert_same_rows, column, records, run_sql
 
 
