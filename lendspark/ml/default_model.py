@@ -41,7 +41,7 @@ def predict(model: ProbabilityForests, loans: DataFrame) -> DataFrame:
     probability = clamp(F.col(_OUTCOME), PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR)
     return (
         model.with_probabilities(loans)
-        .withColumn(_OUTCOME, F.round(probability, defaults.PROBABILITY_DECIMALS))
+        .withColumn(_OUTCOME, probability)
         .withColumn("predicted_class", F.when(F.col(_OUTCOME) > FLAG_ABOVE, "1").otherwise("0"))
     )
 

@@ -29,7 +29,9 @@ TRAINING_COLUMNS = ("application_id", *FEATURES, "is_default")
 MIN_TRAINING_ROWS = 100
 MIN_CLASS_ROWS = 10
 
-PROBABILITY_DECIMALS = 6
+# Probabilities that agree to this many decimals count as tied in the area under the ROC curve.
+AUC_DECIMALS = 6
+
 TOP_RISKS = 20
 
 
@@ -120,7 +122,7 @@ def holdout_metrics(predictions: DataFrame) -> DataFrame:
         predictions.where("is_holdout"),
         actual=F.col("is_default") == 1,
         predicted=_is_flagged(),
-        score=_exact_probability(),
+        score=F.round("default_probability", AUC_DECIMALS),
     )
 
 
@@ -141,7 +143,7 @@ def credit_score_evaluation(loans: DataFrame, cut_off: int) -> DataFrame:
 
 def top_risks(predictions: DataFrame, count: int) -> DataFrame:
     """The loans with the highest probability of default, as shown: in percent with 1 decimal."""
-    shown = F.round(_exact_probability() * 100, 1).cast("double")
+    shown = F.round(F.col("default_probability") * 100, 1)
     order = [
         F.desc("default_probability_pct"),
         *ascending("application_id", "credit_score", "risk_tier", "loan_product", "loan_amount"),
@@ -198,8 +200,3 @@ def prediction_drift(predictions: DataFrame) -> DataFrame:
 
 def _is_flagged() -> Column:
     return F.col("predicted_class") == "1"
-
-
-def _exact_probability() -> Column:
-    places = PROBABILITY_DECIMALS
-    return F.col("default_probability").cast(f"decimal({places + 1},{places})")

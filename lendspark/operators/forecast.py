@@ -26,6 +26,7 @@ MIN_SEASONAL_MONTHS = 24
 # A month is a spike beyond this multiple of its usual value, plus a margin for small counts.
 SPIKE_FACTOR = 3
 SPIKE_MARGIN = 10
+MAX_SPIKES = 2
 
 # A forecast stays within a factor of the range of the latest actuals.
 PLAUSIBLE_FACTOR = 2
@@ -124,6 +125,7 @@ def fit(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             (F.max("recent_high") * PLAUSIBLE_FACTOR).alias("ceiling"),
             (F.sum("latest_year") / 12).alias("latest_year_mean"),
         )
+        # Without keys, the aggregation gives a row even if there is nothing to fit.
         .where(F.isnotnull("last_month"))
     )
 
@@ -160,16 +162,18 @@ def _season_totals(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _is_spike(keys: Sequence[str]) -> Column:
-    """Whether a month towers over both its series' median and the same month of other years.
+    """Whether one of the largest months towers over its neighbours and its month in other years.
 
     A feed that repeats rows causes such months. They would tilt the trend, so the fit skips them.
     """
-    actual, same_month = F.col("total_applications"), Window.partitionBy(*keys, F.month("month"))
+    actual, history = F.col("total_applications"), Window.partitionBy(*keys)
+    in_time, same_month = history.orderBy("month"), Window.partitionBy(*keys, F.month("month"))
     other_years = F.try_divide(
         F.sum(actual).over(same_month) - actual, F.count("*").over(same_month) - 1
     )
-    usual = F.greatest(other_years, F.median(actual).over(Window.partitionBy(*keys)))
-    return actual > SPIKE_FACTOR * usual + SPIKE_MARGIN
+    usual = F.greatest(other_years, F.lag(actual).over(in_time), F.lead(actual).over(in_time))
+    place = F.row_number().over(history.orderBy(actual.desc(), "month"))
+    return (place <= MAX_SPIKES) & (actual > SPIKE_FACTOR * usual + SPIKE_MARGIN)
 
 
 def predict(

@@ -65,7 +65,8 @@ class Table:
     def create(self, schema: T.StructType) -> None:
         """Make the table exist, without rows, unless it does already."""
         if not self.exists():
-            self._publish(self._versions.next_number(), _Contents(schema.jsonValue()))
+            version = self._versions.next_number()
+            self._publish(version, _Contents(schema.jsonValue(), [version]))
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Make `rows` the whole content, and return the table as stored."""

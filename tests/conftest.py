@@ -17,8 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Many tiny queries run fastest with quick compilation and a large cache of generated code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Many tests run the same generated code, which is then compiled only once.
         "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)

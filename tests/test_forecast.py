@@ -56,6 +56,12 @@ def test_a_peak_that_comes_every_year_is_no_spike(spark):
     assert forecast_of(history)[0]["forecast"] == pytest.approx(5_037)
 
 
+def test_the_months_of_a_newly_launched_segment_are_no_spikes(spark):
+    future = forecast_of(series_of(spark, {n: 50 * (n > 12) for n in range(24)}))
+
+    assert all(50 < row["forecast"] < row["upper_bound"] for row in future)
+
+
 def test_forecasts_and_intervals_match_ordinary_least_squares(spark):
     rng = random.Random(1)
     values = {n: planted(n) + rng.gauss(0, 8) for n in range(43)}
