@@ -124,6 +124,8 @@ def interpret(question: str, named: Mapping[str, Sequence[str]]) -> Request:
         raise UnclearQuestion("applications are not summarised by risk; ask about loans instead")
 
     by, _ = _mentions(DIMENSION_PHRASES, rest)
+    if "customer_id" in by:
+        by.append("business_name")
     compared = [name for name, values in filters.items() if len(_distinct(values)) > 1]
     return Request(
         subject,

@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 
 from lendspark.sources.versions import VERSION, Versions
 
+# Small writes slow down readers as they pile up, so the table is rewritten after this many.
 UPSERTS_BEFORE_REWRITE = 16
+APPENDS_BEFORE_REWRITE = 256
 
 _FILE_SINK_LOG = "_spark_metadata"
 _REMOVED = "_removed"
@@ -85,6 +87,8 @@ class Table:
             version = self._write(rows)
             contents.inserts.append(version)
             self._publish(version, contents, delivery)
+        if len(contents.inserts) > APPENDS_BEFORE_REWRITE:
+            self.replace(self.read())
 
     def upsert(
         self,

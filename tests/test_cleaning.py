@@ -8,6 +8,7 @@ import pytest
 from lendspark.operators import gold, silver
 from tests.support import by_key, column, frame, records
 
+# A business number that is made up for the tests.
 VALID = {"abn": "12345678901"}
 
 

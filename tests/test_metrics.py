@@ -68,7 +68,12 @@ def test_names_that_do_not_fit_are_rejected(spark, book, request_metrics, option
         ("Approval rate per state, please", ["approval_rate"], ["state"], None),
         ("Which sector has most delinquency?", ["overall_delinquency_rate"], ["industry"], 1),
         ("Which products repay best?", ["avg_repayment_ratio"], ["loan_product"], None),
-        ("Top 7 customers by loan exposure", ["total_exposure"], ["customer_id"], 7),
+        (
+            "Top 7 customers by loan exposure",
+            ["total_exposure"],
+            ["customer_id", "business_name"],
+            7,
+        ),
         ("Monthly applications", ["total_applications"], ["application_month"], None),
         (
             "Loan size and payment health for each tier",
@@ -130,7 +135,18 @@ def test_a_risk_level_filters_customers_by_category(spark, sample, book):
     answer = answer_business_question(spark, book, "Top 5 high-risk customers by exposure")
 
     ranked = sorted(defined_rows("high_risk_customers", sample), key=lambda row: row["row_no"])
-    assert column(answer, "segment") == [row["customer_id"] for row in ranked[:5]]
+    named = [f"{row['customer_id']} / {row['business_name']}" for row in ranked[:5]]
+    assert column(answer, "segment") == named
+
+
+def test_customers_can_be_counted_by_the_loans_that_they_hold(spark, sample, book):
+    answer = answer_business_question(spark, book, "How many customers are there per product?")
+
+    expected = {
+        row["loan_product"] or "unknown": row["total_active_customers"]
+        for row in defined_rows("customer_metrics_by_loan_segment", sample)
+    }
+    assert dict(answer.select("segment", "value").collect()) == expected
 
 
 def test_sql_sees_the_tables_of_a_store(spark, sample, book):

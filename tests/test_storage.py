@@ -79,6 +79,16 @@ def test_piled_up_upserts_are_rewritten_and_their_deliveries_remembered(table, r
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_piled_up_appends_are_rewritten(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_BEFORE_REWRITE", 2)
+
+    for number in (0, 1, 2, 2):
+        table.append(rows(("a", 1)), Delivery("feed", number))
+
+    assert content(table) == [("a", 1)] * 3
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+
 def test_rows_with_other_columns_or_another_key_are_refused(table, rows):
     table.replace(rows(("a", 0)))
     table.upsert(rows(("a", 1)), ["key"])
