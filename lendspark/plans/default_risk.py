@@ -165,8 +165,8 @@ def default_model_monthly_retrain(
     scores = target.table(ML, f"{model_name}_monthly_scores")
     scores.upsert(stack([no_scores, *scored]).select(no_scores.columns), ["model_month"])
 
-    results = scores.read().groupBy("model_month")
-    results = results.agg(
+    by_month = scores.read().groupBy("model_month")
+    results = by_month.agg(
         F.count("*").alias("scored_loans"), F.avg("default_probability").alias("avg_probability")
     )
     return literal_rows(spark, due, schedule.schema).join(results, "model_month")
@@ -174,8 +174,7 @@ def default_model_monthly_retrain(
 
 def saved_model(spark: SparkSession, source: str, store: Store, name: str) -> ProbabilityForests:
     """The default model saved under this name. If there is none, it is trained and saved first."""
-    if store.model(name).current() is None:
-        _train(_with_holdout(stage(_labelled(spark, source)))).save(store.model(name))
+    _train_unless_saved(spark, source, store, name)
     return ProbabilityForests.load(store.model(name))
 
 
@@ -184,33 +183,26 @@ def _labelled(spark: SparkSession, source: str, *extra: str) -> DataFrame:
     return defaults.labelled_loans(book.applications(), book.transactions(), *extra)
 
 
-def _with_holdout(loans: DataFrame) -> DataFrame:
-    return loans.withColumn("is_holdout", holdout_rule(loans, "application_id"))
-
-
-def _train(loans: DataFrame, default_weight: int = 1) -> ProbabilityForests:
-    return default_model.fit(loans.where(~F.col("is_holdout")), default_weight=default_weight)
-
-
 def _train_and_score(
     loans: DataFrame, store: Store, name: str, default_weight: int = 1
 ) -> tuple[ProbabilityForests, DataFrame]:
-    loans = _with_holdout(loans)
-    model = _train(loans, default_weight)
-    _, predictions = concurrently(
-        store.spark,
-        lambda: model.save(store.model(name)),
-        lambda: _predictions_table(store, name).replace(default_model.predict(model, loans)),
-    )
+    """Store the predictions before the model, so that a saved model always has them."""
+    loans = loans.withColumn("is_holdout", holdout_rule(loans, "application_id"))
+    model = default_model.fit(loans.where(~F.col("is_holdout")), default_weight=default_weight)
+    predictions = _predictions_table(store, name).replace(default_model.predict(model, loans))
+    model.save(store.model(name))
     return model, predictions
 
 
+def _train_unless_saved(spark: SparkSession, source: str, store: Store, name: str) -> None:
+    if store.model(name).current() is None:
+        _train_and_score(stage(_labelled(spark, source, "application_month")), store, name)
+
+
 def _predictions(spark: SparkSession, source: str, store: str | None, name: str) -> DataFrame:
     target = Store(spark, store)
-    stored = _predictions_table(target, name)
-    if not stored.exists():
-        _train_and_score(stage(_labelled(spark, source, "application_month")), target, name)
-    return stored.read()
+    _train_unless_saved(spark, source, target, name)
+    return _predictions_table(target, name).read()
 
 
 def _predictions_table(store: Store, model_name: str) -> Table:

@@ -113,11 +113,13 @@ def test_neither_held_out_rows_nor_the_order_of_rows_shape_the_model(predictions
     assert Counter(rescored.collect()) == Counter(predictions.collect())
 
 
-def test_a_report_that_has_to_train_first_gets_the_same_model(spark, sample, trained):
-    afresh = default_risk.top_default_risks(spark, sample)
+def test_reports_on_a_new_store_train_the_same_model_and_only_once(spark, sample, store, trained):
+    default_risk.feature_importance(spark, sample, store)
+    afresh = default_risk.top_default_risks(spark, sample, store)
 
     stored = trained.table(REPORTS, "top_default_risks").read()
     assert sorted(afresh.collect()) == sorted(stored.collect())
+    assert Store(spark, store).model("loan_default").numbers() == [1]
 
 
 def test_classifier_metrics_agree_with_a_count_of_all_pairs(spark, sample, trained, predictions):

@@ -134,6 +134,8 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, sto
         try:
             query.processAllAvailable()
             land(folder, **second)
+            # The first wait may be ended by a trigger that looked just before the file landed.
+            query.processAllAvailable()
             query.processAllAvailable()
         finally:
             query.stop()
