@@ -1,8 +1,6 @@
 """Working space on storage that all executors share and that outlives any one of them."""
 
-import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,31 +8,24 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new path under the cluster's shared folder.
-
-    Only a session on a single machine that names no such folder falls back on a temporary one.
-    """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = _temporary_folder().name
+    """A new path under the cluster's shared folder, or under the warehouse if it names none."""
+    shared = (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return f"{shared.rstrip('/')}/lendspark-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several readers, by writing them to the shared folder.
+    """Compute rows once for several readers, by writing them to a new folder in the shared one.
 
     Unlike a cache, the files survive the loss of executors, and their size tells Spark whether
-    they are small enough to broadcast.
+    they are small enough to broadcast. The folder is released when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@cache
-def _temporary_folder() -> tempfile.TemporaryDirectory:
-    """This process's own folder, which goes away when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="lendspark-", ignore_cleanup_errors=True)
