@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.llm.text import SLICE_BYTES, slices
+from lendspark.sources.scratch import stage
 
 Kernel = Callable[[pa.Array], pa.Array]
 
 MAX_BROADCAST_KEYS = 1_000_000
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
@@ -34,6 +36,31 @@ def sliced_udf(
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
+def scan_texts(
+    docs: DataFrame,
+    summarise: Callable[[Iterator[pa.Array]], Iterator[pa.RecordBatch]],
+    returns: str,
+    limit: int = SLICE_BYTES,
+) -> DataFrame:
+    """Let each task boil its slices of text down to partial counts, before any shuffle."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return summarise(batch[0][rows] for batch in batches for rows in slices(batch[0], limit))
+
+    return docs.select(whole_text().alias("text")).mapInArrow(apply, returns)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Stage rows, and have Spark free the shuffles behind them now instead of at some later GC."""
+    conf = rows.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_SETTING)
+    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return stage(rows)
+    finally:
+        conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def spare_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid.uuid4().hex}"

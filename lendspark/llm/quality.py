@@ -12,12 +12,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.llm.arrays import mix, struct
-from lendspark.llm.frames import broadcast_if_few, sliced_udf, whole_text, with_fields
-from lendspark.llm.text import WORDS, TextBytes, Tokens, slices
+from lendspark.llm.frames import (
+    broadcast_if_few,
+    scan_texts,
+    sliced_udf,
+    spare_name,
+    whole_text,
+    with_fields,
+)
+from lendspark.llm.text import WORDS, TextBytes, Tokens
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -53,17 +60,15 @@ def fit_quality_model(
     or any raw text all ratios are 0.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                found, _ = _ngram_buckets(TextBytes(batch["text"][rows]), buckets)
-                counts += np.bincount(found, minlength=buckets)
+        for texts in slices:
+            counts += np.bincount(_ngram_buckets(TextBytes(texts), buckets)[0], minlength=buckets)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": seen, "count": counts[seen]})
 
     def bucket_counts(docs: DataFrame) -> np.ndarray:
-        partial = docs.select(whole_text().alias("text")).mapInArrow(count, "bucket long, count long")
+        partial = scan_texts(docs, count, "bucket long, count long")
         sums = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
         return np.bincount(sums["bucket"].to_numpy(), sums["count"].to_numpy(), buckets)
 
@@ -86,34 +91,46 @@ def judge_quality(
 
     A null text is an empty one: all figures are 0 and it fails. Equal texts get equal verdicts.
     """
+    return with_fields(docs, _verdict(model, min_log_ratio))
+
+
+def keep_good(
+    docs: DataFrame, model: QualityModel, min_log_ratio: float = MIN_LOG_RATIO
+) -> DataFrame:
+    """The rows, unchanged, that `judge_quality` would keep."""
+    verdict = spare_name()
+    judged = docs.withColumn(verdict, _verdict(model, min_log_ratio))
+    return judged.where(F.col(verdict)["kept"]).drop(verdict)
 
-    def measure(texts: pa.Array) -> pa.StructArray:
-        text = TextBytes(texts)
-        words, in_word = text.tokens(), WORDS.take(text.data)
-        spaces = np.diff(text.offsets) - 1 - text.count(in_word)
-        found, rows = _ngram_buckets(text, len(model.log_ratios))
 
+def _verdict(model: QualityModel, min_log_ratio: float) -> Column:
+    def judge(texts: pa.Array) -> pa.StructArray:
         def per_text(rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
             return np.bincount(rows, weights, len(texts))
 
+        text = TextBytes(texts)
+        words, in_word = text.tokens(), WORDS.take(text.data)
+        spaces = np.diff(text.offsets) - 1 - text.count(in_word)
+        n_words, n_repeated = per_text(words.rows), per_text(_rows_of_repeated_words(words))
+        failed = (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEATED_PERCENT * n_words)
+        found, rows = _ngram_buckets(text, len(model.log_ratios))
+        log_ratio = per_text(rows, model.log_ratios[found]) / np.maximum(per_text(rows), 1)
         return struct(
-            n_words=per_text(words.rows),
+            n_words=n_words,
             word_chars=pc.utf8_length(texts).to_numpy() - spaces,
             n_symbols=text.count(_SYMBOLS.take(text.data)),
             n_dup_lines=per_text(_rows_of_repeated_lines(text, in_word)),
-            n_repeat_words=per_text(_rows_of_repeated_words(words)),
-            log_ratio=per_text(rows, model.log_ratios[found]) / np.maximum(per_text(rows), 1),
+            n_repeat_words=n_repeated,
+            base_failed=failed,
+            kept=~failed & (log_ratio >= min_log_ratio),
+            log_ratio=log_ratio,
         )
 
     returns = (
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        "log_ratio double"
+        "base_failed boolean, kept boolean, log_ratio double"
     )
-    measured = with_fields(docs, sliced_udf(lambda: measure, returns)(whole_text()))
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    failed = (F.col("n_words") < MIN_WORDS) | repetitive
-    kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
-    return measured.withColumns({"base_failed": failed, "kept": kept})
+    return sliced_udf(lambda: judge, returns)(whole_text())
 
 
 def _ngram_buckets(text: TextBytes, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,10 +7,25 @@ toxic) and `embeddings` (vec_id, embedding), each as `NAME.parquet`.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm import licenses, packing, quality, secrets, sharding
+from lendspark.llm import (
+    class_lm,
+    jaccard,
+    language,
+    licenses,
+    neighbours,
+    packing,
+    pieces,
+    quality,
+    secrets,
+    sharding,
+)
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 16
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+FOLDS = 5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,12 +33,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def in_fold(fold: int) -> Column:
+    """Whether a document is in the given one of five folds. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(fold)
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Name the licences that each document declares, and the most restrictive of their terms."""
     scanned = licenses.scan_licenses(read_table(spark, folder, "documents"))
     return scanned.select("doc_id", "licenses", "license_terms", "license_matches")
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Find, for every twentieth embedding, the 20 others of largest inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), asked, NEIGHBOURS)
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """List each document's secrets as kind:start:end, with counts and a digest of the sure ones."""
     scanned = secrets.find_secrets(read_table(spark, folder, "documents"))
@@ -54,16 +81,51 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def class_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every text with a class-based bigram model learned from four fifths of them."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(1)
+    model = class_lm.fit_class_model(docs.where(~held_out))
+    return class_lm.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every text with a classifier learned from four fifths of them."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(0)
+    predicted = language.identify_language(docs, language.fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every text into piece ids, and say whether decoding them gives the text back."""
+    encoded = pieces.encode_pieces(read_table(spark, folder, "documents"), PIECE_MODEL)
+    return pieces.decode_pieces(encoded, PIECE_MODEL).select(
+        "doc_id",
+        F.array_size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+    )
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share at least 90% of their three-word shingles, transitively."""
+    docs = read_table(spark, folder, "documents")
+    return jaccard.similarity_classes(jaccard.build_index(docs, shingle_words=3, percent=90))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by its statistics and by its likeness to those labelled good."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return quality_verdicts(docs, read_table(spark, folder, "labels")).drop("text")
-
-
-def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Judge documents against those among them that the labels vouch for."""
-    model = quality.fit_quality_model(docs, quality.trusted_documents(docs, labels))
-    return quality.judge_quality(docs, model)
+    trusted = quality.trusted_documents(docs, read_table(spark, folder, "labels"))
+    return quality.judge_quality(docs, quality.fit_quality_model(docs, trusted)).drop("text")
 
 
 def jump_sharding(spark: SparkSession, folder: str) -> DataFrame:
