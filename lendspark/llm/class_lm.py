@@ -11,6 +11,7 @@ a join with the whole vocabulary.
 Tokens are the words between ASCII white space, with A-Z in lower case, and then one end of text.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -124,7 +125,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     # Class 0 holds only the end of text, so it keeps no share for unknown words.
     slots = np.concatenate([[1], model.class_words[1:] + 1])
     mass = model.transitions.sum(axis=0) + PRIOR * slots
-    steps = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / mass)
+    # A step from class to class that emits an unknown word. Known words gain on that by count.
+    steps = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) * (PRIOR / mass))
 
     def read(texts: pa.Array) -> pa.StructArray:
         words, stream, rows = _tokenize(texts)
@@ -138,31 +140,31 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         return struct(
             n_tokens=np.bincount(rows),
             n_known=per_text((counts > 0)[stream]).astype(np.int64),
-            log_counts=per_text(np.log10(counts + PRIOR)[stream]),
-            log_steps=per_text(steps[np.roll(classes, 1), classes]),
+            gain=per_text(np.log10(1 + counts / PRIOR)[stream]),
+            steps=per_text(steps[np.roll(classes, 1), classes]),
             rare=lists(per_text(rare).astype(np.int64), words.take(stream[rare])),
         )
 
-    returns = "n_tokens long, n_known long, log_counts double, log_steps double, rare array<string>"
+    returns = "n_tokens long, n_known long, gain double, steps double, rare array<string>"
     sums = sliced_udf(lambda: read, returns, SLICE_BYTES)(whole_text()).alias("sums")
     row = F.monotonically_increasing_id().alias("row")
     texts = settle(docs.select("doc_id", sums).select(row, "doc_id", "sums.*"))
 
     # Rare words were taken as unknown above. The join makes up for those that are known.
-    gain = F.log10((F.col("count") + PRIOR) / PRIOR)
+    rare_gain = F.sum(F.log10(1 + F.col("count") / PRIOR)).alias("rare_gain")
     found = texts.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word")
-    gains = found.groupBy("row").agg(F.count("*").alias("n_found"), F.sum(gain).alias("gain"))
+    gains = found.groupBy("row").agg(F.count("*").alias("n_found"), rare_gain)
 
-    log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0.0))
-    score = log_counts + F.col("log_steps")
-    unigram_mass = float(model.train_tokens + PRIOR * (model.class_words.sum() + 1))
+    gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))
+    score = gain + F.col("steps")
+    unknown = math.log10(PRIOR / (model.train_tokens + PRIOR * (model.class_words.sum() + 1)))
     return texts.join(gains, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
         score.alias("score"),
         F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
-        (log_counts - F.col("n_tokens") * F.log10(F.lit(unigram_mass))).alias("unigram_score"),
+        (gain + F.col("n_tokens") * unknown).alias("unigram_score"),
     )
 
 

@@ -89,10 +89,13 @@ def move_gains(
     rest[own] -= after
     rest[:, own] -= before
     rest[own, own] -= doubled
-    base, totals = _n_log_n(rest), rest.sum(axis=1)
+    count, totals = after.sum() + doubled, transitions.sum(axis=1)
+    totals[own] -= count
+
+    base = _n_log_n(rest)
     gains = _n_log_n(rest + after) - base + _n_log_n(rest.T + before) - base.T
     np.fill_diagonal(gains, _n_log_n(rest.diagonal() + after + before + doubled) - base.diagonal())
-    return gains.sum(axis=1) - 2 * (_n_log_n(totals + after.sum() + doubled) - _n_log_n(totals))
+    return gains.sum(axis=1) - 2 * (_n_log_n(totals + count) - _n_log_n(totals))
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
@@ -180,8 +183,9 @@ def _into_blocks(keys: np.ndarray, counts: np.ndarray, per_unit: int) -> Iterato
     block = (keys // per_unit % BLOCKS).astype(np.int16)
     order = np.argsort(block, kind="stable")
     for part in np.split(order, run_starts(block[order])[1:]):
-        columns = {"keys": lists([len(part)], keys[part]), "counts": lists([len(part)], counts[part])}
-        yield pa.record_batch({"block": block[part[:1]].astype(np.int32), **columns})
+        listed = [lists([len(part)], values[part]) for values in (keys, counts)]
+        number = block[part[:1]].astype(np.int32)
+        yield pa.record_batch([number, *listed], ["block", "keys", "counts"])
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
