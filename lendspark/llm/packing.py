@@ -5,7 +5,9 @@ shuffle. The others are dealt at random into pools of bounded size, and each poo
 bin completion in a task of its own.
 """
 
+import re
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,11 @@ from lendspark.llm.word_cache import TOKENIZER_SLICE_BYTES, WordCache, read_toke
 from lendspark.sources.scratch import stage
 
 SEQUENCE_TOKENS = 2048
-WORDS_PER_CALL = 256
 
-_PLAIN_WORD = r"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)$"
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = '!"#$%&()*+,./:;?-'
+_PLAIN_WORD = f"^([{_LETTERS}]+)([{_MARKS}]*)$"
+_STEM = re.compile(f"[{_LETTERS}]+")
 _PROBE = " Words  of\tthe\nPROBE, and\x0btheir\x0cspacing?!\r\nCafé's 42nd (end)."
 
 
@@ -107,35 +111,38 @@ def _encoder(tokenizer: Tokenizer) -> Kernel:
     """Texts to lists of ids, by the quickest route that gives the tokenizer's own result.
 
     A tokenizer that drops white space need see each distinct word only once. If it also ignores
-    case and parts letters from punctuation, then all spellings of a word share one stem.
+    case and parts letters from punctuation, then all spellings of a plain word share one stem,
+    which can go straight to its model.
     """
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
-        encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    def encode_words(words: pa.Array) -> pa.ListArray:
-        ids, sizes = [], []
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL].to_pylist()
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sizes += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
-        return lists(sizes, pa.array(ids, pa.int32()))
+    def each(encode: Callable[[str], list[int]]) -> Kernel:
+        return lambda texts: pa.array(list(map(encode, texts.to_pylist())), pa.list_(pa.int32()))
 
     def by_word(encode: Kernel) -> Kernel:
         cache = WordCache(encode)
         return lambda texts: cache.ids(pc.ascii_split_whitespace(texts))
 
-    def encode_stems(words: pa.Array) -> pa.ListArray:
-        parted = pc.replace_substring_regex(words, _PLAIN_WORD, r"\1 \2")
-        return cached(pc.if_else(pc.equal(parted, words), words, pc.ascii_lower(parted)))
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    cached, probe = by_word(encode_words), pa.array([_PROBE])
-    routes = (by_word(encode_stems), cached, encode_texts)
-    return next(route for route in routes if route(probe).equals(encode_texts(probe)))
+    def encode_stem(stem: str) -> list[int]:
+        if not _STEM.fullmatch(stem):
+            return encode(stem)
+        return [token.id for token in merge(stem.translate(as_the_model_reads))]
+
+    def encode_parted(words: pa.Array) -> pa.ListArray:
+        parted = pc.replace_substring_regex(words, _PLAIN_WORD, r"\1 \2")
+        return by_stem(pc.if_else(pc.equal(parted, words), words, pc.ascii_lower(parted)))
+
+    routes = [by_word(each(encode)), each(encode)]
+    if tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None:
+        normal, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        as_the_model_reads = {ord(letter): split(normal(letter))[0][0] for letter in _LETTERS}
+        merge, by_stem = tokenizer.model.tokenize, by_word(each(encode_stem))
+        routes.insert(0, by_word(encode_parted))
+    return next(route for route in routes if route(pa.array([_PROBE]))[0].as_py() == encode(_PROBE))
 
 
 def _cut(documents: pa.ListArray, capacity: int, end_id: int) -> pa.ListArray:

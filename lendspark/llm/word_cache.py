@@ -4,7 +4,9 @@ import os
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Large slices repeat more of their words.
 TOKENIZER_SLICE_BYTES = 1 << 21
@@ -27,13 +29,17 @@ class WordCache:
 
     def ids(self, texts: pa.ListArray) -> pa.ListArray:
         """For each list of words, the ids of all its words in a row."""
-        # A dictionary lists values as they first appear, so the known words keep their places.
-        known = len(self._words)
-        words = texts.values.cast(pa.string())
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:])])
-        per_word = self._ids.take(coded.indices[known:])
+        # The known words probe a table of the slice's, which is small enough for the CPU's cache.
+        coded = texts.values.cast(pa.string()).dictionary_encode()
+        met_again = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        per_word = self._ids.take(places).take(coded.indices)
 
         # Words that were met early tend to be the frequent ones, so the latest are forgotten.
         while len(self._words) > MAX_CACHED_WORDS or self._ids.nbytes > MAX_CACHED_BYTES:
