@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.llm.text import SLICE_BYTES, slices
@@ -13,6 +13,8 @@ from lendspark.sources.scratch import stage
 Kernel = Callable[[pa.Array], pa.Array]
 
 MAX_BROADCAST_KEYS = 1_000_000
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -21,6 +23,16 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has its own limit.
+
+    Spark's default is made for narrow rows. With texts it ties up hundreds of megabytes a task,
+    outside the heap, on both sides.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def sliced_udf(
     make_kernel: Callable[[], Kernel], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
@@ -32,6 +44,7 @@ def sliced_udf(
             for rows in slices(batch, limit):
                 yield kernel(batch[rows])
 
+    bound_batches(SparkSession.active())
     # The mark only keeps the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()
 
@@ -47,6 +60,7 @@ def scan_texts(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return summarise(batch[0][rows] for batch in batches for rows in slices(batch[0], limit))
 
+    bound_batches(docs.sparkSession)
     return docs.select(whole_text().alias("text")).mapInArrow(apply, returns)
 
 
