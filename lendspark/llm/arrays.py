@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -32,10 +33,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
-def sorted_distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in ascending order."""
-    values = np.sort(values)
-    return values[run_starts(values)]
+def places_among(distinct: pa.Array, known: pa.Array) -> np.ndarray:
+    """The place of each distinct value among the known ones, or -1.
+
+    The hash table is built on the former, which are meant to be few enough for the CPU's cache.
+    """
+    met = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+    places = np.full(len(distinct), -1)
+    places[met[met >= 0]] = np.flatnonzero(met >= 0)
+    return places
 
 
 def sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

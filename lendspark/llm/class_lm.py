@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.llm.arrays import lists, struct
+from lendspark.llm.arrays import lists, places_among, struct
 from lendspark.llm.exchange import BLOCK_TYPE, bigram_blocks, cluster, context_table
 from lendspark.llm.frames import scan_texts, settle, sliced_udf, whole_text
 from lendspark.llm.text import TextBytes
@@ -30,7 +30,7 @@ PRIOR = 0.5
 # No word is spelt like the end of a text, since words have no capitals.
 END = "END"
 ENDINGS = 4096
-ENDING_LETTERS = 3
+ENDING_BYTES = 3
 LONGEST_CARRIED_WORD = 64
 SLICE_BYTES = 1 << 21
 
@@ -47,12 +47,14 @@ class Lexicon:
     def units(self) -> int:
         return self.own_units + ENDINGS
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For distinct words: the place of each in the lexicon or -1, and its unit."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
-        endings = TextBytes(pc.utf8_slice_codeunits(words, -ENDING_LETTERS)).tokens().hashes
+    def units_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's own unit, or else the one that it shares with all that end like it."""
+        own = pc.index_in(words, self.words[: self.own_units]).fill_null(-1).to_numpy()
+        text = TextBytes(words)
+        ends = text.offsets[1:] - 1
+        endings = text.spans(np.maximum(ends - ENDING_BYTES, text.offsets[:-1]), ends).hashes
         shared = self.own_units + (endings % np.uint64(ENDINGS)).astype(np.int64)
-        return places, np.where((places >= 0) & (places < self.own_units), places, shared)
+        return np.where(own >= 0, own, shared)
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,7 @@ def fit_class_model(
     lexicon = _lexicon(vocabulary, carried_words, clustered_words, min_count)
 
     def count_bigrams(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
-        streams = (lexicon.look_up(words)[1][stream] for words, stream, _ in map(_tokenize, slices))
+        streams = (lexicon.units_of(words)[stream] for words, stream, _ in map(_tokenize, slices))
         return bigram_blocks(streams, lexicon.units)
 
     partial = scan_texts(docs, count_bigrams, BLOCK_TYPE, SLICE_BYTES)
@@ -130,7 +132,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     def read(texts: pa.Array) -> pa.StructArray:
         words, stream, rows = _tokenize(texts)
-        places, units = lexicon.look_up(words)
+        places, units = places_among(words, lexicon.words), lexicon.units_of(words)
         counts = np.where(places >= 0, lexicon.counts[places], 0)
         classes, rare = assignment[units][stream], (places < 0)[stream]
 
@@ -198,6 +200,6 @@ def _lexicon(vocabulary: DataFrame, carried: int, clustered: int, min_count: int
 
 def _classify(vocabulary: DataFrame, lexicon: Lexicon, assignment: np.ndarray) -> DataFrame:
     def classes(words: pa.Array) -> pa.Array:
-        return pa.array(assignment[lexicon.look_up(words)[1]])
+        return pa.array(assignment[lexicon.units_of(words)])
 
     return vocabulary.withColumn("class", sliced_udf(lambda: classes, "long", SLICE_BYTES)("word"))

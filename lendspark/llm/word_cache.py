@@ -6,7 +6,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from lendspark.llm.arrays import places_among
 
 # Large slices repeat more of their words.
 TOKENIZER_SLICE_BYTES = 1 << 21
@@ -29,11 +30,8 @@ class WordCache:
 
     def ids(self, texts: pa.ListArray) -> pa.ListArray:
         """For each list of words, the ids of all its words in a row."""
-        # The known words probe a table of the slice's, which is small enough for the CPU's cache.
         coded = texts.values.cast(pa.string()).dictionary_encode()
-        met_again = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1)
-        places[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
+        places = places_among(coded.dictionary, self._words)
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
 

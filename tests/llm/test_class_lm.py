@@ -69,7 +69,7 @@ def test_scores_are_those_of_the_class_model_however_many_words_tasks_carry(spar
     scored = class_lm.score_texts(documents(spark, training + others), model).orderBy("doc_id")
 
     every = sorted({token for text in training + others for token in tokens(text)})
-    class_of = dict(zip(every, model.assignment[model.lexicon.look_up(pa.array(every))[1]]))
+    class_of = dict(zip(every, model.assignment[model.lexicon.units_of(pa.array(every))]))
 
     def steps(text):
         classes = [class_of[token] for token in tokens(text)]
