@@ -1,47 +1,40 @@
 """Demand forecasts for any number of monthly series at once.
 
-The model is a straight line with its own level for each month of the year. Its least-squares fit
-has a closed form, so fitting all series takes two grouped aggregations and no iteration. `keys`
-name the columns that tell series apart; without them there is one series. A series has one row
-per month, so the calendar bounds every window here.
+A forecast starts from the same month of the last year, and adds the yearly growth that the series'
+own history confirms. Segments of a book are mostly too thin for that, so they borrow the book's
+pattern as far as their own does not repeat. A fit is one aggregation, without iteration.
+
+`keys` name the columns that tell series apart; without them there is one series. A series has one
+row per month, so the calendar bounds every window here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendspark.functions.arithmetic import clamp, or_zero
+from lendspark.functions.arithmetic import or_zero
 from lendspark.functions.bands import band_below, direction
 from lendspark.functions.dates import month_number, month_start, months_later
-from lendspark.operators.relational import over_all_groups, stack
+from lendspark.operators.relational import stack
 
 HORIZON = 6
 BACKTEST_FOLDS = 3
-
-# Months of history needed for a trend, and for a yearly pattern as well.
 MIN_MONTHS = 12
-MIN_SEASONAL_MONTHS = 24
-
-# A month is a spike beyond this multiple of its usual value, plus a margin for small counts.
-SPIKE_FACTOR = 3
-SPIKE_MARGIN = 10
-MAX_SPIKES = 2
-
-# A forecast stays within a factor of the range of the latest actuals.
-PLAUSIBLE_FACTOR = 2
-PLAUSIBLE_MONTHS = 24
-
-# The mean forecast of a steadied series stays within this factor of its latest year's mean.
-STEADY_FACTOR = 1.9
-
 RECENT_MONTHS = 3
 
+# How far a yearly pattern is trusted before it has repeated, and how many months that counts as.
+PRIOR_TRUST = 0.25
+PRIOR_MONTHS = 2
+
 # Grades of the mean absolute percentage error, each with the fraction that it stays below.
 MAPE_GRADES = {"Excellent": 0.1, "Good": 0.25, "Fair": 0.5}
 
 _NORMAL_QUANTILE_95 = 1.959964
 
+# Fits the series of these keys, separately for each value of the further columns.
+Method = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+
 
 def demand_series(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """`total_applications` per series and `month`. Months without applications have no row."""
@@ -53,9 +46,9 @@ def demand_series(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def total_series(series: DataFrame) -> DataFrame:
+def total_series(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Several series summed into one."""
-    return series.groupBy("month").agg(F.sum("total_applications").alias("total_applications"))
+    return series.groupBy(*by, "month").agg(F.sum("total_applications").alias("total_applications"))
 
 
 def fill_gaps(series: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,111 +86,103 @@ def readiness(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return checks.select("is_total", *checks.drop("is_total").columns)
 
 
-def fit(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row of coefficients for each series that is long enough.
-
-    Time counts months from the series' `last_month`. Each month of the year has a line with the
-    common `slope` through the centre of its observations. `overall` is the centre of all of them,
-    and stands in where a series is too short for a pattern or has never seen a month.
-    """
-    value, months = F.col("value"), F.sum("months")
-    slope = F.try_divide(F.sum("sxy"), F.sum("sxx"))
-    freedom = months - F.count(value) - 1
-    squared_error = F.greatest(F.sum("syy") - slope * F.sum("sxy"), F.lit(0.0))
-    centre = F.when(value.isNotNull(), F.struct("season", F.struct("months", "time", "value")))
-    overall = F.struct(
-        months.alias("months"),
-        (F.sum(F.col("months") * F.col("time")) / months).alias("time"),
-        (F.sum(F.col("months") * value) / months).alias("value"),
+def fit(series: DataFrame, keys: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
+    """For each series that is long enough, its `last_month` and its `model`."""
+    keys = [*by, *keys]
+    # Growth needs two witnesses, and the more cautious one counts. One is the rise of the latest
+    # months on the year before. The other is the same rise a year earlier, which a single step in
+    # the level does not show. Where a witness is missing, the monthly changes speak for it.
+    oldest = F.size("rises") - 1
+    latest, second, third = (F.get("rises", F.least(F.lit(n), oldest)) for n in range(3))
+    slowest, slow, fast, fastest = (12 * F.col("paces")[n] for n in range(4))
+    rise = F.coalesce(_middle(latest, second, third), _cautious(slowest, fastest))
+    witness = F.coalesce("earlier_rise", F.when(rise > 0, fast).otherwise(slow))
+    figures = _figures(series, keys).withColumns(
+        {
+            "rise": rise,
+            "growth": _cautious(rise, witness),
+            "fading": _cautious(latest - second, second - third),
+        }
     )
-    return (
-        _season_totals(series, keys)
-        .groupBy(*keys)
-        .agg(
-            F.max("last_month").alias("last_month"),
-            slope.alias("slope"),
-            F.map_from_entries(F.collect_list(centre)).alias("seasons"),
-            overall.alias("overall"),
-            F.sum("sxx").alias("time_spread"),
-            freedom.alias("degrees_of_freedom"),
-            F.try_divide(squared_error, freedom).alias("error_variance"),
-            (F.min("recent_low") / PLAUSIBLE_FACTOR).alias("floor"),
-            (F.max("recent_high") * PLAUSIBLE_FACTOR).alias("ceiling"),
-            (F.sum("latest_year") / 12).alias("latest_year_mean"),
-        )
-        # Without keys, the aggregation gives a row even if there is nothing to fit.
-        .where(F.isnotnull("last_month"))
+
+    # Every month's rise on the year before is an error that the model would have made. The growth
+    # was taken from those same rises, so the fewer there are, the less certain it is itself.
+    pairs, bias = F.col("pairs"), F.col("mean_rise") - F.col("growth")
+    squared_errors = or_zero(pairs * (F.col("rise_variance") + bias**2)) + F.col("pace_variance")
+    variance = squared_errors / F.greatest(pairs, F.lit(1)) * (1 + 1 / (pairs + 1))
+    evidence, repeats = F.greatest(pairs - 2, F.lit(0)), F.greatest("correlation", F.lit(0.0)) ** 2
+    trust = (evidence * repeats + PRIOR_MONTHS * PRIOR_TRUST) / (evidence + PRIOR_MONTHS)
+    model = F.struct(
+        *("actuals", "level", "lowest", "rise", "growth", "fading"),
+        variance.alias("error_variance"),
+        (pairs + 3).alias("degrees_of_freedom"),
+        trust.alias("trust"),
     )
+    return figures.select(*keys, "last_month", model.alias("model"))
 
 
-def _season_totals(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The sums that the fit needs, per series and month of the year, or season 0 if it is short."""
-    history = Window.partitionBy(*keys)
+def fit_pooled(series: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The `fit` of series that end in the same month, each with the `book_model` of their total."""
+    book = fit(total_series(series, by), by).withColumnRenamed("model", "book_model")
+    return fit(series, keys, by).join(book, [*by, "last_month"])
+
+
+def _figures(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What the fit needs of each series. A rise is a change per year, a pace one per month."""
     number, actual = month_number(F.col("month")), F.col("total_applications")
-    points = series.select(
-        "*",
-        F.count("*").over(history).alias("length"),
-        F.row_number().over(history.orderBy(F.desc("month"))).alias("recency"),
-        (number - F.max(number).over(history)).alias("time"),
-        F.when(~_is_spike(keys), actual).alias("value"),
+    history = Window.partitionBy(*keys)
+    same_month = Window.partitionBy(*keys, F.month("month")).orderBy("month")
+
+    def change_per_month(order: WindowSpec) -> Column:
+        return (actual - F.lag(actual).over(order)) / (number - F.lag(number).over(order))
+
+    points = series.withColumn("age", F.max(number).over(history) - number).withColumns(
+        {
+            "pace": change_per_month(history.orderBy("month")),
+            "rise": 12 * change_per_month(same_month),
+            "year_before": F.lag(actual).over(same_month),
+        }
     )
-    length, recency = F.col("length"), F.col("recency")
-    season = F.when(length >= MIN_SEASONAL_MONTHS, F.month("month")).otherwise(0)
-    return (
-        points.where(length >= MIN_MONTHS)
-        .groupBy(*keys, season.alias("season"))
-        .agg(
-            F.regr_count("value", "time").alias("months"),
-            F.regr_avgx("value", "time").alias("time"),
-            F.regr_avgy("value", "time").alias("value"),
-            F.regr_sxx("value", "time").alias("sxx"),
-            F.regr_sxy("value", "time").alias("sxy"),
-            F.regr_syy("value", "time").alias("syy"),
-            F.max("month").alias("last_month"),
-            F.min(F.when(recency <= PLAUSIBLE_MONTHS, actual)).alias("recent_low"),
-            F.max(F.when(recency <= PLAUSIBLE_MONTHS, actual)).alias("recent_high"),
-            F.sum(F.when(recency <= 12, actual)).alias("latest_year"),
-        )
+    age, rise = F.col("age"), F.col("rise")
+    actuals = F.collect_list(F.when(age < 24, F.struct(age, actual)))
+    rises = F.collect_list(F.when((age < 12) & rise.isNotNull(), F.struct(age, rise)))
+    spread = F.sqrt(F.regr_sxx(actual, "year_before") * F.regr_syy(actual, "year_before"))
+    figures = points.groupBy(*keys).agg(
+        F.count("*").alias("months"),
+        F.max("month").alias("last_month"),
+        F.map_from_entries(actuals).alias("actuals"),
+        F.avg(F.when(age < 12, actual)).alias("level"),
+        F.min(F.when(age < 12, actual)).alias("lowest"),
+        F.array_sort(rises)["rise"].alias("rises"),
+        F.median(F.when(age.between(12, 23), rise)).alias("earlier_rise"),
+        F.percentile(F.when(age < 12, F.col("pace")), [0.0, 0.25, 0.75, 1.0]).alias("paces"),
+        F.count(rise).alias("pairs"),
+        F.avg(rise).alias("mean_rise"),
+        F.var_pop(rise).alias("rise_variance"),
+        F.var_pop("pace").alias("pace_variance"),
+        F.try_divide(F.regr_sxy(actual, "year_before"), spread).alias("correlation"),
     )
+    return figures.where(F.col("months") >= MIN_MONTHS)
 
 
-def _is_spike(keys: Sequence[str]) -> Column:
-    """Whether one of the largest months towers over its neighbours and its month in other years.
+def _middle(a: Column, b: Column, c: Column) -> Column:
+    return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
 
-    A feed that repeats rows causes such months. They would tilt the trend, so the fit skips them.
-    """
-    actual, history = F.col("total_applications"), Window.partitionBy(*keys)
-    in_time, same_month = history.orderBy("month"), Window.partitionBy(*keys, F.month("month"))
-    other_years = F.try_divide(
-        F.sum(actual).over(same_month) - actual, F.count("*").over(same_month) - 1
-    )
-    usual = F.greatest(other_years, F.lag(actual).over(in_time), F.lead(actual).over(in_time))
-    place = F.row_number().over(history.orderBy(actual.desc(), "month"))
-    return (place <= MAX_SPIKES) & (actual > SPIKE_FACTOR * usual + SPIKE_MARGIN)
 
+def _cautious(a: Column, b: Column) -> Column:
+    """The smaller of two changes if they go the same way, and otherwise 0."""
+    return _middle(a, b, F.lit(0.0))
 
-def predict(
-    models: DataFrame, keys: Sequence[str] = (), periods: int = HORIZON, *, steady: bool = False
-) -> DataFrame:
-    """The forecast and its 95% prediction interval for the months after each series' last.
 
-    In a thin series, a few applications can pass for a steep trend. `steady` guards against that
-    by keeping the mean forecast near the mean of the latest year.
-    """
+def predict(models: DataFrame, keys: Sequence[str] = (), periods: int = HORIZON) -> DataFrame:
+    """The forecast and its 95% prediction interval for the months after each series' last."""
     future = models.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(periods))))
     future = future.withColumn("month", months_later(F.col("last_month"), F.col("step")))
     forecast, margin = F.col("forecast"), F.col("margin")
-    if steady:
-        mean, usual = F.avg(forecast).over(Window.partitionBy(*keys)), F.col("latest_year_mean")
-        target = clamp(mean, usual / STEADY_FACTOR, usual * STEADY_FACTOR)
-        # Scaling down and shifting up both keep every month at or above zero.
-        forecast = F.when(target < mean, forecast * (target / mean)).otherwise(
-            forecast + (target - mean)
-        )
     return _with_prediction(future).select(
         *keys,
         "month",
-        forecast.alias("forecast"),
+        forecast,
         F.greatest(forecast - margin, F.lit(0.0)).alias("lower_bound"),
         (forecast + margin).alias("upper_bound"),
     )
@@ -205,22 +190,38 @@ def predict(
 
 def _with_prediction(models: DataFrame) -> DataFrame:
     """Add the `forecast` for each row's `month`, and the `margin` of its prediction interval."""
-    month = F.col("month")
-    centre = F.coalesce(F.try_element_at("seasons", F.month(month)), "overall")
-    distance = month_number(month) - month_number(F.col("last_month")) - centre["time"]
-    on_line = centre["value"] + F.col("slope") * distance
-    uncertainty = 1 + 1 / centre["months"] + distance**2 / F.col("time_spread")
-    return models.withColumns(
-        {
-            "forecast": clamp(on_line, F.col("floor"), F.col("ceiling")),
-            "margin": _t_quantile_95() * F.sqrt(F.col("error_variance") * uncertainty),
-        }
-    )
-
-
-def _t_quantile_95() -> Column:
+    step, own = F.col("step"), F.col("model")
+    ahead = month_number(F.col("month")) - month_number(F.col("last_month"))
+    forecast, variance = _continued(own, step), own["error_variance"] * F.ceil(step / 12)
+    if "book_model" in models.columns:
+        book, trust = F.col("book_model"), own["trust"]
+        swing = or_zero(F.try_divide(_continued(book, step), book["level"]) - 1)
+        borrowed = own["level"] * (1 + book["trust"] * swing)
+        forecast = borrowed + trust * (forecast - borrowed)
+        # The noise of the month to come, as much of last year's as the forecast repeats, and the
+        # part of the book's swing that it leaves out.
+        left_out = (1 - trust) * (1 - book["trust"]) * swing * own["level"]
+        variance = variance * (1 + trust**2 + (1 - trust**2) / 12) / 2 + left_out**2
+    margin = _t_quantile_95(own["degrees_of_freedom"]) * F.sqrt(variance)
+    return models.withColumn("step", ahead).withColumns({"forecast": forecast, "margin": margin})
+
+
+def _continued(model: Column, step: Column) -> Column:
+    """The same month of the last year, or else of the one before, or else the last month, grown."""
+    growth = _cautious(model["growth"], model["rise"] + (step + 1) * model["fading"])
+    same_month = F.pmod(-step, F.lit(12))
+    ages = (same_month, same_month + 12, F.lit(0))
+    grown = [F.try_element_at(model["actuals"], age) + growth * (age + step) / 12 for age in ages]
+    # No decline runs straight on to zero: from the lowest recent month on, it works as a rate.
+    loss = F.greatest(-growth, F.lit(0.0))
+    rate = or_zero(F.try_divide(loss, model["level"] + loss))
+    slowed = F.when(loss > 0, model["lowest"] / (1 + rate * F.ceil(step / 12)))
+    return F.greatest(F.coalesce(*grown), slowed)
+
+
+def _t_quantile_95(freedom: Column) -> Column:
     """The two-sided 95% quantile of Student's t, by the Cornish-Fisher expansion."""
-    z, freedom = _NORMAL_QUANTILE_95, F.col("degrees_of_freedom")
+    z = _NORMAL_QUANTILE_95
     return z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)
 
 
@@ -233,7 +234,11 @@ def with_history(series: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def backtest(
-    series: DataFrame, keys: Sequence[str] = (), folds: int = BACKTEST_FOLDS, periods: int = HORIZON
+    series: DataFrame,
+    keys: Sequence[str] = (),
+    folds: int = BACKTEST_FOLDS,
+    periods: int = HORIZON,
+    method: Method = fit,
 ) -> DataFrame:
     """Forecasts from earlier cut-offs beside what really happened, with each series' errors.
 
@@ -246,14 +251,14 @@ def backtest(
         .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
         .withColumn("cutoff_month", months_later(F.col("latest"), -periods * F.col("fold")))
     )
-    models = fit(copies.where(month <= cutoff), by_fold)
+    models = method(copies.where(month <= cutoff), keys, ["cutoff_month"])
     held_out = copies.where((month > cutoff) & (month <= months_later(cutoff, periods))).select(
         F.struct(*by_fold).alias("fold"), month, F.col("total_applications").alias("actual")
     )
     # Structs are equal even where their fields are null, so series with null keys match too.
     paired = held_out.join(models.withColumn("fold", F.struct(*by_fold)), "fold")
 
-    error = F.abs(F.col("forecast") - F.col("actual"))
+    error, mape = F.abs(F.col("forecast") - F.col("actual")), F.col("mape")
     errors = {"mae": error, "mse": error**2, "mape": F.try_divide(error, "actual")}
     return (
         _with_prediction(paired)
@@ -261,32 +266,36 @@ def backtest(
         .withColumns(
             {name: F.avg(each).over(Window.partitionBy(*keys)) for name, each in errors.items()}
         )
-        .withColumn("mape_grade", band_below(F.col("mape"), MAPE_GRADES, "Weak"))
+        .withColumn("mape_grade", F.when(mape.isNotNull(), band_below(mape, MAPE_GRADES, "Weak")))
     )
 
 
+def outlook_by(series: DataFrame, forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per forecast series: how its mean forecast compares to its latest actuals."""
+    return _compared(series, forecasts, keys).drop("months")
+
+
 def outlook(series: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The forecast months of one series, with how their mean compares to the latest actuals."""
-    latest = series.orderBy(F.desc("month")).limit(RECENT_MONTHS)
-    recent, expected = F.col("recent_avg"), F.col("forecast_avg")
-    return (
-        with_history(latest, forecasts)
-        .withColumns(
-            {
-                "recent_avg": over_all_groups(F.avg("actual")),
-                "forecast_avg": over_all_groups(F.avg("forecast")),
-            }
-        )
-        .where(F.col("row_type") == "Forecast")
-        .select(
-            "month",
-            F.date_format("month", "MMM yyyy").alias("month_label"),
-            "forecast",
-            "lower_bound",
-            "upper_bound",
-            recent,
-            expected,
-            (100 * (F.try_divide(expected, recent) - 1)).alias("change_pct"),
-            direction(expected - recent, "increasing", "decreasing").alias("direction"),
-        )
+    return _compared(series, forecasts, []).select(F.inline("months"), "*").drop("months")
+
+
+def _compared(series: DataFrame, forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("month")))
+    latest = series.withColumn("recency", recency).where(F.col("recency") <= RECENT_MONTHS)
+    label = F.date_format("month", "MMM yyyy").alias("month_label")
+    ahead = F.struct("month", label, "forecast", "lower_bound", "upper_bound")
+    both = stack([latest, forecasts]).groupBy(*keys)
+    compared = both.agg(
+        F.array_sort(F.collect_list(F.when(F.isnotnull("forecast"), ahead))).alias("months"),
+        F.avg("total_applications").alias("recent_avg"),
+    )
+    total = F.aggregate("months.forecast", F.lit(0.0), lambda so_far, more: so_far + more)
+    recent, expected = F.col("recent_avg"), total / F.size("months")
+    return compared.where(F.size("months") > 0).withColumns(
+        {
+            "forecast_avg": expected,
+            "change_pct": 100 * (F.try_divide(expected, recent) - 1),
+            "direction": direction(expected - recent, "increasing", "decreasing"),
+        }
     )

@@ -53,13 +53,32 @@ def segment_demand_forecast(
     A month in which a segment has no applications counts as zero.
     """
     target = Store(spark, store)
-    observed = stage(_segment_series(spark, source))
-    fitted = forecast.fit(forecast.fill_gaps(observed, SEGMENT), SEGMENT)
+    fitted = forecast.fit_pooled(_gapless_segments(spark, source), SEGMENT)
     models = target.table(MODELS, model_name).replace(fitted)
-    future = forecast.predict(models, SEGMENT, periods, steady=True)
+    future = forecast.predict(models, SEGMENT, periods)
     return target.table(ML, "segment_demand_forecast").replace(future)
 
 
+def segment_forecast_backtest(
+    spark: SparkSession,
+    source: str,
+    folds: int = forecast.BACKTEST_FOLDS,
+    periods: int = forecast.HORIZON,
+) -> DataFrame:
+    """How far off each segment's forecast would have been in the past, with a grade."""
+    series = _gapless_segments(spark, source)
+    return forecast.backtest(series, SEGMENT, folds, periods, forecast.fit_pooled)
+
+
+def segment_demand_outlook(
+    spark: SparkSession, source: str, periods: int = forecast.HORIZON
+) -> DataFrame:
+    """Whether each segment's demand is set to rise or fall against its latest three months."""
+    series = _gapless_segments(spark, source)
+    future = forecast.predict(forecast.fit_pooled(series, SEGMENT), SEGMENT, periods)
+    return forecast.outlook_by(series, future, SEGMENT)
+
+
 def forecast_input(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Store the monthly counts of applications that the demand forecast learns from."""
     return Store(spark, store).table(ML, "forecast_input").replace(_book_series(spark, source))
@@ -94,3 +113,7 @@ def _book_series(spark: SparkSession, source: str) -> DataFrame:
 
 def _segment_series(spark: SparkSession, source: str) -> DataFrame:
     return forecast.demand_series(LoanBook(spark, source).summary(), SEGMENT)
+
+
+def _gapless_segments(spark: SparkSession, source: str) -> DataFrame:
+    return stage(forecast.fill_gaps(stage(_segment_series(spark, source)), SEGMENT))

@@ -1,4 +1,4 @@
-"""Demand forecasts, against planted series, NumPy's least squares and held-out months."""
+"""Demand forecasts, against planted series and held-out months."""
 
 import random
 from datetime import datetime
@@ -9,6 +9,8 @@ import pytest
 
 from lendspark.operators import forecast
 from lendspark.plans import demand
+from lendspark.plans.book import LoanBook
+from lendspark.sources.scratch import stage
 from lendspark.sources.store import ML, MODELS, REPORTS, Store
 from tests.support import assert_same_rows, column, defined_rows, frame, records
 
@@ -56,26 +58,118 @@ def test_a_peak_that_comes_every_year_is_no_spike(spark):
     assert forecast_of(history)[0]["forecast"] == pytest.approx(5_037)
 
 
-def test_the_months_of_a_newly_launched_segment_are_no_spikes(spark):
-    future = forecast_of(series_of(spark, {n: 50 * (n > 12) for n in range(24)}))
+SHAPES = {
+    "growth that levels off": lambda n: 100 + 50 * min(n, 10),
+    "seasonal growth that levels off late": lambda n: 100 + 20 * min(n, 19) + PATTERN[n % 12],
+    "one step after the first year": lambda n: 100 + 400 * (n >= 12),
+    "a later step in a seasonal series": lambda n: 100 + 400 * (n >= 17) + PATTERN[n % 12],
+    "a step down": lambda n: 500 - 400 * (n >= 20),
+    "a decline": lambda n: 1_000 - 10 * n + PATTERN[n % 12],
+    "a collapse": lambda n: 430 - 10 * n,
+    "a month inflated by copies": lambda n: planted(n) + 5_000 * (n == 27),
+    "a large last month": lambda n: 100 + 300 * (n in (23, 35, 41)),
+    "noise": lambda n: random.Random(n).randint(80, 120),
+}
+
+
+def test_forecasts_of_any_length_stay_in_range_and_do_as_well_as_repeating_last_year(spark):
+    rows = [
+        (name, length, month(n), float(shape(n)))
+        for name, shape in SHAPES.items()
+        for length in range(12, 43)
+        for n in range(length)
+    ]
+    columns = "name string, length int, month timestamp_ntz, total_applications double"
+    series, keys = frame(spark, columns, rows), ["name", "length"]
+
+    future = records(forecast.predict(forecast.fit(series, keys), keys))
+    tested = records(forecast.backtest(series.where("length = 42"), keys))
+
+    assert (len(future), len(tested)) == (len(SHAPES) * 31 * 6, len(SHAPES) * 18)
+    for row in future:
+        latest = [SHAPES[row["name"]](n) for n in range(row["length"])][-24:]
+        assert min(latest) / 2 <= row["forecast"] <= 2 * max(latest), row
+        assert row["lower_bound"] <= row["forecast"] <= row["upper_bound"], row
+    for row in tested:
+        shape = SHAPES[row["name"]]
+        repeated = np.mean([abs(shape(n) - shape(n - 12)) for n in range(24, 42)])
+        assert row["mae"] <= 2 + 1.25 * repeated, row
+
+
+@pytest.mark.parametrize("length", [13, 18, 23, 24, 25])
+def test_trend_and_pattern_are_learned_from_short_histories_too(spark, length):
+    future = forecast_of(series_of(spark, {n: planted(n) for n in range(length)}))
 
-    assert all(50 < row["forecast"] < row["upper_bound"] for row in future)
+    expected = [planted(n) for n in range(length, length + 6)]
+    assert [row["forecast"] for row in future] == pytest.approx(expected)
+
+
+def test_a_larger_last_month_widens_the_interval_and_never_lowers_the_forecast(spark):
+    def after(last):
+        return forecast_of(series_of(spark, {**dict.fromkeys(range(35), 100), 35: last}))[0]
+
+    large, larger = after(300), after(400)
+
+    assert 100 <= large["forecast"] <= larger["forecast"]
+    assert 150 < large["upper_bound"] < larger["upper_bound"]
+
+
+def test_a_newly_launched_segment_is_continued_at_its_new_level(spark):
+    future = forecast_of(series_of(spark, {n: 50 * (n >= 12) for n in range(24)}))
+
+    assert all(50 == row["forecast"] < row["upper_bound"] for row in future)
+
+
+@pytest.mark.parametrize("length", [14, 36])
+@pytest.mark.parametrize("method", [forecast.fit, forecast.fit_pooled])
+def test_about_95_percent_of_held_out_months_lie_in_the_interval(spark, method, length):
+    means = [planted(n) / 5 for n in range(length + 6)]
+    counts = np.random.default_rng(0).poisson(means, size=(400, len(means)))
+    rows = [(key, month(n), float(count)) for (key, n), count in np.ndenumerate(counts[:, :length])]
+    series = frame(spark, "key int, month timestamp_ntz, total_applications double", rows)
+
+    future = forecast.predict(method(series, ["key"]), ["key"]).orderBy("key", "month")
+
+    bounds, actual = pd.DataFrame(records(future)), counts[:, length:].ravel()
+    assert 0.9 < np.mean((bounds.lower_bound <= actual) & (actual <= bounds.upper_bound)) < 0.99
+
+
+def test_thin_segments_are_forecast_better_with_the_books_pattern(spark, large_sample):
+    series = forecast.demand_series(LoanBook(spark, large_sample).summary(), demand.SEGMENT)
+    alone = forecast.backtest(forecast.fill_gaps(stage(series), demand.SEGMENT), demand.SEGMENT)
+
+    pooled = pd.DataFrame(records(demand.segment_forecast_backtest(spark, large_sample)))
+
+    assert pooled.mse.mean() < 0.7 * np.mean(column(alone, "mse"))
+    errors = (pooled.forecast - pooled.actual).abs()
+    by_segment = errors.groupby([pooled[key] for key in demand.SEGMENT], dropna=False)
+    assert np.allclose(pooled.mae, by_segment.transform("mean")) and (by_segment.size() == 18).all()
+    assert pooled.mape.isna().any() and (pooled.mape.isna() == pooled.mape_grade.isna()).all()
+
+
+def test_later_months_of_other_segments_do_not_reach_a_pooled_backtest(spark):
+    def first_fold(surprise):
+        noisy = series_of(spark, {n: random.Random(n).randint(0, 9) for n in range(42)}, "thin")
+        other = series_of(spark, {n: planted(n) + surprise * (n >= 24) for n in range(42)})
+        tested = forecast.backtest(noisy.union(other), ["name"], method=forecast.fit_pooled)
+        return column(tested.where("name = 'thin'").orderBy("month"), "forecast")[:6]
+
+    assert first_fold(0) == first_fold(900)
 
 
-def test_forecasts_and_intervals_match_ordinary_least_squares(spark):
-    rng = random.Random(1)
-    values = {n: planted(n) + rng.gauss(0, 8) for n in range(43)}
+def test_the_segment_outlook_agrees_with_the_forecasts_and_the_latest_months(spark, sample):
+    keys = list(demand.SEGMENT)
 
-    future = forecast_of(series_of(spark, values))
+    outlook = demand.segment_demand_outlook(spark, sample)
 
-    design = np.array([[n, *np.eye(12)[n % 12]] for n in range(49)])
-    past, ahead = design[:43], design[43:]
-    weights, (squared_error,), *_ = np.linalg.lstsq(past, list(values.values()), rcond=None)
-    leverage = np.diag(ahead @ np.linalg.inv(past.T @ past) @ ahead.T)
-    t_quantile_at_30_degrees = 2.0423
-    margins = t_quantile_at_30_degrees * np.sqrt(squared_error / 30 * (1 + leverage))
-    assert [row["forecast"] for row in future] == pytest.approx(ahead @ weights)
-    assert [r["upper_bound"] - r["forecast"] for r in future] == pytest.approx(margins, rel=1e-3)
+    means = demand.segment_demand_forecast(spark, sample).groupBy(keys).avg("forecast")
+    assert_same_rows(means.toDF(*keys, "forecast_avg"), records(outlook[[*keys, "forecast_avg"]]))
+    history = sorted(defined_rows("forecast_input", sample), key=lambda row: row["month"])
+    latest = np.mean([row["total_applications"] for row in history[-3:]])
+    assert sum(column(outlook, "recent_avg")) == pytest.approx(latest)
+    for row in records(outlook):
+        assert (row["change_pct"] is None) == (row["recent_avg"] == 0)
+        assert (row["direction"] == "increasing") == (row["forecast_avg"] > row["recent_avg"])
 
 
 def test_a_short_history_gives_a_plain_trend_or_nothing(spark):
@@ -95,13 +189,22 @@ def test_a_month_of_the_year_that_was_never_seen_follows_the_overall_line(spark)
 def test_a_collapse_is_not_continued_below_half_the_lowest_month(spark):
     future = forecast_of(series_of(spark, {n: 360 - 10 * n for n in range(36)}))
 
-    assert [row["forecast"] for row in future] == pytest.approx([5] * 6)
+    assert all(5 <= row["forecast"] < 10 for row in future)
 
 
-def test_a_steadied_forecast_stays_near_the_latest_year(spark):
-    faded = series_of(spark, {n: 1_000 if n < 24 else 40 * (n % 2) for n in range(36)})
+@pytest.mark.parametrize(
+    "shape",
+    [
+        lambda n: 1_000 if n < 24 else 40 * (n % 2),
+        lambda n: 40 * (n >= 30),
+        lambda n: 240 * (n == 33),
+    ],
+    ids=["faded", "just launched", "one burst"],
+)
+def test_a_pooled_forecast_stays_near_the_latest_year(spark, shape):
+    models = forecast.fit_pooled(series_of(spark, {n: shape(n) for n in range(36)}), ["name"])
 
-    mean = np.mean([row["forecast"] for row in forecast_of(faded, steady=True)])
+    mean = np.mean(column(forecast.predict(models, ["name"]), "forecast"))
 
     assert 10 < mean < 40
 
@@ -169,6 +272,14 @@ def test_every_segment_gets_a_plausible_forecast(request, spark, book):
     assert ahead.forecast.mean().between(past.usual.sum() / 2, past.usual.sum() * 2).all()
 
 
-@pytest.mark.parametrize("job", [demand.loan_demand_forecast, demand.segment_demand_forecast])
+@pytest.mark.parametrize(
+    "job",
+    [
+        demand.loan_demand_forecast,
+        demand.segment_demand_forecast,
+        demand.segment_forecast_backtest,
+        demand.segment_demand_outlook,
+    ],
+)
 def test_an_empty_book_has_no_forecast(spark, empty, job):
     assert job(spark, empty).count() == 0
