@@ -65,19 +65,14 @@ ALL_TOTALS = (*TYPE_OF_TOTAL, "last_payment_date")
 HEALTH_TOTALS = ("total_repaid", "late_payment_count")
 
 
-def loan_performance(
-    applications: DataFrame, transactions: DataFrame, totals: Sequence[str] = ALL_TOTALS
-) -> DataFrame:
-    """Every approved loan with its payment totals, repayment ratio and payment health score.
-
-    Asking for fewer `totals` leaves out the columns that depend on the others.
-    """
-    return with_payments(loan_terms(applications), payment_totals(transactions, totals))
+def loan_performance(applications: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Every approved loan with its payment totals, repayment ratio and payment health score."""
+    return with_payments(loan_terms(applications), payment_totals(transactions))
 
 
-def loan_terms(applications: DataFrame) -> DataFrame:
-    """The `LOAN_COLUMNS` of the approved applications."""
-    return approved(applications).select(*LOAN_COLUMNS)
+def loan_terms(applications: DataFrame, *extra: str) -> DataFrame:
+    """The `LOAN_COLUMNS` of the approved applications, and any extra ones."""
+    return approved(applications).select(*LOAN_COLUMNS, *extra)
 
 
 def payment_totals(transactions: DataFrame, totals: Sequence[str] = ALL_TOTALS) -> DataFrame:
@@ -123,11 +118,9 @@ def with_payments(loans: DataFrame, totals: DataFrame, how: str = "left") -> Dat
     return with_scores(joined) if set(HEALTH_TOTALS) <= set(totals.columns) else joined
 
 
-def add_payments(loans: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The performance rows of the loans that further transactions touch, brought up to date."""
-    added = payment_totals(transactions).withColumnsRenamed(
-        {name: f"added_{name}" for name in ALL_TOTALS}
-    )
+def add_payments(loans: DataFrame, totals: DataFrame) -> DataFrame:
+    """The performance rows of the loans that further `payment_totals` touch, brought up to date."""
+    added = totals.withColumnsRenamed({name: f"added_{name}" for name in ALL_TOTALS})
     updates = {name: F.col(name) + or_zero(f"added_{name}") for name in TYPE_OF_TOTAL}
     updates["last_payment_date"] = F.greatest("last_payment_date", "added_last_payment_date")
     touched = lookup(loans, added, "application_id", "inner")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lendspark.sources.scratch import stage
+
 _KEY_HASH = "_key_hash"
 _OTHER_KEY = "_other_key"
 
@@ -73,6 +75,22 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
+def numbered_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """All rows, numbered from 1 in this order in a new first column, without a single-task sort.
+
+    Each partition of the sort numbers its own rows, and is then shifted by the sizes of those
+    before it. Ties are told apart first, so that the sort can spread them too.
+    """
+    position, size = F.monotonically_increasing_id(), F.count("*")
+    in_order = rows.withColumn("_tie", position).orderBy(*order, "_tie").drop("_tie")
+    placed = stage(in_order.withColumns({"_part": F.spark_partition_id(), name: position}))
+    shifts = placed.groupBy("_part").agg(
+        (F.sum(size).over(Window.orderBy("_part")) - size - F.min(name) + 1).alias("_shift")
+    )
+    number = (F.col(name) + F.col("_shift")).alias(name)
+    return placed.join(shifts, "_part").select(number, *rows.columns)
+
+
 def over_all_groups(aggregate: Column) -> Column:
     """An aggregate of all rows, repeated in each of them.
 

@@ -1,12 +1,9 @@
 """The silver layer: cleaned customers, enriched applications and validated transactions."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.bands import band_below, first_match
-from lendspark.functions.dates import zoneless
 from lendspark.operators.relational import ascending, left_join_many
 from lendspark.sources.schemas import SCHEMAS
 
@@ -52,20 +49,6 @@ def latest_valid_versions(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def latest_valid_versions_so_far(raw_customers: DataFrame) -> DataFrame:
-    """`latest_valid_versions` as an aggregate, which unlike a window can run on a stream."""
-    details = [name for name in SCHEMAS["raw_customers"].names if name != "customer_id"]
-    age = zoneless(datetime.max) - F.col("created_at")
-    # Structs sort nulls first, so every key is preceded by whether it is null.
-    keys = [part for key in (age, *map(F.col, details)) for part in (key.isNull(), key)]
-    return (
-        raw_customers.where(has_valid_business_number())
-        .groupBy("customer_id")
-        .agg(F.min(F.struct(*keys)).alias("latest"))
-        .select("customer_id", *(f"latest.{name}" for name in details))
-    )
-
-
 def has_valid_business_number() -> Column:
     """Whether a raw profile's business number has the right length."""
     return F.length("abn") == BUSINESS_NUMBER_LENGTH

@@ -1,6 +1,6 @@
 """The tables of the loan book, and how each follows from the others."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +11,19 @@ from lendspark.sources.landing import check_schema, check_source, has_source, re
 from lendspark.sources.schemas import RAW_TABLES, SCHEMAS
 from lendspark.sources.scratch import stage
 from lendspark.sources.store import GOLD, RAW, SILVER, Store
+from lendspark.sources.tables import Delivery, Table
+
+NAMESPACE_SETTING = "spark.lendspark.namespace.{layer}"
+BATCH = "batch "
 
 
 class Recipe(NamedTuple):
-    """A derived table's layer, the operator that builds it, and the tables that go in."""
+    """A derived table's layer, its operator, the tables that go in, and the key of its updates."""
 
     layer: str
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
+    key: Sequence[str] = ()
 
 
 RECIPES = {
@@ -28,7 +33,10 @@ RECIPES = {
     ),
     "silver_transactions": Recipe(SILVER, silver.clean_transactions, ["raw_transactions"]),
     "gold_loan_performance": Recipe(
-        GOLD, gold.loan_performance, ["silver_loan_applications", "silver_transactions"]
+        GOLD,
+        gold.loan_performance,
+        ["silver_loan_applications", "silver_transactions"],
+        ["application_id"],
     ),
     "gold_portfolio_summary": Recipe(
         GOLD, gold.portfolio_summary, ["silver_loan_applications", "silver_customers"]
@@ -49,11 +57,19 @@ class LoanBook:
 
     A table that the source has stored is read. Any other is derived on the fly, and then Spark
     computes only the parts of it that a report uses.
+
+    Each layer is looked for in the namespace of its own name, unless `namespaces` or the session's
+    `NAMESPACE_SETTING` names others. Of several, such as 'live,silver', the first that has a table
+    supplies it.
     """
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(
+        self, spark: SparkSession, source: str, namespaces: Mapping[str, str | None] | None = None
+    ):
         self.spark = spark
         self.source = source
+        self._namespaces = namespaces or {}
+        self._loan_terms: DataFrame | None = None
         self._written: dict[str, DataFrame | None] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -67,6 +83,16 @@ class LoanBook:
         recipe = RECIPES[name]
         return recipe.build(*map(self.table, recipe.inputs))
 
+    def batches_in(self, name: str) -> list[Delivery]:
+        """The merged batches that a table includes, as it is stored or as it would be derived."""
+        if stored := self._stored(name):
+            return [each for each in stored.deliveries() if each.sender.startswith(BATCH)]
+        return self.batches_behind(name) if name in RECIPES else []
+
+    def batches_behind(self, name: str) -> list[Delivery]:
+        """The merged batches that a table includes when it is worked out afresh."""
+        return [batch for needed in RECIPES[name].inputs for batch in self.batches_in(needed)]
+
     def raw_tables(self) -> dict[str, DataFrame]:
         """The four raw tables by name."""
         return {name: self.table(name) for name in RAW_TABLES}
@@ -90,6 +116,12 @@ class LoanBook:
         self._written.update(zip(missing, staged))
         return self
 
+    def compute_terms_once(self) -> "LoanBook":
+        """Write the loan terms unless they are stored, for a report that reads them repeatedly."""
+        if not self._is_written("gold_loan_performance"):
+            self._loan_terms = stage(self.loan_terms())
+        return self
+
     def customers(self) -> DataFrame:
         """The cleaned customers."""
         return self.table("silver_customers")
@@ -106,13 +138,14 @@ class LoanBook:
         """Loan performance, with at least these payment totals and what follows from them."""
         if self._is_written("gold_loan_performance"):
             return self.table("gold_loan_performance")
-        return gold.loan_performance(self.applications(), self.transactions(), totals)
+        payments = gold.payment_totals(self.transactions(), totals)
+        return gold.with_payments(self.loan_terms(), payments)
 
     def loan_terms(self) -> DataFrame:
         """The loans as they were approved, for which no transaction has to be read."""
         if self._is_written("gold_loan_performance"):
             return self.table("gold_loan_performance").select(*gold.LOAN_COLUMNS)
-        return gold.loan_terms(self.applications())
+        return self._loan_terms or gold.loan_terms(self.applications())
 
     def customer_360(self) -> DataFrame:
         """The customers with their loan totals and risk category."""
@@ -142,6 +175,12 @@ class LoanBook:
 
     def _is_written(self, name: str) -> bool:
         if name not in self._written:
-            stored = Store(self.spark, self.source).table(layer_of(name), name)
-            self._written[name] = stored.read() if stored.exists() else None
+            stored = self._stored(name)
+            self._written[name] = stored.read() if stored else None
         return self._written[name] is not None
+
+    def _stored(self, name: str) -> Table | None:
+        layer, store = layer_of(name), Store(self.spark, self.source)
+        configured = self.spark.conf.get(NAMESPACE_SETTING.format(layer=layer), layer)
+        namespaces = (self._namespaces.get(layer) or configured).split(",")
+        return next(filter(Table.exists, (store.table(each, name) for each in namespaces)), None)

@@ -87,7 +87,9 @@ def feature_importance(
     spark: SparkSession, source: str, store: str | None = None, model_name: str = MODEL_NAME
 ) -> DataFrame:
     """Which facts about a loan drive the default model's predictions."""
-    model = saved_model(spark, source, Store(spark, store), model_name)
+    target = Store(spark, store)
+    train_unless_saved(spark, source, target, model_name)
+    model = ProbabilityForests.load(target.model(model_name))
     return default_model.feature_importance(spark, model)
 
 
@@ -172,10 +174,10 @@ def default_model_monthly_retrain(
     return literal_rows(spark, due, schedule.schema).join(results, "model_month")
 
 
-def saved_model(spark: SparkSession, source: str, store: Store, name: str) -> ProbabilityForests:
-    """The default model saved under this name. If there is none, it is trained and saved first."""
-    _train_unless_saved(spark, source, store, name)
-    return ProbabilityForests.load(store.model(name))
+def train_unless_saved(spark: SparkSession, source: str, store: Store, name: str) -> None:
+    """Train and save the default model, unless the store has one of this name."""
+    if store.model(name).current() is None:
+        _train_and_score(stage(_labelled(spark, source, "application_month")), store, name)
 
 
 def _labelled(spark: SparkSession, source: str, *extra: str) -> DataFrame:
@@ -194,14 +196,9 @@ def _train_and_score(
     return model, predictions
 
 
-def _train_unless_saved(spark: SparkSession, source: str, store: Store, name: str) -> None:
-    if store.model(name).current() is None:
-        _train_and_score(stage(_labelled(spark, source, "application_month")), store, name)
-
-
 def _predictions(spark: SparkSession, source: str, store: str | None, name: str) -> DataFrame:
     target = Store(spark, store)
-    _train_unless_saved(spark, source, target, name)
+    train_unless_saved(spark, source, target, name)
     return _predictions_table(target, name).read()
 
 

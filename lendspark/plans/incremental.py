@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.operators import gold, silver
-from lendspark.plans.book import LoanBook
+from lendspark.operators.relational import with_keys_of
+from lendspark.plans.book import BATCH, LoanBook
 from lendspark.sources.landing import check_source, read_source
-from lendspark.sources.store import GOLD, Store
+from lendspark.sources.scratch import stage
+from lendspark.sources.store import GOLD, RAW, SILVER, Store
 from lendspark.sources.tables import Delivery, Table
 
 
@@ -18,11 +20,19 @@ def merge_transaction_batch(
 ) -> DataFrame:
     """Add the batch of transactions in the source folder to the stored loan performance.
 
-    A batch is applied once under its name, however often it is delivered.
+    A batch is applied once under its name, however often it is delivered. It is also added to the
+    store's raw and silver transactions, if it has them, so that a rebuild from those keeps it.
     """
     check_source(spark, source, "raw_transactions")
-    loans = Store(spark, store).table(GOLD, "gold_loan_performance")
-    merge_transactions(loans, read_source(spark, source, "raw_transactions"), batch_name)
+    target, batch = Store(spark, store), read_source(spark, source, "raw_transactions")
+    for table, rows in (
+        (target.table(RAW, "raw_transactions"), batch),
+        (target.table(SILVER, "silver_transactions"), silver.clean_transactions(batch)),
+    ):
+        if table.exists():
+            table.append(rows, Delivery(BATCH + batch_name))
+    loans = target.table(GOLD, "gold_loan_performance")
+    merge_transactions(loans, batch, batch_name)
     return loans.read()
 
 
@@ -38,19 +48,21 @@ def take_in_applications(spark: SparkSession, source: str, store: str, arrivals:
         read_source(spark, arrivals, "raw_loan_applications"),
         book.table("raw_loan_applications"),
         book.table("raw_risk_assessments"),
-        book.customers(),
+        book.table("raw_customers"),
     )
 
 
 def merge_transactions(loans: Table, raw_batch: DataFrame, batch_name: str) -> None:
     """Add a batch to the totals of the loans that it touches, however old its dates.
 
-    Earlier transactions are not read, and only the touched loans are written. The new totals and
+    Only the files with those loans are read, and only those loans are written. The new totals and
     the batch's name are published together, so neither a stop nor a repeat can double anything.
     """
-    batch = silver.clean_transactions(raw_batch)
-    touched = loans.read(lambda stored: gold.add_payments(stored, batch))
-    loans.upsert(touched, ["application_id"], Delivery(f"batch {batch_name}"))
+    delivery = Delivery(BATCH + batch_name)
+    if not loans.has_taken(delivery):
+        added = stage(gold.payment_totals(silver.clean_transactions(raw_batch)))
+        touched = loans.rows_for(added, lambda stored: gold.add_payments(stored, added))
+        loans.upsert(touched, ["application_id"], delivery)
 
 
 def rebuild_touched_months(
@@ -58,12 +70,12 @@ def rebuild_touched_months(
     arrivals: DataFrame,
     raw_applications: DataFrame,
     raw_assessments: DataFrame,
-    customers: DataFrame,
+    raw_customers: DataFrame,
 ) -> DataFrame:
     """Replace the months that `arrivals` touch, and return the summary with `refreshed` on them.
 
     Distinct counts and rounded means cannot be adjusted, so a month is rebuilt from all of its
-    applications.
+    applications. Assessments and customers are cut down to theirs before anything else is done.
     """
     touched = silver.standing_applications(arrivals).select(silver.application_month()).distinct()
     months = {month for (month,) in touched.collect()}
@@ -71,8 +83,10 @@ def rebuild_touched_months(
         # Unlike the test of the month, the bound on the date lets the scan skip older files.
         day, earliest = F.col("application_date"), min(months - {None}, default=date.max)
         applications = raw_applications.where((day >= earliest) | (day.isNull() & (None in months)))
-        applications = applications.where(_is_among(silver.application_month(), months))
-        enriched = silver.enrich_applications(applications, raw_assessments)
+        applications = stage(applications.where(_is_among(silver.application_month(), months)))
+        assessments = with_keys_of(raw_assessments, applications, "application_id")
+        customers = silver.clean_customers(with_keys_of(raw_customers, applications, "customer_id"))
+        enriched = silver.enrich_applications(applications, assessments)
         summary.upsert(gold.portfolio_summary(enriched, customers), ["application_month"])
     return summary.read().withColumn("refreshed", _is_among(F.col("application_month"), months))
 

@@ -1,17 +1,19 @@
 """Jobs that fill the raw, silver and gold layers."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.concurrency import map_concurrently
 from lendspark.functions.bands import translate
-from lendspark.operators import exploration, quality
+from lendspark.operators import exploration, history, quality, rejects
 from lendspark.operators.relational import literal_rows
 from lendspark.plans.book import RECIPES, LoanBook, layer_of
-from lendspark.sources.store import GOLD, RAW, SILVER, Store, folder_name
+from lendspark.sources.files import input_fingerprint
+from lendspark.sources.scratch import stage
+from lendspark.sources.store import GOLD, QUARANTINE, RAW, SILVER, Store, folder_name
 from lendspark.sources.tables import Delivery, Table
 
 log = logging.getLogger(__name__)
@@ -20,8 +22,9 @@ log = logging.getLogger(__name__)
 class Build:
     """One run that stores the silver and gold tables in a pair of namespaces.
 
-    `tables` starts with the raw tables and gains each table once it is stored. A run that is
-    started again under the same `run_id` keeps the tables that it had already finished.
+    `tables` starts with the raw tables and gains each table once it is stored. An unfinished run
+    that is started again under the same `run_id`, on unchanged files, keeps the tables that it had
+    stored. `batches` are the merged batches that the raw transactions include.
     """
 
     def __init__(
@@ -31,12 +34,14 @@ class Build:
         silver_namespace: str = SILVER,
         gold_namespace: str = GOLD,
         run_id: str | None = None,
+        batches: Sequence[Delivery] = (),
     ):
         self.store = store
         self.namespaces = {SILVER: folder_name(silver_namespace), GOLD: folder_name(gold_namespace)}
         self.tables = dict(raw_tables)
         self.failures: dict[str, Exception] = {}
-        self._delivery = Delivery(f"run {run_id}") if run_id else None
+        self._attempt = self._next_attempt(run_id) if run_id else None
+        self._deliveries = {*batches, self._attempt} - {None}
 
     def target(self, name: str) -> Table:
         """Where this build keeps a table."""
@@ -72,20 +77,29 @@ class Build:
         columns = "table_name string, target_namespace string, status string, error string"
         return literal_rows(self.store.spark, rows, columns)
 
+    def _next_attempt(self, run_id: str) -> Delivery:
+        """The latest attempt at this run on these files, or a new one if it got to the end."""
+        sender = f"run {run_id} on {input_fingerprint(*self.tables.values())}"
+        reached = {dict(self.target(name).deliveries()).get(sender, -1) for name in RECIPES}
+        return Delivery(sender, max(reached) + (len(reached) == 1))
+
     def _is_due(self, name: str) -> bool:
         is_open = name not in self.tables and name not in self.failures
         return is_open and all(needed in self.tables for needed in RECIPES[name].inputs)
 
     def _replace(self, name: str) -> None:
-        recipe = RECIPES[name]
+        recipe, target = RECIPES[name], self.target(name)
+        if self._attempt and set(target.deliveries()) == self._deliveries:
+            self.tables[name] = target.read()
+            return
         try:
             rows = recipe.build(*(self.tables[needed] for needed in recipe.inputs))
-            self.tables[name] = self.target(name).replace(rows, self._delivery)
+            self.tables[name] = target.replace(rows, self._deliveries, recipe.key)
         except Exception as error:
             log.error("could not build %s: %s", name, error)
             self.failures[name] = error
         else:
-            log.info("%s is stored at %s", name, self.target(name).path)
+            log.info("%s is stored at %s", name, target.path)
 
 
 def refresh(build: Build) -> dict[str, DataFrame]:
@@ -124,14 +138,16 @@ def refresh_lending_layers(
     silver_namespace: str = SILVER,
     gold_namespace: str = GOLD,
     run_id: str | None = None,
+    raw_namespace: str | None = None,
 ) -> DataFrame:
     """Rebuild all silver and gold tables from the raw ones, and report the size of all ten.
 
     A stop leaves every table whole, old or new, and the job can simply be started again. With the
-    same `run_id` it then skips the tables that it had finished.
+    same `run_id` and unchanged raw files, it then skips the tables that it had finished.
     """
-    raw = LoanBook(spark, source).checked_raw_tables()
-    tables = refresh(Build(raw, Store(spark, store), silver_namespace, gold_namespace, run_id))
+    book, target = LoanBook(spark, source, {RAW: raw_namespace}), Store(spark, store)
+    raw, batches = book.checked_raw_tables(), book.batches_in("raw_transactions")
+    tables = refresh(Build(raw, target, silver_namespace, gold_namespace, run_id, batches))
     layer = translate(F.col("table_name"), {name: layer_of(name).upper() for name in tables})
     return quality.row_counts(tables).select(
         layer.alias("layer"), F.upper("table_name").alias("table_name"), "row_count"
@@ -201,6 +217,26 @@ def gold_portfolio_summary(spark: SparkSession, source: str, store: str | None =
     return _rebuild(spark, source, store, "gold_portfolio_summary")
 
 
+def quarantine_rejected_rows(
+    spark: SparkSession, source: str, store: str | None = None
+) -> DataFrame:
+    """Store every raw row that cleaning removes, with the reason, and list them all.
+
+    The namespace `quarantine` keeps them whole, so that they can be corrected and sent again.
+    """
+    book = LoanBook(spark, source)
+    rejected = {name: reject(book.table(name)) for name, reject in rejects.REJECTED_ROWS.items()}
+    return rejects.listing(Store(spark, store).replace(QUARANTINE, rejected))
+
+
+def backfill_loan_history(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """Store each loan's repayments and payment health as they stood at every past month end."""
+    book = LoanBook(spark, source)
+    monthly = stage(history.monthly_payments(book.transactions()))
+    snapshots = history.month_end_snapshots(book.loan_terms(), monthly)
+    return Store(spark, store).table(GOLD, "gold_loan_history").replace(snapshots)
+
+
 def list_unused_folders(spark: SparkSession, store: str) -> DataFrame:
     """The replaced versions in a store, for housekeeping to delete once no reader is using them."""
     paths = sorted(Store(spark, store).unused_paths())
@@ -208,5 +244,5 @@ def list_unused_folders(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _rebuild(spark: SparkSession, source: str, store: str | None, name: str) -> DataFrame:
-    rows = LoanBook(spark, source).derive(name)
-    return Store(spark, store).table(layer_of(name), name).replace(rows)
+    book, target = LoanBook(spark, source), Store(spark, store).table(layer_of(name), name)
+    return target.replace(book.derive(name), book.batches_behind(name), RECIPES[name].key)

@@ -1,12 +1,15 @@
 """Small operations on whichever file system Spark is set up for (HDFS, object stores, local)."""
 
-from pyspark.sql import SparkSession
+from hashlib import sha256
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
     """A folder as Spark's own readers and writers see it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
@@ -29,6 +32,10 @@ class Folder:
         entries = self._fs.listStatus(self._child(""))
         return [entries[index].getPath().getName() for index in range(len(entries))]
 
+    def size_of(self, name: str) -> int:
+        """The bytes in all files at or under this relative path."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._child(name))
@@ -47,3 +54,14 @@ class Folder:
             stream.close()
         if not self._fs.rename(draft, self._child(name)):
             raise OSError(f"could not publish {self.path}/{name}")
+
+
+def input_fingerprint(*tables: DataFrame) -> str:
+    """Changes whenever a file that these tables read is added, removed or written again."""
+    spark, digest = tables[0].sparkSession, sha256()
+    path_class, uri_class = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    for file in sorted(file for table in tables for file in table.inputFiles()):
+        path = path_class(uri_class(file))
+        status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+        digest.update(f"{file} {status.getLen()} {status.getModificationTime()}".encode())
+    return digest.hexdigest()

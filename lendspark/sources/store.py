@@ -18,6 +18,7 @@ REPORTS = "reports"
 MODELS = "models"
 ML = "ml"
 LIVE = "live"
+QUARANTINE = "quarantine"
 
 
 class Store:

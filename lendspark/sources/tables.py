@@ -1,6 +1,6 @@
 """Parquet tables that jobs can replace, append to and upsert into, and safely do so again."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -8,15 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendspark.operators.relational import with_keys_of
+from lendspark.sources.key_ranges import KeyRange, in_key_order, key_ranges, touched_files
 from lendspark.sources.versions import VERSION, Versions
 
-# Small writes slow down readers as they pile up, so the table is rewritten after this many.
-UPSERTS_BEFORE_REWRITE = 16
-APPENDS_BEFORE_REWRITE = 256
+# A write is merged with those after it once they are this many times its size. So each row is
+# rewritten only a few times, and small batches never cause a large table to be rewritten.
+MERGE_RATIO = 8
+ROWS_PER_KEYED_FILE = 1_000_000
 
 _FILE_SINK_LOG = "_spark_metadata"
 _REMOVED = "_removed"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Delivery(NamedTuple):
     """Names a write, so that repeating it changes nothing. One sender's numbers must rise."""
@@ -25,19 +30,29 @@ class Delivery(NamedTuple):
     number: int = 0
 
 
+@dataclass
+class _Write:
+    version: int
+    is_upsert: bool = False
+    size: int = 0
+    ranges: list[KeyRange] | None = None
+
+
 @dataclass
 class _Contents:
-    """The versions that make up a table, and the latest delivery taken from each sender."""
+    """The writes that make up a table, and the latest delivery taken from each sender."""
 
     schema: dict
-    inserts: list[int] = field(default_factory=list)
-    upserts: list[int] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    writes: list[_Write] = field(default_factory=list)
     deliveries: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
-    """A stored table. Each write takes effect whole or not at all."""
+    """A stored table. Each write takes effect whole or not at all.
+
+    A table with a key is laid out by the key's first column, and knows the range of each file.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -48,47 +63,62 @@ class Table:
         """Whether any write has completed."""
         return self._contents() is not None or self._versions.contains(_FILE_SINK_LOG)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame.
+    def deliveries(self) -> list[Delivery]:
+        """The latest delivery of each sender that has gone into the present rows."""
+        contents = self._contents()
+        return [Delivery(*each) for each in contents.deliveries.items()] if contents else []
 
-        `narrow` may drop rows and change values other than the key, but must keep all columns. It
-        runs before upserts are resolved, so that only the rows that it keeps are shuffled for that.
+    def has_taken(self, delivery: Delivery | None) -> bool:
+        """Whether this delivery has gone into the present rows."""
+        taken = dict(self.deliveries())
+        return delivery is not None and delivery.number <= taken.get(delivery.sender, -1)
+
+    def read(self) -> DataFrame:
+        """The rows as of now, without the writer's own columns, whose names start with '_'.
+
+        Later writes do not change the returned DataFrame.
         """
-        contents = self._contents()
-        if contents is None:
-            if not self._versions.contains(_FILE_SINK_LOG):
-                raise FileNotFoundError(f"no table is stored at {self.path}")
-            return narrow(self.spark.read.parquet(self.path))
-        rows = narrow(self._scan(contents, contents.inserts + contents.upserts))
-        if contents.upserts:
-            rows = _without_superseded(rows, self._scan(contents, contents.upserts), contents.key)
-        return rows.drop(VERSION, _REMOVED)
-
-    def create(self, schema: T.StructType) -> None:
+        if self._contents() is None and self._versions.contains(_FILE_SINK_LOG):
+            return self.spark.read.parquet(self.path)
+        contents = self._existing()
+        rows = self._resolved(contents, contents.writes)
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
+    def rows_for(self, batch: DataFrame, narrow: Narrowing | None = None) -> DataFrame:
+        """The rows whose key occurs in the batch, read only from the files that can hold them.
+
+        `narrow` may stand in for the join that drops all other rows. It can change values other
+        than the key, but must keep all columns.
+        """
+        contents = self._existing()
+        if not contents.key:
+            raise ValueError(f"{self.path} has no key")
+        key = contents.key[0]
+        ranges = [KeyRange(*each) for write in contents.writes for each in write.ranges or ()]
+        narrow = narrow or (lambda rows: with_keys_of(rows, batch, key))
+        return self._resolved(contents, contents.writes, touched_files(ranges, batch, key), narrow)
+
+    def create(self, schema: T.StructType, key: Sequence[str] = ()) -> None:
         """Make the table exist, without rows, unless it does already."""
         if not self.exists():
-            version = self._versions.next_number()
-            self._publish(version, _Contents(schema.jsonValue(), [version]))
-
-    def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
-        """Make `rows` the whole content, and return the table as stored."""
-        earlier = self._contents()
-        deliveries = earlier.deliveries if earlier else {}
-        if _is_new(delivery, deliveries):
-            version = self._write(rows)
-            contents = _Contents(rows.schema.jsonValue(), [version], deliveries=deliveries)
-            self._publish(version, contents, delivery)
+            nothing = _Write(self._versions.next_number(), ranges=[])
+            self._publish(_Contents(schema.jsonValue(), list(key), [nothing]))
+
+    def replace(
+        self, rows: DataFrame, deliveries: Iterable[Delivery] = (), key: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make `rows` the whole content, and return the table as stored.
+
+        `deliveries` are those that the rows include. All others are forgotten with the old rows.
+        """
+        contents = _Contents(rows.schema.jsonValue(), list(key), deliveries=dict(deliveries))
+        contents.writes.append(self._write(in_key_order(rows, key[0]) if key else rows, key))
+        self._publish(contents)
         return self.read()
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add rows."""
-        contents = self._contents_for(rows)
-        if _is_new(delivery, contents.deliveries):
-            version = self._write(rows)
-            contents.inserts.append(version)
-            self._publish(version, contents, delivery)
-        if len(contents.inserts) > APPENDS_BEFORE_REWRITE:
-            self.replace(self.read())
+        self._add(self._contents_for(rows), rows, delivery, is_upsert=False)
 
     def upsert(
         self,
@@ -100,22 +130,63 @@ class Table:
         """Let `rows` take the place of all stored rows with the same keys. Null is a key too.
 
         Rows that meet the condition `remove` displace stored rows without being kept themselves.
-        Only `rows` are written; the whole table is rewritten once upserts have piled up.
         """
         contents = self._contents_for(rows)
-        if contents.upserts and contents.key != list(key):
+        if contents.key not in ([], list(key)):
             raise ValueError(f"{self.path} is keyed by {contents.key}, not by {list(key)}")
-        if _is_new(delivery, contents.deliveries):
-            version = self._write(rows if remove is None else rows.withColumn(_REMOVED, remove))
-            contents.upserts.append(version)
-            contents.key = list(key)
-            self._publish(version, contents, delivery)
-        if len(contents.upserts) >= UPSERTS_BEFORE_REWRITE:
-            self.replace(self.read())
+        contents.key = list(key)
+        marked = rows if remove is None else rows.withColumn(_REMOVED, remove)
+        self._add(contents, marked, delivery, is_upsert=True)
+
+    def _add(
+        self, contents: _Contents, rows: DataFrame, delivery: Delivery | None, is_upsert: bool
+    ) -> None:
+        if not self.has_taken(delivery):
+            contents.writes.append(self._write(rows, contents.key, is_upsert))
+            contents.deliveries.update([delivery] if delivery else [])
+            self._publish(contents)
+            self._merge_small_writes(contents)
+
+    def _merge_small_writes(self, contents: _Contents) -> None:
+        """Rewrite as one the oldest write that later ones outweigh, and those later ones."""
+        writes = [write for write in contents.writes if write.size]
+        for first, oldest in enumerate(writes):
+            kept, merged = writes[:first], writes[first:]
+            is_outweighed = sum(write.size for write in merged[1:]) >= MERGE_RATIO * oldest.size
+            is_mixed = len({write.is_upsert for write in merged}) > 1
+            if is_outweighed and len(merged) > 2 and not (kept and is_mixed):
+                is_upsert = bool(kept) and oldest.is_upsert
+                rows = self._resolved(contents, merged, keep_removals=is_upsert)
+                rows = in_key_order(rows, contents.key[0]) if contents.key else rows
+                contents.writes = [*kept, self._write(rows, contents.key, is_upsert)]
+                self._publish(contents)
+                return
+
+    def _resolved(
+        self,
+        contents: _Contents,
+        writes: list[_Write],
+        files: Collection[str] | None = None,
+        narrow: Narrowing = lambda rows: rows,
+        keep_removals: bool = False,
+    ) -> DataFrame:
+        """The rows of these writes that no later upsert among them has displaced."""
+        rows = narrow(self._scan(contents, writes, files))
+        if upserts := [write for write in writes if write.is_upsert]:
+            rows = _without_superseded(rows, self._scan(contents, upserts, files), contents.key)
+            rows = rows if keep_removals else rows.where(~F.col(_REMOVED).eqNullSafe(True))
+        return rows.drop(VERSION) if keep_removals else rows.drop(VERSION, _REMOVED)
 
     def _contents(self) -> _Contents | None:
-        current = self._versions.current()
-        return _Contents(**current.details) if current else None
+        if current := self._versions.current():
+            writes = [_Write(**write) for write in current.details["writes"]]
+            return _Contents(**current.details | {"writes": writes})
+        return None
+
+    def _existing(self) -> _Contents:
+        if contents := self._contents():
+            return contents
+        raise FileNotFoundError(f"no table is stored at {self.path}")
 
     def _contents_for(self, rows: DataFrame) -> _Contents:
         """The contents that `rows` are added to, after checking that their columns fit."""
@@ -125,33 +196,40 @@ class Table:
             raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
         return contents
 
-    def _scan(self, contents: _Contents, versions: list[int]) -> DataFrame:
+    def _scan(
+        self, contents: _Contents, writes: list[_Write], files: Collection[str] | None
+    ) -> DataFrame:
+        paths = []
+        for write in writes:
+            folder = self._versions.path_of(write.version)
+            if files is None or write.ranges is None:
+                paths.append(folder)
+            else:
+                paths += [f"{folder}/{name}" for name, *_ in write.ranges if name in files]
         schema = T.StructType.fromJson(contents.schema)
         schema = schema.add(_REMOVED, T.BooleanType()).add(VERSION, T.IntegerType())
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._versions.path_of, versions))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> int:
+    def _write(self, rows: DataFrame, key: Sequence[str], is_upsert: bool = False) -> _Write:
         if VERSION in rows.columns:
             raise ValueError(f"the column name '{VERSION}' is reserved in stored tables")
         version = self._versions.next_number()
-        rows.write.parquet(self._versions.path_of(version))
-        return version
-
-    def _publish(self, version: int, contents: _Contents, delivery: Delivery | None = None) -> None:
-        if delivery:
-            contents.deliveries[delivery.sender] = delivery.number
-        self._versions.publish(version, asdict(contents), contents.inserts + contents.upserts)
-
+        path = self._versions.path_of(version)
+        rows.write.option("maxRecordsPerFile", ROWS_PER_KEYED_FILE if key else 0).parquet(path)
+        reader = self.spark.read.schema(rows.schema)
+        ranges = key_ranges(reader.parquet(path), key[0]) if key else None
+        return _Write(version, is_upsert, self._versions.size_of(f"{VERSION}={version}"), ranges)
 
-def _is_new(delivery: Delivery | None, taken: dict[str, int]) -> bool:
-    return delivery is None or delivery.number > taken.get(delivery.sender, -1)
+    def _publish(self, contents: _Contents) -> None:
+        versions = [write.version for write in contents.writes]
+        self._versions.publish(versions[-1], asdict(contents), versions)
 
 
 def _without_superseded(rows: DataFrame, upserted: DataFrame, key: list[str]) -> DataFrame:
-    """Drop the removal markers, and the rows whose key was upserted in a later version."""
+    """Drop the rows whose key was upserted in a later version."""
     latest = upserted.groupBy(*key).agg(F.max(VERSION).alias(VERSION)).alias("latest")
     same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"latest.{name}")) for name in key]
+    # The hash gives this join a shuffle of its own, without which a hot key could not be split.
+    ours, theirs = (F.xxhash64(*(f"{side}.{x}" for x in key)) for side in ("stored", "latest"))
     is_older = F.col(f"stored.{VERSION}") < F.col(f"latest.{VERSION}")
-    kept = rows.where(~F.col(_REMOVED).eqNullSafe(True)).alias("stored")
-    return kept.join(latest, [*same_key, is_older], "left_anti")
+    return rows.alias("stored").join(latest, [ours == theirs, *same_key, is_older], "left_anti")

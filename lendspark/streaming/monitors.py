@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.ml import default_model
+from lendspark.ml.forests import ProbabilityForests
 from lendspark.operators import early_warning, gold, silver, workload
-from lendspark.operators.relational import no_rows, with_keys_of
+from lendspark.operators.relational import no_rows
 from lendspark.plans.book import LoanBook
-from lendspark.plans.default_risk import MODEL_NAME, saved_model
+from lendspark.plans.default_risk import MODEL_NAME, train_unless_saved
+from lendspark.sources.files import input_fingerprint
 from lendspark.sources.landing import stream_source
 from lendspark.sources.store import LIVE, Store
 from lendspark.sources.tables import Delivery
@@ -30,23 +32,23 @@ def stream_early_warnings(
     landed = stream_source(spark, source, "raw_transactions", files_per_batch)
     totals = gold.payment_totals(silver.clean_transactions(landed), gold.HEALTH_TOTALS)
 
-    first_start = Delivery("first start")
-    watched = early_warning.with_context(book.loan_terms(), book.customers())
-    watched = target.table(LIVE, "watched_loans").replace(watched, first_start)
-    flagged = target.table(LIVE, "early_warnings")
+    key = ["application_id"]
+    watched, flagged = target.table(LIVE, "watched_loans"), target.table(LIVE, "early_warnings")
 
-    def graded(payments: DataFrame, how: str) -> DataFrame:
-        loans = gold.with_payments(watched, payments, how)
-        return early_warning.with_severity(loans).select(*early_warning.WARNING_COLUMNS)
+    def graded(loans: DataFrame, payments: DataFrame, how: str) -> DataFrame:
+        paying = gold.with_payments(loans, payments, how)
+        return early_warning.with_severity(paying).select(*early_warning.WARNING_COLUMNS)
 
     def regrade(changed: DataFrame) -> None:
         # A join may skip part of its input, but the state is saved only where a batch is read.
         with computed(changed):
-            regraded = graded(changed, "inner")
-            flagged.upsert(regraded, ["application_id"], remove=F.isnull("severity"))
+            regraded = graded(watched.rows_for(changed), changed, "inner")
+            flagged.upsert(regraded, key, remove=F.isnull("severity"))
 
-    unpaid = graded(no_rows(spark, totals.schema), "left")
-    flagged.replace(early_warning.flagged_loans(unpaid), first_start)
+    if not flagged.exists():
+        loans = early_warning.with_context(book.compute_terms_once().loan_terms(), book.customers())
+        unpaid = graded(watched.replace(loans, key=key), no_rows(spark, totals.schema), "left")
+        flagged.replace(early_warning.flagged_loans(unpaid))
     run(changes_of(totals, regrade), target, "early_warnings", every)
     return flagged.read()
 
@@ -59,21 +61,29 @@ def stream_application_scoring(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Score pending applications with the saved default model as they land, and flag risky ones."""
+    """Score pending applications with the saved default model as they land, and flag risky ones.
+
+    The store must hold the model. Only a trial run, without a store, trains one first. Assessments
+    are laid out by application whenever their files have changed, so a batch reads just its own.
+    """
     target = Store(spark, store)
-    model = saved_model(spark, source, target, model_name)
-    assessments = LoanBook(spark, source).table("raw_risk_assessments")
+    if store is None:
+        train_unless_saved(spark, source, target, model_name)
+    model = ProbabilityForests.load(target.model(model_name))
+    assessed = LoanBook(spark, source).table("raw_risk_assessments")
+    assessments = target.table(LIVE, "assessments_by_application")
+    if not assessments.has_taken(files := Delivery(input_fingerprint(assessed))):
+        assessments.replace(assessed, [files], ["application_id"])
     pending = silver.pending(stream_source(spark, source, "raw_loan_applications", files_per_batch))
     scores = target.table(LIVE, "application_scores")
 
-    def scored(applications: DataFrame) -> DataFrame:
-        theirs = with_keys_of(assessments, applications, "application_id")
+    def scored(applications: DataFrame, theirs: DataFrame) -> DataFrame:
         return default_model.screen(model, silver.enrich_applications(applications, theirs))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        scores.append(scored(batch), Delivery("stream", batch_id))
+        scores.append(scored(batch, assessments.rows_for(batch)), Delivery("stream", batch_id))
 
-    scores.create(scored(no_rows(spark, pending.schema)).schema)
+    scores.create(scored(no_rows(spark, pending.schema), assessed).schema)
     run(pending.writeStream.foreachBatch(append), target, "application_scores", every)
     return scores.read()
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from lendspark.concurrency import map_concurrently
 from lendspark.operators import silver
-from lendspark.operators.relational import stack, with_keys_of
+from lendspark.operators.relational import no_rows, stack
 from lendspark.sources.landing import stream_source
 from lendspark.sources.schemas import SCHEMAS
 from lendspark.sources.store import LIVE, Store
 from lendspark.sources.tables import Delivery
-from lendspark.streaming.runner import changes_of, run
+from lendspark.streaming.runner import run
 
 
 def stream_silver_transactions(
@@ -41,10 +41,19 @@ def stream_customer_upsert(
     target = Store(spark, store)
     table = target.table(LIVE, "silver_customers")
     versions = stream_source(spark, source, "raw_customers", files_per_batch)
-    profiles = silver.standardise_profiles(silver.latest_valid_versions_so_far(versions))
-    table.create(profiles.schema)
-    sink = changes_of(profiles, lambda changed: table.upsert(changed, ["customer_id"]))
-    run(sink, target, "silver_customers", every)
+
+    def profiles(candidates: DataFrame) -> DataFrame:
+        # Ties between versions are settled on raw values, so the table keeps the one it tidies.
+        latest = silver.latest_valid_versions(candidates).withColumn("_raw_state", F.col("state"))
+        return silver.standardise_profiles(latest)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        stored = table.rows_for(batch).withColumn("state", F.col("_raw_state"))
+        candidates = batch.union(stored.select(batch.columns))
+        table.upsert(profiles(candidates), ["customer_id"], Delivery("stream", batch_id))
+
+    table.create(profiles(no_rows(spark, versions.schema)).schema, ["customer_id"])
+    run(versions.writeStream.foreachBatch(upsert), target, "silver_customers", every)
     return table.read()
 
 
@@ -58,7 +67,8 @@ def stream_application_enrichment(
     """Match applications with their assessments as both land, in either order and however late.
 
     A join of two streams could not show an application before its assessment and then take that
-    row back. So both sides are kept as tables, and each batch redoes the ids that it mentions.
+    row back. So both sides are kept as tables, and each batch redoes the ids that it mentions,
+    from the files that hold those ids.
     """
     target, key = Store(spark, store), "application_id"
     table = target.table(LIVE, "silver_loan_applications")
@@ -66,7 +76,7 @@ def stream_application_enrichment(
         name: target.table(LIVE, name) for name in ("raw_loan_applications", "raw_risk_assessments")
     }
     for name, side in seen.items():
-        side.create(SCHEMAS[name])
+        side.create(SCHEMAS[name], [key])
     table.create(silver.enrich_applications(*(side.read() for side in seen.values())).schema)
 
     def match(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +87,7 @@ def stream_application_enrichment(
             seen[name].append(rows, delivery)
 
         map_concurrently(spark, keep, seen)
-        sides = (with_keys_of(side.read(), batch, key) for side in seen.values())
+        sides = (side.rows_for(batch) for side in seen.values())
         table.upsert(silver.enrich_applications(*sides), [key], delivery)
 
     landed = stack(

@@ -2,9 +2,11 @@
 
 import math
 import uuid
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lendspark.definitions import definition
 from lendspark.sources.schemas import SCHEMAS
+from lendspark.sources.tables import Table
 from lendspark.sources.versions import Versions
 
 
@@ -112,6 +115,21 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stored_rows_read():
+    """Within this context, lists how many rows are in the files that each keyed read opens."""
+    counts, rows_for = [], Table.rows_for
+
+    def counting(table, *arguments):
+        rows = rows_for(table, *arguments)
+        paths = (unquote(urlparse(file).path) for file in rows.inputFiles())
+        counts.append(sum(pq.read_metadata(p).num_rows for p in paths if p.startswith(table.path)))
+        return rows
+
+    with mock.patch.object(Table, "rows_for", counting):
+        yield counts
+
+
 class Stopped(Exception):
     """Stands for the loss of the running application."""
 

@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 
 from lendspark.operators import gold, silver
-from tests.support import by_key, column, frame, records
+from lendspark.streaming.silver import stream_customer_upsert
+from tests.support import by_key, column, frame, land, records
 
 # A business number that is made up for the tests.
 VALID = {"abn": "12345678901"}
@@ -26,10 +27,7 @@ def transactions(spark, rows):
     return silver.clean_transactions(frame(spark, "raw_transactions", complete))
 
 
-@pytest.mark.parametrize(
-    "latest", [silver.latest_valid_versions, silver.latest_valid_versions_so_far]
-)
-def test_the_latest_valid_version_wins_and_ties_go_to_the_smallest_row(spark, latest):
+def test_the_latest_valid_version_wins_and_ties_go_to_the_smallest_row(spark, tmp_path):
     old, new = datetime(2020, 1, 1), datetime(2021, 1, 1)
     versions = [
         {"business_name": "A", "created_at": datetime(2022, 1, 1), "abn": "1234567890"},
@@ -37,10 +35,17 @@ def test_the_latest_valid_version_wins_and_ties_go_to_the_smallest_row(spark, la
         {"business_name": "A", "created_at": old},
         {"business_name": None, "created_at": new},
         {"business_name": "b", "created_at": new},
-        {"business_name": "Winner", "created_at": new},
+        {"business_name": "Winner", "created_at": new, "state": " wa"},
+        {"business_name": "Winner", "created_at": new, "state": "NSW"},
     ]
+    for version in versions:
+        folder = land(tmp_path, raw_customers=[{"customer_id": "C", **VALID, **version}])
 
-    assert column(latest(customers(spark, versions)), "business_name") == ["Winner"]
+    at_once = silver.clean_customers(customers(spark, versions))
+    one_by_one = stream_customer_upsert(spark, folder, files_per_batch=1)
+
+    for profiles in (at_once, one_by_one):
+        assert profiles.select("business_name", "state").collect() == [("Winner", "WA")]
 
 
 def test_size_bands_start_at_their_limit_and_take_unknown_sizes_at_the_top(spark):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendspark.plans import incremental, layers
+from lendspark.sources.store import GOLD, Store
 from tests.awkward_book import awkward_tables
 from tests.support import (
     Stopped,
@@ -14,6 +15,7 @@ from tests.support import (
     defined_rows,
     land,
     stop_before_publishing,
+    stored_rows_read,
 )
 
 
@@ -34,6 +36,51 @@ def test_batches_merge_once_despite_repeats_and_stops(spark, awkward, store, tmp
     assert_same_rows(merged, defined_rows("gold_loan_performance", awkward))
 
 
+def repayment(loan):
+    return {"loan_id": loan, "status": "Completed", "amount": 5, "transaction_type": "Repayment"}
+
+
+def unpaid_book(folder, count):
+    loans = [{"application_id": f"A{n:05}", "status": "Approved"} for n in range(count)]
+    return land(folder, **dict.fromkeys(awkward_tables(), []) | {"raw_loan_applications": loans})
+
+
+def test_a_one_loan_batch_reads_and_writes_little_also_the_twentieth_time(
+    spark, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("lendspark.sources.tables.ROWS_PER_KEYED_FILE", 100)
+    built = layers.gold_loan_performance(spark, unpaid_book(tmp_path / "book", 4_000), store)
+
+    with stored_rows_read() as read:
+        for n in range(20):
+            loan = f"A{n * 1_777 % 4_000:05}"
+            batch = land(tmp_path / loan, raw_transactions=[repayment(loan)])
+            merged = incremental.merge_transaction_batch(spark, batch, store, str(n))
+
+    assert len(read) == 20 and max(read) <= 120
+    assert set(built.inputFiles()) < set(merged.inputFiles())
+    assert spark.read.parquet(*set(merged.inputFiles()) - set(built.inputFiles())).count() == 20
+    assert sum(column(merged, "total_repaid")) == 100
+
+
+@pytest.mark.parametrize("rebuilt_from", ["landing folder", "store"])
+def test_a_batch_delivered_again_after_a_rebuild_counts_once(spark, store, tmp_path, rebuilt_from):
+    source = unpaid_book(tmp_path / "book", 1)
+    batch = land(tmp_path / "batch", raw_transactions=[repayment("A00000")])
+    if rebuilt_from == "store":
+        layers.load_raw_sources(spark, source, store)
+        source = store
+    loans, repaid = Store(spark, store).table(GOLD, "gold_loan_performance"), []
+
+    for _ in range(2):
+        layers.refresh_lending_layers(spark, source, store, run_id="today")
+        repaid += column(loans.read(), "total_repaid")
+        incremental.merge_transaction_batch(spark, batch, store, "a")
+        repaid += column(loans.read(), "total_repaid")
+
+    assert repaid == [0, 5, 5 if rebuilt_from == "store" else 0, 5]
+
+
 @pytest.mark.parametrize(
     "days, months",
     [

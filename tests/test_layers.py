@@ -1,12 +1,14 @@
 """Loading, refreshing and resuming the layers, and what the jobs leave in the store."""
 
+from contextlib import suppress
+
 import pytest
 
 from lendspark.plans import advisor, dashboard, early_warning, health, layers, profiles, workload
-from lendspark.plans.book import RECIPES, layer_of
+from lendspark.plans.book import NAMESPACE_SETTING, RECIPES, layer_of
 from lendspark.sources.landing import SourceError
 from lendspark.sources.schemas import RAW_TABLES
-from lendspark.sources.store import RAW, REPORTS, Store
+from lendspark.sources.store import QUARANTINE, RAW, REPORTS, Store
 from tests.awkward_book import awkward_tables
 from tests.support import (
     Stopped,
@@ -72,6 +74,40 @@ def test_a_stopped_refresh_leaves_whole_tables_and_resumes_where_it_stopped(
     assert f"{store}/gold/gold_loan_performance/version=2" in unused
 
 
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_a_run_id_used_again_on_changed_files_replaces_every_table(
+    spark, store, tmp_path, is_stopped
+):
+    folder = land(tmp_path / "landing", **awkward_tables())
+    with suppress(Stopped), stop_before_publishing("gold_customer_360" if is_stopped else "none"):
+        layers.refresh_lending_layers(spark, folder, store, run_id="today")
+
+    layers.refresh_lending_layers(spark, land(folder, **awkward_tables(8)), store, run_id="today")
+
+    totals = profiles.layer_control_totals(spark, store)
+    assert_same_rows(totals, defined_rows("layer_control_totals", folder))
+
+
+def test_a_book_can_be_loaded_refreshed_and_read_in_other_namespaces(spark, awkward, store):
+    layers.load_raw_sources(spark, awkward, store, namespace="bronze")
+    layers.refresh_lending_layers(spark, store, store, "clean", "marts", raw_namespace="bronze")
+
+    reader = spark.newSession()
+    reader.conf.set(NAMESPACE_SETTING.format(layer="silver"), "live,clean")
+    reader.conf.set(NAMESPACE_SETTING.format(layer="gold"), "marts")
+    totals = profiles.layer_control_totals(reader, store)
+
+    assert_same_rows(totals, defined_rows("layer_control_totals", awkward))
+
+
+def test_quarantined_rows_are_kept_whole_and_complete_the_clean_ones(spark, awkward, store):
+    layers.quarantine_rejected_rows(spark, awkward, store)
+
+    rejected = Store(spark, store).table(QUARANTINE, "raw_transactions").read().drop("reason")
+    clean = layers.silver_transactions(spark, awkward, store).select(rejected.columns)
+    assert_same_rows(rejected.union(clean), run_sql("FROM raw_transactions", awkward))
+
+
 def test_a_second_build_reports_failures_and_differences_and_leaves_the_main_one(
     spark, awkward, older_book, store
 ):

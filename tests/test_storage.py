@@ -68,25 +68,57 @@ def test_an_upsert_replaces_and_removes_all_rows_of_its_keys(table, rows):
     assert content(table) == [(None, 8), ("a", 6), ("a", 6), ("c", 4), ("d", 7)]
 
 
-def test_piled_up_upserts_are_rewritten_and_their_deliveries_remembered(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_REWRITE", 2)
-    table.replace(rows(("a", 0), ("b", 0)))
+def folders(rows):
+    return {Path(file).parent.name for file in rows.inputFiles()}
+
+
+def test_outweighing_upserts_are_merged_and_their_deliveries_remembered(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_RATIO", 1.5)
+    table.replace(rows(("a", 0), ("b", 0)).coalesce(1))
 
     for value in (1, 2, 1):
         table.upsert(rows(("a", value)), ["key"], Delivery(f"batch {value}"))
 
     assert content(table) == [("a", 2), ("b", 0)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert len(folders(table.read())) == 1
 
 
-def test_piled_up_appends_are_rewritten(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "APPENDS_BEFORE_REWRITE", 2)
+def test_outweighing_appends_are_merged(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_RATIO", 2)
 
     for number in (0, 1, 2, 2):
         table.append(rows(("a", 1)), Delivery("feed", number))
 
     assert content(table) == [("a", 1)] * 3
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert len(folders(table.read())) == 1
+
+
+def test_small_upserts_merge_among_themselves_and_keep_their_removals(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_RATIO", 2)
+    expected = {f"k{n}": n for n in range(5_000)}
+    table.replace(rows(*expected.items()), key=["key"])
+
+    for n in range(9):
+        expected |= (change := {f"k{n % 5}": None if n % 2 else -n})
+        table.upsert(rows(*change.items()), ["key"], remove=F.isnull("value"))
+
+    assert dict(content(table)) == {key: n for key, n in expected.items() if n is not None}
+    assert "version=1" in folders(table.read()) and len(folders(table.read())) <= 4
+
+
+def test_a_batch_reads_only_the_files_that_hold_its_keys(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_KEYED_FILE", 10)
+    table.replace(rows((None, 0), ("é😀", 0), *((f"k{n:03}", 0) for n in range(198))), key=["key"])
+    table.upsert(rows(("k100", 1)), ["key"])
+
+    for keys, found, files in [
+        (["k100"], [("k100", 1)], 2),
+        (["k008", "k009", "k009"], [("k008", 0), ("k009", 0)], 2),
+        ([None, "é😀"], [(None, 0), ("é😀", 0)], 2),
+        (["k008x", "ü"], [], 0),
+    ]:
+        read = table.rows_for(rows(*((key, 0) for key in keys)))
+        assert (read.orderBy("key").collect(), len(read.inputFiles())) == (found, files)
 
 
 def test_rows_with_other_columns_or_another_key_are_refused(table, rows):
@@ -128,11 +160,11 @@ def test_staged_rows_go_to_the_shared_folder(spark, rows):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_without_a_shared_folder_stages_in_its_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///dw"}, sparkContext=context)
 
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(SimpleNamespace(conf={}, sparkContext=context))
+    assert scratch_path(session).startswith("hdfs:///dw/lendspark-")
 
 
 def write_requests(folder, file="first", **changes):

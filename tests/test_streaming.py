@@ -19,6 +19,7 @@ from tests.support import (
     land,
     stop_after_publishing,
     stop_before_publishing,
+    stored_rows_read,
 )
 
 # Each upserting stream with its table, that table's definition, and the sources that it follows.
@@ -66,6 +67,30 @@ def test_a_stream_survives_a_stop_on_either_side_of_a_write(
     assert_same_rows(result, defined_rows(definition, folder))
 
 
+@pytest.mark.parametrize("stream, table, definition, followed", STREAMS[:3])
+def test_a_late_batch_reads_no_more_stored_rows_than_an_early_one(
+    spark, tmp_path, store, monkeypatch, stream, table, definition, followed
+):
+    monkeypatch.setattr("lendspark.sources.tables.ROWS_PER_KEYED_FILE", 50)
+    for batch in range(12):
+        ids = [f"{batch:02}-{n:02}" for n in range(50)]
+        fee = {"status": "Completed", "amount": 1, "transaction_type": "Late Fee"}
+        folder = land(
+            tmp_path / "landing",
+            raw_customers=[{"customer_id": each, "abn": "1" * 11} for each in ids],
+            raw_loan_applications=[{"application_id": each, "status": "Approved"} for each in ids],
+            raw_risk_assessments=[{"application_id": each} for each in ids],
+            raw_transactions=[{"loan_id": each, **fee} for each in ids],
+        )
+        time.sleep(0.01)
+
+    with stored_rows_read() as read:
+        result = stream(spark, folder, store, files_per_batch=1)
+
+    assert len(read) >= 12 and max(read) <= 50
+    assert_same_rows(result, defined_rows(definition, folder))
+
+
 def test_transactions_are_appended_once_however_late_their_file_is(spark, tmp_path, store):
     folder = str(tmp_path / "landing")
     *early, late = in_parts(folder, ["raw_transactions"], 3)
