@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.bands import first_match
-from lendspark.ml.encoding import Encoding
+from lendspark.ml.encoding import BINS, Encoding
 from lendspark.ml.forests import ProbabilityForests
 from lendspark.ml.splits import validation_rule
 from lendspark.operators.evaluation import class_metrics
@@ -29,13 +29,14 @@ CATEGORICAL_FEATURES = ("industry", "state", "revenue_band", "employee_band")
 PROBABILITY_COLUMNS = {"Low Risk": "p_low", "Medium Risk": "p_medium", "High Risk": "p_high"}
 
 
-def fit(borrowers: DataFrame) -> ProbabilityForests:
+def fit(borrowers: DataFrame, bins: int = BINS) -> ProbabilityForests:
     """Tune and fit the model."""
-    beyond_low = F.col(LABEL) != "Low Risk"
+    beyond_low, high = F.col(LABEL) != "Low Risk", F.col(LABEL) == "High Risk"
+    riskiness = (beyond_low.cast("int") + high.cast("int")) / 2
     return ProbabilityForests.fit(
         borrowers,
-        Encoding.learn(borrowers, NUMERIC_FEATURES, CATEGORICAL_FEATURES),
-        {"beyond_low": beyond_low, "then_high": F.when(beyond_low, F.col(LABEL) == "High Risk")},
+        Encoding.learn(borrowers, NUMERIC_FEATURES, CATEGORICAL_FEATURES, riskiness, bins),
+        {"beyond_low": beyond_low, "then_high": F.when(beyond_low, high)},
         validation_rule("customer_id"),
     )
 
@@ -59,4 +60,5 @@ def predict(model: ProbabilityForests, borrowers: DataFrame) -> DataFrame:
 def holdout_metrics(predictions: DataFrame) -> DataFrame:
     """Accuracy, and each category's precision and recall, on borrowers the model has never seen."""
     held_out = predictions.where("is_holdout")
-    return class_metrics(held_out, F.col(LABEL), F.col("predicted_category"), PROBABILITY_COLUMNS)
+    metrics = class_metrics(held_out, LABEL, F.col("predicted_category"), PROBABILITY_COLUMNS)
+    return metrics.withColumnRenamed("row_count", "holdout_customers")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import clamp
-from lendspark.ml.encoding import Encoding
+from lendspark.ml.encoding import BINS, Encoding
 from lendspark.ml.forests import CANDIDATE_DEPTHS, ProbabilityForests
 from lendspark.ml.splits import validation_rule
 from lendspark.operators import defaults
@@ -22,13 +22,17 @@ _OUTCOME = "default_probability"
 
 
 def fit(
-    training_set: DataFrame, depths: Sequence[int] = CANDIDATE_DEPTHS, default_weight: int = 1
+    training_set: DataFrame,
+    depths: Sequence[int] = CANDIDATE_DEPTHS,
+    default_weight: int = 1,
+    bins: int = BINS,
 ) -> ProbabilityForests:
     """Tune and fit the model. A `default_weight` above 1 trades precision for recall."""
     defaulted = F.col("is_default") == 1
+    features = defaults.NUMERIC_FEATURES, defaults.CATEGORICAL_FEATURES
     return ProbabilityForests.fit(
         training_set,
-        Encoding.learn(training_set, defaults.NUMERIC_FEATURES, defaults.CATEGORICAL_FEATURES),
+        Encoding.learn(training_set, *features, defaulted, bins),
         {_OUTCOME: defaulted},
         validation_rule("application_id"),
         depths,

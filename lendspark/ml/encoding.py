@@ -5,50 +5,66 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.concurrency import concurrently
 from lendspark.functions.arithmetic import or_zero
+from lendspark.sources.scratch import stage
 
-MAX_LEVELS = 24
+BINS = 24
+RATE_LEVELS = 64
+
+# A value's rate is drawn towards the overall one as if by this many more rows.
+PRIOR_ROWS = 20
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """Quantile bins of the numeric features, and the most frequent values of the others.
+    """Quantile bins of the numeric features, and a level for every value of the others.
 
-    Level 0 stands for a missing, rare or unseen value.
+    Numeric level 0 stands for a missing number. The level of a value, null included, is its
+    smoothed outcome rate on a grid, so a rare value stands out as far as its own rows bear out. A
+    value that training never met takes the `usual` level of its feature.
     """
 
     edges: dict[str, list[float]]
-    categories: dict[str, list[str]]
+    usual: dict[str, int]
     row_count: int
+    value_levels: DataFrame
 
     @classmethod
     def learn(
-        cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str],
+        categorical: Sequence[str],
+        outcome: Column,
+        bins: int = BINS,
     ) -> "Encoding":
-        """Find the levels. They do not depend on the order or partitioning of the rows."""
-        quantiles, frequent = concurrently(
-            rows.sparkSession,
-            _quantiles(rows, numeric).collect,
-            _frequent_values(rows, categorical).collect,
+        """Find the levels for an outcome from 0 to 1, whatever the order of the rows."""
+
+        def rate_values() -> tuple[DataFrame, dict[str, int]]:
+            levels = stage(_value_levels(rows, categorical, outcome))
+            nearest = F.min_by("level", F.struct("unusualness", "level"))
+            usual = dict(levels.groupBy("feature").agg(nearest).collect())
+            return levels.drop("unusualness"), {name: usual.get(name, 0) for name in categorical}
+
+        quantiles, (levels, usual) = concurrently(
+            rows.sparkSession, _quantiles(rows, numeric, bins).collect, rate_values
         )
         edges = {row.feature: row.edges for row in quantiles}
         return cls(
             {name: sorted(set(edges.get(name) or [0.0])) for name in numeric},
-            {
-                name: sorted(row.value for row in frequent if row.feature == name)
-                for name in categorical
-            },
+            usual,
             max((row.row_count for row in quantiles), default=0),
+            levels,
         )
 
     @property
     def features(self) -> list[str]:
         """The names of all features, in the order of their levels."""
-        return [*self.edges, *self.categories]
+        return [*self.edges, *self.usual]
 
     @property
     def level_names(self) -> list[str]:
@@ -56,55 +72,55 @@ class Encoding:
         return [f"{name}_level" for name in self.features]
 
     @property
-    def combinations(self) -> int:
-        """A bound on the number of different rows of levels, however many rows there are."""
-        lists = (*self.edges.values(), *self.categories.values())
-        return math.prod(len(values) + 2 for values in lists)
+    def level_counts(self) -> list[int]:
+        """How many levels each feature can have, however many rows and values there are."""
+        return [len(edges) + 2 for edges in self.edges.values()] + [RATE_LEVELS] * len(self.usual)
 
     def with_levels(self, rows: DataFrame) -> DataFrame:
-        """Add each feature's level. Those of categories are marked as unordered for MLlib."""
+        """Add each feature's level. Those of values are marked so that MLlib weighs every one."""
         bucketizer = Bucketizer(
             splitsArray=[[-math.inf, *edges, math.inf] for edges in self.edges.values()],
             inputCols=[f"{name}_on_grid" for name in self.edges],
             outputCols=[f"{name}_bin" for name in self.edges],
         )
         levels = [or_zero(F.col(f"{name}_bin") + 1).alias(f"{name}_level") for name in self.edges]
-        for name, values in self.categories.items():
-            place = F.array_position(F.lit(values).cast("array<string>"), F.col(name))
-            unordered = {"ml_attr": {"type": "nominal", "num_vals": max(len(values) + 1, 2)}}
-            levels.append(or_zero(place).alias(f"{name}_level", metadata=unordered))
-        gridded = rows.withColumns({f"{name}_on_grid": _on_grid(name) for name in self.edges})
-        return bucketizer.transform(gridded).select(*rows.columns, *levels)
-
-
-def _quantiles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    fractions = [step / (MAX_LEVELS - 1) for step in range(1, MAX_LEVELS - 1)]
+        coded = rows.withColumns({f"{name}_on_grid": _on_grid(name) for name in self.edges})
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": RATE_LEVELS}}
+        for name, usual in self.usual.items():
+            known = self.value_levels.where(F.col("feature") == name).select("value", "level")
+            is_same = F.col(name).eqNullSafe(F.col(f"{name}_value"))
+            coded = coded.join(known.toDF(f"{name}_value", f"{name}_rate"), is_same, "left")
+            level = F.coalesce(f"{name}_rate", F.lit(usual))
+            levels.append(level.alias(f"{name}_level", metadata=nominal))
+        return bucketizer.transform(coded).select(*rows.columns, *levels)
+
+
+def _quantiles(rows: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
+    fractions = [step / (bins - 1) for step in range(1, bins - 1)]
     gridded = rows.select(*(_on_grid(name).alias(name) for name in features))
-    return (
-        _value_counts(gridded)
-        .groupBy("feature")
-        .agg(
-            F.percentile("value", fractions, F.col("count")).alias("edges"),
-            F.sum("count").alias("row_count"),
-        )
+    counts = gridded.unpivot([], features, "feature", "value").groupBy("feature", "value").count()
+    return counts.groupBy("feature").agg(
+        F.percentile("value", fractions, F.col("count")).alias("edges"),
+        F.sum("count").alias("row_count"),
     )
 
 
-def _frequent_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("count"), "value")
-    return (
-        _value_counts(rows.select(*features))
-        .where(F.isnotnull("value"))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") < MAX_LEVELS)
+def _value_levels(rows: DataFrame, features: Sequence[str], outcome: Column) -> DataFrame:
+    """Every `feature` and `value` with its `level`, on a grid that is finest near 0 and 1."""
+    labelled = rows.select(*features, outcome.cast("double").alias("outcome"))
+    overall = labelled.agg(F.avg("outcome")).scalar()
+    sums = labelled.unpivot("outcome", features, "feature", "value").groupBy("feature", "value")
+    sums = sums.agg(F.sum("outcome").alias("outcomes"), F.count("*").alias("rows"))
+    rate = (F.col("outcomes") + PRIOR_ROWS * F.col("overall")) / (F.col("rows") + PRIOR_ROWS)
+    level = F.round(F.asin(F.sqrt(rate)) / (math.pi / 2) * (RATE_LEVELS - 1))
+    return sums.withColumn("overall", overall).select(
+        "feature",
+        "value",
+        level.cast("int").alias("level"),
+        F.abs(rate - F.col("overall")).alias("unusualness"),
     )
 
 
-def _value_counts(features: DataFrame) -> DataFrame:
-    values = features.unpivot([], features.columns, "feature", "value")
-    return values.groupBy("feature", "value").count()
-
-
 def _on_grid(column: str) -> Column:
     """A number on a logarithmic grid with steps of about 0.1%.
 

@@ -11,7 +11,7 @@ fixed order, so the same rows give the same model on any cluster.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.concurrency import map_concurrently
-from lendspark.ml.encoding import MAX_LEVELS, Encoding
+from lendspark.ml.encoding import Encoding
 from lendspark.sources.versions import Versions
 
 TREES = 24
@@ -28,6 +28,7 @@ CANDIDATE_DEPTHS = (3, 5, 7)
 MIN_ROWS_PER_LEAF = 20
 SEED = 7
 
+_LEVELS = "value_levels"
 _FEATURES = "_features"
 _WEIGHT = "_weight"
 _VALIDATES = "_validates"
@@ -50,10 +51,10 @@ class ProbabilityForests:
         depths: Sequence[int] = CANDIDATE_DEPTHS,
         weight: Column | int = 1,
     ) -> "ProbabilityForests":
-        """For each outcome, grow a forest of every depth and keep the one that validates best.
+        """For each outcome, find the depth that validates best, and grow it on all rows.
 
-        Rows whose outcome is null play no part in that outcome's forest. Rows that meet
-        `validates` are kept out of growing, unless there is only one depth to choose from.
+        Rows whose outcome is null play no part in that outcome's forest. The depths are compared
+        on the rows that meet `validates`, by forests grown on the others.
         """
         cells = _cells(rows, encoding, outcomes, validates & (len(depths) > 1), weight).persist()
         try:
@@ -80,7 +81,9 @@ class ProbabilityForests:
         version = place.next_number()
         for outcome, forest in self.forests.items():
             forest.save(f"{place.path_of(version)}/{outcome}")
-        place.publish(version, {"outcomes": list(self.forests), "encoding": asdict(self.encoding)})
+        encoding = dict(vars(self.encoding))
+        encoding.pop("value_levels").write.parquet(f"{place.path_of(version)}/{_LEVELS}")
+        place.publish(version, {"outcomes": list(self.forests), "encoding": encoding})
 
     @classmethod
     def load(cls, place: Versions) -> "ProbabilityForests":
@@ -92,7 +95,8 @@ class ProbabilityForests:
             outcome: RandomForestRegressionModel.load(f"{place.path_of(saved.number)}/{outcome}")
             for outcome in saved.details["outcomes"]
         }
-        return cls(Encoding(**saved.details["encoding"]), forests)
+        levels = place.spark.read.parquet(f"{place.path_of(saved.number)}/{_LEVELS}")
+        return cls(Encoding(**saved.details["encoding"], value_levels=levels), forests)
 
 
 def _cells(
@@ -110,7 +114,7 @@ def _cells(
         .agg(F.sum(F.lit(weight)).alias(_WEIGHT))
     )
     # Bootstrap samples are drawn per partition, so the layout must follow from the data alone.
-    partitions = 1 + math.isqrt(min(encoding.row_count, encoding.combinations)) // 50
+    partitions = 1 + math.isqrt(min(encoding.row_count, math.prod(encoding.level_counts))) // 50
     return _assembled(cells.repartition(partitions, *keys).sortWithinPartitions(*keys), encoding)
 
 
@@ -123,31 +127,34 @@ def _best_forest(
 ) -> RandomForestRegressionModel:
     spark = cells.sparkSession
     cells = cells.where(F.isnotnull(outcome))
-    growing = cells.where(~F.col(_VALIDATES))
-    total_weight = growing.agg(F.sum(_WEIGHT)).first()[0]
-    if total_weight is None:
+    classes = cells.groupBy(outcome, _VALIDATES).agg(F.sum(_WEIGHT)).collect()
+    total_weight = sum(weight for *_, weight in classes)
+    positive_weight = sum(label * weight for label, _, weight in classes)
+    if not classes:
         # With nothing to learn from, one blank cell gives a forest that always answers 0.
         blank = {name: F.lit(0) for name in (*encoding.level_names, outcome)} | {_WEIGHT: F.lit(1)}
-        growing, total_weight = _assembled(spark.range(1).withColumns(blank), encoding), 1
+        cells, total_weight = _assembled(spark.range(1).withColumns(blank), encoding), 1
+    # A very rare outcome must still be able to fill a leaf.
+    leaf = min(MIN_ROWS_PER_LEAF, positive_weight / 4, (total_weight - positive_weight) / 4)
 
-    def grow(depth: int) -> RandomForestRegressionModel:
+    def grow(depth: int, growing: DataFrame) -> RandomForestRegressionModel:
         return RandomForestRegressor(
             featuresCol=_FEATURES,
             labelCol=outcome,
             weightCol=_WEIGHT,
             numTrees=TREES,
             maxDepth=depth,
-            maxBins=MAX_LEVELS,
+            maxBins=max(encoding.level_counts),
             featureSubsetStrategy="0.5",
-            minWeightFractionPerNode=min(MIN_ROWS_PER_LEAF / total_weight, 0.2),
+            minWeightFractionPerNode=leaf / total_weight,
             seed=SEED,
         ).fit(growing)
 
-    candidates = map_concurrently(spark, grow, depths)
-    if len(candidates) == 1:
-        return candidates[0]
-    errors = _squared_errors(cells.where(_VALIDATES), outcome, candidates)
-    return candidates[errors.index(min(errors))]
+    if len({validates for _, validates, _ in classes}) < 2:
+        return grow(depths[0], cells)
+    trials = map_concurrently(spark, partial(grow, growing=cells.where(~F.col(_VALIDATES))), depths)
+    errors = _squared_errors(cells.where(_VALIDATES), outcome, trials)
+    return grow(depths[errors.index(min(errors))], cells)
 
 
 def _squared_errors(

@@ -2,11 +2,14 @@
 
 Its terms are an intercept, the standardised numeric features, and an indicator for each tier and
 product. Rare indicators make the problem so ill-conditioned that MLlib's solver needs over a
-hundred passes. Newton's method needs about six, each of them one grouped aggregation.
+hundred passes. Newton's method needs about six, each of them one aggregation that returns a few
+sums per term.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -17,16 +20,17 @@ from lendspark.concurrency import concurrently
 from lendspark.functions.arithmetic import or_zero
 from lendspark.operators.defaults import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from lendspark.operators.relational import literal_rows
+from lendspark.sources.scratch import stage
 
 # The fit minimises the mean log loss plus this multiple of the squared weights but the intercept.
 WEIGHT_PENALTY = 0.005
 
-# The error shrinks quadratically, so a step this short leaves one of about its square.
-FINAL_STEP = 1e-5
-MAX_PASSES = 50
+FINAL_STEP = 1e-8
+MAX_PASSES = 100
 
-# More combinations of tier and product than this are a fault in the data, and the fit refuses them.
-MAX_SEGMENTS = 2_000
+# Steps weigh how this many terms, the most frequent, act on each other. Rarer ones are held mostly
+# by their penalty, so each steps on its own. That changes the way to the optimum, not the optimum.
+COUPLED_TERMS = 512
 
 
 class Term(NamedTuple):
@@ -63,27 +67,27 @@ class Scorecard:
         if not has_both_classes:
             return cls(scales, {})
 
-        rows = _standardised(training_set, scales)
+        rows = stage(_with_inputs(training_set, scales, terms))
         weights, step = np.zeros(len(terms)), np.zeros(len(terms))
         best_loss, passes, converged = np.inf, 0, False
         while not converged and passes < MAX_PASSES:
-            loss, gradient, hessian = _objective(rows, dict(zip(terms, (weights + step).tolist())))
+            loss, next_step = _loss_and_step(rows, weights + step)
             passes += 1
             if loss > best_loss and not np.isclose(loss, best_loss, rtol=1e-10, atol=0):
                 step /= 2
                 continue
-            weights, best_loss = weights + step, loss
-            step = -np.linalg.solve(hessian, gradient)
+            weights, best_loss, step = weights + step, loss, next_step
             converged = bool(np.abs(step).max() < FINAL_STEP)
         return cls(scales, dict(zip(terms, (weights + step).tolist())), passes, converged)
 
     def score_applications(self, loans: DataFrame) -> DataFrame:
         """One row per application, with the highest probability among its assessments."""
+        log_odds = _log_odds(np.array(list(self.weights.values())))
         return (
-            _standardised(loans, self.scales)
+            _with_inputs(loans, self.scales, list(self.weights))
             .where(F.isnotnull("application_id") & bool(self.weights))
             .groupBy("application_id", "is_default")
-            .agg(_logistic(F.max(_log_odds(self.weights))).alias("default_probability"))
+            .agg(_logistic(F.max(log_odds)).alias("default_probability"))
         )
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
@@ -112,13 +116,12 @@ def _describe(training_set: DataFrame) -> tuple[dict[str, Scale], list[Term], bo
     figures = training_set.agg(
         F.min("is_default") < F.max("is_default"), *map(scale, NUMERIC_FEATURES)
     )
-    combinations = training_set.select(*CATEGORICAL_FEATURES).distinct().limit(MAX_SEGMENTS + 1)
-    (has_both_classes, *scales), segments = concurrently(
-        training_set.sparkSession, figures.first, combinations.collect
+    values = training_set.unpivot([], CATEGORICAL_FEATURES, *Term._fields).dropna()
+    (has_both_classes, *scales), counts = concurrently(
+        training_set.sparkSession, figures.first, values.groupBy(*Term._fields).count().collect
     )
-    if len(segments) > MAX_SEGMENTS:
-        raise ValueError(f"more than {MAX_SEGMENTS} combinations of {CATEGORICAL_FEATURES}")
-    indicators = sorted({term for segment in segments for term in _indicators(segment)})
+    by_frequency = sorted(counts, key=lambda row: (-row["count"], row))
+    indicators = [Term(row.feature, row.value) for row in by_frequency]
     return (
         {name: Scale(*found) for name, found in zip(NUMERIC_FEATURES, scales)},
         [*_NUMERIC_TERMS, *indicators],
@@ -126,74 +129,77 @@ def _describe(training_set: DataFrame) -> tuple[dict[str, Scale], list[Term], bo
     )
 
 
-def _standardised(loans: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
-    """The loans with one column per numeric term. A missing number counts as the mean."""
+def _with_inputs(loans: DataFrame, scales: Mapping[str, Scale], terms: list[Term]) -> DataFrame:
+    """Standardise numbers, taking the mean for missing ones, and number values by their term."""
     numbers = {
         name: or_zero(F.try_divide(F.col(name).cast("double") - mean, F.lit(deviation)))
         for name, (mean, deviation) in scales.items()
     }
+    for name in CATEGORICAL_FEATURES:
+        own = [(term.value, place) for place, term in enumerate(terms) if term.feature == name]
+        places = literal_rows(loans.sparkSession, own, f"{name} string, place int")
+        loans = loans.join(places, name, "left").drop(name).withColumnRenamed("place", name)
     return loans.withColumns({_INTERCEPT.feature: F.lit(1.0), **numbers})
 
 
-def _objective(
-    rows: DataFrame, weights: Mapping[Term, float]
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The penalised mean log loss at these weights, with its gradient and Hessian.
-
-    Within one combination of tier and product, the indicators that apply equal the intercept's 1.
-    So sums over the numeric terms per combination are all that Spark has to return.
-    """
+def _loss_and_step(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The penalised mean log loss at these weights, and Newton's step from them."""
+    numeric, coupled = len(_NUMERIC_TERMS), min(len(weights), COUPLED_TERMS)
+    gradient, curvature = np.zeros(len(weights)), np.zeros(len(weights))
+    hessian = np.zeros((coupled, coupled))
+    for terms, loans, loss, slopes, products in _term_sums(rows, weights).collect():
+        # Where an indicator applies it equals the intercept's 1, so it shares that term's sums.
+        if not terms:
+            total, mean_loss, gradient[:numeric] = loans, loss / loans, slopes
+            hessian[:numeric, :numeric] = np.reshape(products, (numeric, numeric))
+        elif len(terms) == 2:
+            hessian[terms, terms[::-1]] = products[0]
+        else:
+            gradient[terms], curvature[terms] = slopes[0], products[0]
+            if terms[0] < coupled:
+                hessian[terms[0], :numeric] = hessian[:numeric, terms[0]] = products[:numeric]
+
+    penalties = WEIGHT_PENALTY * (np.arange(len(weights)) > 0)
+    gradient = gradient / total + 2 * penalties * weights
+    curvature = curvature / total + 2 * penalties
+    together = np.linalg.solve(hessian / total + np.diag(curvature[:coupled]), gradient[:coupled])
+    step = -np.concatenate([together, gradient[coupled:] / curvature[coupled:]])
+    return mean_loss + penalties @ weights**2, step
+
+
+def _term_sums(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Sums over all loans, over those of each indicator, and over those of each coupled pair."""
     inputs = [F.col(term.feature) for term in _NUMERIC_TERMS]
     odds, label = F.col("log_odds"), F.col("is_default")
     residual, variance = F.col("residual"), F.col("variance")
+    slopes = [residual * x for x in inputs]
+    products = [variance * (x * y) for x in inputs for y in inputs]
+    summands = [F.lit(1.0), _softplus(odds) - label * odds, *slopes, *products]
     segments = (
         rows.withColumn("log_odds", _log_odds(weights))
         .withColumns(
             {"residual": _logistic(odds) - label, "variance": _logistic(odds) * _logistic(-odds)}
         )
         .groupBy(*CATEGORICAL_FEATURES)
-        .agg(
-            F.count("*").alias("loans"),
-            F.sum(_softplus(odds) - label * odds).alias("loss"),
-            F.array(*(F.sum(residual * x) for x in inputs)).alias("gradient"),
-            F.array(*(F.sum(variance * (x * y)) for x in inputs for y in inputs)).alias("hessian"),
-        )
-        .collect()
-    )
-
-    place = {term: index for index, term in enumerate(weights)}
-    gradient, hessian = np.zeros(len(place)), np.zeros((len(place), len(place)))
-    for segment in segments:
-        indicators = _indicators(segment)
-        targets = [place[term] for term in (*_NUMERIC_TERMS, *indicators)]
-        sources = [*range(len(inputs)), *[0] * len(indicators)]
-        products = np.reshape(segment.hessian, (len(inputs), len(inputs)))
-        gradient[targets] += np.take(segment.gradient, sources)
-        hessian[np.ix_(targets, targets)] += products[np.ix_(sources, sources)]
-
-    loans = sum(segment.loans for segment in segments)
-    values = np.array(list(weights.values()))
-    penalties = np.array([0 if term == _INTERCEPT else WEIGHT_PENALTY for term in weights])
-    return (
-        sum(segment.loss for segment in segments) / loans + penalties @ values**2,
-        gradient / loans + 2 * penalties * values,
-        hessian / loans + np.diag(2 * penalties),
+        .agg(F.array(*map(F.sum, summands)).alias("sums"))
     )
-
-
-def _indicators(segment: Mapping[str, str | None]) -> list[Term]:
-    terms = (Term(name, segment[name]) for name in CATEGORICAL_FEATURES)
-    return [term for term in terms if term.value is not None]
-
-
-def _log_odds(weights: Mapping[Term, float]) -> Column:
-    total = sum(F.col(term.feature) * weights.get(term, 0.0) for term in _NUMERIC_TERMS)
-    for name in CATEGORICAL_FEATURES:
-        points = {term.value: weight for term, weight in weights.items() if term.feature == name}
-        if points:
-            by_value = F.map_from_arrays(F.lit(list(points)), F.lit(list(points.values())))
-            total += or_zero(F.try_element_at(by_value, name))
-    return total
+    values = [F.col(name) for name in CATEGORICAL_FEATURES]
+    singles = [F.when(value.isNotNull(), F.array(value)) for value in values]
+    pairs = [
+        F.when((a < COUPLED_TERMS) & (b < COUPLED_TERMS), F.array(a, b))
+        for a, b in combinations(values, 2)
+    ]
+    term_sets = F.explode(F.array_compact(F.array(F.array(), *singles, *pairs)))
+    loans, loss, *sums = (F.sum(F.col("sums")[place]) for place in range(len(summands)))
+    by_terms = segments.withColumn("terms", term_sets).groupBy("terms")
+    return by_terms.agg(loans, loss, F.array(*sums[: len(slopes)]), F.array(*sums[len(slopes) :]))
+
+
+def _log_odds(weights: np.ndarray) -> Column:
+    # As JSON, any number of weights becomes one constant array in a single call.
+    points = F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>")
+    numeric = (F.col(term.feature) * F.get(points, n) for n, term in enumerate(_NUMERIC_TERMS))
+    return sum(numeric) + sum(or_zero(F.get(points, name)) for name in CATEGORICAL_FEATURES)
 
 
 def _logistic(log_odds: Column) -> Column:

@@ -51,20 +51,23 @@ def binary_metrics(
 
 
 def class_metrics(
-    rows: DataFrame, actual: Column, predicted: Column, classes: Sequence[str]
+    rows: DataFrame, label: str, predicted: Column, classes: Sequence[str]
 ) -> DataFrame:
     """Precision and recall of each class, with the accuracy over all classes beside them."""
+    actual = F.col(label)
     is_right = actual == predicted
 
     def of_class(name: str) -> Column:
         members, chosen = F.count_if(actual == name), F.count_if(predicted == name)
         hits = F.count_if(is_right & (actual == name))
         return F.struct(
-            F.lit(name).alias("category"),
+            F.lit(name).alias(label),
             members.alias("actual_count"),
             chosen.alias("predicted_count"),
+            hits.alias("correct_count"),
             F.try_divide(hits, chosen).alias("precision_score"),
             F.try_divide(hits, members).alias("recall_score"),
+            F.count("*").alias("row_count"),
             F.try_divide(F.count_if(is_right), F.count("*")).alias("accuracy"),
         )
 

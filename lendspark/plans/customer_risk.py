@@ -10,9 +10,11 @@ from lendspark.operators.gold import is_borrower
 from lendspark.plans.book import LoanBook
 from lendspark.sources.store import ML, Store
 
+MODEL_NAME = "customer_risk"
+
 
 def customer_risk_model(
-    spark: SparkSession, source: str, store: str | None = None, model_name: str = "customer_risk"
+    spark: SparkSession, source: str, store: str | None = None, model_name: str = MODEL_NAME
 ) -> DataFrame:
     """Train and save a model of customers' risk category, and store its verdict on every borrower.
 
@@ -38,3 +40,17 @@ def customer_risk_model(
     )
     target.deliver(customer_risk_metrics=customer_model.holdout_metrics(predictions))
     return predictions
+
+
+def customer_risk_metrics(
+    spark: SparkSession, source: str, store: str | None = None, model_name: str = MODEL_NAME
+) -> DataFrame:
+    """The customer risk model's accuracy, precision and recall on the held-out borrowers.
+
+    The model is trained first unless the store holds its predictions.
+    """
+    target = Store(spark, store)
+    predictions = target.table(ML, f"{model_name}_predictions")
+    if not predictions.exists():
+        customer_risk_model(spark, source, target.root, model_name)
+    return customer_model.holdout_metrics(predictions.read())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendspark.ml import customer_model, default_model
 from lendspark.ml.forests import ProbabilityForests
-from lendspark.ml.splits import holdout_rule
+from lendspark.ml.splits import holdout_rule, validation_rule
 from lendspark.operators import defaults, silver
 from lendspark.plans import customer_risk, default_risk
 from lendspark.plans.book import LoanBook
@@ -174,6 +174,39 @@ def test_a_feature_that_decides_the_label_ranks_first(spark, feature, value):
     assert sum(row["importance"] for row in ranking.values()) == pytest.approx(1)
 
 
+def test_a_rare_product_among_200_that_decides_the_label_is_found(spark):
+    number = F.substring("application_id", 2, 9).cast("int")
+    is_rare = number < 7
+    loans = made_up_loans(spark, lambda *_: False).withColumns(
+        {
+            "loan_product": F.when(is_rare, "rare").otherwise((number % 199).cast("string")),
+            "is_default": is_rare.cast("int"),
+        }
+    )
+
+    model = default_model.fit(loans)
+
+    assert default_model.feature_importance(spark, model).first().feature == "loan_product"
+    unseen = loans.withColumn("loan_product", F.lit("new"))
+    flagged = default_model.predict(model, loans.union(unseen)).where("predicted_class = '1'")
+    assert column(flagged, "loan_product") == ["rare"] * 7
+
+
+def test_the_chosen_forest_also_learns_from_the_validation_rows(spark):
+    validates = validation_rule("application_id")
+    loans = made_up_loans(spark, lambda *_: False).withColumns(
+        {
+            "loan_term_months": F.when(validates, 99).otherwise(12),
+            "is_default": validates.cast("int"),
+        }
+    )
+
+    scored = table(default_model.predict(default_model.fit(loans), loans))
+
+    chances = scored.groupby("is_default").default_probability
+    assert chances.min()[1] > chances.max()[0] + 0.3
+
+
 def test_weighting_defaults_flags_more_loans(spark):
     loans = made_up_loans(
         spark, lambda loan, rng: rng.random() < (950 - loan["credit_score"]) / 2_000
@@ -221,6 +254,11 @@ def test_streamed_scores_are_those_of_the_saved_model(spark, tmp_path, trained):
         assert row["needs_review"] == (not is_scored or row["default_probability"] > 0.5)
 
 
+def test_scoring_with_a_mistyped_model_name_trains_nothing(spark, awkward, trained):
+    with pytest.raises(FileNotFoundError, match="no model"):
+        stream_application_scoring(spark, awkward, trained.root, model_name="loan_defualt")
+
+
 def test_each_months_model_learns_only_from_what_was_known_before(spark, awkward, store, tmp_path):
     retrain = default_risk.default_model_monthly_retrain
     months = by_key(retrain(spark, awkward, store), "model_month")
@@ -287,9 +325,14 @@ def test_the_customer_model_beats_the_class_shares_on_held_out_rows(spark, large
     shares = truth[~held_out].mean(axis=0)
     assert ((chances - truth)[held_out] ** 2).mean() < ((shares - truth[held_out]) ** 2).mean()
 
-    report = by_key(Store(spark, store).table(REPORTS, "customer_risk_metrics").read(), "category")
+    metrics = customer_risk.customer_risk_metrics(spark, large_sample, store)
+    delivered = Store(spark, store).table(REPORTS, "customer_risk_metrics").read()
+    assert_same_rows(metrics, records(delivered))
+    report = by_key(metrics, "customer_risk_category")
     actual, predicted = scored.customer_risk_category[held_out], scored.predicted_category[held_out]
     is_right, low = actual == predicted, report["Low Risk"]
     assert low["accuracy"] == pytest.approx(is_right.mean())
     assert low["precision_score"] == pytest.approx(is_right[predicted == "Low Risk"].mean())
     assert low["recall_score"] == pytest.approx(is_right[actual == "Low Risk"].mean())
+    assert sum(row["correct_count"] for row in report.values()) == is_right.sum()
+    assert [row["holdout_customers"] for row in report.values()] == [held_out.sum()] * 3

@@ -9,6 +9,7 @@ from lendspark.ml import scorecard
 from lendspark.ml.scorecard import Scorecard, Term
 from lendspark.operators.defaults import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from lendspark.plans.default_risk import default_scorecard, default_training_set
+from lendspark.sources.scratch import stage
 from lendspark.sources.store import MODELS, REPORTS, Store
 from tests.support import by_key, defined_rows, records
 
@@ -79,8 +80,18 @@ def test_one_class_gives_no_scores(loans):
     assert not fitted.converged and fitted.score_applications(repaid).count() == 0
 
 
-def test_runaway_categories_are_refused(loans, monkeypatch):
-    monkeypatch.setattr(scorecard, "MAX_SEGMENTS", 100)
+@pytest.mark.parametrize("coupled_terms", [scorecard.COUPLED_TERMS, 40])
+def test_thousands_of_combinations_are_fitted_like_a_few(loans, monkeypatch, coupled_terms):
+    monkeypatch.setattr(scorecard, "COUPLED_TERMS", coupled_terms)
+    copies = loans.withColumn("copy", F.explode(F.array_repeat(F.lit(0), 4_000 // loans.count())))
+    spellings = {
+        name: F.pmod(F.xxhash64(F.lit(name), F.monotonically_increasing_id()), 70).cast("string")
+        for name in CATEGORICAL_FEATURES
+    }
+    varied = stage(copies.withColumns(spellings))
+
+    fitted = Scorecard.fit(varied)
 
-    with pytest.raises(ValueError, match="combinations"):
-        Scorecard.fit(loans.withColumn("loan_product", F.col("application_id")))
+    assert fitted.converged and varied.select(*spellings).distinct().count() > 2_000
+    scores = dict(fitted.score_applications(varied).drop("is_default").collect())
+    assert scores == pytest.approx(by_gradient_descent(pd.DataFrame(records(varied))), abs=1e-7)
