@@ -95,9 +95,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
         return
-    if parameter.annotation is bool:
-        how = {"action": "store_true"}
-    elif typing.get_origin(parameter.annotation) is Sequence:
+    if typing.get_origin(parameter.annotation) is Sequence:
         how = {"nargs": "*"}
     else:
         kinds = typing.get_args(parameter.annotation) or [parameter.annotation]

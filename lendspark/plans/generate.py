@@ -1,49 +1,20 @@
-"""Jobs that make up lending data, so that the other jobs can be taught and load-tested."""
+"""Jobs that make up the confidential parts of a book, so that it can be used for teaching."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.operators import quality
 from lendspark.plans.book import LoanBook
-from lendspark.sources.store import RAW, Store
 from lendspark.synthetic import tables as synthetic
 
 SEED = 42
 
 
-def generate_loan_book(
-    spark: SparkSession,
-    store: str,
-    customers: int = 500,
-    applications: int = 2_000,
-    transactions: int = 15_000,
-    seed: int = SEED,
-    mixed: bool = False,
-) -> DataFrame:
-    """Fill a store's raw layer with a made-up loan book of the given size, and count its tables."""
-    target = Store(spark, store)
-    profiles = target.table(RAW, "raw_customers").replace(
-        synthetic.customers(spark, customers, seed)
-    )
-    applied = target.table(RAW, "raw_loan_applications").replace(
-        synthetic.applications(spark, applications, customers, seed)
-    )
-    target.replace(
-        RAW,
-        {
-            "raw_risk_assessments": synthetic.assessments(applied, profiles, seed),
-            "raw_transactions": synthetic.transactions(applied, transactions, seed, mixed=mixed),
-        },
-    )
-    return quality.row_counts(LoanBook(spark, store).raw_tables())
-
-
 def generate_transactions(
     spark: SparkSession, source: str, per_application: float = 7.5, seed: int = SEED
 ) -> DataFrame:
     """Make up postings for a book's approved loans, to stand in for confidential payment data."""
     applications = LoanBook(spark, source).table("raw_loan_applications")
     count = round(applications.count() * per_application)
-    return synthetic.transactions(applications, count, seed, mixed=True)
+    return synthetic.transactions(applications, count, seed)
 
 
 def generate_risk_assessments(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:

@@ -1,6 +1,6 @@
 """Made-up values that depend only on a seed and a row number, never on partitioning or retries."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -16,7 +16,6 @@ class Draws:
 
     seed: int
     ranges: Mapping[str, tuple[int, int]]
-    cycles: Mapping[str, tuple[int, int]]
 
     def among(self, name: str, count: Column | int) -> Column:
         """A uniform number from 1 to `count`. Draws of different names are independent."""
@@ -31,25 +30,12 @@ class Draws:
         return self.between(name, *self.ranges[name])
 
     def category(self, name: str, shares: Mapping[str, int]) -> Column:
-        """A category, given the percentage of each.
-
-        A cycle of this name walks through the hundred percent in a fixed order, so that every
-        hundred rows have exactly these shares. Without one, each row is drawn on its own.
-        """
-        if name in self.cycles:
-            stride, offset = self.cycles[name]
-            place = (F.col("n") * stride + offset) % 100
-        else:
-            place = self.between(name, 0, 99)
+        """A category, given the percentage of each."""
+        place = self.between(name, 0, 99)
         limits = accumulate(shares.values())
         return first_match((place < limit, category) for category, limit in zip(shares, limits))
 
 
-def in_turn(values: Sequence[str], stride: int = 1) -> Column:
-    """The values one after the other as `n` rises, starting over after the last."""
-    return F.get(F.lit(list(values)), (F.col("n") * stride % len(values)).cast("int"))
-
-
 def numbered(prefix: str, digits: int, number: Column) -> Column:
     """An id such as 'APP-000042'. It grows beyond `digits` if the number needs more."""
     text = number.cast("string")

@@ -1,84 +1,36 @@
-"""The four raw tables of a made-up book.
+"""Made-up postings and assessments for the applications of a real book.
 
 Every value follows from the seed and the row's number, so any cluster generates the same tables.
 """
 
-from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import rounded_ratio
 from lendspark.functions.bands import band_below, translate
 from lendspark.operators import gold, silver
+from lendspark.operators.relational import numbered_rows
 from lendspark.sources.schemas import SCHEMAS
-from lendspark.sources.scratch import stage
-from lendspark.synthetic.draws import Draws, in_turn, numbered
-
-
-class Industry(NamedTuple):
-    """An industry's percentage of all customers, and the ranges of their figures."""
-
-    share: int
-    revenue: tuple[int, int]
-    credit_score: tuple[int, int]
-
-
-class Product(NamedTuple):
-    """A product's percentage of all applications, and the ranges of their terms."""
-
-    share: int
-    amount: tuple[int, int]
-    months: tuple[int, int]
-    basis_points: tuple[int, int]
-
-
-# The make-up of the book. Shares are percentages, and ranges include both ends.
-INDUSTRIES = {
-    "Agriculture": Industry(12, (300_000, 10_000_000), (540, 800)),
-    "Retail": Industry(18, (200_000, 5_000_000), (530, 780)),
-    "Manufacturing": Industry(14, (1_000_000, 25_000_000), (580, 820)),
-    "Healthcare": Industry(10, (400_000, 8_000_000), (650, 880)),
-    "Technology": Industry(15, (500_000, 15_000_000), (620, 850)),
-    "Construction": Industry(16, (800_000, 20_000_000), (550, 790)),
-    "Hospitality": Industry(8, (150_000, 3_000_000), (480, 720)),
-    "Professional Services": Industry(7, (200_000, 6_000_000), (640, 860)),
-}
-PRODUCTS = {
-    "Term Loan": Product(30, (100_000, 2_000_000), (12, 60), (500, 900)),
-    "Line of Credit": Product(20, (50_000, 1_000_000), (12, 36), (600, 1100)),
-    "Equipment Finance": Product(20, (50_000, 500_000), (24, 60), (550, 850)),
-    "Commercial Property": Product(18, (500_000, 5_000_000), (60, 300), (450, 650)),
-    "Invoice Finance": Product(12, (20_000, 300_000), (3, 12), (400, 800)),
-}
-STATES = {"NSW": 32, "VIC": 26, "QLD": 20, "WA": 10, "SA": 7, "TAS": 2, "NT": 1, "ACT": 2}
-APPLICATION_STATUSES = {"Approved": 65, "Declined": 20, "Pending": 8, "Withdrawn": 7}
-TRANSACTION_TYPES = {"Disbursement": 5, "Repayment": 70, "Interest": 13, "Fee": 7, "Late Fee": 5}
-TRANSACTION_STATUSES = {"Completed": 92, "Failed": 5, "Pending": 3}
-
-# The stride and offset with which each kind of category walks through its shares.
-CYCLES = {
-    "industry": (7, 13),
-    "state": (3, 7),
-    "product": (11, 3),
-    "application status": (17, 5),
-    "transaction type": (1, 0),
-    "transaction status": (13, 0),
+from lendspark.synthetic.draws import Draws, numbered
+
+# The make-up of the data. Shares are percentages, and ranges include both ends.
+CREDIT_SCORES = {
+    "Agriculture": (540, 800),
+    "Retail": (530, 780),
+    "Manufacturing": (580, 820),
+    "Healthcare": (650, 880),
+    "Technology": (620, 850),
+    "Construction": (550, 790),
+    "Hospitality": (480, 720),
+    "Professional Services": (640, 860),
 }
-
-# The ranges of the figures that depend on neither industry nor product.
+LATER_POSTING_TYPES = {"Repayment": 74, "Interest": 14, "Fee": 7, "Late Fee": 5}
+POSTING_STATUSES = {"Completed": 92, "Failed": 5, "Pending": 3}
+PAYMENT_METHODS = {"Direct Debit": 40, "Bank Transfer": 20, "BPAY": 20, "Manual Payment": 20}
 RANGES = {
-    "revenue per employee": (80_000, 200_000),
-    "years in business": (1, 35),
-    "days registered": (365, 3_650),
-    "seconds recorded early": (0, 30 * 86_400),
-    "day of the book": (0, 1_277),
-    "day of the peak season": (181, 272),
-    "year of the book": (0, 3),
-    "days until posting": (1, 900),
     "percent of the instalment": (80, 120),
     "fee": (50, 500),
     "late fee": (100, 1_000),
@@ -87,116 +39,30 @@ RANGES = {
     "collateral in percent of the amount": (50, 150),
     "assessor": (1, 15),
 }
-MOST_DAYS_TO_DECISION = {"Approved": 14, "Declined": 14, "Withdrawn": 7}
 MONTHLY_INTEREST = Decimal("0.005")
 MAX_DEBT_SERVICE_RATIO = 5
 
-# Values that are used in turn. In a name, 1 is the industry, 2 the state, 3 and 4 are numbers.
-PAYMENT_METHODS = ("Direct Debit", "Bank Transfer", "BPAY", "Direct Debit", "Manual Payment")
-PURPOSES = (
-    "Business Expansion",
-    "Working Capital",
-    "Equipment Purchase",
-    "Property Acquisition",
-    "Debt Refinancing",
-    "Inventory Management",
-    "Renovation/Fitout",
-    "Cash Flow Management",
-)
-BUSINESS_NAMES = (
-    "%1$s Solutions Pty Ltd",
-    "%2$s %1$s Group",
-    "Aus %1$s Services %3$02d",
-    "%1$s Partners %2$s",
-    "Pacific %1$s Co",
-    "%1$s Direct %4$02d",
-    "%2$s Commercial %1$s",
-    "National %1$s Holdings",
-    "%1$s Enterprises Australia",
-    "First %1$s Corp",
-)
-
-# The span of the book, and the day on which each earlier version of the risk model was retired.
-REGISTERED_BY = date(2024, 1, 1)
-FIRST_DAY = date(2021, 1, 1)
-LAST_DAY = date(2024, 6, 30)
+# The day on which each earlier version of the risk model was retired.
 RETIRED_MODELS = {"v1.0": date(2022, 7, 1), "v2.0": date(2023, 6, 1)}
 CURRENT_MODEL = "v3.0"
 
 
-def customers(spark: SparkSession, count: int, seed: int) -> DataFrame:
-    """Business profiles whose revenue depends on the industry, and whose staff on the revenue."""
-    draws, n = Draws(seed, RANGES, CYCLES), F.col("n")
-    shares = {name: industry.share for name, industry in INDUSTRIES.items()}
-    rows = _numbers(spark, count).withColumns(
-        {
-            "industry": draws.category("industry", shares),
-            "state": draws.category("state", STATES),
-        }
-    )
-    revenue = _within_range(draws, "industry", INDUSTRIES, "revenue")
-    staff = F.round(revenue / draws.figure("revenue per employee"))
-    registered = F.date_sub(F.lit(REGISTERED_BY), draws.figure("days registered"))
-    lead_time = F.make_dt_interval(secs=draws.figure("seconds recorded early"))
-    return _as_table(
-        rows,
-        "raw_customers",
-        customer_id=_customer_id(n),
-        business_name=F.printf(in_turn(BUSINESS_NAMES), "industry", "state", n % 100, n % 50),
-        abn=numbered("", silver.BUSINESS_NUMBER_LENGTH, n),
-        annual_revenue=revenue,
-        employees=F.greatest(staff, F.lit(1)),
-        years_in_business=draws.figure("years in business"),
-        registration_date=registered,
-        created_at=registered.cast("timestamp_ntz") - lead_time,
-    )
-
+def transactions(raw_applications: DataFrame, count: int, seed: int) -> DataFrame:
+    """`count` postings dealt out in turn over the approved loans, but at least one for each.
 
-def applications(spark: SparkSession, count: int, customer_count: int, seed: int) -> DataFrame:
-    """Applications by random customers. Every fourth is drawn from July to September."""
-    draws, n = Draws(seed, RANGES, CYCLES), F.col("n")
-    shares = {name: product.share for name, product in PRODUCTS.items()}
-    rows = _numbers(spark, count).withColumns(
-        {
-            "loan_product": draws.category("product", shares),
-            "status": draws.category("application status", APPLICATION_STATUSES),
-        }
-    )
-    in_peak = draws.figure("day of the peak season") + 365 * draws.figure("year of the book")
-    day = F.when(n % 4 == 0, in_peak).otherwise(draws.figure("day of the book"))
-    applied = F.date_add(F.lit(FIRST_DAY), day)
-    longest_wait = translate(F.col("status"), MOST_DAYS_TO_DECISION)
-    return _as_table(
-        rows,
-        "raw_loan_applications",
-        application_id=numbered("APP-", 6, n),
-        customer_id=_customer_id(draws.among("applicant", customer_count)),
-        application_date=F.least(applied, F.lit(LAST_DAY)),
-        loan_amount=_within_range(draws, "loan_product", PRODUCTS, "amount"),
-        loan_term_months=_within_range(draws, "loan_product", PRODUCTS, "months"),
-        interest_rate=_within_range(draws, "loan_product", PRODUCTS, "basis_points") / Decimal(100),
-        purpose=in_turn(PURPOSES),
-        decision_date=F.date_add(applied, draws.between("wait", 1, longest_wait)),
-        created_at=applied,
-    )
-
-
-def transactions(
-    raw_applications: DataFrame, count: int, seed: int, *, mixed: bool = False
-) -> DataFrame:
-    """Postings dealt out in turn over the approved loans, dated within each loan's term.
-
-    Types and statuses repeat every hundred rows and have exact shares. If the number of loans is a
-    multiple of a hundred, each loan then gets just one type. `mixed` draws them row by row instead.
+    A loan's first posting is its disbursement, on the day of the decision. The others fall on any
+    later day of its term, or on that same day if it has no term.
     """
-    draws, n = Draws(seed, RANGES, {} if mixed else CYCLES), F.col("n")
+    draws, n = Draws(seed, RANGES), F.col("n")
     decided = silver.approved(raw_applications).where(F.isnotnull("decision_date"))
     terms = ("application_id", "customer_id", "loan_amount", "loan_term_months", "decision_date")
-    loans = _numbered_in_order(decided.select(*terms)).withColumnRenamed("n", "loan")
-    kind = draws.category("transaction type", TRANSACTION_TYPES)
+    loans, loan_count = numbered_rows(decided.select(*terms), terms, "loan"), decided.count()
+    is_first = n <= loan_count
+    kind = F.when(is_first, "Disbursement").otherwise(draws.category("type", LATER_POSTING_TYPES))
     rows = (
-        _numbers(raw_applications.sparkSession, count)
-        .withColumn("loan", F.try_mod(n - 1, F.lit(decided.count())) + 1)
+        raw_applications.sparkSession.range(1, max(count, loan_count) + 1)
+        .toDF("n")
+        .withColumn("loan", F.try_mod(n - 1, F.lit(loan_count)) + 1)
         .join(loans, "loan")
         .withColumn("transaction_type", kind)
     )
@@ -209,16 +75,18 @@ def transactions(
         "Fee": draws.figure("fee"),
         "Late Fee": draws.figure("late fee"),
     }
-    posted = F.date_add("decision_date", F.least(draws.figure("days until posting"), months * 30))
+    term_days = F.datediff(F.add_months("decision_date", months), "decision_date")
+    day = F.when(~is_first & (months > 0), draws.between("day", 1, term_days)).otherwise(0)
+    posted = F.date_add("decision_date", day)
     return _as_table(
         rows,
         "raw_transactions",
         transaction_id=numbered("TXN-", 7, n),
         loan_id=F.col("application_id"),
-        transaction_date=F.least(posted, F.lit(LAST_DAY)),
+        transaction_date=posted,
         amount=translate(F.col("transaction_type"), amounts),
-        status=draws.category("transaction status", TRANSACTION_STATUSES),
-        payment_method=in_turn(PAYMENT_METHODS, stride=7),
+        status=F.when(is_first, "Completed").otherwise(draws.category("status", POSTING_STATUSES)),
+        payment_method=draws.category("method", PAYMENT_METHODS),
         created_at=posted,
     )
 
@@ -228,15 +96,15 @@ def assessments(raw_applications: DataFrame, profiles: DataFrame, seed: int) ->
 
     An unknown applicant or industry is scored like the riskiest industry.
     """
-    draws, amount = Draws(seed, RANGES, CYCLES), F.col("loan_amount")
+    draws, amount = Draws(seed, RANGES), F.col("loan_amount")
     facts = ("application_id", "customer_id", "application_date", "loan_amount")
-    ordered = _numbered_in_order(raw_applications.select(*facts))
-    riskiest = min(INDUSTRIES, key=lambda name: INDUSTRIES[name].credit_score)
-    industry = F.when(F.col("industry").isin(*INDUSTRIES), F.col("industry")).otherwise(riskiest)
-    rows = (
-        gold.with_customer(ordered, profiles, "industry", "annual_revenue")
-        .withColumn("industry", industry)
-        .withColumn("credit_score", _within_range(draws, "industry", INDUSTRIES, "credit_score"))
+    ordered = numbered_rows(raw_applications.select(*facts), facts, "n")
+    lowest, highest = (
+        translate(F.col("industry"), dict(zip(CREDIT_SCORES, ends)), min(ends))
+        for ends in zip(*CREDIT_SCORES.values())
+    )
+    rows = gold.with_customer(ordered, profiles, "industry", "annual_revenue").withColumn(
+        "credit_score", draws.between("credit_score", lowest, highest)
     )
     debt = amount * draws.figure("debt in percent of the amount")
     ratio = rounded_ratio(debt, F.col("annual_revenue") * 100, 2)
@@ -256,23 +124,6 @@ def assessments(raw_applications: DataFrame, profiles: DataFrame, seed: int) ->
     )
 
 
-def _numbers(spark: SparkSession, count: int) -> DataFrame:
-    return spark.range(1, count + 1).toDF("n")
-
-
-def _customer_id(number: Column) -> Column:
-    return numbered("CUST-", 5, number)
-
-
-def _within_range(draws: Draws, column: str, kinds: Mapping[str, tuple], figure: str) -> Column:
-    """A draw from the range that the industry or product named in `column` has for a figure."""
-    lowest, highest = (
-        translate(F.col(column), {name: getattr(kind, figure)[end] for name, kind in kinds.items()})
-        for end in (0, 1)
-    )
-    return draws.between(figure, lowest, highest)
-
-
 def _as_table(rows: DataFrame, table: str, **values: Column) -> DataFrame:
     """The table's declared columns, taken from `values` or else from `rows`."""
     return rows.select(
@@ -281,20 +132,3 @@ def _as_table(rows: DataFrame, table: str, **values: Column) -> DataFrame:
             for field in SCHEMAS[table]
         )
     )
-
-
-def _numbered_in_order(rows: DataFrame) -> DataFrame:
-    """Number the rows from 1 in `n`, sorted by all columns, without sending them to one task.
-
-    Each partition of the sort numbers its own rows, and is then shifted by the sizes of those
-    before it. Exact copies are told apart first, so that the sort can spread them too.
-    """
-    position = F.monotonically_increasing_id()
-    in_order = rows.withColumn("copy", position).orderBy(*rows.columns, "copy").drop("copy")
-    placed = stage(in_order.select("*", F.spark_partition_id().alias("part"), position.alias("n")))
-    size = F.count("*")
-    shifts = placed.groupBy("part").agg(
-        (F.sum(size).over(Window.orderBy("part")) - size - F.min("n") + 1).alias("shift")
-    )
-    shifted = placed.join(shifts, "part").withColumn("n", F.col("n") + F.col("shift"))
-    return shifted.drop("part", "shift")

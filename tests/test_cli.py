@@ -32,7 +32,7 @@ def test_every_command_is_listed_with_its_purpose(capsys):
         ("stream_hourly_credits in --files-per-batch 5", "files_per_batch", 5),
         ("loan_metrics in --by risk_tier customer_id", "by", ["risk_tier", "customer_id"]),
         ("loan_metrics in --where loan_amount>5", "where", "loan_amount>5"),
-        ("generate_loan_book out --mixed", "mixed", True),
+        ("generate_transactions in --per-application 2.5", "per_application", 2.5),
     ],
 )
 def test_options_take_the_types_of_their_parameters(arguments, name, value):

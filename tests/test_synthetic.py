@@ -1,79 +1,99 @@
-"""The made-up loan book has the shares, ranges and relationships that it is meant to have."""
+"""Made-up postings and assessments have the shares, ranges and dates that they are meant to."""
 
 from collections import Counter
+from datetime import date, timedelta
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lendspark.plans import generate, profiles
+from lendspark.plans import generate
 from lendspark.plans.book import LoanBook
+from lendspark.sources.landing import check_schema
 from lendspark.synthetic import tables as synthetic
-from tests.support import assert_same_rows, column, records, run_sql
+from tests.support import assert_same_rows, column, land, records, run_sql
+
+CUSTOMERS = [
+    {"customer_id": name, "industry": name, "abn": "1" * 11, "annual_revenue": 500_000}
+    for name in synthetic.CREDIT_SCORES
+]
+LOANS = [
+    {
+        "application_id": f"A{n}",
+        "customer_id": CUSTOMERS[n % len(CUSTOMERS)]["customer_id"],
+        "status": "Approved",
+        "loan_amount": 10_000 * (1 + n % 300),
+        "loan_term_months": 1 + n % 60,
+        "decision_date": date(2028, 1, 1) + timedelta(n % 366),
+    }
+    for n in range(1_000)
+]
 
 
 @pytest.fixture(scope="module")
 def book(spark, tmp_path_factory):
-    root = str(tmp_path_factory.mktemp("store"))
-    generate.generate_loan_book(spark, root)
-    return LoanBook(spark, root)
+    folder = tmp_path_factory.mktemp("book")
+    return LoanBook(spark, land(folder, raw_customers=CUSTOMERS, raw_loan_applications=LOANS))
 
 
-@pytest.mark.parametrize(
-    "table, name, counts",
-    [
-        ("raw_customers", "industry", [60, 90, 70, 50, 75, 80, 40, 35]),
-        ("raw_customers", "state", [160, 130, 100, 50, 35, 10, 5, 10]),
-        ("raw_loan_applications", "loan_product", [600, 400, 400, 360, 240]),
-        ("raw_loan_applications", "status", [1_300, 400, 160, 140]),
-        ("raw_transactions", "transaction_type", [750, 10_500, 1_950, 1_050, 750]),
-        ("raw_transactions", "status", [13_800, 750, 450]),
-        ("raw_transactions", "payment_method", [6_000, 3_000, 3_000, 3_000]),
-    ],
-)
-def test_categories_have_their_exact_shares(book, table, name, counts):
-    assert sorted(column(book.table(table).groupBy(name).count(), "count")) == sorted(counts)
+@pytest.fixture(scope="module")
+def postings(spark, book):
+    made_up = generate.generate_transactions(spark, book.source, 20)
+    check_schema(made_up.schema, "raw_transactions")
+    loans = pd.DataFrame(LOANS).rename(columns={"application_id": "loan_id"})
+    return pd.DataFrame(records(made_up)).merge(loans.drop(columns="status"))
+
 
+def test_each_loan_is_paid_out_once_and_first(postings):
+    paid_out = postings[postings.transaction_type == "Disbursement"]
 
-def test_the_tables_fit_their_schemas_and_break_no_key(spark, book):
-    book.checked_raw_tables()
+    assert sorted(paid_out.loan_id) == sorted(loan["application_id"] for loan in LOANS)
+    assert (paid_out.amount == paid_out.loan_amount).all() and set(paid_out.status) == {"Completed"}
+    assert paid_out.equals(postings[postings.transaction_date <= postings.decision_date])
 
-    assert column(profiles.key_integrity(spark, book.source), "violations") == [0] * 13
 
+def test_postings_lie_within_their_loans_term_and_do_not_pile_up(postings):
+    terms = zip(postings.decision_date, postings.loan_term_months)
+    ends = [(day + pd.DateOffset(months=months)).date() for day, months in terms]
 
-def test_dealing_postings_in_turn_leaves_a_known_number_of_loans_late_or_unpaid(book):
-    loans = pd.DataFrame(records(book.table("gold_loan_performance")))
+    assert postings.transaction_id.nunique() == len(postings) == 20_000
+    assert postings.transaction_date.between(postings.decision_date, ends).all()
+    assert postings.transaction_date.value_counts(normalize=True).max() < 0.005
+
+
+@pytest.mark.parametrize(
+    "name, shares",
+    [
+        ("transaction_type", synthetic.LATER_POSTING_TYPES),
+        ("status", synthetic.POSTING_STATUSES),
+        ("payment_method", synthetic.PAYMENT_METHODS),
+    ],
+)
+def test_later_postings_have_their_shares(postings, name, shares):
+    later = postings[postings.transaction_type != "Disbursement"]
 
-    assert (len(loans), (loans.late_payment_count > 0).sum()) == (1_300, 65)
-    assert (loans.last_payment_date.isna().sum(), (loans.total_repaid == 0).sum()) == (65, 429)
+    assert dict(100 * later[name].value_counts(normalize=True)) == pytest.approx(shares, abs=1)
 
 
-def test_figures_stay_in_the_ranges_of_their_product_and_industry(book):
-    customers = book.customers().select("customer_id", "industry", "annual_revenue")
+def test_assessments_stay_in_the_ranges_of_their_industry(spark, book):
+    made_up = generate.generate_risk_assessments(spark, book.source)
 
-    for row in records(book.applications().join(customers, "customer_id")):
-        product = synthetic.PRODUCTS[row["loan_product"]]
-        industry = synthetic.INDUSTRIES[row["industry"]]
-        for value, (lowest, highest) in [
-            (row["loan_amount"], product.amount),
-            (row["loan_term_months"], product.months),
-            (row["interest_rate"] * 100, product.basis_points),
-            (row["annual_revenue"], industry.revenue),
-            (row["credit_score"], industry.credit_score),
-            (row["debt_service_ratio"], (0, 5)),
-            (row["collateral_value"] / row["loan_amount"], (0.5, 1.5)),
-            (row["application_date"], (synthetic.FIRST_DAY, synthetic.LAST_DAY)),
-        ]:
-            assert lowest <= value <= highest
-        assert (row["decision_date"] is None) == (row["status"] == "Pending")
+    check_schema(made_up.schema, "raw_risk_assessments")
+    loans = {loan["application_id"]: loan for loan in LOANS}
+    for row in records(made_up):
+        loan = loans.pop(row["application_id"])
+        lowest, highest = synthetic.CREDIT_SCORES[loan["customer_id"]]
+        assert lowest <= row["credit_score"] <= highest and 0 <= row["debt_service_ratio"] <= 5
+        assert 0.5 <= row["collateral_value"] / loan["loan_amount"] <= 1.5
+    assert not loans
 
 
-def test_the_seed_alone_decides_the_values(book):
+def test_the_seed_alone_decides_the_values(spark, book):
     scattered = book.table("raw_loan_applications").repartition(7)
 
     same, other = (synthetic.assessments(scattered, book.customers(), seed) for seed in (42, 43))
 
-    assert_same_rows(same, records(book.table("raw_risk_assessments")))
+    assert_same_rows(same, records(generate.generate_risk_assessments(spark, book.source)))
     assert same.agg(F.sum("credit_score")).first() != other.agg(F.sum("credit_score")).first()
 
 
