@@ -1,234 +1,165 @@
-"""Answering a question in plain words with the named metrics.
+"""Answering requests with the named metrics. Every answer spells out what was measured."""
 
-There is no language model. Known phrases pick the metrics, dimensions and ranking, and values of
-the data that the question names become filters. Every answer spells out what was measured, and a
-question with no known metric, or with a number that is not understood, is refused.
-"""
+import operator
+from collections.abc import Sequence
 
-import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendspark.functions.arithmetic import percent
+from lendspark.functions.bands import direction
+from lendspark.functions.dates import month_number
 from lendspark.functions.labels import short_dollars
 from lendspark.operators import metrics
-from lendspark.operators.metrics import CUSTOMERS, LOANS, Subject
-from lendspark.operators.relational import ascending
-
-# A plain "approval rate" means approvals over applications, not the mean of the summary's rates.
-PORTFOLIO = replace(
-    metrics.PORTFOLIO,
-    metrics={
-        **metrics.PORTFOLIO.metrics,
-        "approval_rate": lambda: percent(F.sum("total_approvals"), F.sum("total_applications")),
-    },
+from lendspark.operators.questions import compare_state_approval, latest_months
+from lendspark.operators.relational import ascending, literal_rows, no_rows, over_all_groups, stack
+from lendspark.operators.requests import (
+    CUSTOMERS,
+    LOANS,
+    NAMED_DIMENSIONS,
+    PORTFOLIO,
+    Request,
+    UnclearQuestion,
+    spellings,
 )
 
-# The phrases that ask for each metric and dimension. Of two that overlap, the earlier one wins.
-METRIC_PHRASES = {
-    "overall_delinquency_rate": r"delinquen\w+",
-    "avg_loan_size": r"loan sizes?|size of loans",
-    "avg_repayment_ratio": r"repa[yi]\w*",
-    "avg_customer_health": r"customer health",
-    "avg_payment_health": r"payment health",
-    "total_portfolio_value": r"portfolio value|total value|worth",
-    "total_exposure": r"(loan )?exposures?",
-    "total_active_customers": r"(how many|number of|active) (\w+.risk )?(customers|borrowers)",
-    "avg_approval_rate": r"(average|mean) approval rates?",
-    "approval_rate": r"approval rates?",
-    "total_approvals": r"approvals",
-    "total_loan_volume": r"loan volume",
-    "total_applications": r"applications",
-    "total_loans": r"(how many|number of|most|fewest) (\w+.risk )?loans",
-}
-DIMENSION_PHRASES = {
-    "application_month": r"monthly|(by|per|each|which) month|trend\w*",
-    "industry": r"industr(y|ies)|sectors?",
-    "state": r"states?",
-    "loan_product": r"products?",
-    "risk_tier": r"tiers?",
-    "customer_risk_category": r"(customer )?risk categor(y|ies)",
-    "revenue_band": r"revenue bands?",
-    "employee_band": r"employee bands?",
-    "customer_id": r"(which|by|per|each|\d+) (\w+.risk )?(customer|borrower)s?",
-}
-FILTER_DIMENSIONS = ("industry", "state", "loan_product")
-
 # The metric that tells how many rows an answer on each subject rests on.
 _SAMPLE_SIZES = {
     LOANS.name: "total_loans",
-    CUSTOMERS.name: "total_active_customers",
+    CUSTOMERS.name: "total_customers",
     PORTFOLIO.name: "total_applications",
 }
-_AMOUNTS = ("total_portfolio_value", "avg_loan_size", "total_exposure", "total_loan_volume")
-_TOP = r"(?:top|bottom) (\d+)"
-_HIGHEST = r"\b(highest|largest|biggest|most)\b"
-_LOWEST = r"\b(lowest|smallest|fewest|least|bottom)\b"
-_NEGATION = r"\b(not|no|non|except|excluding|without|outside)\b|n't"
-_RISK_LEVEL = r"\b(low|medium|high|very high).risk\b"
-_PERIOD = r"(?:last|latest|past) (?:(\d+) months|year)"
-
-
-class UnclearQuestion(ValueError):
-    """The question cannot be answered without guessing what it means."""
-
-
-@dataclass(frozen=True)
-class Request:
-    """What a question asks for."""
-
-    subject: Subject
-    metrics: Sequence[str]
-    by: Sequence[str]
-    filters: Mapping[str, Sequence[str]]
-    lowest_first: bool
-    count: int | None
-    months: int | None
+_AMOUNTS = (
+    "total_portfolio_value",
+    "avg_loan_size",
+    "total_repaid",
+    "total_exposure",
+    "total_loan_volume",
+)
+_COMPARE = {">": operator.gt, "<": operator.lt, ">=": operator.ge, "<=": operator.le}
+_LISTED = "question_no int, label string, value double, direction string, explanation string"
 
 
-def named_values(question: str, summary: DataFrame) -> dict[str, list[str]]:
-    """The industries, states and products of the book that occur in the question."""
+def named_values(questions: Sequence[str], summary: DataFrame) -> list[dict[str, list[str]]]:
+    """For each question, the industries and products of the book that occur in it."""
 
     def words(text: Column) -> Column:
         """Lower-case words without plural endings, each with a space on both sides."""
         spaced = F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"\W+", " ")
         return F.regexp_replace(spaced, r"(?<=\w{3})s ", " ")
 
-    values = summary.unpivot([], list(FILTER_DIMENSIONS), "dimension", "value").distinct()
+    values = summary.unpivot([], list(NAMED_DIMENSIONS), "dimension", "value").distinct()
+    asked = F.posexplode(F.lit(list(questions)).cast("array<string>")).alias("number", "question")
     value = F.col("value")
-    named = values.where(value.rlike(r"\w") & words(F.lit(question)).contains(words(value)))
-    found: dict[str, list[str]] = {}
-    for dimension, each in sorted(named.collect()):
-        found.setdefault(dimension, []).append(each)
+    is_named = value.rlike(r"\w") & words(F.col("question")).contains(words(value))
+    found: list[dict[str, list[str]]] = [{} for _ in questions]
+    for dimension, each, number, _ in sorted(values.select("*", asked).where(is_named).collect()):
+        found[number].setdefault(dimension, []).append(each)
     return found
 
 
-def interpret(question: str, named: Mapping[str, Sequence[str]]) -> Request:
-    """The request behind a question, given its `named_values`."""
-    text = question.lower()
-    if re.search(r"\d", re.sub(f"{_TOP}|{_PERIOD}", "", text)):
-        raise UnclearQuestion("numbers are understood only as in 'top 5' or 'last 6 months'")
-    if re.search(_NEGATION, text):
-        raise UnclearQuestion("name the segments to include instead of those to leave out")
-
-    wanted, rest = _mentions(METRIC_PHRASES, text)
-    subject, period = _subject_of(wanted), re.search(_PERIOD, text)
-    if period and subject is not PORTFOLIO:
-        raise UnclearQuestion("only questions on applications can be limited to recent months")
-
-    filters = {**named, **_risk_filter(text)}
-    if subject is PORTFOLIO and not set(filters) <= set(PORTFOLIO.dimensions):
-        raise UnclearQuestion("applications are not summarised by risk; ask about loans instead")
-
-    by, _ = _mentions(DIMENSION_PHRASES, rest)
-    if "customer_id" in by:
-        by.append("business_name")
-    compared = [name for name, values in filters.items() if len(_distinct(values)) > 1]
-    return Request(
-        subject,
-        wanted,
-        list(dict.fromkeys(by + compared)),
-        filters,
-        lowest_first=bool(re.search(_LOWEST, text)),
-        count=_count_asked_for(text),
-        months=int(period[1] or 12) if period else None,
-    )
-
-
 def answer(
     request: Request, loans: DataFrame, customers: DataFrame, summary: DataFrame
 ) -> DataFrame:
-    """One row per segment and metric, with its value, sample size and a sentence that states it."""
-    sample_size = _SAMPLE_SIZES[request.subject.name]
-    wanted = list(dict.fromkeys([*request.metrics, sample_size]))
-    where = F.lit(True)
-    for dimension, values in request.filters.items():
-        where &= F.col(dimension).isin(list(values))
-    if request.months:
-        latest = summary.agg(F.max("application_month")).scalar()
-        where &= F.col("application_month") > F.add_months(latest, -request.months)
-
-    if request.subject is LOANS:
-        figures = metrics.loans_by_customer_segment(loans, customers, wanted, request.by, where)
-    elif request.subject is PORTFOLIO:
-        figures = metrics.measure(PORTFOLIO, summary, wanted, request.by, where)
-    elif {*request.by, *request.filters} <= set(CUSTOMERS.dimensions):
-        figures = metrics.measure(CUSTOMERS, customers, wanted, request.by, where)
+    """One row per segment and metric, with its value, sample size and a sentence that states it.
+
+    `label` is the segment's key. `direction` is the sign of a monthly series' least-squares slope.
+    """
+    where = _condition(request, summary)
+    if request.asks_why:
+        return _explained_gap(summary.where(where), *request.filters["state"])
+
+    subject, by = request.subject, request.by
+    wanted = list(dict.fromkeys([*request.metrics, _SAMPLE_SIZES[subject.name]]))
+    if subject is LOANS:
+        figures = metrics.loans_by_customer_segment(loans, customers, wanted, by, where, subject)
+    elif subject is PORTFOLIO:
+        figures = metrics.measure(subject, summary, wanted, by, where)
+    elif {*by, *request.filters} <= set(subject.dimensions):
+        figures = metrics.measure(subject, customers, wanted, by, where)
     else:
-        figures = metrics.customers_by_loan_segment(loans, customers, wanted, request.by, where)
-
-    lead = request.metrics[0]
-    order = [F.asc_nulls_last(lead) if request.lowest_first else F.desc(lead)]
-    if "application_month" in request.by and not request.count:
-        order = []
-    figures = figures.orderBy(*order, *ascending(*request.by))
+        figures = metrics.customers_by_loan_segment(loans, customers, wanted, by, where, subject)
+
+    lead, is_trend = request.metrics[0], "application_month" in by and not request.count
+    trends = {
+        f"{name}_direction": _trend(name, by) if is_trend else F.lit(None).cast("string")
+        for name in request.metrics
+    }
+    order = [] if is_trend else [F.asc_nulls_last(lead) if request.lowest_first else F.desc(lead)]
+    figures = figures.withColumns(trends).orderBy(*order, *ascending(*by))
     if request.count:
         figures = figures.limit(request.count)
-    rows = (_explained(request, metric, F.col(sample_size)) for metric in request.metrics)
-    return figures.select(F.inline(F.array(*rows)))
-
-
-def _mentions(phrases: Mapping[str, str], text: str) -> tuple[list[str], str]:
-    """The names whose phrases occur in the text, and the text without those phrases."""
-    found = []
-    for name, phrase in phrases.items():
-        text, count = re.subn(rf"\b(?:{phrase})\b", " ", text)
-        if count:
-            found.append(name)
-    return found, text
-
-
-def _subject_of(wanted: Sequence[str]) -> Subject:
-    if not wanted:
-        raise UnclearQuestion(f"ask for one of {sorted(METRIC_PHRASES)}")
-    for subject in (LOANS, CUSTOMERS, PORTFOLIO):
-        if set(wanted) <= set(subject.metrics):
-            return subject
-    raise UnclearQuestion(f"{wanted} come from different tables; ask for them one at a time")
-
-
-def _risk_filter(text: str) -> dict[str, list[str]]:
-    """'High-risk' means the risk category when said of customers, and else the loans' tier."""
-    levels = [level.title() for level in re.findall(_RISK_LEVEL, text)]
-    if levels and re.search(r"risk (customer|borrower)", text):
-        return {"customer_risk_category": [f"{level} Risk" for level in levels]}
-    return {"risk_tier": levels} if levels else {}
-
-
-def _count_asked_for(text: str) -> int | None:
-    if top := re.search(_TOP, text):
-        return int(top[1])
-    return 1 if re.search(rf"\bhas\b.*({_LOWEST}|{_HIGHEST})", text) else None
+    return figures.select(F.inline(F.array(*(_explained(request, x) for x in request.metrics))))
+
+
+def numbered(spark: SparkSession, replies: Sequence[DataFrame | UnclearQuestion]) -> DataFrame:
+    """The answers under their `question_no`. An unclear or empty one gets a row that says so."""
+    nothing = no_rows(spark, _LISTED)
+    rows, outcomes = [nothing], []
+    for number, reply in enumerate(replies, start=1):
+        if isinstance(reply, UnclearQuestion):
+            outcomes.append((number, "unclear", f"Please clarify the question: {reply}."))
+        else:
+            outcomes.append((number, "answered", "0 rows of the book match the question."))
+            rows.append(reply.withColumn("question_no", F.lit(number)).select(nothing.columns))
+    statuses = literal_rows(spark, outcomes, "question_no int, status string, remark string")
+    explanation = F.coalesce("explanation", "remark").alias("explanation")
+    listed = statuses.join(stack(rows), "question_no", "left")
+    return listed.select("question_no", "label", "value", "status", "direction", explanation)
+
+
+def _condition(request: Request, summary: DataFrame) -> Column:
+    month = F.col("application_month")
+    where = month.isNotNull() if "application_month" in request.by else F.lit(True)
+    for dimension, values in request.filters.items():
+        where &= F.col(dimension).isin(list(values))
+    for column, comparison, value in request.thresholds:
+        where &= _COMPARE[comparison](F.col(column), F.lit(value))
+    if request.months:
+        where &= month >= latest_months(summary, request.months).agg(F.min(month)).scalar()
+    return where
 
 
-def _distinct(values: Sequence[str]) -> list[str]:
-    """One spelling of each value."""
-    return sorted({value.strip().lower(): value.strip() for value in reversed(values)}.values())
+def _trend(metric: str, by: Sequence[str]) -> Column:
+    """The sign of the slope, from sums that are exact for counts."""
+    series = Window.partitionBy(*(name for name in by if name != "application_month"))
+    value = F.col(metric).cast("double")
+    time = F.when(value.isNotNull(), month_number(F.col("application_month")))
+    months, times, values, products = (
+        total.over(series) for total in (F.count(value), *map(F.sum, (time, value, time * value)))
+    )
+    slope = months * products - times * values
+    return F.when(months > 1, direction(slope, "increasing", "decreasing"))
 
 
 def _scope(request: Request) -> str:
     """Words for what an answer covers, apart from what its segment already says."""
     scope = request.subject.name
     conditions = [
-        f"{dimension.replace('_', ' ')} {' or '.join(_distinct(values))}"
+        f"{dimension} {' or '.join(spellings(values))}"
         for dimension, values in request.filters.items()
         if dimension not in request.by
     ]
+    conditions += [f"{column} {sign} {value:,f}" for column, sign, value in request.thresholds]
     if conditions:
-        scope += f" with {' and '.join(conditions)}"
+        scope += f" with {' and '.join(conditions).replace('_', ' ')}"
     if request.months:
         scope += f" in the last {request.months} months"
-    if request.count == 1 and request.by:
-        scope += f", the {'lowest' if request.lowest_first else 'highest'} of all"
+    if request.count:
+        end = "lowest" if request.lowest_first else "highest"
+        scope += f", among the {request.count} {end}" if request.count > 1 else f", the {end}"
     return scope
 
 
-def _explained(request: Request, metric: str, sample_size: Column) -> Column:
-    names = (F.coalesce(F.col(name).cast("string"), F.lit("unknown")) for name in request.by)
-    segment = F.concat_ws(" / ", *names) if request.by else F.lit("Overall")
+def _explained(request: Request, metric: str) -> Column:
+    def shown_key(name: str) -> Column:
+        return F.date_format(name, "yyyy-MM") if name == "application_month" else F.col(name)
+
+    def joined(names: Sequence[str]) -> Column:
+        return F.concat_ws(" / ", *(F.coalesce(shown_key(x), F.lit("unknown")) for x in names))
+
+    keys = [name for name in request.by if name != "business_name"]
+    label = joined(keys) if len(keys) > 1 else shown_key(keys[0]) if keys else F.lit(None)
+    segment = joined(request.by) if request.by else F.lit("Overall")
     if metric in _AMOUNTS:
         shown = short_dollars(F.col(metric))
     elif metric.startswith("total_"):
@@ -236,6 +167,7 @@ def _explained(request: Request, metric: str, sample_size: Column) -> Column:
     else:
         shown = F.concat(F.format_number(metric, 1), F.lit("/100" if "health" in metric else "%"))
 
+    sample_size, trend = F.col(_SAMPLE_SIZES[request.subject.name]), F.col(f"{metric}_direction")
     sentence = F.concat(
         segment,
         F.lit(f": {metric.replace('avg_', 'average_').replace('_', ' ')} is "),
@@ -244,10 +176,43 @@ def _explained(request: Request, metric: str, sample_size: Column) -> Column:
         F.format_number(F.coalesce(sample_size, F.lit(0)), 0),
         F.lit(f" {_scope(request)}."),
     )
+    sentences = F.concat_ws(" ", sentence, F.concat(F.lit("The trend is "), trend, F.lit(".")))
+    return _row(segment, metric, F.col(metric), sample_size, sentences, label, trend)
+
+
+def _explained_gap(summary: DataFrame, state_a: str, state_b: str) -> DataFrame:
+    """Each industry's part in the gap between two states' approval rates, the largest first."""
+    part = F.col("mix_effect") + F.col("rate_effect")
+    industries = compare_state_approval(summary, state_a, state_b, "industry")
+    industries = industries.withColumn("gap", over_all_groups(F.sum(part)))
+    segment = F.coalesce("industry", F.lit("unknown"))
+    wording = (
+        f"%s accounts for %+.2f of the %+.2f points by which {state_a}'s approval rate differs "
+        f"from {state_b}'s: %+.2f by its share of the applications and %+.2f by its own rate."
+    )
+    sentence = F.when(part.isNull(), "One of the two states has no applications.").otherwise(
+        F.format_string(wording, segment, part, "gap", "mix_effect", "rate_effect")
+    )
+    applications = F.col("applications_a") + F.col("applications_b")
+    row = _row(segment, "approval_rate_gap", part, applications, sentence, F.col("industry"), None)
+    return industries.orderBy(F.abs(part).desc(), "industry").select(F.inline(F.array(row)))
+
+
+def _row(
+    segment: Column,
+    metric: str,
+    value: Column,
+    sample_size: Column,
+    explanation: Column,
+    label: Column,
+    trend: Column | None,
+) -> Column:
     return F.struct(
         segment.alias("segment"),
         F.lit(metric).alias("metric"),
-        F.col(metric).cast("double").alias("value"),
+        value.cast("double").alias("value"),
         sample_size.alias("sample_size"),
-        sentence.alias("explanation"),
+        explanation.alias("explanation"),
+        label.cast("string").alias("label"),
+        F.lit(trend).cast("string").alias("direction"),
     )

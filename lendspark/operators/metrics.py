@@ -93,14 +93,15 @@ def loans_by_customer_segment(
     metrics: Sequence[str] = (),
     by: Sequence[str] = (),
     where: RowFilter = None,
+    subject: Subject = LOANS,
 ) -> DataFrame:
     """Loan metrics by dimensions of loans and of their customers.
 
     The filter may use the customer's dimensions too. They are null for an unknown customer.
     """
-    _check_request(LOANS, metrics, by, {*LOANS.dimensions, *CUSTOMERS.dimensions})
+    _check_request(subject, metrics, by, {*LOANS.dimensions, *CUSTOMERS.dimensions})
     described = _with_missing_columns(loans, customers, CUSTOMERS.dimensions)
-    return _aggregate(LOANS, _filtered(described, where), metrics, by)
+    return _aggregate(subject, _filtered(described, where), metrics, by)
 
 
 def customers_by_loan_segment(
@@ -109,20 +110,21 @@ def customers_by_loan_segment(
     metrics: Sequence[str] = (),
     by: Sequence[str] = (),
     where: RowFilter = None,
+    subject: Subject = CUSTOMERS,
 ) -> DataFrame:
     """Borrowers' metrics by dimensions of their own and of their loans.
 
     A customer counts once in each group in which it has a loan that passes the filter, with its
     whole exposure and health. The filter may use the customer's columns and the loan's dimensions.
     """
-    _check_request(CUSTOMERS, metrics, by, {*LOANS.dimensions, *CUSTOMERS.dimensions})
+    _check_request(subject, metrics, by, {*LOANS.dimensions, *CUSTOMERS.dimensions})
     loans = loans.select(*LOANS.dimensions)
     if where is not None:
         loans = _with_missing_columns(loans, customers, customers.columns).where(where)
     groups = [name for name in LOANS.dimensions if name in by or name == "customer_id"]
     memberships = loans.select(*groups).distinct()
     members = _with_missing_columns(memberships, customers, customers.columns, how="inner")
-    return _aggregate(CUSTOMERS, members, metrics, by)
+    return _aggregate(subject, members, metrics, by)
 
 
 def _with_missing_columns(

@@ -1,10 +1,20 @@
 """The questions that the business asks again and again, each as a report of its own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.operators import answers, metrics, questions
+from lendspark.operators import answers, metrics, questions, requests
 from lendspark.plans.book import LoanBook
 
+STANDING_QUESTIONS = (
+    "Count high-risk customers with exposure over $1M",
+    "List customers with exposure above $750K and payment health below 40",
+    "Why do NSW and VIC approval rates differ?",
+    "How have applications trended over the last 12 months?",
+    "Show profit per branch",
+)
+
 _LATE_PAYMENTS = ["late_payment_count"]
 
 
@@ -15,9 +25,23 @@ def answer_business_question(
 ) -> DataFrame:
     """Answer a question in plain words with figures from the gold tables, each one explained."""
     book = LoanBook(spark, source)
-    summary = book.summary()
-    request = answers.interpret(question, answers.named_values(question, summary))
-    return answers.answer(request, book.loans(), book.customer_360(), summary)
+    (named,) = answers.named_values([question], book.volumes(*requests.NAMED_DIMENSIONS))
+    return _answer(requests.interpret(question, named), book)
+
+
+def answer_question_list(
+    spark: SparkSession, source: str, questions: Sequence[str] = STANDING_QUESTIONS
+) -> DataFrame:
+    """Answer several questions in one run. An unclear one gets a request to clarify it instead."""
+    book = LoanBook(spark, source).compute_once("gold_loan_performance", "gold_portfolio_summary")
+    book.compute_once("gold_customer_360")
+    replies = []
+    for question, named in zip(questions, answers.named_values(questions, book.summary())):
+        try:
+            replies.append(_answer(requests.interpret(question, named), book))
+        except requests.UnclearQuestion as unclear:
+            replies.append(unclear)
+    return answers.numbered(spark, replies)
 
 
 def run_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
@@ -108,3 +132,7 @@ def high_risk_over_threshold(
 ) -> DataFrame:
     """How many high-risk customers have borrowed more than the threshold."""
     return questions.count_high_risk_over(LoanBook(spark, source).customer_360(), threshold)
+
+
+def _answer(request: requests.Request, book: LoanBook) -> DataFrame:
+    return answers.answer(request, book.loans(), book.customer_360(), book.summary())

@@ -1,11 +1,13 @@
 """Requests for named metrics, in code and in plain words."""
 
+from statistics import linear_regression
+
 import pytest
 
 from lendspark.definitions import definition
-from lendspark.operators.answers import UnclearQuestion, interpret
+from lendspark.operators.requests import UnclearQuestion, interpret
 from lendspark.plans import layers, metrics
-from lendspark.plans.questions import answer_business_question, run_sql
+from lendspark.plans.questions import answer_business_question, answer_question_list, run_sql
 from tests import support
 from tests.support import assert_same_rows, column, defined_rows, records
 
@@ -94,7 +96,15 @@ def test_questions_pick_metrics_dimensions_and_ranking(question, wanted, by, cou
     [
         "Will it rain?",
         "Delinquency and approvals by state",
-        "How many customers have exposure over $1M?",
+        "How many applications were declined?",
+        "What is the delinquency rate in Mining?",
+        "How many applications came in 2023?",
+        "Approval rate with exposure over $1M",
+        "Customers with exposure over $1M or payment health below 40",
+        "Customers whose exposure isn't over $1M",
+        "Why is delinquency so high?",
+        "What is the highest exposure?",
+        "Monthly delinquency",
         "Delinquency in the last 6 months",
         "Approval rate of high-risk applicants",
         "Exposure of customers who are not in Retail",
@@ -149,6 +159,122 @@ def test_customers_can_be_counted_by_the_loans_that_they_hold(spark, sample, boo
     assert dict(answer.select("segment", "value").collect()) == expected
 
 
+def total(column_name, rows):
+    return [float(sum(row[column_name] for row in rows))]
+
+
+def values(column_name):
+    return lambda rows: [float(row[column_name]) for row in rows]
+
+
+# Questions, each with the fixed report that holds its answer and the way to read it from there.
+SAME_AS_REPORT = {
+    "What is the total value of the loan book?": (
+        "total_portfolio_value",
+        values("total_portfolio_value"),
+    ),
+    "Which borrowers are high risk and have the largest exposure?": (
+        "high_risk_customers",
+        values("total_exposure"),
+    ),
+    "Who are the 10 biggest clients by exposure?": (
+        "top_customers_by_exposure",
+        values("total_exposure"),
+    ),
+    "How many high-risk customers have an exposure of more than $1,000,000?": (
+        "high_risk_over_threshold",
+        values("customer_count"),
+    ),
+    "Find customers with large exposure but poor payment health (under 50)": (
+        "high_exposure_poor_health",
+        values("total_exposure"),
+    ),
+    "List borrowers with high exposure and poor health": (
+        "high_exposure_poor_health",
+        values("total_exposure"),
+    ),
+    "Delinquency for every risk tier": ("delinquency_by_risk_tier", values("delinquency_rate")),
+    "Approval rates per sector": ("approval_rate_by_industry", values("approval_rate")),
+    "Mean loan size by product type": ("size_and_repayment_by_product", values("avg_loan_size")),
+    "Which product has the best repayment performance?": (
+        "size_and_repayment_by_product",
+        lambda rows: [max(values("avg_repayment_ratio")(rows))],
+    ),
+    "Which product has the worst payment health?": (
+        "size_and_repayment_by_product",
+        lambda rows: [min(values("avg_payment_health")(rows))],
+    ),
+    "Which tier has the worst delinquency?": (
+        "delinquency_by_risk_tier",
+        lambda rows: [max(values("delinquency_rate")(rows))],
+    ),
+    "What is the approval rate in Queensland?": (
+        "approval_rate_by_state",
+        lambda rows: [row["approval_rate"] for row in rows if row["state"] == "QLD"],
+    ),
+    "What is the total exposure of Micro customers?": (
+        "gold_customer_360",
+        lambda rows: total("total_exposure", (x for x in rows if x["revenue_band"] == "Micro")),
+    ),
+    "How much has been repaid in total?": (
+        "gold_loan_performance",
+        lambda rows: total("total_repaid", rows),
+    ),
+    "How many very high risk loans have a credit score of at least 500?": (
+        "gold_loan_performance",
+        lambda rows: [
+            sum(x["risk_tier"] == "Very High" and (x["credit_score"] or 0) >= 500 for x in rows)
+        ],
+    ),
+}
+
+
+@pytest.mark.parametrize("question", SAME_AS_REPORT)
+def test_an_answer_has_the_figures_of_the_matching_report(spark, sample, book, question):
+    report, figures = SAME_AS_REPORT[question]
+
+    answer = column(answer_business_question(spark, book, question), "value")
+
+    assert sorted(answer) == pytest.approx(sorted(figures(defined_rows(report, sample))), abs=0.051)
+
+
+@pytest.mark.parametrize("source", ["sample", "awkward", "empty"])
+def test_a_list_of_questions_is_answered_like_the_fixed_reports(request, spark, source):
+    folder = request.getfixturevalue(source)
+
+    replies = records(answer_question_list(spark, folder))
+
+    (count,) = defined_rows("high_risk_over_threshold", folder)
+    months = {
+        row["application_month"]: row["total_applications"]
+        for row in defined_rows("monthly_application_trend", folder)
+    }
+    expected = [
+        {None: count["customer_count"]},
+        {
+            row["customer_id"]: float(row["total_exposure"])
+            for row in defined_rows("gold_customer_360", folder)
+            if row["total_exposure"] > 750_000 and row["avg_payment_health"] < 40
+        },
+        {
+            row["industry"]: row["mix_effect"] + row["rate_effect"]
+            for row in defined_rows("compare_state_approval", folder)
+        },
+        {f"{month:%Y-%m}": applications for month, applications in months.items()},
+        {},
+    ]
+    for number, figures in enumerate(expected, start=1):
+        own = {row["label"]: row["value"] for row in replies if row["question_no"] == number}
+        assert own == pytest.approx(figures or {None: None})
+    assert len(replies) == sum(max(len(figures), 1) for figures in expected)
+    times = [12 * month.year + month.month for month in months]
+    is_rising = months and linear_regression(times, list(months.values())).slope > 0
+    for row in replies:
+        assert row["explanation"] and (row["status"] == "unclear") == (row["question_no"] == 5)
+        trend = "increasing" if is_rising else "decreasing"
+        assert row["direction"] == (trend if months and row["question_no"] == 4 else None)
+
+
 def test_sql_sees_the_tables_of_a_store(spark, sample, book):
     statement = "SELECT industry, count(*) AS customer_count FROM gold_customer_360 GROUP BY ALL"
 
