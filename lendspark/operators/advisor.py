@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import mean_of_total, or_zero, percent
 from lendspark.functions.bands import first_match, names_that_hold, translate
+from lendspark.functions.labels import whole_dollars
 from lendspark.operators import gold, silver
 from lendspark.operators.relational import lookup
+from lendspark.sources.scratch import stage
 
 # Delinquency rates, in percent, that mark a segment as safe, as risky and as unacceptable.
 LOW_DELINQUENCY = 15
@@ -43,6 +45,14 @@ BENCHMARK_COLUMNS = (
 )
 ADVICE_COLUMNS = ("recommendation", "advised_tier", "factors", "missing_inputs")
 
+# The criteria of an outright approval, each with what is asked of a borrower who misses it.
+CONDITIONS = {
+    "strong_score": "Obtain a director's guarantee and rescore in six months",
+    "modest_amount": "Secure the part of the amount above the product's mean",
+    "sound_industry": "Review trading figures every quarter",
+    "good_history": "Collect by direct debit and monitor the first year's payments",
+}
+
 _SEGMENT_TOTALS = ("loans", "delinquent_loans", "score_total", "scores", "amount_total", "amounts")
 
 
@@ -96,10 +106,15 @@ def with_benchmarks(
 
     tier = silver.tier_of_score(F.col("credit_score")).alias("score_tier")
     rows = requests.select("*", _key("industry"), _key("loan_product"), tier)
-    rows = lookup(rows, track_records, "customer_id")
-    rows = lookup(rows, approval_rates, "industry_key")
+    # The book's figures go to each distinct kind of request, and from there to the requests.
+    kind = ["industry_key", "loan_product_key", "score_tier"]
+    kinds = lookup(rows.select(*kind).distinct(), approval_rates, "industry_key")
     for keys, figures in figures_by_keys.items():
-        rows = lookup(rows, segments.groupBy(*keys).agg(*figures), keys)
+        kinds = lookup(kinds, segments.groupBy(*keys).agg(*figures), keys)
+    # Structs are equal even where their fields are null, so incomplete requests match too.
+    kinds = stage(kinds.withColumn("kind", F.struct(*kind)).drop(*kind))
+    rows = lookup(rows.withColumn("kind", F.struct(*kind)), kinds, "kind")
+    rows = lookup(rows, track_records, "customer_id")
     rows = rows.withColumn("customer_late_payments", or_zero("customer_late_payments"))
     return rows.select(*requests.columns, *BENCHMARK_COLUMNS)
 
@@ -110,11 +125,8 @@ def with_advice(benchmarked: DataFrame) -> DataFrame:
     One reason is enough to decline or to ask for review, whereas an approval needs all of its
     conditions. What is unknown counts neither for nor against, so doubtful cases end in review.
     """
-    score, amount = F.col("credit_score"), F.col("loan_amount")
-    tier, usual_amount = F.col("score_tier"), F.col("product_avg_amount")
+    tier, strengths = F.col("score_tier"), _strengths()
     delinquency, health = F.col("industry_delinquency"), F.col("customer_min_health")
-    is_large = amount > usual_amount * LARGE_AMOUNT_FACTOR
-
     to_decline = {
         "low_score": tier == silver.RISKIEST_TIER,
         "risky_segment": F.col("industry_product_delinquency") > SEVERE_DELINQUENCY,
@@ -122,19 +134,12 @@ def with_advice(benchmarked: DataFrame) -> DataFrame:
     }
     to_review = {
         "weak_score": tier == "High",
-        "large_amount": is_large,
+        "large_amount": _is_large(),
         "risky_industry": delinquency > HIGH_DELINQUENCY,
         "prior_late": F.col("customer_late_payments") > 0,
     }
-    is_strong = (
-        (score >= silver.TIER_FLOORS["Low"])
-        & (amount < usual_amount)
-        & (delinquency < LOW_DELINQUENCY)
-        & (health > gold.GOOD_HEALTH)
-    )
-    is_sound = (
-        (score >= silver.TIER_FLOORS["Medium"]) & ~is_large & (delinquency < HIGH_DELINQUENCY)
-    )
+    is_strong = reduce(operator.and_, (strengths[name] for name in CONDITIONS))
+    is_sound = tier.isin("Low", "Medium") & ~_is_large() & (delinquency < HIGH_DELINQUENCY)
     recommendation = first_match(
         [
             (_any(to_decline), "Decline"),
@@ -153,6 +158,48 @@ def with_advice(benchmarked: DataFrame) -> DataFrame:
     )
 
 
+def explained_advice(advised: DataFrame) -> DataFrame:
+    """What speaks for each advised request, how it compares, and the conditions attached to it."""
+    strengths = _strengths()
+    is_conditional = F.col("recommendation") == "Conditional Approve"
+    unmet = {name: is_conditional & ~strengths[name].eqNullSafe(True) for name in CONDITIONS}
+    conditions = F.concat_ws("; ", *(F.when(unmet[name], CONDITIONS[name]) for name in unmet))
+
+    def said(*parts: str | Column) -> Column:
+        """A phrase, or null if one of its figures is."""
+        return F.concat(*map(F.lit, parts))
+
+    def rounded(name: str, places: int = 1) -> Column:
+        return F.format_number(name, places)
+
+    def listed(name: str) -> Column:
+        return F.nullif(F.regexp_replace(name, ",", ", "), F.lit(""))
+
+    facts = F.concat_ws(
+        "; ",
+        said("credit score ", rounded("credit_score", 0)),
+        said("product's mean score ", rounded("product_avg_score", 0)),
+        said("amount ", whole_dollars(F.col("loan_amount"))),
+        said("product's mean amount ", whole_dollars(F.col("product_avg_amount"))),
+        said("industry delinquency ", rounded("industry_delinquency"), "%"),
+        said("delinquency of this product there ", rounded("industry_product_delinquency"), "%"),
+        said("lowest payment health so far ", rounded("customer_min_health", 0)),
+        said("late payments so far ", rounded("customer_late_payments", 0)),
+        said("against it: ", listed("factors")),
+        said("missing: ", listed("missing_inputs")),
+    )
+    return advised.select(
+        "request_id",
+        "recommendation",
+        names_that_hold(strengths).alias("supporting_factors"),
+        names_that_hold(unmet).alias("unmet_criteria"),
+        F.nullif(conditions, F.lit("")).alias("conditions"),
+        (F.col("credit_score") - F.col("product_avg_score")).alias("score_gap"),
+        F.try_divide("loan_amount", "product_avg_amount").alias("amount_ratio"),
+        said(F.col("recommendation"), ": ", facts, ".").alias("explanation"),
+    )
+
+
 def pending_requests(applications: DataFrame, customers: DataFrame) -> DataFrame:
     """Undecided applications as requests for advice, with their applicant's industry and state."""
     undecided = silver.pending(applications).select(
@@ -161,6 +208,25 @@ def pending_requests(applications: DataFrame, customers: DataFrame) -> DataFrame
     return gold.with_customer(undecided, customers, "industry", "state")
 
 
+def _strengths() -> dict[str, Column]:
+    """What can speak for a request, by name."""
+    tier, delinquency = F.col("score_tier"), F.col("industry_delinquency")
+    is_modest = F.col("loan_amount") < F.col("product_avg_amount")
+    return {
+        "strong_score": tier == "Low",
+        "fair_score": tier == "Medium",
+        "modest_amount": is_modest,
+        "acceptable_amount": ~is_modest & ~_is_large(),
+        "sound_industry": delinquency < LOW_DELINQUENCY,
+        "acceptable_industry": (delinquency >= LOW_DELINQUENCY) & (delinquency < HIGH_DELINQUENCY),
+        "good_history": F.col("customer_min_health") > gold.GOOD_HEALTH,
+    }
+
+
+def _is_large() -> Column:
+    return F.col("loan_amount") > F.col("product_avg_amount") * LARGE_AMOUNT_FACTOR
+
+
 def _key(column: str) -> Column:
     return F.lower(F.trim(column)).alias(f"{column}_key")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendspark.functions.arithmetic import MONEY, money_sum, or_zero, percent
 from lendspark.functions.bands import first_match
 from lendspark.operators import gold
-from lendspark.operators.relational import ascending, lookup, top_rows
+from lendspark.operators.relational import ascending, lookup, numbered_rows, top_rows
 
 
 class Signals(NamedTuple):
@@ -113,6 +113,33 @@ def most_concerning(graded: DataFrame, count: int) -> DataFrame:
     return top_rows(flagged_loans(graded), order, count)
 
 
+def worklist(loans: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customers with flagged loans in order of `priority`, with what they owe on those.
+
+    The loans need their payment scores and `collateral_value`. The worst severity comes first, and
+    then the largest debt that collateral does not cover. One loan's collateral covers no other.
+    """
+    collateral = F.col("collateral_value")
+    # Narrower than the sum's own type, so that the differences keep their cents.
+    repaid = F.least("total_repaid", "loan_amount").cast(MONEY)
+    outstanding = or_zero(F.when(F.isnotnull("loan_amount"), F.col("loan_amount") - repaid))
+    uncovered = F.greatest(outstanding - F.greatest(collateral, F.lit(0)), F.lit(0))
+    flagged = with_severity(with_size_flag(loans)).where(F.isnotnull("severity"))
+    per_customer = flagged.groupBy("customer_id").agg(
+        F.max(_gravity("severity")).alias("gravity"),
+        F.count("*").alias("flagged_loans"),
+        F.count_if(collateral.isNull()).alias("unvalued_loans"),
+        money_sum(outstanding).alias("outstanding"),
+        money_sum(uncovered).alias("uncovered"),
+    )
+    worst = F.element_at(F.lit(list(SEVERITIES)), -F.col("gravity").cast("int")).alias("severity")
+    names = customers.select("customer_id", "business_name")
+    named = per_customer.join(names, "customer_id", "left")
+    listed = named.select("customer_id", "business_name", worst, *per_customer.columns[1:])
+    order = [*map(F.desc, ("gravity", "uncovered", "outstanding")), *ascending("customer_id")]
+    return numbered_rows(listed, order, "priority").drop("gravity")
+
+
 def severity_summary(graded: DataFrame) -> DataFrame:
     """Loans, customers, exposure, leading industry and actions for each severity and in total.
 

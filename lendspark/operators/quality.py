@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.arithmetic import money_sum, or_zero, percent
 from lendspark.functions.sketches import distinct_sketch, estimate, fingerprint, merged_sketch
-from lendspark.operators.relational import ascending, stack, top_rows
+from lendspark.operators.gold import PAYMENT_SUMS, TYPE_OF_TOTAL
+from lendspark.operators.relational import ascending, lookup, stack, top_rows
 from lendspark.operators.silver import approved, has_valid_business_number
 
 CLEANED_TABLES = {
@@ -160,27 +161,39 @@ def _rows(origin: str, condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col(origin))))
 
 
-def repeated_postings(transactions: DataFrame) -> DataFrame:
-    """Per type, the postings that repeat another's id, loan and amount, and what they add up to.
+def repeated_postings(loans: DataFrame, transactions: DataFrame) -> DataFrame:
+    """For each payment total of the loans: its sum, and how much of that is repeated postings.
 
-    A posting without an id cannot be recognised again, so it never counts as a repeat.
+    A posting repeats another if it has the same id, loan, type and amount. One without an id cannot
+    be recognised again. As in the gold table, a posting counts once for each row of its loan.
     """
-    copies, amount = F.col("count"), F.col("amount")
-    surplus = F.when(F.isnull("transaction_id"), 0).otherwise(copies - 1)
-    total, overstated = money_sum(amount * copies), money_sum(amount * surplus)
-    return (
-        transactions.groupBy("transaction_type", "transaction_id", "loan_id", "amount")
+    copies, kind = F.col("count"), F.col("transaction_type")
+    times = {"reported": copies, "overstated": F.when(F.isnotnull("transaction_id"), copies - 1)}
+
+    def part(total: str, figure: str) -> Column:
+        each = F.col("amount") if total in PAYMENT_SUMS else F.lit(1)
+        return money_sum(F.when(kind == TYPE_OF_TOTAL[total], each * times[figure]))
+
+    per_loan = (
+        transactions.where(kind.isin(*TYPE_OF_TOTAL.values()))
+        .groupBy(kind, "transaction_id", "loan_id", "amount")
         .count()
-        .groupBy("transaction_type")
-        .agg(
-            F.sum(copies).alias("posting_count"),
-            F.sum(surplus).alias("repeated_count"),
-            total.alias("total_amount"),
-            overstated.alias("repeated_amount"),
-            percent(overstated, total).alias("repeated_amount_pct"),
-        )
+        .groupBy(F.col("loan_id").alias("application_id"))
+        .agg(*(part(total, x).alias(f"{x}_{total}") for total in TYPE_OF_TOTAL for x in times))
     )
 
+    def row(total: str) -> Column:
+        reported, overstated = (or_zero(money_sum(f"{figure}_{total}")) for figure in times)
+        return F.struct(
+            F.lit(total).alias("gold_total"),
+            reported.alias("reported"),
+            overstated.alias("overstated"),
+            percent(overstated, reported).alias("overstated_pct"),
+        )
+
+    counted = lookup(loans.select("application_id"), per_loan, "application_id", "inner")
+    return counted.agg(F.array(*map(row, TYPE_OF_TOTAL)).alias("rows")).select(F.inline("rows"))
+
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column, in one scan of each table."""

@@ -46,7 +46,7 @@ def by_status(statements: DataFrame) -> DataFrame:
 def by_type(statements: DataFrame) -> DataFrame:
     """Count and durations of successful statements of each type, most frequent first."""
     return (
-        _successful(statements)
+        successful(statements)
         .groupBy("query_type")
         .agg(F.count("*").alias("query_count"), *_mean_and_longest_duration())
         .orderBy(F.desc("query_count"))
@@ -55,7 +55,7 @@ def by_type(statements: DataFrame) -> DataFrame:
 
 def slowest(statements: DataFrame, count: int) -> DataFrame:
     """The successful statements that took longest, with where their time went."""
-    previewed = _with_preview(_successful(statements), 80)
+    previewed = _with_preview(successful(statements), 80)
     return top_rows(previewed, [F.desc("total_elapsed_time"), F.asc("query_id")], count).select(
         "row_no",
         "query_id",
@@ -79,7 +79,7 @@ def compile_vs_execute(statements: DataFrame) -> DataFrame:
         wide(F.sum("total_elapsed_time")) * F.count("compilation_time"),
     )
     return (
-        _successful(statements)
+        successful(statements)
         .where(F.col("total_elapsed_time") > 0)
         .groupBy("query_type")
         .agg(
@@ -100,7 +100,7 @@ def worst_pruned(statements: DataFrame, count: int) -> DataFrame:
         ((scanned * 100 <= total * limit, name) for name, limit in PRUNING_GRADES.items()),
         FULL_SCAN,
     )
-    scans = _with_preview(_successful(statements).where(total > 0), 60)
+    scans = _with_preview(successful(statements).where(total > 0), 60)
     scans = scans.withColumn("scan_pct", rounded_percent(scanned, total))
     return top_rows(scans, [F.desc("scan_pct"), F.asc("query_id")], count).select(
         "row_no",
@@ -128,7 +128,7 @@ def sizing(statements: DataFrame) -> DataFrame:
         "CURRENT SIZE OK",
     )
     return (
-        _successful(statements)
+        successful(statements)
         .groupBy("warehouse_size")
         .agg(
             F.count("*").alias("total_queries"),
@@ -145,7 +145,7 @@ def latency_quantiles(statements: DataFrame) -> DataFrame:
     elapsed = F.col("total_elapsed_time")
     quantiles = F.percentile_approx(elapsed, list(LATENCY_QUANTILES.values()), LATENCY_ACCURACY)
     return (
-        _successful(statements)
+        successful(statements)
         .where(elapsed.isNotNull())
         .groupBy("warehouse_name", "query_type")
         .agg(
@@ -234,7 +234,8 @@ def actionable_insights(insights: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _successful(statements: DataFrame) -> DataFrame:
+def successful(statements: DataFrame) -> DataFrame:
+    """The statements that ran to their end."""
     return statements.where(F.col("execution_status") == "SUCCESS")
 
 

@@ -32,6 +32,12 @@ def advisor_benchmarks(spark: SparkSession, source: str, requests: str | None =
     return benchmarked.select("request_id", *advisor.BENCHMARK_COLUMNS)
 
 
+def advice_conditions(spark: SparkSession, source: str, requests: str | None = None) -> DataFrame:
+    """Why each proposed loan gets its recommendation, and the conditions of a conditional one."""
+    benchmarked = _benchmarked_requests(spark, source, requests)
+    return advisor.explained_advice(advisor.with_advice(benchmarked))
+
+
 def pending_application_advice(spark: SparkSession, source: str) -> DataFrame:
     """The advisor's recommendation for every application that awaits a decision."""
     book = LoanBook(spark, source)

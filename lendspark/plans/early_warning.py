@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.operators import early_warning
+from lendspark.operators import early_warning, gold
 from lendspark.plans.book import LoanBook
+from lendspark.sources.scratch import stage
 from lendspark.sources.store import REPORTS, Store
 
 TOP_LOANS = 10
@@ -42,10 +43,18 @@ def early_warning_migration(
     spark: SparkSession, source: str, cut_off: date = date(2024, 3, 31)
 ) -> DataFrame:
     """How loans have moved between severities since the cut-off, to show what is getting worse."""
-    book = LoanBook(spark, source)
+    book = LoanBook(spark, source).compute_terms_once()
     return early_warning.migration(book.loan_terms(), book.transactions(), cut_off)
 
 
-def _graded(spark: SparkSession, source: str) -> DataFrame:
+def intervention_worklist(spark: SparkSession, source: str) -> DataFrame:
+    """Which customers to call first, with what they owe and how much of that is unsecured."""
     book = LoanBook(spark, source)
+    secured = stage(gold.loan_terms(book.applications(), "collateral_value"))
+    payments = gold.payment_totals(book.transactions(), gold.HEALTH_TOTALS)
+    return early_warning.worklist(gold.with_payments(secured, payments), book.customers())
+
+
+def _graded(spark: SparkSession, source: str) -> DataFrame:
+    book = LoanBook(spark, source).compute_terms_once()
     return early_warning.grade_loans(book.loans(), book.customers())

@@ -2,26 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.operators import health
+from lendspark.operators import findings, health
 from lendspark.plans.book import LoanBook
 from lendspark.sources.store import REPORTS, Store
 
 
 def portfolio_health_check(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Deliver trends, concentration and problem areas, and return the figures and the status."""
-    book, target = LoanBook(spark, source), Store(spark, store)
-    book.compute_once("silver_customers", "gold_loan_performance", "gold_portfolio_summary")
-    loans, customers, summary = book.loans(), book.customer_360(), book.summary()
-    reports = target.deliver(
-        health_figures=health.headline_figures(loans, customers, summary),
-        health_trends=health.trends(loans, summary, health.TRAILING_MONTHS),
-        concentration_risk=health.concentration(loans, customers),
-        problem_areas=health.problem_areas(loans, customers),
-    )
+    target = Store(spark, store)
+    reports = _deliver_reports(LoanBook(spark, source), target)
     verdict = health.with_overall_status(reports["health_figures"], reports["concentration_risk"])
     return target.table(REPORTS, "portfolio_health_check").replace(verdict)
 
 
+def health_findings(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """The findings of the health check by urgency, each with its figure, limit and next step."""
+    reports = _deliver_reports(LoanBook(spark, source), Store(spark, store))
+    return findings.ranked_findings(*reports.values())
+
+
 def health_trends(
     spark: SparkSession, source: str, months: int = health.TRAILING_MONTHS
 ) -> DataFrame:
@@ -47,3 +46,14 @@ def problem_areas(spark: SparkSession, source: str) -> DataFrame:
     """The weak spots: worst industry and product, unhealthy loans, repeatedly risky borrowers."""
     book = LoanBook(spark, source)
     return health.problem_areas(book.loans(), book.customers())
+
+
+def _deliver_reports(book: LoanBook, target: Store) -> dict[str, DataFrame]:
+    book.compute_once("silver_customers", "gold_loan_performance", "gold_portfolio_summary")
+    loans, customers, summary = book.loans(), book.customer_360(), book.summary()
+    return target.deliver(
+        health_figures=health.headline_figures(loans, customers, summary),
+        health_trends=health.trends(loans, summary, health.TRAILING_MONTHS),
+        concentration_risk=health.concentration(loans, customers),
+        problem_areas=health.problem_areas(loans, customers),
+    )

@@ -33,7 +33,8 @@ def key_integrity(spark: SparkSession, source: str) -> DataFrame:
 
 def repeated_postings(spark: SparkSession, source: str) -> DataFrame:
     """By how much copied and resent transactions overstate the totals in the gold tables."""
-    return quality.repeated_postings(LoanBook(spark, source).transactions())
+    book = LoanBook(spark, source)
+    return quality.repeated_postings(book.loan_terms(), book.transactions())
 
 
 def approx_column_profile(spark: SparkSession, source: str) -> DataFrame:

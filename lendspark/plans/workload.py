@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.operators import quality, workload
+from lendspark.operators import quality, tuning, workload
 from lendspark.sources.landing import read_source
 from lendspark.sources.store import Store
 
@@ -42,6 +42,14 @@ def workload_review(
     return quality.row_counts(delivered).withColumnRenamed("table_name", "report")
 
 
+def statement_tuning_review(
+    spark: SparkSession, source: str, changed_at: datetime = datetime(2024, 6, 30)
+) -> DataFrame:
+    """Which recurring statements take the most time, why, and whether a change has helped them."""
+    logs = (read_source(spark, source, name) for name in ("query_history", "query_insights"))
+    return tuning.review(*logs, changed_at)
+
+
 def queries_by_status(
     spark: SparkSession,
     source: str,

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendspark.cli import entry_points
-from lendspark.operators.relational import left_join_many, lookup
+from lendspark.operators.relational import left_join_many, lookup, with_keys_of
+from lendspark.sources.store import Store
 from tests.support import final_plan
 
 
@@ -70,6 +71,39 @@ def test_a_join_to_many_splits_a_hot_key_on_either_side(spark, as_if_large, hot_
     assert "skew=true" in final_plan(left_join_many(rows, details, "key"))
 
 
+def test_a_key_filter_and_an_upserted_table_split_a_hot_key(
+    spark, store, as_if_large, configure, monkeypatch
+):
+    # A key is split between the tasks that read it, so it must fill several files, as at scale.
+    monkeypatch.setattr("lendspark.sources.tables.ROWS_PER_KEYED_FILE", 5_000)
+    configure({"spark.sql.files.maxPartitionBytes": "256k"})
+    hot, others = keyed(spark, "row", True), keyed(spark, "row", False).where("key % 3 = 1")
+    table = Store(spark, store).table("gold", "things")
+    table.replace(hot, key=["key"])
+    table.upsert(others, ["key"])
+
+    reads = with_keys_of(hot, others, "key"), table.read(), table.rows_for(hot)
+
+    assert [final_plan(rows).count("skew=true") for rows in reads] == [1, 1, 2]
+
+
+def test_grading_derives_the_loans_once_and_not_again_for_their_mean(spark, sample):
+    summary = entry_points()["early_warning_summary"](spark, sample)
+
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+
+    # The staged loans twice, the transactions and the customers.
+    assert plan.count("Relation [") == 4 and "assessment_id" not in plan
+
+
+def test_requests_go_through_two_joins_for_all_their_benchmarks(spark, sample, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    plan = final_plan(entry_points()["advisor_benchmarks"](spark, sample))
+
+    assert plan.count("SortMergeJoin") == 2
+
+
 @pytest.mark.parametrize(
     "name",
     [
