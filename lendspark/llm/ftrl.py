@@ -40,7 +40,8 @@ class Ftrl:
 
     def _epoch(self, examples: DataFrame, parts: int, start: np.ndarray) -> np.ndarray:
         def learn(part: pa.Table) -> pa.Table:
-            state, part = start.copy(), part.sort_by([("turn", "ascending"), ("label", "ascending")])
+            state = start.copy()
+            part = part.sort_by([("turn", "ascending"), ("label", "ascending")])
             for first in range(0, len(part), self.batch_rows):
                 self._step(*state, part[first : first + self.batch_rows])
             change = (state - start).ravel()

@@ -142,6 +142,7 @@ def _index(spark: SparkSession, templates: Sequence[Template], settings: ScanSet
     listed = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(texts)))
     worded = listed.select(F.col("pos").alias("template"), _words(F.col("col")).alias("words"))
     wording = F.array_join("words", " ")
+    shingles = _shingles(wording, settings.shingle_words)
     # Room for the template with as many words inserted as it may lose, and for one window.
     span = F.ceil(F.size("words") * (2 - settings.containment)) + settings.window
     return (
@@ -151,7 +152,7 @@ def _index(spark: SparkSession, templates: Sequence[Template], settings: ScanSet
             "template",
             wording.alias("wording"),
             span.cast("int").alias("span"),
-            F.size(F.array_distinct(_shingles(wording, settings.shingle_words))).alias("n_shingles"),
+            F.size(F.array_distinct(shingles)).alias("n_shingles"),
         )
         .distinct()
     )

@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, frame, records
 
 def shingles(text, size):
     found = words(text, lower=True)
-    return frozenset(tuple(found[n : n + size]) for n in range(max(len(found) - size + 1, 1)) if found)
+    starts = range(max(len(found) - size + 1, bool(found)))
+    return frozenset(tuple(found[n : n + size]) for n in starts)
 
 
 def links(sets, percent):
@@ -47,7 +48,8 @@ def families(count):
     rng, texts = random.Random(0), []
     for number in range(count):
         if number % 12 == 0:
-            text = words(prose("passage", 30 * (number % 24 == 0)) + " " + prose(number, number % 90))
+            passage = "" if number % 24 else prose("passage", 30)
+            text = words(f"{passage} {prose(number, number % 90)}")
         else:
             text = words(rng.choice(texts[-15:]))
             at = rng.choice([0, len(text), rng.randint(0, len(text))])
@@ -73,7 +75,8 @@ def test_classes_and_pairs_are_exact_however_groups_are_cut(spark, size, percent
 
 
 def test_odd_rows_short_texts_and_the_exact_threshold(spark):
-    numbered = [" ".join(f"{name}{n}" for n in range(count)) for name, count in zip("aabb", (12, 11, 11, 10))]
+    lengths = zip("aabb", (12, 11, 11, 10))
+    numbered = [" ".join(f"{name}{n}" for n in range(count)) for name, count in lengths]
     extra = [*numbered, "Two words", "two\nWORDS", "words two", "É", "é", prose("long", 59_000)]
     rows = [*odd_rows(), *enumerate(extra, 200)]
 

@@ -53,10 +53,11 @@ def test_features_are_tf_idf_of_character_ngrams_over_all_texts(spark):
     fitted = language.fit_language_model(docs, examples_per_language=1)
 
     spaced = [re.sub("[^a-zé]+", " ", f" {text.lower()} ") for text in texts]
-    grams = [Counter(s[i : i + n] for n in (1, 2, 3) for i in range(len(s) - n + 1)) for s in spaced]
+    grams = [Counter(s[i - n : i] for n in (1, 2, 3) for i in range(n, len(s) + 1)) for s in spaced]
     seen = Counter(gram for each in grams for gram in each)
     for text, each in zip(texts, grams):
-        plain = np.array([(1 + np.log(n)) * (1 + np.log(5 / (1 + seen[g]))) for g, n in each.items()])
+        idf = [1 + np.log(5 / (1 + seen[gram])) for gram in each]
+        plain = (1 + np.log(list(each.values()))) * idf
         values = fitted.features(pa.array(["other", text, ""]))
         own = values[2][values[0][0] :][: values[0][1]]
         assert sorted(own) == pytest.approx(sorted(plain / np.linalg.norm(plain)), rel=1e-5)
@@ -65,7 +66,9 @@ def test_features_are_tf_idf_of_character_ngrams_over_all_texts(spark):
 def test_a_whole_text_decides_and_not_its_beginning(spark, model):
     text = prose(0, 30, "bb") + " " + prose(1, 30_000, "cc")
 
-    assert column(language.identify_language(documents(spark, [text]), model), "lang_pred") == ["cc"]
+    predicted = language.identify_language(documents(spark, [text]), model)
+
+    assert column(predicted, "lang_pred") == ["cc"]
 
 
 def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):

@@ -17,7 +17,7 @@ NOTICES = {
     "Licensed under CC BY-NC-SA 4.0.": (["CC-BY-NC-SA-4.0"], "restricted"),
     "Licensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
     "the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft"),
-    "CC BY 4.0, or the GNU General Public License version 2": (["CC-BY-4.0", "GPL-2.0"], "copyleft"),
+    "CC BY 4.0 or GNU General Public License version 2": (["CC-BY-4.0", "GPL-2.0"], "copyleft"),
     "He reserved all the rights to a driving license at MIT.": ([], None),
 }
 

@@ -84,7 +84,8 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, file):
 
     pieces = records(packing.cut_pieces(documents(spark, rows), file, capacity=64))
 
-    assert Counter(tuple(row.values()) for row in pieces) == Counter(expected_pieces(rows, 64, file))
+    expected = Counter(expected_pieces(rows, 64, file))
+    assert Counter(tuple(row.values()) for row in pieces) == expected
 
 
 def test_only_documents_longer_than_a_sequence_are_cut(spark):

@@ -58,7 +58,7 @@ def test_made_up_models_are_segmented_as_by_the_package(kind, seed):
 
 def test_the_published_model_gives_the_packages_ids_even_as_the_cache_overflows(monkeypatch):
     monkeypatch.setattr(word_cache, "MAX_CACHED_WORDS", 50)
-    texts = jumbles(["the", "ing", "a", "aa", " ", "    ", "\n", "=", "▁", "é", "😀", "梦", "9", "\r"])
+    texts = jumbles(["the", "ing", "aa", "    ", *"a \n=▁é😀梦9\r"])
     encode = pieces.encoder(published_model())
 
     ids = [each for n in range(0, 400, 50) for each in encode(pa.array(texts[n : n + 50])).tolist()]
@@ -91,7 +91,8 @@ def test_the_query_encodes_whole_texts_and_gets_them_back(spark, tmp_path, sampl
 
 def test_odd_ids_have_a_defined_spelling(spark):
     word, lead_byte = SentencePieceProcessor(model_proto=published_model())[["▁the", "<0xC3>"]]
-    rows = [None, [], [1, 2], [1, word, word, 2], [word, lead_byte], [word, None], [word, -1, 10**6]]
+    rows = [None, [], [1, 2], [1, word, word, 2]]
+    rows += [[word, lead_byte], [word, None], [word, -1, 10**6]]
     encoded = frame(spark, "ids array<int>", [(ids,) for ids in rows])
 
     decoded = column(pieces.decode_pieces(encoded, queries.PIECE_MODEL), "decoded")

@@ -102,7 +102,8 @@ def test_each_stage_removes_or_mends_its_planted_cases(spark, tmp_path):
     # The token is made up for the test.
     leak = (300, f'{prose(300, 120)} token = "abc123def456"', "aa")
     copies = [(200, clean[0][1], "aa"), (201, f"{clean[2][1]} ka ko", "aa")]
-    rows = [*clean, (90, "1 2 3 4 5 6 7 8 9 10 11", "aa"), (100, "ka ko", "aa"), *junk, *copies, leak]
+    digits, short = (90, "1 2 3 4 5 6 7 8 9 10 11", "aa"), (100, "ka ko", "aa")
+    rows = [*clean, digits, short, *junk, *copies, leak]
     folder = write_corpus(tmp_path, rows, [(n, 1, 0) for n in range(30)])
 
     docs, outputs = documents(spark, rows), []

@@ -75,7 +75,9 @@ def test_the_limits_of_the_plain_rules_are_inclusive(spark):
 
     docs = documents(spark, [text(9), text(10), text(39, "a b c d e"), text(40, "a b c d e")])
 
-    assert column(quality.keep_good(docs, quality.fit_quality_model(docs, docs)), "doc_id") == [1, 3]
+    kept = quality.keep_good(docs, quality.fit_quality_model(docs, docs))
+
+    assert column(kept, "doc_id") == [1, 3]
 
 
 def test_only_good_and_harmless_labels_vouch_and_only_once(spark):
