@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.llm.frames import settle
+from lendspark.operators.relational import lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -44,12 +45,12 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to the smallest node around it."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    joined = edges.join(lowest, "root", "left")
+    joined = lookup(edges, lowest, "root")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    others = edges.join(lowest, "node").where("root > lowest").select("root", "lowest")
+    others = lookup(edges, lowest, "node", "inner").where("root > lowest").select("root", "lowest")
     return lowest.union(others).toDF("node", "root").distinct()

@@ -32,6 +32,7 @@ from lendspark.llm.frames import (
     whole_text,
 )
 from lendspark.llm.token_groups import GROUP_TYPE, Group, links_between, links_within, shingle_sets
+from lendspark.operators.relational import lookup
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -66,7 +67,7 @@ def build_index(
     signed = settle(_signatures(docs, shingle_words))
     sets = signed.where("n_shingles > 0").groupBy("fingerprint", "n_shingles", "minima")
     sets = sets.agg(F.min("row").alias("node"), F.min_by("document", "row").alias("document"))
-    members = signed.join(sets.select("fingerprint", "node"), "fingerprint", "left").select(
+    members = lookup(signed, sets.select("fingerprint", "node"), "fingerprint").select(
         "document", "document.doc_id", "n_shingles", F.coalesce("node", "row").alias("node")
     )
 
@@ -89,7 +90,7 @@ def similarity_classes(index: TokenGroupIndex) -> DataFrame:
     classes = members.groupBy("root").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return members.join(classes, "root").select("doc_id", "n_shingles", *classes.columns[1:])
+    return lookup(members, classes, "root").select("doc_id", "n_shingles", *classes.columns[1:])
 
 
 def similar_pairs(index: TokenGroupIndex) -> DataFrame:
@@ -122,7 +123,7 @@ def drop_near_duplicates(
     members = settle(_with_roots(index.members, _components(index)))
     first = F.min_by("document", F.struct(F.isnull("doc_id"), "document")).alias(key)
     families = members.groupBy("root").agg(first, F.count("*").alias("size")).where("size > 1")
-    related = members.join(families, "root", "left_semi").select(F.col("document").alias(key))
+    related = lookup(members, families, "root", "left_semi").select(F.col("document").alias(key))
 
     keyed = docs.withColumn(key, document_key())
     unrelated = keyed.join(broadcast_if_few(related), key, "left_anti")
@@ -176,14 +177,14 @@ def _private_shingles(docs: DataFrame, shingle_words: int, percent: int) -> Data
 def _partition(sets: DataFrame, group_tokens: int) -> DataFrame:
     """Group sets by their smallest token that another has too, and split what grows too large."""
     minima = sets.select("node", F.posexplode("minima").alias("place", "family"))
-    voted = minima.join(minima.groupBy("family").count(), "family")
+    voted = lookup(minima, minima.groupBy("family").count(), "family")
     choice = F.min_by("family", F.struct(F.col("count") == 1, "place")).alias("family")
     chosen = sets.join(voted.groupBy("node").agg(choice), "node")
 
     load = F.least(F.col("n_shingles") / group_tokens, F.lit(1.0))
     parts = F.ceil(F.sum(F.greatest(load, F.lit(1 / GROUP_MEMBERS)))).alias("parts")
     group = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("group")
-    sized = chosen.join(chosen.groupBy("family").agg(parts), "family")
+    sized = lookup(chosen, chosen.groupBy("family").agg(parts), "family")
     return sized.select("document", "node", group)
 
 
@@ -205,7 +206,7 @@ def _probes(groups: DataFrame, percent: int) -> DataFrame:
     matrix = groups.select("group", F.explode("content.union").alias("token"))
     spread = matrix.groupBy("token").count().where("count > 1")
     counted = F.collect_list(F.struct("token", "count")).alias("shared")
-    shared = matrix.join(spread, "token").groupBy("group").agg(counted)
+    shared = lookup(matrix, spread, "token", "inner").groupBy("group").agg(counted)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -261,8 +262,11 @@ def _matrix_cells(probes: DataFrame) -> DataFrame:
 def _meetings(some: DataFrame, others: DataFrame) -> DataFrame:
     """The distinct pairs of groups whose cells share a token and could hold a new link."""
     ours, theirs = F.col("ours"), F.col("theirs")
-    paired = some.select("token", F.struct("*").alias("ours")).join(
-        others.select("token", F.struct("*").alias("theirs")), "token"
+    paired = lookup(
+        some.select("token", F.struct("*").alias("ours")),
+        others.select("token", F.struct("*").alias("theirs")),
+        "token",
+        "inner",
     )
     promising = paired.where(
         (ours["group"] != theirs["group"])
