@@ -79,10 +79,10 @@ def numbered_rows(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     """All rows, numbered from 1 in this order in a new first column, without a single-task sort.
 
     Each partition of the sort numbers its own rows, and is then shifted by the sizes of those
-    before it. Ties are told apart first, so that the sort can spread them too.
+    before it. The order should leave no large ties, since the sort cannot spread those.
     """
     position, size = F.monotonically_increasing_id(), F.count("*")
-    in_order = rows.withColumn("_tie", position).orderBy(*order, "_tie").drop("_tie")
+    in_order = rows.orderBy(*order)
     placed = stage(in_order.withColumns({"_part": F.spark_partition_id(), name: position}))
     shifts = placed.groupBy("_part").agg(
         (F.sum(size).over(Window.orderBy("_part")) - size - F.min(name) + 1).alias("_shift")

@@ -21,6 +21,13 @@ class Folder:
         """Make the folder if it is absent."""
         self._fs.mkdirs(self._child(""))
 
+    def create_for_this_run(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        if self.contains(""):
+            raise FileExistsError(self.path)
+        self.create()
+        self._fs.deleteOnExit(self._child(""))
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder exists at this relative path."""
         return self._fs.exists(self._child(name))

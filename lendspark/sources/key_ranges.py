@@ -21,9 +21,8 @@ class KeyRange(NamedTuple):
 
 
 def in_key_order(rows: DataFrame, key: str) -> DataFrame:
-    """Sort rows across partitions. The second sort key lets a hot key spread over several."""
-    numbered = rows.withColumn("_position", F.monotonically_increasing_id())
-    return numbered.orderBy(_as_text(key), "_position").drop("_position")
+    """Sort rows across partitions. Their hash spreads a hot key, in the same way on any retry."""
+    return rows.orderBy(_as_text(key), F.xxhash64(*rows.columns))
 
 
 def key_ranges(files: DataFrame, key: str) -> list[KeyRange]:

@@ -1,31 +1,40 @@
 """Working space on storage that all executors share and that outlives any one of them."""
 
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendspark.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for working files, or else its warehouse."""
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return (named or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """A new path under the cluster's shared folder, or under the warehouse if it names none."""
-    shared = (
-        spark.conf.get(SHARED_FOLDER_SETTING, None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return f"{shared.rstrip('/')}/lendspark-{uuid.uuid4().hex}"
+    """A new path in this run's own part of the shared folder, which goes when the run ends."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several readers, by writing them to a new folder in the shared one.
+    """Compute rows once for several readers, by writing them to the shared folder.
 
     Unlike a cache, the files survive the loss of executors, and their size tells Spark whether
-    they are small enough to broadcast. The folder is released when the application ends.
+    they are small enough to broadcast.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    made = spark._jvm.org.apache.hadoop.fs.Path(path)
-    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    folder = Folder(spark, f"{shared}/lendspark-{uuid.uuid4().hex}")
+    folder.create_for_this_run()
+    return folder.path

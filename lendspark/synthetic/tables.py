@@ -56,7 +56,7 @@ def transactions(raw_applications: DataFrame, count: int, seed: int) -> DataFram
     draws, n = Draws(seed, RANGES), F.col("n")
     decided = silver.approved(raw_applications).where(F.isnotnull("decision_date"))
     terms = ("application_id", "customer_id", "loan_amount", "loan_term_months", "decision_date")
-    loans, loan_count = numbered_rows(decided.select(*terms), terms, "loan"), decided.count()
+    loans, loan_count = _numbered(decided.select(*terms), "loan"), decided.count()
     is_first = n <= loan_count
     kind = F.when(is_first, "Disbursement").otherwise(draws.category("type", LATER_POSTING_TYPES))
     rows = (
@@ -98,7 +98,7 @@ def assessments(raw_applications: DataFrame, profiles: DataFrame, seed: int) ->
     """
     draws, amount = Draws(seed, RANGES), F.col("loan_amount")
     facts = ("application_id", "customer_id", "application_date", "loan_amount")
-    ordered = numbered_rows(raw_applications.select(*facts), facts, "n")
+    ordered = _numbered(raw_applications.select(*facts), "n")
     lowest, highest = (
         translate(F.col("industry"), dict(zip(CREDIT_SCORES, ends)), min(ends))
         for ends in zip(*CREDIT_SCORES.values())
@@ -124,6 +124,12 @@ def assessments(raw_applications: DataFrame, profiles: DataFrame, seed: int) ->
     )
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Number scanned rows in order of all columns. Their place in the scan tells copies apart."""
+    copies = rows.withColumn("copy", F.monotonically_increasing_id())
+    return numbered_rows(copies, copies.columns, name).drop("copy")
+
+
 def _as_table(rows: DataFrame, table: str, **values: Column) -> DataFrame:
     """The table's declared columns, taken from `values` or else from `rows`."""
     return rows.select(

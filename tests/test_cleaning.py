@@ -3,8 +3,6 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-import pytest
-
 from lendspark.operators import gold, silver
 from lendspark.streaming.silver import stream_customer_upsert
 from tests.support import by_key, column, frame, land, records

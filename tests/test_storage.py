@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendspark.sources import tables
+from lendspark.sources.files import Folder
 from lendspark.sources.landing import SourceError, check_source, read_source
-from lendspark.sources.scratch import scratch_path, stage
+from lendspark.sources.scratch import shared_folder, stage
 from lendspark.sources.store import Store
 from lendspark.sources.tables import Delivery
 from tests.support import frame, records
@@ -164,7 +165,12 @@ def test_a_cluster_without_a_shared_folder_stages_in_its_warehouse():
     context = SimpleNamespace(getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///dw"}, sparkContext=context)
 
-    assert scratch_path(session).startswith("hdfs:///dw/lendspark-")
+    assert shared_folder(session) == "hdfs:///dw"
+
+
+def test_a_folder_that_was_there_before_is_never_marked_for_removal(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        Folder(spark, str(tmp_path)).create_for_this_run()
 
 
 def write_requests(folder, file="first", **changes):
