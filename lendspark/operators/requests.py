@@ -45,7 +45,10 @@ METRIC_PHRASES = {
     "avg_payment_health": r"(average |mean )?payment health( scores?)?",
     "total_portfolio_value": r"portfolio value|total value|worth",
     "total_exposure": r"(loan )?exposures?",
-    "total_active_customers": rf"({_HOW_MANY} )?active ({_CUSTOMERS})|{_HOW_MANY} borrowers",
+    "total_active_customers": (
+        rf"({_HOW_MANY} )?active ({_CUSTOMERS})"
+        rf"|{_HOW_MANY} (borrowers|({_CUSTOMERS}) (have|with) (a loan|loans))"
+    ),
     "total_customers": rf"{_HOW_MANY} ({_CUSTOMERS})",
     "avg_approval_rate": r"(average|mean) approval rates?",
     "approval_rate": r"approval rates?",
@@ -63,6 +66,7 @@ DIMENSION_PHRASES = {
     "customer_risk_category": r"(customer )?risk categor(y|ies)",
     "revenue_band": r"revenue bands?",
     "employee_band": r"employee bands?",
+    "application_id": r"(by|per|each|every|which) loans?",
 }
 LOWER_IS_BETTER = ("overall_delinquency_rate",)
 
@@ -162,7 +166,9 @@ def interpret(question: str, named: Mapping[str, Sequence[str]]) -> Request:
     risks = reading.take(rf"(very high|high|medium|low) risk(?=( loans| tier| (?:{_CUSTOMERS}))?)")
     periods = reading.take(r"(?:last|latest|past) (?:(\d+) months|year)")
     asks_why = bool(reading.take("why|explain"))
-    ranking = re.search(rf"\b({_SUPERLATIVE})\b", reading.left)
+    if re.search(f"({_SUPERLATIVE}|total) (loan size|size of loans)", reading.left):
+        raise UnclearQuestion("only the average size of loans is measured")
+    rankings = re.findall(rf"\b(?:{_SUPERLATIVE})\b", reading.left)
     singled_out = re.search(r"\b(which|what) (\w+ ){1,3}(has|had|is|repays)\b", reading.left)
     tops = reading.take(rf"(?:{_SUPERLATIVE}) (\d+)|(\d+) (?:{_SUPERLATIVE})")
 
@@ -186,7 +192,7 @@ def interpret(question: str, named: Mapping[str, Sequence[str]]) -> Request:
         filters.setdefault(dimension, []).append(level.title() + ("" if is_of_loans else " Risk"))
     by += [name for name, values in filters.items() if len(spellings(values)) > 1]
     count = int(tops[0][1] or tops[0][2]) if tops else None
-    if ranking and not count:
+    if rankings and not count:
         count = 1 if singled_out else TOP_CUSTOMERS if "customer_id" in by else None
     request = Request(
         subject,
@@ -194,12 +200,12 @@ def interpret(question: str, named: Mapping[str, Sequence[str]]) -> Request:
         list(dict.fromkeys(by)),
         filters,
         [_threshold(subject, about_customers, *limit) for limit in limits],
-        lowest_first=bool(ranking) and _starts_lowest(ranking[1], wanted[0]),
+        lowest_first=bool(rankings) and _starts_lowest(rankings[-1], wanted[0]),
         count=count,
         months=int(periods[0][1] or 12) if periods else None,
         asks_why=asks_why,
     )
-    _check(request, is_ranked=bool(ranking))
+    _check(request, is_ranked=bool(rankings))
     return request
 
 
@@ -266,6 +272,8 @@ def _check(request: Request, is_ranked: bool) -> None:
         raise UnclearQuestion("only questions on applications can be limited to recent months")
     if is_ranked and not request.by:
         raise UnclearQuestion("say what to rank, such as industries, products or customers")
+    if is_ranked and len(request.metrics) > 1:
+        raise UnclearQuestion("rank by one metric at a time")
     if "Very High Risk" in request.filters.get("customer_risk_category", ()):
         raise UnclearQuestion("customers are of low, medium or high risk; only loans go beyond")
     compares_states = request.by == ["state"] and len(request.filters.get("state", ())) == 2

@@ -66,6 +66,8 @@ def test_names_that_do_not_fit_are_rejected(spark, book, request_metrics, option
     [
         ("What is the loan book worth?", ["total_portfolio_value"], [], None),
         ("How many active customers are there?", ["total_active_customers"], [], None),
+        ("How many customers have loans?", ["total_active_customers"], [], None),
+        ("Payment health per loan", ["avg_payment_health"], ["application_id"], None),
         ("What is the mean approval rate?", ["avg_approval_rate"], [], None),
         ("Approval rate per state, please", ["approval_rate"], ["state"], None),
         ("Which sector has most delinquency?", ["overall_delinquency_rate"], ["industry"], 1),
@@ -104,6 +106,8 @@ def test_questions_pick_metrics_dimensions_and_ranking(question, wanted, by, cou
         "Customers whose exposure isn't over $1M",
         "Why is delinquency so high?",
         "What is the highest exposure?",
+        "What is the largest loan size by product?",
+        "Which industry has the highest exposure and the lowest customer health?",
         "Monthly delinquency",
         "Delinquency in the last 6 months",
         "Approval rate of high-risk applicants",
