@@ -6,7 +6,7 @@ meets each shard in a task of its own, and the shards' best are merged by a top-
 
 Inputs have `vec_id` and `embedding`. Rows take no part if the id is null, or if the vector is null,
 zero or has a null or non-finite component. Shorter vectors count as padded with zeros. An id that
-repeats, among queries or candidates, counts once with its best score.
+repeats counts once, with the vector that sorts last.
 """
 
 from collections.abc import Callable, Iterator
@@ -62,7 +62,7 @@ def build_index(
 
     rows = _usable(embeddings)
     shards = max(-(-rows.count() // shard_rows), 1)
-    dealt = rows.withColumn("shard", _deal(shards)).repartitionById(shards, "shard").distinct()
+    dealt = _one_per_id(rows).withColumn("shard", _deal(shards)).repartitionById(shards, "shard")
     returns = "shard int, node int, vector array<double>, ids array<long>, layers array<array<int>>"
     return VectorIndex(stage(dealt.groupBy("shard").applyInArrow(build, returns)), shards)
 
@@ -107,8 +107,12 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(finite & F.exists("vector", lambda component: component != 0))
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+
+
 def _deal(hands: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(hands)).cast("int")
+    return F.pmod(F.xxhash64("vec_id"), F.lit(hands)).cast("int")
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int = 0) -> np.ndarray:
@@ -129,7 +133,7 @@ def _search(
     def for_each(name: str, count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
 
-    asked = _usable(queries).distinct()
+    asked = _one_per_id(_usable(queries))
     blocks = max(-(-asked.count() // block_rows), 1)
     nodes = index.nodes.select("*", for_each("block", blocks))
     asked = asked.select("*", _deal(blocks).alias("block"), for_each("shard", index.shards))
@@ -142,9 +146,9 @@ def _search(
     returns = "query_id long, vec_id long, score double"
     found = nodes.cogroup(asked).applyInArrow(search_shard, returns)
 
+    # Spark applies the limit before the shuffle too, so a task sends k rows for each query.
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = best.select("query_id", F.row_number().over(nearest).alias("rank"), "vec_id", "score")
+    ranked = found.select("query_id", F.row_number().over(nearest).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 
