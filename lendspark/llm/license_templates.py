@@ -4,11 +4,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A passage that signals a licence, named by its SPDX identifier where it has one."""
+    """A passage that signals a licence, named by its SPDX identifier where it has one.
+
+    Templates of the same `family` are so alike that one notice can pass for several of them.
+    """
 
     license: str
     terms: str
     text: str
+    family: str | None = None
 
 
 # Kinds of terms, from the least to the most restrictive.
@@ -76,7 +80,7 @@ TEMPLATES = (
         "This is free and unencumbered software released into the public domain",
     ),
     *(
-        Template(spdx, COPYLEFT, wording.format(scope, version))
+        Template(spdx, COPYLEFT, wording.format(scope, version), family="GNU")
         for spdx, scope, version in _GNU_LICENSES
         for wording in ("GNU {} Public License, version {}", _GNU_HEADER)
     ),

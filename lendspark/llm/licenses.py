@@ -64,10 +64,10 @@ def scan_licenses(
     """Add the licences that each whole text declares. Case and punctuation are ignored.
 
     - `license_matches`: the best passage for each template found, the earliest among equals, with
-      `template` (its position in `templates`), `license`, `terms`, `containment`, and `first_word`
-      and `last_word`, which count from 0 and enclose the notice.
-    - `licenses`: their distinct licences in order, without inexact matches that a closer one in
-      the same place outdoes, as when two versions of a licence differ in one word.
+      `template` (its position in `templates`), `license`, `terms`, `family`, `containment`, and
+      `first_word` and `last_word`, which count from 0 and enclose the notice.
+    - `licenses`: their distinct licences in order, without matches that a closer one of the same
+      family outdoes in the same place, as when two versions of a licence differ in one word.
     - `license_terms`: the most restrictive terms among those, or null if there are none.
 
     Null and empty texts get empty lists, and repeated rows equal ones.
@@ -75,10 +75,15 @@ def scan_licenses(
     matches = _matches(docs, templates, settings)
     rank = F.struct("containment", (-F.col("first_word")).alias("earliest"), "last_word")
     best = matches.groupBy("document", "template").agg(F.max(rank).alias("best"))
+    described = [
+        F.lit([getattr(each, name) for each in templates])[F.col("template")]
+        .cast("string")
+        .alias(name)
+        for name in ("license", "terms", "family")
+    ]
     match = F.struct(
         "template",
-        F.lit([template.license for template in templates])[F.col("template")].alias("license"),
-        F.lit([template.terms for template in templates])[F.col("template")].alias("terms"),
+        *described,
         "best.containment",
         (-F.col("best.earliest")).alias("first_word"),
         "best.last_word",
@@ -99,9 +104,7 @@ def scan_licenses(
 
 def _outdoes(one: Column, other: Column) -> Column:
     overlap = (one["first_word"] <= other["last_word"]) & (other["first_word"] <= one["last_word"])
-    same_family = F.substring_index(one["license"], "-", 1).endswith(
-        F.right(F.substring_index(other["license"], "-", 1), F.lit(3))
-    )
+    same_family = (one["family"] == other["family"]).eqNullSafe(True)
     return overlap & same_family & (one["containment"] > other["containment"])
 
 

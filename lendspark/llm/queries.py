@@ -19,6 +19,7 @@ from lendspark.llm import (
     secrets,
     sharding,
 )
+from lendspark.sources.files import Folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -26,11 +27,15 @@ SHARDS = 16
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 FOLDS = 5
+ROW_GROUP = 128 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One table of a corpus folder. One small file, which one task would get, is dealt out."""
+    table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if len(table.inputFiles()) > 1 or Folder(spark, folder).size_of(f"{name}.parquet") > ROW_GROUP:
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism)
 
 
 def in_fold(fold: int) -> Column:
