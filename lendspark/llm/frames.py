@@ -33,6 +33,12 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand back what this worker has freed so far, which its allocators would keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def sliced_udf(
     make_kernel: Callable[[], Kernel], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
@@ -41,6 +47,7 @@ def sliced_udf(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for batch in batches:
+            release_memory()
             for rows in slices(batch, limit):
                 yield kernel(batch[rows])
 
@@ -58,6 +65,7 @@ def scan_texts(
     """Let each task boil its slices of text down to partial counts, before any shuffle."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         return summarise(batch[0][rows] for batch in batches for rows in slices(batch[0], limit))
 
     bound_batches(docs.sparkSession)
@@ -107,7 +115,12 @@ def attach(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
 
     Documents without such a row get an empty list.
     """
-    key, value = spare_name(), spare_name()
+    key, key_hash, value = spare_name(), spare_name(), spare_name()
     found = results.select(F.col("document").alias(key), F.col(name).alias(value))
-    joined = docs.withColumn(key, document_key()).join(found, key, "left")
-    return joined.withColumn(name, F.coalesce(value, F.array())).drop(key, value)
+    # As in `lookup`, joining on the hash as well lets Spark split a row that repeats very often.
+    keyed, found = (
+        side.withColumn(key_hash, F.xxhash64(key))
+        for side in (docs.withColumn(key, document_key()), found)
+    )
+    joined = keyed.join(found, [key_hash, key], "left")
+    return joined.withColumn(name, F.coalesce(value, F.array())).drop(key, key_hash, value)

@@ -19,10 +19,14 @@ from tokenizers import Tokenizer
 from lendspark.llm.arrays import expand, flat, lists, offsets_of, struct
 from lendspark.llm.bin_completion import complete_bins
 from lendspark.llm.frames import Kernel, sliced_udf, spare_name, whole_text
-from lendspark.llm.word_cache import TOKENIZER_SLICE_BYTES, WordCache, read_tokenizer_file
+from lendspark.llm.word_cache import WordCache, read_tokenizer_file
 from lendspark.sources.scratch import stage
 
 SEQUENCE_TOKENS = 2048
+SLICE_BYTES = 1 << 20
+CACHED_WORDS = 1 << 18
+# A spelling is quickly parted into stem and marks again, so few of them are worth keeping.
+CACHED_SPELLINGS = 1 << 15
 
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _MARKS = '!"#$%&()*+,./:;?-'
@@ -49,7 +53,7 @@ def cut_pieces(
         return lambda texts: _cut(encode(texts), capacity, end_id)
 
     returns = "array<struct<piece: int, start: long, length: long, ids: binary>>"
-    pieces = sliced_udf(make_kernel, returns, TOKENIZER_SLICE_BYTES)(whole_text())
+    pieces = sliced_udf(make_kernel, returns, SLICE_BYTES)(whole_text())
     return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
 
 
@@ -120,8 +124,8 @@ def _encoder(tokenizer: Tokenizer) -> Kernel:
     def each(encode: Callable[[str], list[int]]) -> Kernel:
         return lambda texts: pa.array(list(map(encode, texts.to_pylist())), pa.list_(pa.int32()))
 
-    def by_word(encode: Kernel) -> Kernel:
-        cache = WordCache(encode)
+    def by_word(encode: Kernel, capacity: int = CACHED_WORDS) -> Kernel:
+        cache = WordCache(encode, capacity)
         return lambda texts: cache.ids(pc.ascii_split_whitespace(texts))
 
     def encode(text: str) -> list[int]:
@@ -141,7 +145,7 @@ def _encoder(tokenizer: Tokenizer) -> Kernel:
         normal, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         as_the_model_reads = {ord(letter): split(normal(letter))[0][0] for letter in _LETTERS}
         merge, by_stem = tokenizer.model.tokenize, by_word(each(encode_stem))
-        routes.insert(0, by_word(encode_parted))
+        routes.insert(0, by_word(encode_parted, CACHED_SPELLINGS))
     return next(route for route in routes if route(pa.array([_PROBE]))[0].as_py() == encode(_PROBE))
 
 

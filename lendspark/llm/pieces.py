@@ -17,8 +17,11 @@ from sentencepiece import SentencePieceProcessor
 from lendspark.llm.arrays import flat, lists, offsets_of
 from lendspark.llm.frames import Kernel, sliced_udf
 from lendspark.llm.piece_lattice import Lattice
-from lendspark.llm.word_cache import TOKENIZER_SLICE_BYTES, WordCache, read_tokenizer_file
+from lendspark.llm.word_cache import WordCache, read_tokenizer_file
 
+# The more new words a slice has, the longer the prefixes that they share.
+SLICE_BYTES = 1 << 21
+CACHED_WORDS = 1 << 19
 MARK = "▁"
 # The field numbers and values by which a model file states its kind.
 TRAINER_SPEC, MODEL_TYPE, UNIGRAM, BPE = 2, 3, 1, 2
@@ -30,7 +33,7 @@ def encode_pieces(docs: DataFrame, model_file: str, into: str = "ids") -> DataFr
     A null text gets null and an empty one no ids. Equal texts get equal ids.
     """
     model = read_tokenizer_file(model_file)
-    encode = sliced_udf(lambda: encoder(model), "array<int>", TOKENIZER_SLICE_BYTES)
+    encode = sliced_udf(lambda: encoder(model), "array<int>", SLICE_BYTES)
     return docs.withColumn(into, encode(F.make_valid_utf8(F.col("text").cast("string"))))
 
 
@@ -82,7 +85,7 @@ def encoder(model: bytes) -> Kernel:
         words = processor.normalize(text).replace(MARK, f" {MARK}").replace(f"{MARK} ", MARK)
         return words.replace("\n", " \n ") if lines_stand_alone else words
 
-    cache = WordCache(encode_words)
+    cache = WordCache(encode_words, CACHED_WORDS)
 
     def encode(texts: pa.Array) -> pa.ListArray:
         marked = pa.array([spaced(text or "") for text in texts.to_pylist()], pa.string())

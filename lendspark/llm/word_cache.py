@@ -9,9 +9,6 @@ import pyarrow as pa
 
 from lendspark.llm.arrays import places_among
 
-# Large slices repeat more of their words.
-TOKENIZER_SLICE_BYTES = 1 << 21
-MAX_CACHED_WORDS = 1 << 19
 MAX_CACHED_BYTES = 1 << 25
 
 
@@ -21,10 +18,11 @@ def read_tokenizer_file(path: str) -> bytes:
 
 
 class WordCache:
-    """Remembers the ids of words. `encode` gives one list of ids for each word that is new."""
+    """Remembers the ids of up to `capacity` words. `encode` gives the ids of each new one."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int):
         self._encode = encode
+        self._capacity = capacity
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -40,7 +38,7 @@ class WordCache:
         per_word = self._ids.take(places).take(coded.indices)
 
         # Words that were met early tend to be the frequent ones, so the latest are forgotten.
-        while len(self._words) > MAX_CACHED_WORDS or self._ids.nbytes > MAX_CACHED_BYTES:
+        while len(self._words) > self._capacity or self._ids.nbytes > MAX_CACHED_BYTES:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
         return pa.ListArray.from_arrays(per_word.offsets.take(texts.offsets), per_word.values)

@@ -57,7 +57,7 @@ def test_made_up_models_are_segmented_as_by_the_package(kind, seed):
 
 
 def test_the_published_model_gives_the_packages_ids_even_as_the_cache_overflows(monkeypatch):
-    monkeypatch.setattr(word_cache, "MAX_CACHED_WORDS", 50)
+    monkeypatch.setattr(pieces, "CACHED_WORDS", 50)
     texts = jumbles(["the", "ing", "aa", "    ", *"a \n=▁é😀梦9\r"])
     encode = pieces.encoder(published_model())
 
