@@ -56,20 +56,31 @@ def sliced_udf(
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
-def scan_texts(
-    docs: DataFrame,
-    summarise: Callable[[Iterator[pa.Array]], Iterator[pa.RecordBatch]],
+def scan_rows(
+    rows: DataFrame,
+    summarise: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     returns: str,
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Let each task boil its slices of text down to partial counts, before any shuffle."""
+    """Let each task boil its rows down to partial counts, in slices of bounded `text`."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
-        return summarise(batch[0][rows] for batch in batches for rows in slices(batch[0], limit))
+        return summarise(batch[part] for batch in batches for part in slices(batch["text"], limit))
 
-    bound_batches(docs.sparkSession)
-    return docs.select(whole_text().alias("text")).mapInArrow(apply, returns)
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, returns)
+
+
+def scan_texts(
+    docs: DataFrame,
+    summarise: Callable[[Iterator[pa.Array]], Iterator[pa.RecordBatch]],
+    returns: str,
+    limit: int = SLICE_BYTES,
+) -> DataFrame:
+    """The same for counts that need nothing but the texts."""
+    texts = docs.select(whole_text().alias("text"))
+    return scan_rows(texts, lambda parts: summarise(part["text"] for part in parts), returns, limit)
 
 
 def settle(rows: DataFrame) -> DataFrame:

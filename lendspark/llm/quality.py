@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from lendspark.llm.arrays import mix, struct
 from lendspark.llm.frames import (
     broadcast_if_few,
-    scan_texts,
+    scan_rows,
+    settle,
     sliced_udf,
     spare_name,
     whole_text,
@@ -31,6 +32,8 @@ MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 # A text fails if its n-grams are, on average, a fifth rarer in trusted text than in the corpus.
 MIN_LOG_RATIO = float(np.log(0.8))
+# Weights are whole numbers of this many to a text, so that their sums are exact in any order.
+TEXT_WEIGHT = 1 << 16
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # Runs of punctuation are tokens of their own, so that clutter shows whatever word it clings to.
@@ -58,18 +61,27 @@ def fit_quality_model(
     A bucket's trusted count is set against the count that the raw corpus leads one to expect, with
     `prior_count` added to both. So thin evidence gives a log ratio near 0, and without any trusted
     or any raw text all ratios are 0.
-    """
 
-    def count(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
-        for texts in slices:
-            counts += np.bincount(_ngram_buckets(TextBytes(texts), buckets)[0], minlength=buckets)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"bucket": seen, "count": counts[seen]})
+    A text with n exact copies in the raw corpus weighs 1/n wherever it occurs. Otherwise a popular
+    clean text would make its own n-grams look like junk, and every copy of it would be rejected.
+    """
+    text, text_hash = whole_text().alias("text"), F.xxhash64(whole_text()).alias("text_hash")
+    copies = broadcast_if_few(settle(raw.groupBy(text_hash).count().where("count > 1")))
+    weight = F.ceil(TEXT_WEIGHT / F.coalesce("count", F.lit(1))).alias("weight")
+
+    def count(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(buckets, np.int64)
+        for part in slices:
+            found, rows = _ngram_buckets(TextBytes(part["text"]), buckets)
+            sums += np.bincount(found, part["weight"].to_numpy()[rows], buckets).astype(np.int64)
+        seen = np.flatnonzero(sums)
+        yield pa.record_batch({"bucket": seen, "weight": sums[seen]})
 
     def bucket_counts(docs: DataFrame) -> np.ndarray:
-        partial = scan_texts(docs, count, "bucket long, count long")
-        sums = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
+        texts = docs.select(text, text_hash).join(copies, "text_hash", "left")
+        partial = scan_rows(texts.select("text", weight), count, "bucket long, weight long")
+        total = (F.sum("weight") / TEXT_WEIGHT).alias("count")
+        sums = partial.groupBy("bucket").agg(total).toArrow()
         return np.bincount(sums["bucket"].to_numpy(), sums["count"].to_numpy(), buckets)
 
     in_raw, in_trusted = bucket_counts(raw), bucket_counts(trusted)

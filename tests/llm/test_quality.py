@@ -69,6 +69,23 @@ def test_held_out_junk_goes_and_clean_text_stays(spark, sample):
     assert len(junk) > 5 and sum(junk) <= 0.1 * len(junk)
 
 
+def test_a_clean_text_stays_however_many_unlabelled_copies_it_has(spark):
+    clean = [prose(seed, 120) for seed in range(400)]
+    popular = " ".join(f"{prose(-n, 1)} name{n}" for n in range(60))
+    junk = prose("junk", 120).replace(" ", " $$$ ")
+
+    def judged(copies):
+        raw = documents(spark, [*clean, *[popular, junk] * copies])
+        model = quality.fit_quality_model(raw, documents(spark, clean[:200]))
+        return records(quality.judge_quality(documents(spark, [popular, junk]), model))
+
+    once, copied = judged(1), judged(400)
+
+    assert [row["kept"] for row in copied] == [True, False]
+    for alone, among_copies in zip(once, copied):
+        assert among_copies["log_ratio"] == pytest.approx(alone["log_ratio"], abs=0.01)
+
+
 def test_the_limits_of_the_plain_rules_are_inclusive(spark):
     def text(n_unique, repeated=""):
         return f"{repeated} {' '.join(f'w{n}' for n in range(n_unique))} {repeated}"
