@@ -23,6 +23,7 @@ from lendspark.sources.files import Folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+COUNTED_SECRETS = ("assign", "access", "hex")
 SHARDS = 16
 NEIGHBOURS = 20
 QUERY_EVERY = 20
@@ -57,7 +58,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """List each document's secrets as kind:start:end, with counts and a digest of the sure ones."""
+    """List each document's secrets as kind:start:end, with counts and a digest of three kinds."""
     scanned = secrets.find_secrets(read_table(spark, folder, "documents"))
 
     def listed(spans: Column) -> Column:
@@ -67,10 +68,11 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
 
+    counted = F.filter("secrets", lambda span: span["kind"].isin(*COUNTED_SECRETS))
     return scanned.select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
-        F.sha2(listed(F.filter("secrets", lambda span: ~span["weak"])), 256).alias("base_sha256"),
+        *[count(kind).alias(f"n_{kind}") for kind in COUNTED_SECRETS],
+        F.sha2(listed(counted), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
 

@@ -44,6 +44,8 @@ DETECTORS = (
     ),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
     Detector("hex", SECRET, "[0-9a-f]{24,}"),
+    # In scheme://user:password@host, all three parts are there by construction.
+    Detector("userinfo", SECRET, r"""(?<=://)[^\s"'<>/?#@:]*+:[^\s"'<>/?#@]++(?=@)"""),
     Detector(
         "opaque",
         SECRET,

@@ -38,6 +38,10 @@ LINKED = {
     "pwd=abc and a compass: north": [],
     "token=abcdef at https://api.example.test/v1": ["assign", "url"],
     f"see https://example.test/{OPAQUE}": [],
+    "postgres://ann:made-up@db.example.test:5432/loans": ["userinfo"],
+    "redis://:made-up@cache.example.test": ["userinfo"],
+    "ssh://ann@example.test:22 and https://example.test:8080?to=ann@example.test": [],
+    '["https://example.test:8080","ann@example.test"]': [],
 }
 
 
@@ -82,6 +86,16 @@ def test_weak_parts_are_reported_only_with_a_partner_in_reach_and_scope(spark):
     assert [part["partners"] for part in parts] == [[30], [30], [0, 21]]
 
 
+def test_a_connection_string_loses_its_login_and_leaves_the_digest_alone(spark, tmp_path):
+    texts = ["amqp://ann:made:up@example.test/jobs"]
+
+    (row,) = records(queries.secret_scan(spark, write_corpus(tmp_path, texts)))
+    redacted = secrets.redact_secrets(documents(spark, texts))
+
+    assert (row["spans"], row["base_sha256"]) == ("userinfo:7:18", sha256().hexdigest())
+    assert column(redacted, "text") == ["amqp://[SECRET]@example.test/jobs"]
+
+
 def test_a_text_full_of_credentials_links_each_only_to_those_nearby(spark):
     (row,) = records(secrets.find_secrets(documents(spark, ["user=ann pwd=abc " * 3_000])))
 
