@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendspark.llm.frames import spare_name
+from lendspark.llm.frames import broadcast_if_few, settle, spare_name
 
 # Shards are numbered in this many stripes altogether, so no task has to number a whole shard.
 STRIPES = 1 << 16
+# An id with more rows than this is numbered in runs of at most as many.
+RUN_ROWS = 1 << 16
 
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -46,20 +48,21 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     Rows with equal keys share a shard, so `key="text"` keeps copies together. Slots follow a hash
     of `doc_id`, which shuffles each shard the same way on every run and spreads a hot key over
-    all stripes. Rows with the same id, or with none, take neighbouring slots in any order. An
-    empty table stays empty.
+    all stripes. Rows with the same id, or with none, take neighbouring slots in any order, and
+    are split between tasks if they are many. An empty table stays empty.
     """
-    order, stripe, first = spare_name(), spare_name(), spare_name()
-    placed = docs.withColumns({order: F.xxhash64("doc_id"), "shard": shard_of(key, shards)})
-    placed = placed.withColumn(stripe, F.pmod(order, F.lit(max(STRIPES // shards, 1))))
+    order, stripe, run, first = (spare_name() for _ in range(4))
+    ordered = _with_runs(docs.withColumn(order, F.xxhash64("doc_id")), order, run)
+    stripes = F.lit(max(STRIPES // shards, 1))
+    placed = ordered.withColumns({"shard": shard_of(key, shards), stripe: F.pmod(order, stripes)})
 
-    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(stripe))
-    sizes = placed.groupBy("shard", stripe).count()
-    firsts = sizes.select("shard", stripe, (so_far - F.col("count")).alias(first))
+    cell = ["shard", stripe, run]
+    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(stripe, run))
+    firsts = placed.groupBy(cell).count().select(*cell, (so_far - F.col("count")).alias(first))
 
-    place = F.row_number().over(Window.partitionBy("shard", stripe).orderBy(order, "doc_id"))
-    numbered = placed.join(firsts, ["shard", stripe]).withColumn("slot", F.col(first) + place - 1)
-    return numbered.drop(order, stripe, first)
+    place = F.row_number().over(Window.partitionBy(cell).orderBy(order, "doc_id"))
+    numbered = placed.withColumn("slot", place - 1).join(firsts, cell)
+    return numbered.withColumn("slot", F.col(first) + F.col("slot")).drop(order, stripe, run, first)
 
 
 def rows_to_move(docs: DataFrame, shards: int, grown_to: int, key: str = "doc_id") -> DataFrame:
@@ -72,3 +75,16 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a new folder with one subfolder per shard, whose files are in slot order by name."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
+
+
+def _with_runs(rows: DataFrame, by: str, run: str) -> DataFrame:
+    """Number the runs that crowds of rows with equal `by` are cut into. Other rows get -1.
+
+    Only position can tell repeated rows apart, so the crowds are staged to make it final.
+    """
+    crowded = settle(rows.groupBy(by).count().where(F.col("count") > RUN_ROWS).select(by))
+    if crowded.isEmpty():
+        return rows.withColumn(run, F.lit(-1).cast("long"))
+    crowded, position = broadcast_if_few(crowded), F.monotonically_increasing_id()
+    crowds = rows.join(crowded, by, "left_semi").withColumn(run, F.floor(position / RUN_ROWS))
+    return rows.join(crowded, by, "left_anti").withColumn(run, F.lit(-1)).union(settle(crowds))

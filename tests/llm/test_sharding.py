@@ -7,6 +7,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lendspark.llm import queries, sharding
 from tests.llm.corpus import documents, odd_rows, write_corpus
@@ -63,6 +64,26 @@ def test_a_hot_key_stays_in_one_shard_with_gapless_slots(spark):
     assert len({row["shard"] for row in placed if row["text"] == "copy"}) == 1
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_an_id_with_a_third_of_all_rows_is_numbered_by_many_tasks(spark, monkeypatch, hot_id):
+    monkeypatch.setattr(sharding, "RUN_ROWS", 100)
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 16)
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    doc_id = F.when(F.col("id") % 3 == 0, hot_id).otherwise(F.col("id")).alias("doc_id")
+
+    def placed(partitions):
+        sharded = sharding.assign_shards(wide.range(0, 9_000, 1, partitions).select(doc_id), 4)
+        return records(sharded.withColumn("task", F.spark_partition_id()))
+
+    first, second = placed(2), placed(3)
+
+    assert_gapless(first)
+    assert len(first) == 9_000 and max(Counter(row["task"] for row in first).values()) < 1_500
+    slots = [{(r["shard"], r["slot"]): r["doc_id"] for r in rows} for rows in (first, second)]
+    assert slots[0] == slots[1]
+
+
 def test_the_query_describes_every_odd_row(spark, tmp_path):
     placed = records(queries.jump_sharding(spark, write_corpus(tmp_path, odd_rows())))
 
