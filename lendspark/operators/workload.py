@@ -25,6 +25,7 @@ LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 LATENCY_ACCURACY = 1_000
 
 HOUR_KEY = ("hour", "warehouse_name")
+EXACT_CREDITS = "_exact_credits"
 
 
 def recent(log: DataFrame, as_of: datetime, days: int) -> DataFrame:
@@ -157,14 +158,24 @@ def latency_quantiles(statements: DataFrame) -> DataFrame:
 
 
 def hourly_credits(readings: DataFrame) -> DataFrame:
-    """Credits and the number of readings per hour and warehouse. Works on a stream as well."""
-    return (
-        _with_hour(readings)
-        .groupBy(*HOUR_KEY)
-        .agg(
-            F.round(F.sum("credits_used"), 4).cast("decimal(38,4)").alias("credits_used"),
-            F.count("*").alias("reading_count"),
-        )
+    """Credits and the number of readings per hour and warehouse."""
+    return sum_hours(as_hours(readings)).drop(EXACT_CREDITS)
+
+
+def as_hours(readings: DataFrame) -> DataFrame:
+    """Each reading as the total of an hour that has no other."""
+    credits, one = F.col("credits_used").cast("decimal(38,9)"), F.lit(1).cast("long")
+    return _with_hour(readings).select(
+        *HOUR_KEY, one.alias("reading_count"), credits.alias(EXACT_CREDITS)
+    )
+
+
+def sum_hours(hours: DataFrame) -> DataFrame:
+    """Add up totals of the same hour and warehouse. The exact sum stays, so more can be added."""
+    return hours.groupBy(*HOUR_KEY).agg(
+        F.round(F.sum(EXACT_CREDITS), 4).cast("decimal(38,4)").alias("credits_used"),
+        F.sum("reading_count").alias("reading_count"),
+        F.sum(EXACT_CREDITS).alias(EXACT_CREDITS),
     )
 
 

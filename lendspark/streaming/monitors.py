@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendspark.ml import default_model
 from lendspark.ml.forests import ProbabilityForests
 from lendspark.operators import early_warning, gold, silver, workload
-from lendspark.operators.relational import no_rows
+from lendspark.operators.relational import no_rows, stack
 from lendspark.plans.book import LoanBook
 from lendspark.plans.default_risk import MODEL_NAME, train_unless_saved
 from lendspark.sources.files import input_fingerprint
@@ -83,7 +83,7 @@ def stream_application_scoring(
     def append(batch: DataFrame, batch_id: int) -> None:
         scores.append(scored(batch, assessments.rows_for(batch)), Delivery("stream", batch_id))
 
-    scores.create(scored(no_rows(spark, pending.schema), assessed).schema)
+    scores.create(scored(no_rows(spark, pending.schema), no_rows(spark, assessed.schema)).schema)
     run(pending.writeStream.foreachBatch(append), target, "application_scores", every)
     return scores.read()
 
@@ -95,12 +95,18 @@ def stream_hourly_credits(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep credit use per hour and warehouse current. A late reading still corrects its hour."""
+    """Keep credit use per hour and warehouse current. A late reading still corrects its hour.
+
+    Each batch is added to the stored totals of its own hours, so the stream holds no state.
+    """
     target = Store(spark, store)
     table = target.table(LIVE, "hourly_credits")
-    readings = stream_source(spark, source, "metering_history", files_per_batch)
-    hours = workload.hourly_credits(readings)
-    table.create(hours.schema)
-    sink = changes_of(hours, lambda changed: table.upsert(changed, workload.HOUR_KEY))
-    run(sink, target, "hourly_credits", every)
+    readings = workload.as_hours(stream_source(spark, source, "metering_history", files_per_batch))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        hours = workload.sum_hours(stack([batch, table.rows_for(batch)]))
+        table.upsert(hours, workload.HOUR_KEY, Delivery("stream", batch_id))
+
+    table.create(workload.sum_hours(readings).schema, workload.HOUR_KEY)
+    run(readings.writeStream.foreachBatch(add), target, "hourly_credits", every)
     return table.read()

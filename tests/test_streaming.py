@@ -4,6 +4,8 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -67,7 +69,7 @@ def test_a_stream_survives_a_stop_on_either_side_of_a_write(
     assert_same_rows(result, defined_rows(definition, folder))
 
 
-@pytest.mark.parametrize("stream, table, definition, followed", STREAMS[:3])
+@pytest.mark.parametrize("stream, table, definition, followed", STREAMS)
 def test_a_late_batch_reads_no_more_stored_rows_than_an_early_one(
     spark, tmp_path, store, monkeypatch, stream, table, definition, followed
 ):
@@ -81,6 +83,7 @@ def test_a_late_batch_reads_no_more_stored_rows_than_an_early_one(
             raw_loan_applications=[{"application_id": each, "status": "Approved"} for each in ids],
             raw_risk_assessments=[{"application_id": each} for each in ids],
             raw_transactions=[{"loan_id": each, **fee} for each in ids],
+            metering_history=[(datetime(2024, 6, 1, batch), each, 1) for each in ids],
         )
         time.sleep(0.01)
 
@@ -144,6 +147,16 @@ def test_the_warning_stream_goes_on_when_there_are_postings_but_no_loans(spark,
         assert monitors.stream_early_warnings(spark, folder, store).count() == 0
 
 
+def test_hourly_credits_are_rounded_once_over_all_batches_and_need_no_state(spark, tmp_path, store):
+    for _ in range(3):
+        folder = land(tmp_path, metering_history=[(datetime(2024, 6, 1, 9, 30), "A", "0.00002")])
+
+    hours = monitors.stream_hourly_credits(spark, folder, store, files_per_batch=1)
+
+    assert hours.collect() == [(datetime(2024, 6, 1, 9), "A", Decimal("0.0001"), 3)]
+    assert not Path(Store(spark, store).checkpoint_path("hourly_credits"), "state").exists()
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, store):
     folder = str(tmp_path / "landing")
     first, second = in_parts(folder, ["metering_history"], 2)
