@@ -16,6 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lendspark.sources.scratch import stage
 
+# A key is hot if its hash bucket holds twice the mean, and this many rows on top.
+HOT_KEY_ROWS = 10_000
+KEY_BUCKETS = 1 << 14
+
 _KEY_HASH = "_key_hash"
 _OTHER_KEY = "_other_key"
 
@@ -35,14 +39,23 @@ def lookup(
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether some key may overload a task. Each task shuffles at most `KEY_BUCKETS` counts."""
+    sizes = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))).count()
+    excess = F.max("count") - 2 * F.sum("count") / KEY_BUCKETS
+    return bool(sizes.agg(excess > HOT_KEY_ROWS).first()[0])
+
+
 def left_join_many(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """A left join in which a key may be hot on either side. Null keys match nothing.
 
     Spark cannot split the right side of a left join, but it can split both sides of an inner join.
-    So every key without details is given one row of nulls, and an inner join does the rest.
-    Finding those keys shuffles nothing but the distinct keys of each task.
+    So the keys of the details are counted at once. If one is hot, every key without details is
+    given one row of nulls, and an inner join gives the same result at about twice the cost.
     """
     details = details.where(F.col(key).isNotNull())
+    if not has_hot_key(details, key):
+        return lookup(rows, details, key).select(*rows.columns, *details.drop(key).columns)
     keys_without_details = (
         rows.select(key, F.lit(False).alias("has_details"))
         .union(details.select(key, F.lit(True)))

@@ -18,20 +18,26 @@ BATCH = "batch "
 
 
 class Recipe(NamedTuple):
-    """A derived table's layer, its operator, the tables that go in, and the key of its updates."""
+    """A derived table's layer, its operator, the tables that go in, and how it is laid out."""
 
     layer: str
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
     key: Sequence[str] = ()
+    partition: str | None = None
 
 
 RECIPES = {
     "silver_customers": Recipe(SILVER, silver.clean_customers, ["raw_customers"]),
     "silver_loan_applications": Recipe(
-        SILVER, silver.enrich_applications, ["raw_loan_applications", "raw_risk_assessments"]
+        SILVER,
+        silver.enrich_applications,
+        ["raw_loan_applications", "raw_risk_assessments"],
+        partition="application_month",
+    ),
+    "silver_transactions": Recipe(
+        SILVER, silver.clean_transactions, ["raw_transactions"], partition="transaction_month"
     ),
-    "silver_transactions": Recipe(SILVER, silver.clean_transactions, ["raw_transactions"]),
     "gold_loan_performance": Recipe(
         GOLD,
         gold.loan_performance,
@@ -39,7 +45,10 @@ RECIPES = {
         ["application_id"],
     ),
     "gold_portfolio_summary": Recipe(
-        GOLD, gold.portfolio_summary, ["silver_loan_applications", "silver_customers"]
+        GOLD,
+        gold.portfolio_summary,
+        ["silver_loan_applications", "silver_customers"],
+        partition="application_month",
     ),
     "gold_customer_360": Recipe(
         GOLD, gold.customer_360, ["silver_customers", "gold_loan_performance"]

@@ -46,12 +46,14 @@ class _Contents:
     key: list[str] = field(default_factory=list)
     writes: list[_Write] = field(default_factory=list)
     deliveries: dict[str, int] = field(default_factory=dict)
+    partition: str | None = None
 
 
 class Table:
     """A stored table. Each write takes effect whole or not at all.
 
     A table with a key is laid out by the key's first column, and knows the range of each file.
+    A partitioned table instead has a folder for each value of its partition column.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -105,14 +107,18 @@ class Table:
             self._publish(_Contents(schema.jsonValue(), list(key), [nothing]))
 
     def replace(
-        self, rows: DataFrame, deliveries: Iterable[Delivery] = (), key: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        deliveries: Iterable[Delivery] = (),
+        key: Sequence[str] = (),
+        partition: str | None = None,
     ) -> DataFrame:
         """Make `rows` the whole content, and return the table as stored.
 
         `deliveries` are those that the rows include. All others are forgotten with the old rows.
         """
-        contents = _Contents(rows.schema.jsonValue(), list(key), deliveries=dict(deliveries))
-        contents.writes.append(self._write(in_key_order(rows, key[0]) if key else rows, key))
+        contents = _Contents(rows.schema.jsonValue(), list(key), [], dict(deliveries), partition)
+        contents.writes.append(self._write(in_key_order(rows, key[0]) if key else rows, contents))
         self._publish(contents)
         return self.read()
 
@@ -142,7 +148,7 @@ class Table:
         self, contents: _Contents, rows: DataFrame, delivery: Delivery | None, is_upsert: bool
     ) -> None:
         if not self.has_taken(delivery):
-            contents.writes.append(self._write(rows, contents.key, is_upsert))
+            contents.writes.append(self._write(rows, contents, is_upsert))
             contents.deliveries.update([delivery] if delivery else [])
             self._publish(contents)
             self._merge_small_writes(contents)
@@ -158,7 +164,7 @@ class Table:
                 is_upsert = bool(kept) and oldest.is_upsert
                 rows = self._resolved(contents, merged, keep_removals=is_upsert)
                 rows = in_key_order(rows, contents.key[0]) if contents.key else rows
-                contents.writes = [*kept, self._write(rows, contents.key, is_upsert)]
+                contents.writes = [*kept, self._write(rows, contents, is_upsert)]
                 self._publish(contents)
                 return
 
@@ -208,16 +214,21 @@ class Table:
                 paths += [f"{folder}/{name}" for name, *_ in write.ranges if name in files]
         schema = T.StructType.fromJson(contents.schema)
         schema = schema.add(_REMOVED, T.BooleanType()).add(VERSION, T.IntegerType())
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*schema.names) if contents.partition else rows
 
-    def _write(self, rows: DataFrame, key: Sequence[str], is_upsert: bool = False) -> _Write:
+    def _write(self, rows: DataFrame, contents: _Contents, is_upsert: bool = False) -> _Write:
         if VERSION in rows.columns:
             raise ValueError(f"the column name '{VERSION}' is reserved in stored tables")
-        version = self._versions.next_number()
+        version, key, ranges = self._versions.next_number(), contents.key, None
         path = self._versions.path_of(version)
-        rows.write.option("maxRecordsPerFile", ROWS_PER_KEYED_FILE if key else 0).parquet(path)
-        reader = self.spark.read.schema(rows.schema)
-        ranges = key_ranges(reader.parquet(path), key[0]) if key else None
+        if partition := contents.partition:
+            # Rebalancing gives files of even size: it gathers small values and splits large ones.
+            rows.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
+        else:
+            rows.write.option("maxRecordsPerFile", ROWS_PER_KEYED_FILE if key else 0).parquet(path)
+            if key:
+                ranges = key_ranges(self.spark.read.schema(rows.schema).parquet(path), key[0])
         return _Write(version, is_upsert, self._versions.size_of(f"{VERSION}={version}"), ranges)
 
     def _publish(self, contents: _Contents) -> None:

@@ -77,7 +77,8 @@ def stream_application_enrichment(
     }
     for name, side in seen.items():
         side.create(SCHEMAS[name], [key])
-    table.create(silver.enrich_applications(*(side.read() for side in seen.values())).schema)
+    empty_sides = (no_rows(spark, SCHEMAS[name]) for name in seen)
+    table.create(silver.enrich_applications(*empty_sides).schema)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         delivery = Delivery("stream", batch_id)

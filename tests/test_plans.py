@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendspark.cli import entry_points
 from lendspark.operators.relational import left_join_many, lookup, with_keys_of
 from lendspark.sources.store import Store
-from tests.support import final_plan
+from tests.support import final_plan, frame
 
 
 @pytest.fixture
@@ -71,6 +71,43 @@ def test_a_join_to_many_splits_a_hot_key_on_either_side(spark, as_if_large, hot_
     assert "skew=true" in final_plan(left_join_many(rows, details, "key"))
 
 
+@pytest.mark.parametrize("hot_rows", [0, 100], ids=["hot", "even"])
+def test_a_join_to_many_gives_the_same_rows_whether_or_not_a_key_is_hot(
+    spark, monkeypatch, hot_rows
+):
+    monkeypatch.setattr("lendspark.operators.relational.HOT_KEY_ROWS", hot_rows)
+    rows = frame(spark, "row int, key string", [(1, "a"), (1, "a"), (2, "b"), (3, None)])
+    details = frame(spark, "key string, detail int", [("a", 7), ("a", 8), (None, 9), ("c", 9)])
+
+    joined = left_join_many(rows, details, "key").orderBy("row", "detail").collect()
+
+    assert joined == [*[(1, "a", 7)] * 2, *[(1, "a", 8)] * 2, (2, "b", None), (3, None, None)]
+
+
+def test_without_a_hot_key_applications_and_assessments_are_shuffled_once(spark, sample, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    plan = final_plan(entry_points()["total_portfolio_value"](spark, sample))
+
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (2, 2)
+
+
+@pytest.mark.parametrize(
+    "name, month",
+    [
+        ("silver_transactions", "transaction_month"),
+        ("silver_loan_applications", "application_month"),
+        ("gold_portfolio_summary", "application_month"),
+    ],
+)
+def test_a_filter_on_the_month_opens_only_its_folder(spark, awkward, store, name, month):
+    stored = entry_points()[name](spark, awkward, store)
+
+    plan = final_plan(stored.where(f"{month} = DATE '2024-03-01'"))
+
+    assert re.search(rf"PartitionFilters: \[[^]]*{month}#\d+ = 2024-03-01", plan)
+
+
 def test_a_key_filter_and_an_upserted_table_split_a_hot_key(
     spark, store, as_if_large, configure, monkeypatch
 ):
