@@ -57,6 +57,11 @@ def lists(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+def heads(sizes: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
+    """The first `count` values of each of consecutive runs, or all of a shorter one."""
+    return lists(np.minimum(sizes, count), values[expand(sizes)[1] < count])
+
+
 def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of `lists`. A null list counts as empty."""
     if isinstance(column, pa.ChunkedArray):

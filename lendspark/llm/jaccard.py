@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.llm.arrays import expand, lists, mix, offsets_of, struct
+from lendspark.llm.arrays import heads, lists, mix, offsets_of, struct
 from lendspark.llm.components import connected_components, local_components
 from lendspark.llm.frames import (
     broadcast_if_few,
@@ -31,7 +31,8 @@ from lendspark.llm.frames import (
     spare_name,
     whole_text,
 )
-from lendspark.llm.token_groups import GROUP_TYPE, Group, links_between, links_within, shingle_sets
+from lendspark.llm.text import shingle_sets
+from lendspark.llm.token_groups import GROUP_TYPE, Group, links_between, links_within
 from lendspark.operators.relational import lookup
 
 SHINGLE_WORDS = 5
@@ -136,11 +137,10 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def sign(texts: pa.Array) -> pa.StructArray:
         sizes, tokens = shingle_sets(texts, shingle_words)
-        minima = tokens[expand(sizes)[1] < MINIMA].view(np.int64)
         return struct(
             n_shingles=sizes,
             fingerprint=struct(high=_sums(sizes, tokens), low=_sums(sizes, mix(tokens))),
-            minima=lists(np.minimum(sizes, MINIMA), minima),
+            minima=heads(sizes, tokens.view(np.int64), MINIMA),
         )
 
     returns = "n_shingles long, fingerprint struct<high: long, low: long>, minima array<long>"

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.llm.arrays import mix, struct
+from lendspark.llm.arrays import heads, mix, struct
 from lendspark.llm.frames import (
     broadcast_if_few,
     scan_rows,
@@ -25,7 +25,8 @@ from lendspark.llm.frames import (
     whole_text,
     with_fields,
 )
-from lendspark.llm.text import WORDS, TextBytes, Tokens
+from lendspark.llm.text import WORDS, TextBytes, Tokens, shingle_sets
+from lendspark.operators.relational import lookup
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -34,6 +35,8 @@ REPEAT_WINDOW = 5
 MIN_LOG_RATIO = float(np.log(0.8))
 # Weights are whole numbers of this many to a text, so that their sums are exact in any order.
 TEXT_WEIGHT = 1 << 16
+SHINGLE_WORDS = 5
+MINIMA = 7
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # Runs of punctuation are tokens of their own, so that clutter shows whatever word it clings to.
@@ -62,11 +65,10 @@ def fit_quality_model(
     `prior_count` added to both. So thin evidence gives a log ratio near 0, and without any trusted
     or any raw text all ratios are 0.
 
-    A text with n exact copies in the raw corpus weighs 1/n wherever it occurs. Otherwise a popular
-    clean text would make its own n-grams look like junk, and every copy of it would be rejected.
+    A text with n exact or near copies in the raw corpus weighs 1/n wherever it occurs. Otherwise a
+    popular clean text would make its own n-grams look like junk, and every copy would be rejected.
     """
-    text, text_hash = whole_text().alias("text"), F.xxhash64(whole_text()).alias("text_hash")
-    copies = broadcast_if_few(settle(raw.groupBy(text_hash).count().where("count > 1")))
+    copies = broadcast_if_few(settle(copy_counts(raw)))
     weight = F.ceil(TEXT_WEIGHT / F.coalesce("count", F.lit(1))).alias("weight")
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,8 +80,9 @@ def fit_quality_model(
         yield pa.record_batch({"bucket": seen, "weight": sums[seen]})
 
     def bucket_counts(docs: DataFrame) -> np.ndarray:
-        texts = docs.select(text, text_hash).join(copies, "text_hash", "left")
-        partial = scan_rows(texts.select("text", weight), count, "bucket long, weight long")
+        texts = docs.select(whole_text().alias("text"), _text_hash())
+        weighed = texts.join(copies, "text_hash", "left").select("text", weight)
+        partial = scan_rows(weighed, count, "bucket long, weight long")
         total = (F.sum("weight") / TEXT_WEIGHT).alias("count")
         sums = partial.groupBy("bucket").agg(total).toArrow()
         return np.bincount(sums["bucket"].to_numpy(), sums["count"].to_numpy(), buckets)
@@ -89,6 +92,28 @@ def fit_quality_model(
     return QualityModel(np.log((in_trusted + prior_count) / (expected + prior_count)))
 
 
+def copy_counts(docs: DataFrame) -> DataFrame:
+    """For each `text_hash` with copies, the `count` of rows that share most of its wording.
+
+    A text is represented by its shingles of lowest hash, and its count is the number of rows that
+    the median one of those represents. Edits and passages that make up a small part of a text
+    therefore seldom matter. Texts without copies or without words have no row.
+    """
+
+    def lowest(texts: pa.Array) -> pa.ListArray:
+        sizes, shingles = shingle_sets(texts, SHINGLE_WORDS)
+        return heads(sizes, shingles.view(np.int64), MINIMA)
+
+    minima = sliced_udf(lambda: lowest, "array<long>")(whole_text()).alias("minima")
+    texts = settle(docs.select(_text_hash(), minima).groupBy("text_hash", "minima").count())
+    shingle, middle = F.explode("minima").alias("shingle"), F.floor(F.size("minima") / 2)
+    spread = texts.select(shingle, "count").groupBy("shingle").agg(F.sum("count").alias("count"))
+    owned = texts.select("text_hash", middle.cast("int").alias("middle"), shingle)
+    shared = lookup(owned, spread.where("count > 1"), "shingle", "inner")
+    median = F.get(F.sort_array(F.collect_list("count"), asc=False), "middle").alias("count")
+    return shared.groupBy("text_hash", "middle").agg(median).drop("middle").dropna()
+
+
 def judge_quality(
     docs: DataFrame, model: QualityModel, min_log_ratio: float = MIN_LOG_RATIO
 ) -> DataFrame:
@@ -115,6 +140,10 @@ def keep_good(
     return judged.where(F.col(verdict)["kept"]).drop(verdict)
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
 def _verdict(model: QualityModel, min_log_ratio: float) -> Column:
     def judge(texts: pa.Array) -> pa.StructArray:
         def per_text(rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:

@@ -1,40 +1,17 @@
-"""What a task does for the Jaccard join: shingle texts, and build, probe and open groups."""
+"""What a task does for the Jaccard join: build, probe and open groups."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from lendspark.llm.arrays import expand, lists, mix, offsets_of, run_starts, struct
-from lendspark.llm.text import TextBytes, Tokens
+from lendspark.llm.arrays import expand, lists, offsets_of, struct
 
 GROUP_TYPE = "struct<union: array<long>, nodes: array<long>, sizes: array<long>, cells: array<int>>"
 COLUMNS_AT_ONCE = 2048
 
 
-def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct shingles each text has, and their hashes, ascending text by text."""
-    words = TextBytes(pc.ascii_lower(texts)).tokens()
-    n_words = np.bincount(words.rows, minlength=len(texts))
-    offsets = offsets_of(np.maximum(n_words - size + 1, n_words > 0))
-    rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
-
-    widths = np.minimum(n_words, size)
-    hashes = np.empty(len(rows), np.uint64)
-    for width in set(widths.tolist()) - {0}:
-        chosen = widths[words.rows] == width
-        shingles, _ = Tokens(words.hashes[chosen], words.rows[chosen]).ngrams(width)
-        hashes[widths[rows] == width] = mix(shingles.hashes)
-
-    for start, end in pairwise(offsets.tolist()):
-        hashes[start:end].sort()
-    distinct = run_starts(hashes + rows.astype(np.uint64))
-    return np.bincount(rows[distinct], minlength=len(texts)), hashes[distinct]
-
-
 class Group(NamedTuple):
     """Similar sets, stored as the union of their tokens and each one's places in that union."""
 

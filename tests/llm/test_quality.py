@@ -86,6 +86,36 @@ def test_a_clean_text_stays_however_many_unlabelled_copies_it_has(spark):
         assert among_copies["log_ratio"] == pytest.approx(alone["log_ratio"], abs=0.01)
 
 
+def test_a_family_of_unlabelled_near_copies_is_judged_like_one_text(spark):
+    clean = [prose(seed, 120) for seed in range(400)]
+    popular = " ".join(f"{prose(-n, 1)} name{n}" for n in range(60))
+    junk = prose("junk", 120).replace(" ", " $$$ ")
+
+    def edited(text, number):
+        found = words(text)
+        found[number % len(found)] = prose(f"edit {number}", 1)
+        return " ".join(found)
+
+    family = [edited(text, number) for text in (popular, junk) for number in range(400)]
+    raw, trusted = documents(spark, [*clean, *family]), documents(spark, clean[:200])
+
+    kept = quality.keep_good(raw, quality.fit_quality_model(raw, trusted))
+
+    assert sorted(column(kept, "doc_id")) == list(range(800))
+
+
+def test_copies_are_counted_but_texts_that_only_share_a_footer_are_not(spark):
+    text, footer = prose("text", 200), prose("footer", 12)
+    related = [text, text, text.upper(), f"{text} more", "two words", "two words"]
+    others = [None, None, "", "", *(f"{prose(seed, 200)} {footer}" for seed in range(50))]
+    docs = documents(spark, [*related, *others])
+
+    counts = quality.copy_counts(docs)
+
+    found = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash").join(counts, "text_hash")
+    assert dict(found.select("doc_id", "count").collect()) == dict(enumerate([4, 4, 4, 4, 2, 2]))
+
+
 def test_the_limits_of_the_plain_rules_are_inclusive(spark):
     def text(n_unique, repeated=""):
         return f"{repeated} {' '.join(f'w{n}' for n in range(n_unique))} {repeated}"
