@@ -22,16 +22,25 @@ REACH = 200
 
 
 class Detector(NamedTuple):
-    """Finds the leftmost non-overlapping matches of `pattern`, and drops those failing `check`."""
+    """Finds the leftmost non-overlapping matches of `pattern`, and drops those failing `check`.
+
+    Every match must contain one of the `clues`, which are far quicker to look for than a pattern.
+    """
 
     kind: str
     role: str
     pattern: str
     check: str = ""
     weak: bool = False
+    clues: tuple[str, ...] = ("",)
+
+    def occurs_in(self, text: Column) -> Column:
+        """Whether the pattern has a match. It is tried only on texts that have a clue."""
+        return reduce(or_, map(text.contains, self.clues)) & text.rlike(self.pattern)
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_SIGNS = (":", "=")
 _VALUE = r"""[^\s"',;<>\[\]]+"""
 _NAME_START = "(?i)(?<![a-z])"
 
@@ -41,11 +50,14 @@ DETECTORS = (
         SECRET,
         f"(?i)(?:password|passwd|secret|token|api_?key){_IS}[A-Za-z0-9+/_.=-]+",
         check=f"^[A-Za-z_]+{_IS}[A-Za-z0-9+/_.=-]{{6}}",
+        clues=_SIGNS,
     ),
-    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
+    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", clues=("AKIA",)),
     Detector("hex", SECRET, "[0-9a-f]{24,}"),
     # In scheme://user:password@host, all three parts are there by construction.
-    Detector("userinfo", SECRET, r"""(?<=://)[^\s"'<>/?#@:]*+:[^\s"'<>/?#@]++(?=@)"""),
+    Detector(
+        "userinfo", SECRET, r"""(?<=://)[^\s"'<>/?#@:]*+:[^\s"'<>/?#@]++(?=@)""", clues=("://",)
+    ),
     Detector(
         "opaque",
         SECRET,
@@ -58,6 +70,7 @@ DETECTORS = (
         SECRET,
         f"{_NAME_START}(?:pwd|pin|pass(?:phrase|code)?|(?:secret|private)_?key){_IS}{_VALUE}",
         weak=True,
+        clues=_SIGNS,
     ),
     Detector(
         "account",
@@ -129,7 +142,7 @@ def _may_hold_secret(detectors: Sequence[Detector]) -> Column:
     """Nothing is reported in a text that has neither a strong candidate nor a possible secret."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     deciding = [found for found in detectors if found.role == SECRET or not found.weak]
-    return reduce(or_, [text.rlike(found.pattern) for found in deciding], F.lit(False))
+    return reduce(or_, [found.occurs_in(text) for found in deciding], F.lit(False))
 
 
 def _reported(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:

@@ -116,3 +116,14 @@ def test_redaction_masks_exactly_the_reported_spans(spark):
 
     expected = map(masked, records(secrets.find_secrets(docs)))
     assert sorted(redacted, key=repr) == sorted(expected, key=repr) and redacted.count("█") == 4
+
+
+def test_clues_rule_out_no_text_that_a_pattern_matches(spark):
+    parts = ["Token", "pwd", ":", "=", " ", '"', "abcdef", "db://", "me:pw@", ACCESS, HEX, OPAQUE]
+    texts = ["".join(random.Random(n).choices(parts, k=n % 7)) for n in range(2_000)]
+    docs = documents(spark, texts)
+
+    for detector in secrets.DETECTORS:
+        matching = column(docs.where(docs.text.rlike(detector.pattern)), "doc_id")
+        assert column(docs.where(detector.occurs_in(docs.text)), "doc_id") == matching
+        assert matching or detector.clues == ("",)
