@@ -31,6 +31,7 @@ SEED = 7
 _LEVELS = "value_levels"
 _FEATURES = "_features"
 _WEIGHT = "_weight"
+_SHARE = "_share"
 _VALIDATES = "_validates"
 
 
@@ -115,7 +116,19 @@ def _cells(
     )
     # Bootstrap samples are drawn per partition, so the layout must follow from the data alone.
     partitions = 1 + math.isqrt(min(encoding.row_count, math.prod(encoding.level_counts))) // 50
-    return _assembled(cells.repartition(partitions, *keys).sortWithinPartitions(*keys), encoding)
+    ordered = cells.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return _assembled(_in_shares(ordered), encoding)
+
+
+def _in_shares(cells: DataFrame) -> DataFrame:
+    """Cut a cell of n rows into about log2(n) even shares, whose weights add up to n.
+
+    A bootstrap draws each share on its own. A third of the trees would miss an uncut cell
+    altogether, however much of the book it holds.
+    """
+    shares = F.ceil(F.log2(F.greatest(_WEIGHT, F.lit(2))))
+    cut = cells.withColumn(_SHARE, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return cut.withColumn(_WEIGHT, F.floor((F.col(_WEIGHT) + F.col(_SHARE)) / shares)).drop(_SHARE)
 
 
 def _assembled(levels: DataFrame, encoding: Encoding) -> DataFrame:

@@ -207,6 +207,17 @@ def test_the_chosen_forest_also_learns_from_the_validation_rows(spark):
     assert chances.min()[1] > chances.max()[0] + 0.3
 
 
+def test_a_book_of_few_kinds_of_loans_gets_the_rate_of_each_kind(spark):
+    safe, risky = (1_000, 12, 5, 900, "Low", "A"), (90_000, 48, 15, 400, "High", "B")
+    rows = [(*safe, 0)] * 900 + [(*safe, 1)] * 100 + [(*risky, 0)] * 200 + [(*risky, 1)] * 800
+    loans = frame(spark, TRAINING_SET, [(f"A{number}", *row) for number, row in enumerate(rows)])
+
+    scored = table(default_model.predict(default_model.fit(loans), loans))
+
+    chances = scored.groupby("risk_tier").default_probability.mean().to_dict()
+    assert chances == pytest.approx({"Low": 0.1, "High": 0.8}, abs=0.05)
+
+
 def test_weighting_defaults_flags_more_loans(spark):
     loans = made_up_loans(
         spark, lambda loan, rng: rng.random() < (950 - loan["credit_score"]) / 2_000
