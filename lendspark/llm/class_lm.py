@@ -3,10 +3,10 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Both factors are add-half estimates, and each class keeps a share for unknown words. The classes
-come from exchange clustering. Frequent words are moved one by one. Rarer ones say too little about
-their neighbours for that, so those that end alike move together. Every word, however rare, is
-emitted by its own exact count: the most frequent from a table that tasks carry, all others through
-a join with the whole vocabulary.
+come from exchange clustering. All frequent words, however many, are moved one by one. Rarer ones
+say too little about their neighbours for that, so those that end alike move together. Every word,
+however rare, is emitted by its own exact count. Tasks carry the counts and units of the most
+frequent words, and all others get theirs through a join with the whole vocabulary.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and then one end of text.
 """
@@ -18,12 +18,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.llm.arrays import lists, places_among, struct
-from lendspark.llm.exchange import BLOCK_TYPE, bigram_blocks, cluster, context_table
-from lendspark.llm.frames import scan_texts, settle, sliced_udf, whole_text
+from lendspark.llm.arrays import lists, offsets_of, places_among, struct
+from lendspark.llm.exchange import BLOCK_TYPE, Layout, bigram_blocks, cluster, context_table
+from lendspark.llm.frames import release_memory, scan_texts, settle, sliced_udf, whole_text
 from lendspark.llm.text import TextBytes
 
 PRIOR = 0.5
@@ -34,32 +34,30 @@ ENDING_BYTES = 3
 LONGEST_CARRIED_WORD = 64
 SLICE_BYTES = 1 << 21
 
+_RARE_TYPE = "rare array<struct<at: int, word: string>>"
+
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end of text and the frequent words, by falling count. The first have their own unit."""
+    """The words that tasks carry, with their counts and units.
+
+    `own_units` counts all words that have a unit to themselves, whether they are carried or not.
+    """
 
     words: pa.Array
     counts: np.ndarray
+    units: np.ndarray
     own_units: int
 
-    @property
-    def units(self) -> int:
-        return self.own_units + ENDINGS
-
-    def units_of(self, words: pa.Array) -> np.ndarray:
-        """Each word's own unit, or else the one that it shares with all that end like it."""
-        own = pc.index_in(words, self.words[: self.own_units]).fill_null(-1).to_numpy()
-        text = TextBytes(words)
-        ends = text.offsets[1:] - 1
-        endings = text.spans(np.maximum(ends - ENDING_BYTES, text.offsets[:-1]), ends).hashes
-        shared = self.own_units + (endings % np.uint64(ENDINGS)).astype(np.int64)
-        return np.where(own >= 0, own, shared)
+    def units_of(self, words: pa.Array, places: np.ndarray | None = None) -> np.ndarray:
+        """The unit of each distinct word if it is carried, or else that of its ending."""
+        places = places_among(words, self.words) if places is None else places
+        return np.where(places >= 0, self.units[places], self.own_units + _endings(words))
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """Every training `word` with its `count`, each unit's class, and the counts per class."""
+    """Every training `word` with its `count` and own `unit`, units' classes, and class counts."""
 
     vocabulary: DataFrame
     lexicon: Lexicon
@@ -76,15 +74,14 @@ def fit_class_model(
     docs: DataFrame,
     classes: int = 64,
     rounds: int = 10,
-    clustered_words: int = 12_288,
     min_count: int = 10,
     carried_words: int = 1 << 18,
 ) -> ClassModel:
     """Count all words and bigrams of all texts, and cluster them.
 
-    Up to `clustered_words` words seen `min_count` times get a unit of their own. Tasks carry the
-    counts of at most `carried_words`. A null text is an empty one, which is one end of text. With
-    no texts at all, every class is equally likely.
+    Every word seen `min_count` times gets a unit of its own. Tasks carry at most `carried_words`,
+    which spares those a join and has no effect on the result. A null text is an empty one, which
+    is one end of text. With no texts at all, every class is equally likely.
     """
     if classes < 2:
         raise ValueError(f"classes must be at least 2, not {classes}")
@@ -95,16 +92,18 @@ def fit_class_model(
             yield pa.record_batch({"word": words, "count": np.bincount(stream)})
 
     partial = scan_texts(docs, count_words, "word string, count long", SLICE_BYTES)
-    vocabulary = settle(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    lexicon = _lexicon(vocabulary, carried_words, clustered_words, min_count)
+    counted = settle(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    vocabulary, own_units = _with_units(counted, min_count)
+    lexicon = _lexicon(vocabulary, carried_words, own_units)
+    layout = Layout(own_units + ENDINGS, counted.agg(F.sum("count")).first()[0] or 0)
 
-    def count_bigrams(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
-        streams = (lexicon.units_of(words)[stream] for words, stream, _ in map(_tokenize, slices))
-        return bigram_blocks(streams, lexicon.units)
+    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        streams = (_amended(*batch.columns, np.dtype(np.int32)) for batch in batches)
+        return bigram_blocks(streams, layout)
 
-    partial = scan_texts(docs, count_bigrams, BLOCK_TYPE, SLICE_BYTES)
-    contexts = context_table(partial, lexicon.units)
-    assignment, transitions = cluster(contexts, lexicon.units, classes, rounds)
+    partial = _unit_streams(docs, vocabulary, lexicon).mapInArrow(count_bigrams, BLOCK_TYPE)
+    assignment, transitions = cluster(context_table(partial, layout), layout, classes, rounds)
 
     sizes = _classify(vocabulary, lexicon, assignment).groupBy("class").count().toArrow()
     class_words = np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), classes)
@@ -132,9 +131,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     def read(texts: pa.Array) -> pa.StructArray:
         words, stream, rows = _tokenize(texts)
-        places, units = places_among(words, lexicon.words), lexicon.units_of(words)
+        places = places_among(words, lexicon.words)
         counts = np.where(places >= 0, lexicon.counts[places], 0)
-        classes, rare = assignment[units][stream], (places < 0)[stream]
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.bincount(rows, values, len(texts))
@@ -143,24 +141,32 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
             n_tokens=np.bincount(rows),
             n_known=per_text((counts > 0)[stream]).astype(np.int64),
             gain=per_text(np.log10(1 + counts / PRIOR)[stream]),
-            steps=per_text(steps[np.roll(classes, 1), classes]),
-            rare=lists(per_text(rare).astype(np.int64), words.take(stream[rare])),
+            classes=_by_text(assignment[lexicon.units_of(words, places)][stream], rows),
+            rare=_rare_tokens(words, stream, rows, places),
         )
 
-    returns = "n_tokens long, n_known long, gain double, steps double, rare array<string>"
+    @F.arrow_udf("double")
+    def sum_of_steps(classes: pa.Array, amendments: pa.Array) -> pa.Array:
+        stream = _amended(classes, amendments, assignment.dtype, assignment)
+        sizes = pc.binary_length(classes).to_numpy() // stream.itemsize
+        return pa.array(np.add.reduceat(steps[np.roll(stream, 1), stream], offsets_of(sizes)[:-1]))
+
+    returns = f"n_tokens long, n_known long, gain double, classes binary, {_RARE_TYPE}"
     sums = sliced_udf(lambda: read, returns, SLICE_BYTES)(whole_text()).alias("sums")
     row = F.monotonically_increasing_id().alias("row")
     texts = settle(docs.select("doc_id", sums).select(row, "doc_id", "sums.*"))
 
     # Rare words were taken as unknown above. The join makes up for those that are known.
     rare_gain = F.sum(F.log10(1 + F.col("count") / PRIOR)).alias("rare_gain")
-    found = texts.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word")
-    gains = found.groupBy("row").agg(F.count("*").alias("n_found"), rare_gain)
+    found = texts.select("row", F.inline("rare")).join(model.vocabulary, "word").repartition("row")
+    gains = found.groupBy("row").agg(F.count("*").alias("n_found"), rare_gain, _amendments())
 
     gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))
     score = gain + F.col("steps")
+    summed = sum_of_steps.asNondeterministic()("classes", "amendments")
     unknown = math.log10(PRIOR / (model.train_tokens + PRIOR * (model.class_words.sum() + 1)))
-    return texts.join(gains, "row", "left").select(
+    joined = texts.join(gains, "row", "left").withColumn("steps", summed)
+    return joined.select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
@@ -179,7 +185,42 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), tokens.value_parent_indices().to_numpy()
 
 
-def _lexicon(vocabulary: DataFrame, carried: int, clustered: int, min_count: int) -> Lexicon:
+def _endings(words: pa.Array) -> np.ndarray:
+    """A number below `ENDINGS` that each word shares with all that end like it."""
+    text = TextBytes(words)
+    ends = text.offsets[1:] - 1
+    endings = text.spans(np.maximum(ends - ENDING_BYTES, text.offsets[:-1]), ends).hashes
+    return (endings % np.uint64(ENDINGS)).astype(np.int64)
+
+
+def _own_or_shared(words: pa.Array, units: pa.Array, own_units: int) -> np.ndarray:
+    own = units.fill_null(-1).to_numpy()
+    return np.where(own >= 0, own, own_units + _endings(words))
+
+
+def _with_units(counted: DataFrame, min_count: int) -> tuple[DataFrame, int]:
+    """Add each word's own `unit`, null if it has none, and say how many there are.
+
+    The end of text has unit 0, and the words seen `min_count` times follow by falling count.
+    """
+    is_end = F.col("word") == END
+    frequent = (F.col("count") >= min_count) & ~is_end
+    ordered = counted.where(frequent).orderBy(F.desc("count"), "word")
+    numbers = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    ordered = settle(ordered.withColumns(numbers))
+
+    # Rows are numbered without gaps within a partition, so each partition needs just a shift.
+    parts = sorted(ordered.groupBy("part").agg(F.min("row"), F.count("*")).collect())
+    shifts, own_units = [0] * (parts[-1]["part"] + 1 if parts else 1), 1
+    for part, first, size in parts:
+        shifts[part] = own_units - first
+        own_units += size
+    unit = (F.col("row") + F.lit(shifts)[F.col("part")]).cast("int").alias("unit")
+    others = counted.where(~frequent).withColumn("unit", F.when(is_end, 0))
+    return ordered.select("word", "count", unit).union(others), own_units
+
+
+def _lexicon(vocabulary: DataFrame, carried: int, own_units: int) -> Lexicon:
     """Collect the words above the lowest count that leaves no more than `carried` of them."""
     short = vocabulary.where(F.octet_length("word") <= LONGEST_CARRIED_WORD)
     # n tokens have fewer than sqrt(2n) different counts.
@@ -188,18 +229,71 @@ def _lexicon(vocabulary: DataFrame, carried: int, clustered: int, min_count: int
     too_many = spectrum["count"].to_numpy()[np.cumsum(spectrum["words"].to_numpy()) > carried]
     chosen = (F.col("count") > int(too_many.max(initial=0))) | (F.col("word") == END)
 
-    table = short.where(chosen).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    ends, words = table.filter(pc.field("word") == END), table.filter(pc.field("word") != END)
-    counts = words["count"].to_numpy()
-    return Lexicon(
-        pa.concat_arrays([pa.array([END]), *words["word"].cast(pa.string()).chunks]),
-        np.concatenate([[ends["count"].to_numpy().sum()], counts]),
-        1 + min(clustered, int((counts >= min_count).sum())),
-    )
+    table = short.where(chosen).toArrow()
+    if not len(table):
+        table = pa.table({"word": [END], "count": [0], "unit": [0]})
+    words = table["word"].cast(pa.string()).combine_chunks()
+    units = _own_or_shared(words, table["unit"].combine_chunks(), own_units).astype(np.int32)
+    return Lexicon(words, table["count"].to_numpy(), units, own_units)
+
+
+def _unit_streams(docs: DataFrame, vocabulary: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each text's `units` as far as tasks know them, and `amendments` for its other words."""
+
+    def read(texts: pa.Array) -> pa.StructArray:
+        words, stream, rows = _tokenize(texts)
+        places = places_among(words, lexicon.words)
+        units = lexicon.units_of(words, places).astype(np.int32)[stream]
+        return struct(units=_by_text(units, rows), rare=_rare_tokens(words, stream, rows, places))
+
+    coded = sliced_udf(lambda: read, f"units binary, {_RARE_TYPE}", SLICE_BYTES)(whole_text())
+    row = F.monotonically_increasing_id().alias("row")
+    texts = settle(docs.select(coded.alias("coded")).select(row, "coded.*"))
+    own = vocabulary.where(F.col("unit").isNotNull())
+    found = texts.select("row", F.inline("rare")).join(own, "word").repartition("row")
+    amendments = settle(found.groupBy("row").agg(_amendments()))
+    return texts.join(amendments, "row", "left").select("units", "amendments")
+
+
+def _by_text(values: np.ndarray, rows: np.ndarray) -> pa.Array:
+    """The values of each text's tokens, as bytes."""
+    offsets = (offsets_of(np.bincount(rows)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _rare_tokens(
+    words: pa.Array, stream: np.ndarray, rows: np.ndarray, places: np.ndarray
+) -> pa.ListArray:
+    """For each text, every `word` that tasks do not carry and the position it stands `at`."""
+    rare, starts = np.flatnonzero((places < 0)[stream]), offsets_of(np.bincount(rows))[:-1]
+    tokens = struct(at=(rare - starts[rows[rare]]).astype(np.int32), word=words.take(stream[rare]))
+    return lists(np.bincount(rows[rare], minlength=len(starts)), tokens)
+
+
+def _amendments() -> Column:
+    """Of a text's rare tokens, those that turn out to have a unit of their own."""
+    amendment = F.when(F.col("unit").isNotNull(), F.struct("at", "unit"))
+    return F.collect_list(amendment).alias("amendments")
+
+
+def _amended(
+    texts: pa.Array, amendments: pa.Array, dtype: np.dtype, value_of: np.ndarray | None = None
+) -> np.ndarray:
+    """Undo `_by_text`, and put in each amended unit, or else its entry in `value_of`."""
+    stream = np.frombuffer(bytearray().join(texts.to_pylist()), dtype)
+    starts = offsets_of(pc.binary_length(texts).to_numpy() // dtype.itemsize)[:-1]
+    starts = np.repeat(starts, amendments.value_lengths().fill_null(0).to_numpy())
+    at, units = (field.to_numpy() for field in amendments.flatten().flatten())
+    stream[starts + at] = units if value_of is None else value_of[units]
+    return stream
 
 
 def _classify(vocabulary: DataFrame, lexicon: Lexicon, assignment: np.ndarray) -> DataFrame:
-    def classes(words: pa.Array) -> pa.Array:
-        return pa.array(assignment[lexicon.units_of(words)])
+    own_units = lexicon.own_units
+
+    @F.arrow_udf("long")
+    def classes(words: pa.Array, units: pa.Array) -> pa.Array:
+        return pa.array(assignment[_own_or_shared(words, units, own_units)], pa.int64())
 
-    return vocabulary.withColumn("class", sliced_udf(lambda: classes, "long", SLICE_BYTES)("word"))
+    return vocabulary.select("word", "count", classes("word", "unit").alias("class"))

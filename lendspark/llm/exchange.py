@@ -4,41 +4,59 @@ Units, which stand for words, are moved between classes so as to raise the likel
 bigram model of Brown et al. (1992). Unit 0 is the end of a text and has class 0 to itself.
 
 Bigram counts live in a table of blocks. A block holds, for some units, the sparse counts of all
-that follows and precedes them, so a task can weigh every move of those units on its own.
+that follows and precedes them, so a task can weigh every move of those units on its own. Only
+the units' classes, a byte each for up to 256 classes, are collected and sent to every task.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial as bind
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.llm.arrays import lists, mix, run_starts, sum_by_key
+from lendspark.llm.arrays import mix, run_starts, sum_by_key
 from lendspark.llm.frames import settle
 
-BLOCKS = 512
-BLOCK_TYPE = "block int, keys array<long>, counts array<long>"
+FEWEST_BLOCKS = 512
+TOKENS_PER_BLOCK = 1 << 19
+BLOCK_TYPE = "block int, size long, packed binary"
 PENDING_KEYS = 1 << 21
+WEIGHED_AT_ONCE = 256
 
 Counts = tuple[np.ndarray, np.ndarray]
 
 
-def bigram_blocks(streams: Iterable[np.ndarray], units: int) -> Iterator[pa.RecordBatch]:
+class Layout(NamedTuple):
+    """Units are dealt in turn to blocks, of which a larger corpus has more."""
+
+    units: int
+    tokens: int
+
+    @property
+    def blocks(self) -> int:
+        return max(FEWEST_BLOCKS, self.tokens // TOKENS_PER_BLOCK)
+
+
+def bigram_blocks(streams: Iterable[np.ndarray], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Count the bigrams in streams of whole texts' units, a few million at a time."""
-    pairs = (stream * units + np.roll(stream, -1) for stream in streams)
+    pairs = (stream.astype(np.int64) * layout.units + np.roll(stream, -1) for stream in streams)
     for pending in _batched(pairs, len):
-        keys, counts = np.unique(np.concatenate(pending), return_counts=True)
-        yield from _into_blocks(keys, counts, units)
+        counted = np.unique(np.concatenate(pending), return_counts=True)
+        pending.clear()
+        yield from _into_blocks(*counted, layout.units, layout.blocks)
 
 
-def context_table(partial: DataFrame, units: int) -> DataFrame:
+def context_table(partial: DataFrame, layout: Layout) -> DataFrame:
     """Sum the tasks' blocks, and file each bigram under both of its units.
 
     A key is unit * 2 * units + neighbour, plus `units` if the neighbour comes first. The first sum
     is salted, since even one block of a large corpus is too much for a task.
     """
+    units = layout.units
 
     def both_ways(keys: np.ndarray, counts: np.ndarray) -> Counts:
         first, second = np.divmod(keys, units)
@@ -46,27 +64,38 @@ def context_table(partial: DataFrame, units: int) -> DataFrame:
         return np.concatenate(filed), np.tile(counts, 2)
 
     partitions = int(partial.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(F.size("keys"), F.get("keys", 0)), F.lit(-(-partitions // BLOCKS)))
-    filed = _sum_blocks(partial.repartition("block", salt), units, both_ways)
-    return settle(_sum_blocks(filed.repartition("block"), units, lambda *sums: sums))
+    salt = F.pmod(F.xxhash64("packed"), F.lit(-(-partitions // layout.blocks)))
+    filed = _sum_blocks(partial.repartition("block", salt), layout, both_ways)
+    return settle(_sum_blocks(filed.repartition("block"), layout, lambda *sums: sums))
 
 
 def cluster(
-    contexts: DataFrame, units: int, classes: int, rounds: int
+    contexts: DataFrame, layout: Layout, classes: int, rounds: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's class, and the counts of class bigrams under that assignment.
 
     In a round, a random share of the units each move to their best class, all judging by the same
-    counts. If that lowers the likelihood, the round is undone and the share is halved.
+    counts. If that lowers the likelihood, the round is undone and the share is halved. A closing
+    round takes all the units that no round that was kept has drawn.
     """
-    assignment = np.concatenate([[0], 1 + np.arange(units - 1) % (classes - 1)])
-    transitions, share = _transitions(contexts, assignment, classes), 0.5
-    for number in range(rounds):
-        draws = mix(np.arange(number * units, (number + 1) * units, dtype=np.uint64)) / 2.0**64
-        proposal = _best_classes(contexts, assignment, transitions, draws < share)
-        counted = _transitions(contexts, proposal, classes)
+    in_turn = np.arange(1, classes).astype(np.min_scalar_type(classes - 1))
+    assignment = np.insert(np.resize(in_turn, layout.units - 1), 0, 0)
+    transitions, share = _transitions(contexts, layout, assignment, classes), 0.5
+    kept = []
+
+    def drawn(members: np.ndarray, number: int, share: float) -> np.ndarray:
+        return mix((number * layout.units + members).astype(np.uint64)) / 2.0**64 < share
+
+    def left_out(members: np.ndarray) -> np.ndarray:
+        return ~np.any([was_drawn(members) for was_drawn in kept], axis=0)
+
+    for number in range(rounds + 1 if rounds else 0):
+        may_move = bind(drawn, number=number, share=share) if number < rounds else left_out
+        proposal = _best_classes(contexts, layout, assignment, transitions, may_move)
+        counted = _transitions(contexts, layout, proposal, classes)
         if log_likelihood(counted) >= log_likelihood(transitions):
             assignment, transitions = proposal, counted
+            kept.append(may_move)
         else:
             share /= 2
     return assignment, transitions
@@ -78,34 +107,65 @@ def log_likelihood(transitions: np.ndarray) -> float:
 
 
 def move_gains(
-    transitions: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, doubled: float
+    transitions: np.ndarray,
+    own: np.ndarray,
+    after: np.ndarray,
+    before: np.ndarray,
+    doubled: np.ndarray,
 ) -> np.ndarray:
     """What a unit, once taken out of its class, would add to the likelihood in each class.
 
     `after` and `before` count the classes of the other units beside it, and `doubled` the times
-    that it follows itself.
+    that it follows itself. Given a row for each of several units, it returns a row for each.
     """
-    rest = transitions.copy()
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= doubled
-    count, totals = after.sum() + doubled, transitions.sum(axis=1)
-    totals[own] -= count
-
-    base = _n_log_n(rest)
-    gains = _n_log_n(rest + after) - base + _n_log_n(rest.T + before) - base.T
-    np.fill_diagonal(gains, _n_log_n(rest.diagonal() + after + before + doubled) - base.diagonal())
-    return gains.sum(axis=1) - 2 * (_n_log_n(totals + count) - _n_log_n(totals))
+    shape, own, doubled = after.shape, np.atleast_1d(own), np.reshape(doubled, (-1, 1))
+    after, before = np.atleast_2d(after, before)
+    is_own = own[:, None] == np.arange(len(transitions))
+    inside, count = after + before + doubled, after.sum(axis=1, keepdims=True) + doubled
+    gains = (
+        _gains_towards_others(transitions, own, after, before)
+        + _gains_towards_others(transitions.T, own, before, after)
+        + _growth(transitions.diagonal() - is_own * inside, inside)
+        - 2 * _growth(transitions.sum(axis=1) - is_own * count, count)
+    )
+    return gains.reshape(shape)
+
+
+def _gains_towards_others(
+    transitions: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray
+) -> np.ndarray:
+    """The part of `move_gains` that lies in the steps from the new class to a different one."""
+    classes = len(transitions)
+    is_own = own[:, None] == np.arange(classes)
+    foreign = np.where(is_own, 0, after)
+    # Most units meet a class just a few times, so each pair of class and count is weighed once.
+    unit, met = np.nonzero((foreign > 0) | is_own)
+    pairs = foreign[unit, met].astype(np.int64) * classes + met
+    pairs, which = np.unique(pairs, return_inverse=True)
+    times, met = np.divmod(pairs, classes)
+    terms = _growth(transitions.T[met], times[:, None])
+    terms[np.arange(len(met)), met] = 0
+    gains = np.add.reduceat(terms[which], run_starts(unit))
+    # The column and the row of a unit's own class still hold its counts.
+    gains += _growth(transitions.T[own] - before, after[is_own][:, None])
+    gains[is_own] = _growth(transitions[own] - foreign, foreign).sum(axis=1)
+    return gains
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _transitions(contexts: DataFrame, assignment: np.ndarray, classes: int) -> np.ndarray:
+def _transitions(
+    contexts: DataFrame, layout: Layout, assignment: np.ndarray, classes: int
+) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((classes, classes))
-        for members, after, _, doubled in _class_contexts(batches, assignment, classes):
+        for members, after, _, doubled in _class_contexts(batches, layout, assignment, classes):
             np.add.at(sums, assignment[members], after)
             np.add.at(sums, (assignment[members], assignment[members]), doubled)
         yield pa.record_batch({"cell": np.arange(sums.size), "count": sums.ravel()})
@@ -117,42 +177,50 @@ def _transitions(contexts: DataFrame, assignment: np.ndarray, classes: int) -> n
 
 
 def _best_classes(
-    contexts: DataFrame, assignment: np.ndarray, transitions: np.ndarray, movable: np.ndarray
+    contexts: DataFrame,
+    layout: Layout,
+    assignment: np.ndarray,
+    transitions: np.ndarray,
+    may_move: Callable[[np.ndarray], np.ndarray],
 ) -> np.ndarray:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = assignment.copy()
-        for block in _class_contexts(batches, assignment, len(transitions)):
-            for unit, after, before, doubled in zip(*block):
-                if unit and movable[unit] and after.any():
-                    gains = move_gains(transitions, assignment[unit], after, before, doubled)
-                    chosen[unit] = 1 + gains[1:].argmax()
-        moved = np.flatnonzero(chosen != assignment)
-        yield pa.record_batch({"unit": moved, "target": chosen[moved]})
-
-    moves = contexts.mapInArrow(choose, "unit long, target long").toArrow()
+        for members, *counts in _class_contexts(batches, layout, assignment, len(transitions)):
+            chosen = assignment[members]
+            movable = np.flatnonzero((members > 0) & may_move(members) & counts[0].any(axis=1))
+            for first in range(0, len(movable), WEIGHED_AT_ONCE):
+                some = movable[first : first + WEIGHED_AT_ONCE]
+                gains = move_gains(transitions, chosen[some], *(each[some] for each in counts))
+                chosen[some] = 1 + gains[:, 1:].argmax(axis=1)
+            yield pa.record_batch({"block": members[:1], "chosen": [chosen.tobytes()]})
+
     proposal = assignment.copy()
-    proposal[moves["unit"].to_numpy()] = moves["target"].to_numpy()
+    for block, chosen in contexts.mapInArrow(choose, "block long, chosen binary").collect():
+        proposal[block :: layout.blocks] = np.frombuffer(chosen, assignment.dtype)
     return proposal
 
 
 def _class_contexts(
-    batches: Iterator[pa.RecordBatch], assignment: np.ndarray, classes: int
+    batches: Iterator[pa.RecordBatch], layout: Layout, assignment: np.ndarray, classes: int
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """For each block: its units, and for each of them the arguments of `move_gains`."""
-    units, width = len(assignment), 2 * classes + 1
-    column_of = np.concatenate([assignment, classes + assignment])
+    units = layout.units
     for block, keys, counts in _rows(batches):
-        members = np.arange(block, units, BLOCKS)
-        unit = keys // (2 * units)
-        neighbour = keys - unit * (2 * units)
-        column = np.where(neighbour == unit, width - 1, column_of[neighbour])
-        counts = np.where(neighbour == unit + units, 0, counts)
-        sums = np.bincount(unit // BLOCKS * width + column, counts, len(members) * width)
-        sums = sums.reshape(-1, width)
-        yield members, sums[:, :classes], sums[:, classes:-1], sums[:, -1]
-
-
-def _sum_blocks(dealt: DataFrame, units: int, refile: Callable[..., Counts]) -> DataFrame:
+        members = np.arange(block, units, layout.blocks)
+        # Keys ascend, so each member has a run of what follows it and one of what precedes it.
+        lowest = (2 * units * members[:, None] + [0, units]).ravel()
+        sizes = np.diff(np.searchsorted(keys, lowest), append=len(keys))
+        cells = np.repeat(np.arange(len(lowest)) * classes, sizes)
+        cells += assignment[keys - np.repeat(lowest, sizes)]
+        sums = np.bincount(cells, counts, len(lowest) * classes).reshape(-1, 2, classes)
+
+        itself = lowest[::2] + members
+        at = np.minimum(np.searchsorted(keys, itself), len(keys) - 1)
+        doubled = np.where(keys[at] == itself, counts[at], 0.0)
+        sums[np.arange(len(members)), :, assignment[members]] -= doubled[:, None]
+        yield members, sums[:, 0], sums[:, 1], doubled
+
+
+def _sum_blocks(dealt: DataFrame, layout: Layout, refile: Callable[..., Counts]) -> DataFrame:
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
         for _, rows in groupby(_rows(batches), lambda row: row[0]):
             total = []
@@ -162,7 +230,9 @@ def _sum_blocks(dealt: DataFrame, units: int, refile: Callable[..., Counts]) ->
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pending in _batched(totals(batches), lambda part: len(part[0])):
-            yield from _into_blocks(*map(np.concatenate, zip(*pending)), 2 * units)
+            keys, counts = map(np.concatenate, zip(*pending))
+            pending.clear()
+            yield from _into_blocks(keys, counts, 2 * layout.units, layout.blocks)
 
     return dealt.sortWithinPartitions("block").mapInArrow(add_up, BLOCK_TYPE)
 
@@ -179,16 +249,23 @@ def _batched(parts: Iterable, size_of: Callable) -> Iterator[list]:
         yield pending
 
 
-def _into_blocks(keys: np.ndarray, counts: np.ndarray, per_unit: int) -> Iterator[pa.RecordBatch]:
-    block = (keys // per_unit % BLOCKS).astype(np.int16)
+def _into_blocks(
+    keys: np.ndarray, counts: np.ndarray, per_unit: int, blocks: int
+) -> Iterator[pa.RecordBatch]:
+    """A row per block, with the gaps between its ascending keys and their counts, compressed."""
+    block = (keys // per_unit % blocks).astype(np.min_scalar_type(blocks))
     order = np.argsort(block, kind="stable")
     for part in np.split(order, run_starts(block[order])[1:]):
-        listed = [lists([len(part)], values[part]) for values in (keys, counts)]
+        part = part[np.argsort(keys[part], kind="stable")]
+        plain = np.concatenate([np.diff(keys[part], prepend=0), counts[part]], dtype="<i8")
+        packed = pa.compress(plain, "zstd", asbytes=True)
         number = block[part[:1]].astype(np.int32)
-        yield pa.record_batch([number, *listed], ["block", "keys", "counts"])
+        yield pa.record_batch({"block": number, "size": [plain.nbytes], "packed": [packed]})
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for block, keys, counts in zip(*batch.columns):
-            yield block.as_py(), keys.values.to_numpy(), counts.values.to_numpy()
+        for block, size, packed in zip(*batch.columns):
+            plain = pa.decompress(packed.as_buffer(), size.as_py(), "zstd")
+            gaps, counts = np.frombuffer(plain, "<i8").reshape(2, -1)
+            yield block.as_py(), np.cumsum(gaps), counts

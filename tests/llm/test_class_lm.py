@@ -70,6 +70,7 @@ def test_scores_are_those_of_the_class_model_however_many_words_tasks_carry(spar
 
     every = sorted({token for text in training + others for token in tokens(text)})
     class_of = dict(zip(every, model.assignment[model.lexicon.units_of(pa.array(every))]))
+    class_of |= {row["word"]: row["class"] for row in records(class_lm.word_classes(model))}
 
     def steps(text):
         classes = [class_of[token] for token in tokens(text)]
@@ -102,6 +103,26 @@ def test_exchange_finds_planted_word_classes(spark):
     assert forwards < 14 and backwards > 1_000
 
 
+def test_every_frequent_word_is_classed_by_its_own_contexts(spark):
+    # Made-up words that all end alike, of two kinds that only their neighbours tell apart.
+    texts = [f"{kind}< {kind}{n}ing {kind}> " * 10 for kind in "ab" for n in range(7_000)]
+    docs = documents(spark, texts)
+
+    models = [class_lm.fit_class_model(docs, 12, 20, carried_words=n) for n in (1 << 18, 100)]
+
+    carried, joined = (
+        {row["word"]: row["class"] for row in records(class_lm.word_classes(model))}
+        for model in models
+    )
+    assert carried == joined
+    first, second = ({joined[f"{kind}{n}ing"] for n in range(7_000)} for kind in "ab")
+    assert first.isdisjoint(second)
+    for model in models:
+        assert sorted(column(model.vocabulary, "unit")) == list(range(14_005))
+    scores = [column(class_lm.score_texts(docs, m).orderBy("doc_id"), "score") for m in models]
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     rng = np.random.default_rng(0)
     stream, assignment = rng.integers(9, size=400), rng.integers(4, size=9)
