@@ -8,8 +8,8 @@ the columns that it was given, and an empty input gives an empty result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm import jaccard, language, quality, secrets
-from lendspark.llm.queries import packing_plan, read_table
+from lendspark.llm import jaccard, language, packing, quality, secrets
+from lendspark.llm.queries import read_table, token_pieces
 from lendspark.sources.scratch import stage
 
 
@@ -35,8 +35,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2,048 tokens."""
-    return packing_plan(docs)
+    """Tokenize the documents and place their pieces in sequences of 2,048 tokens.
+
+    Each piece keeps its token `ids`, so `packing.assemble_sequences` needs only this result.
+    """
+    return packing.pack_pieces(token_pieces(docs))
 
 
 STAGES = [

@@ -84,8 +84,12 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
-    pieces = packing.cut_pieces(docs, PACKING_TOKENIZER)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack_pieces(token_pieces(docs).drop("ids"))
+
+
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of each document, with their token `ids` and a checksum of those."""
+    return packing.cut_pieces(docs, PACKING_TOKENIZER).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def class_lm_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The pipeline on planted cases, and what every operator and stage does with awkward tables."""
 
 from collections import Counter
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,20 @@ def test_every_stage_takes_awkward_tables(spark, tmp_path, name, apply, rows):
     assert name == "sequence_packing" or result.dtypes == docs.dtypes
 
 
+def test_the_sequences_can_be_built_from_the_last_stage_alone(spark, tmp_path):
+    docs = documents(spark, [prose(n, size) for n, size in enumerate([3_000, 300, 200, 0])])
+
+    packed = stage(corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)))
+
+    sequences, rebuilt = by_key(packing.assemble_sequences(packed), "sequence_id"), {}
+    for row in records(packed):
+        ids = sequences[row["sequence_id"]]["ids"][4 * row["offset"] :][: 4 * row["length"]]
+        assert crc32(ids) == row["ids_crc32"]
+        rebuilt[row["doc_id"], row["piece"]] = ids
+    cut = records(packing.cut_pieces(docs, queries.PACKING_TOKENIZER))
+    assert rebuilt == {(row["doc_id"], row["piece"]): row["ids"] for row in cut}
+
+
 def test_each_stage_removes_or_mends_its_planted_cases(spark, tmp_path):
     clean = [(n, prose(n, 120, "ab"[n % 2] * 2), "ab"[n % 2] * 2) for n in range(60)]
     junk = [(100 + n, prose(-n, 120).replace(" ", " $$$ "), "aa") for n in range(1, 9)]
