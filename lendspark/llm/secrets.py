@@ -1,9 +1,9 @@
 """Secret scanning that links the parts of multipart credentials. It runs wholly in the JVM.
 
 Some strings are secrets on sight. Others, such as a user name, a host or a random-looking word,
-matter only in company. So every candidate gets a role, and an interval join pairs secrets with
-the identifiers and endpoints near them in the same scope: a paragraph or an `[ini]` section. A
-weak candidate is reported only if it has such a partner.
+matter only in company. So every candidate gets a role, and secrets are linked with the identifiers
+and endpoints of their scope: a paragraph or an `[ini]` section. A weak candidate is reported only
+if it has such a link, at whatever distance. An interval join lists the nearby ones as its partners.
 """
 
 from collections.abc import Sequence
@@ -25,6 +25,8 @@ class Detector(NamedTuple):
     """Finds the leftmost non-overlapping matches of `pattern`, and drops those failing `check`.
 
     Every match must contain one of the `clues`, which are far quicker to look for than a pattern.
+    A `named` secret says what it is, as in `pwd=...`, so it links even with a part it overlaps.
+    Any other may be a mere piece of that part, such as the path of a URL.
     """
 
     kind: str
@@ -33,6 +35,7 @@ class Detector(NamedTuple):
     check: str = ""
     weak: bool = False
     clues: tuple[str, ...] = ("",)
+    named: bool = False
 
     def occurs_in(self, text: Column) -> Column:
         """Whether the pattern has a match. It is tried only on texts that have a clue."""
@@ -51,6 +54,7 @@ DETECTORS = (
         f"(?i)(?:password|passwd|secret|token|api_?key){_IS}[A-Za-z0-9+/_.=-]+",
         check=f"^[A-Za-z_]+{_IS}[A-Za-z0-9+/_.=-]{{6}}",
         clues=_SIGNS,
+        named=True,
     ),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", clues=("AKIA",)),
     Detector("hex", SECRET, "[0-9a-f]{24,}"),
@@ -71,6 +75,7 @@ DETECTORS = (
         f"{_NAME_START}(?:pwd|pin|pass(?:phrase|code)?|(?:secret|private)_?key){_IS}{_VALUE}",
         weak=True,
         clues=_SIGNS,
+        named=True,
     ),
     Detector(
         "account",
@@ -146,15 +151,32 @@ def _may_hold_secret(detectors: Sequence[Detector]) -> Column:
 
 
 def _reported(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
-    """One row per strong or partnered candidate."""
+    """One row per strong or linked candidate."""
     if reach < 1:
         raise ValueError(f"reach must be positive, not {reach}")
-    parts = stage(_candidates(docs.where(_may_hold_secret(detectors)), detectors))
-    linked = parts.join(_partners(parts, reach), ["document", "detector", "start"], "left")
-    reported = linked.where(~F.col("weak") | F.col("partners").isNotNull())
+    candidates = _candidates(docs.where(_may_hold_secret(detectors)), detectors)
+    parts = stage(candidates.withColumn("linked", _is_linked()).where("linked OR NOT weak"))
+    reported = parts.join(_partners(parts, reach), ["document", "detector", "start"], "left")
     return reported.withColumn("partners", F.coalesce("partners", F.array()))
 
 
+def _is_linked() -> Column:
+    """Whether the scope holds a complementary part. Overlapping ones need a named secret."""
+    scope, is_secret = Window.partitionBy("document", "scope"), F.col("role") == SECRET
+
+    def holds(wanted: Column) -> Column:
+        return F.bool_or(wanted).over(scope)
+
+    def holds_apart(wanted: Column) -> Column:
+        first_end = F.min(F.when(wanted, F.col("end"))).over(scope)
+        last_start = F.max(F.when(wanted, F.col("start"))).over(scope)
+        return (first_end <= F.col("start")) | (last_start >= F.col("end"))
+
+    has_other = holds_apart(~is_secret) | (F.col("named") & holds(~is_secret))
+    has_secret = holds_apart(is_secret) | holds(is_secret & F.col("named"))
+    return F.when(is_secret, has_other).otherwise(has_secret)
+
+
 def _candidates(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """One row per match, with its position and scope.
 
@@ -174,7 +196,7 @@ def _candidates(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     scope = F.count_if(ends_scope).over(Window.partitionBy("document").orderBy("start"))
     described = [
         F.lit([getattr(detector, field) for detector in every])[F.col("detector")].alias(field)
-        for field in ("kind", "role", "weak")
+        for field in ("kind", "role", "weak", "named")
     ]
     scoped = placed.withColumn("scope", scope).where(~ends_scope)
     return scoped.select("document", "scope", "detector", "start", "end", *described)
@@ -206,7 +228,7 @@ def _partners(parts: DataFrame, reach: int) -> DataFrame:
     def on_grid(rows: DataFrame, name: str, margin: int) -> DataFrame:
         first = F.floor((F.col("start") - margin) / reach)
         cells = F.explode(F.sequence(first, F.floor((F.col("end") + margin) / reach)))
-        part = F.struct("detector", "start", "end").alias(name)
+        part = F.struct("detector", "start", "end", "named").alias(name)
         return rows.select("document", "scope", cells.alias("cell"), part)
 
     is_secret = F.col("role") == SECRET
@@ -214,7 +236,8 @@ def _partners(parts: DataFrame, reach: int) -> DataFrame:
     others = on_grid(parts.where(~is_secret), "other", 0)
     secret, other = F.col("secret"), F.col("other")
     distance = F.greatest(secret["start"] - other["end"], other["start"] - secret["end"])
-    pairs = secrets.join(others, ["document", "scope", "cell"]).where(distance.between(0, reach))
+    is_near = (distance <= reach) & (secret["named"] | (distance >= 0))
+    pairs = secrets.join(others, ["document", "scope", "cell"]).where(is_near)
 
     both_ways = [
         F.struct(part.alias("part"), partner["start"].alias("partner"))

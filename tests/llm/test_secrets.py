@@ -31,7 +31,7 @@ LINKED = {
     f"{ACCESS}\n\n{OPAQUE}": ["access"],
     f"{ACCESS}\n[other]\n{OPAQUE}": ["access"],
     f"{ACCESS}{' ' * 200}{OPAQUE}": ["access", "opaque"],
-    f"{ACCESS}{' ' * 201}{OPAQUE}": ["access"],
+    f"{ACCESS}{' ' * 201}{OPAQUE}": ["access", "opaque"],
     f"{OPAQUE}{' ' * 200}{ACCESS}": ["opaque", "access"],
     "host=db.example.test\nuser=ann\npwd=abc": ["host", "account", "passcode"],
     "host=db.example.test user=ann": [],
@@ -78,7 +78,7 @@ def test_the_query_matches_a_plain_scan(spark, tmp_path, sample, corpus):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in sure)
 
 
-def test_weak_parts_are_reported_only_with_a_partner_in_reach_and_scope(spark):
+def test_weak_parts_are_reported_only_with_a_complementary_part_in_scope(spark):
     found = by_key(secrets.find_secrets(documents(spark, list(LINKED))), "text")
 
     assert {text: [s["kind"] for s in row["secrets"]] for text, row in found.items()} == LINKED
@@ -86,6 +86,28 @@ def test_weak_parts_are_reported_only_with_a_partner_in_reach_and_scope(spark):
     assert [part["partners"] for part in parts] == [[30], [30], [0, 21]]
 
 
+def test_a_named_secret_is_linked_with_the_parts_that_it_overlaps(spark):
+    # Made-up logins.
+    texts = ["jdbc:mysql://db.example.test/loans?user=ann&pwd=hunter2x", "pwd=hunter2x&user=ann"]
+    docs = documents(spark, texts)
+
+    found = by_key(secrets.find_secrets(docs), "doc_id")
+
+    parts = [(span["kind"], span["partners"]) for span in found[0]["secrets"]]
+    assert parts == [("url", [44]), ("account", [44]), ("passcode", [5, 35])]
+    assert sorted(column(secrets.redact_secrets(docs), "text")) == ["[SECRET]", "jdbc:[SECRET]"]
+
+
+def test_distant_parts_of_one_section_are_masked_but_not_listed_as_partners(spark):
+    # Made-up settings.
+    layout = "[default]\n{}\n# " + "remark " * 500 + "\naws_secret_access_key = {}\n[other]\npin=1"
+    docs = documents(spark, [layout.format(name, OPAQUE) for name in (ACCESS, "user=ann")])
+
+    for row in records(secrets.find_secrets(docs)):
+        assert [span["partners"] for span in row["secrets"]] == [[], []]
+    assert column(secrets.redact_secrets(docs, mask="█"), "text") == [layout.format("█", "█")] * 2
+
+
 def test_a_connection_string_loses_its_login_and_leaves_the_digest_alone(spark, tmp_path):
     texts = ["amqp://ann:made:up@example.test/jobs"]
 
