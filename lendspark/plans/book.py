@@ -25,6 +25,7 @@ class Recipe(NamedTuple):
     inputs: Sequence[str]
     key: Sequence[str] = ()
     partition: str | None = None
+    rebalance: bool = True
 
 
 RECIPES = {
@@ -36,7 +37,11 @@ RECIPES = {
         partition="application_month",
     ),
     "silver_transactions": Recipe(
-        SILVER, silver.clean_transactions, ["raw_transactions"], partition="transaction_month"
+        SILVER,
+        silver.clean_transactions,
+        ["raw_transactions"],
+        partition="transaction_month",
+        rebalance=False,
     ),
     "gold_loan_performance": Recipe(
         GOLD,

@@ -94,7 +94,9 @@ class Build:
             return
         try:
             rows = recipe.build(*(self.tables[needed] for needed in recipe.inputs))
-            self.tables[name] = target.replace(rows, self._deliveries, recipe.key, recipe.partition)
+            self.tables[name] = target.replace(
+                rows, self._deliveries, recipe.key, recipe.partition, recipe.rebalance
+            )
         except Exception as error:
             log.error("could not build %s: %s", name, error)
             self.failures[name] = error
@@ -245,5 +247,5 @@ def list_unused_folders(spark: SparkSession, store: str) -> DataFrame:
 
 def _rebuild(spark: SparkSession, source: str, store: str | None, name: str) -> DataFrame:
     book, target = LoanBook(spark, source), Store(spark, store).table(layer_of(name), name)
-    rows, recipe = book.derive(name), RECIPES[name]
-    return target.replace(rows, book.batches_behind(name), recipe.key, recipe.partition)
+    rows, batches, recipe = book.derive(name), book.batches_behind(name), RECIPES[name]
+    return target.replace(rows, batches, recipe.key, recipe.partition, recipe.rebalance)

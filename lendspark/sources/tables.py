@@ -16,6 +16,8 @@ from lendspark.sources.versions import VERSION, Versions
 # rewritten only a few times, and small batches never cause a large table to be rewritten.
 MERGE_RATIO = 8
 ROWS_PER_KEYED_FILE = 1_000_000
+OPEN_FILES = 64
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _FILE_SINK_LOG = "_spark_metadata"
 _REMOVED = "_removed"
@@ -112,13 +114,17 @@ class Table:
         deliveries: Iterable[Delivery] = (),
         key: Sequence[str] = (),
         partition: str | None = None,
+        rebalance: bool = True,
     ) -> DataFrame:
         """Make `rows` the whole content, and return the table as stored.
 
         `deliveries` are those that the rows include. All others are forgotten with the old rows.
+        Without `rebalance`, rows are not shuffled by `partition`: each task writes a file for each
+        value that it meets. That suits a large table that comes straight from a scan.
         """
         contents = _Contents(rows.schema.jsonValue(), list(key), [], dict(deliveries), partition)
-        contents.writes.append(self._write(in_key_order(rows, key[0]) if key else rows, contents))
+        rows = in_key_order(rows, key[0]) if key else rows
+        contents.writes.append(self._write(rows, contents, rebalance=rebalance))
         self._publish(contents)
         return self.read()
 
@@ -217,14 +223,20 @@ class Table:
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*schema.names) if contents.partition else rows
 
-    def _write(self, rows: DataFrame, contents: _Contents, is_upsert: bool = False) -> _Write:
+    def _write(
+        self, rows: DataFrame, contents: _Contents, is_upsert: bool = False, rebalance: bool = True
+    ) -> _Write:
         if VERSION in rows.columns:
             raise ValueError(f"the column name '{VERSION}' is reserved in stored tables")
         version, key, ranges = self._versions.next_number(), contents.key, None
         path = self._versions.path_of(version)
         if partition := contents.partition:
-            # Rebalancing gives files of even size: it gathers small values and splits large ones.
-            rows.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
+            if rebalance:
+                # This gives files of even size: it gathers small values and splits large ones.
+                rows = rows.hint("rebalance", partition)
+            else:
+                _keep_files_open(rows.sparkSession)
+            rows.write.partitionBy(partition).parquet(path)
         else:
             rows.write.option("maxRecordsPerFile", ROWS_PER_KEYED_FILE if key else 0).parquet(path)
             if key:
@@ -236,6 +248,16 @@ class Table:
         self._versions.publish(versions[-1], asdict(contents), versions)
 
 
+def _keep_files_open(spark: SparkSession) -> None:
+    """Let a task write to several partitions at once, unless the session has its own limit.
+
+    Spark would otherwise sort all of a task's rows first, and spill them. Now it sorts only what
+    is left when the limit is reached. The setting stays, as writes under way may count on it.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+
+
 def _without_superseded(rows: DataFrame, upserted: DataFrame, key: list[str]) -> DataFrame:
     """Drop the rows whose key was upserted in a later version."""
     latest = upserted.groupBy(*key).agg(F.max(VERSION).alias(VERSION)).alias("latest")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from lendspark.cli import entry_points
 from lendspark.operators.relational import left_join_many, lookup, with_keys_of
-from lendspark.sources.store import Store
-from tests.support import final_plan, frame
+from lendspark.plans import layers
+from lendspark.plans.book import LoanBook
+from lendspark.sources.store import SILVER, Store
+from tests.support import assert_same_rows, defined_rows, final_plan, frame
 
 
 @pytest.fixture
@@ -108,6 +110,31 @@ def test_a_filter_on_the_month_opens_only_its_folder(spark, awkward, store, name
     assert re.search(rf"PartitionFilters: \[[^]]*{month}#\d+ = 2024-03-01", plan)
 
 
+@pytest.mark.parametrize("way", ["alone", "in a build"])
+def test_transactions_are_cleaned_and_stored_without_a_shuffle(
+    spark, awkward, store, configure, way
+):
+    # Listing many folders would be a job of its own.
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"})
+    raw = {"raw_transactions": LoanBook(spark, awkward).table("raw_transactions")}
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    context.setLocalProperty("spark.jobGroup.id", store)
+    try:
+        if way == "alone":
+            layers.silver_transactions(spark, awkward, store)
+        else:
+            layers.Build(raw, Store(spark, store)).run(SILVER)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    stored = Store(spark, store).table(SILVER, "silver_transactions").read()
+    assert_same_rows(stored, defined_rows("silver_transactions", awkward))
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(store))
+    assert [len(job.stageIds) for job in jobs] == [1]
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
+
+
 def test_a_key_filter_and_an_upserted_table_split_a_hot_key(
     spark, store, as_if_large, configure, monkeypatch
 ):
