@@ -16,6 +16,9 @@ from lendspark.sources.versions import VERSION, Versions
 # rewritten only a few times, and small batches never cause a large table to be rewritten.
 MERGE_RATIO = 8
 ROWS_PER_KEYED_FILE = 1_000_000
+# Replaced versions stay on disk, so small files are worth more here than Snappy's speed.
+COMPRESSION = "zstd"
+COMPRESSION_SETTING = "spark.sql.parquet.compression.codec"
 OPEN_FILES = 64
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -230,15 +233,17 @@ class Table:
             raise ValueError(f"the column name '{VERSION}' is reserved in stored tables")
         version, key, ranges = self._versions.next_number(), contents.key, None
         path = self._versions.path_of(version)
+        codec = self.spark.conf.get(COMPRESSION_SETTING, COMPRESSION)
         if partition := contents.partition:
             if rebalance:
                 # This gives files of even size: it gathers small values and splits large ones.
                 rows = rows.hint("rebalance", partition)
             else:
                 _keep_files_open(rows.sparkSession)
-            rows.write.partitionBy(partition).parquet(path)
+            rows.write.partitionBy(partition).parquet(path, compression=codec)
         else:
-            rows.write.option("maxRecordsPerFile", ROWS_PER_KEYED_FILE if key else 0).parquet(path)
+            writer = rows.write.option("maxRecordsPerFile", ROWS_PER_KEYED_FILE if key else 0)
+            writer.parquet(path, compression=codec)
             if key:
                 ranges = key_ranges(self.spark.read.schema(rows.schema).parquet(path), key[0])
         return _Write(version, is_upsert, self._versions.size_of(f"{VERSION}={version}"), ranges)

@@ -44,6 +44,25 @@ def test_a_failed_write_leaves_the_old_rows_and_does_not_block_the_next(table, r
     assert content(table) == [("c", 3)]
 
 
+@pytest.mark.parametrize("layout", [{}, {"key": ["key"]}, {"partition": "key"}])
+@pytest.mark.parametrize("chosen, expected", [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_every_version_is_stored_with_zstd_unless_the_session_names_a_codec(
+    spark, store, layout, chosen, expected
+):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    table = Store(session, store).table("gold", "things")
+
+    for value in (1, 2):
+        table.replace(frame(session, "key string, value int", [("a", value)]), **layout)
+
+    files = [pq.read_metadata(file) for file in Path(store).rglob("*.parquet")]
+    codecs = [file.row_group(0).column(0).compression for file in files if file.num_rows]
+    assert codecs == [expected] * 2
+    assert content(table) == [("a", 2)]
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table, rows):
     earlier = table.replace(rows(("a", 1)))
 
