@@ -13,7 +13,9 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and then
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lendspark.llm.arrays import lists, offsets_of, places_among, struct
 from lendspark.llm.exchange import BLOCK_TYPE, Layout, bigram_blocks, cluster, context_table
-from lendspark.llm.frames import release_memory, scan_texts, settle, sliced_udf, whole_text
+from lendspark.llm.frames import release_memory, scan_texts, settle, settled, sliced_udf, whole_text
 from lendspark.llm.text import TextBytes
 
 PRIOR = 0.5
@@ -33,6 +35,7 @@ ENDINGS = 4096
 ENDING_BYTES = 3
 LONGEST_CARRIED_WORD = 64
 SLICE_BYTES = 1 << 21
+JOIN_WAVES = 2
 
 _RARE_TYPE = "rare array<struct<at: int, word: string>>"
 
@@ -97,13 +100,10 @@ def fit_class_model(
     lexicon = _lexicon(vocabulary, carried_words, own_units)
     layout = Layout(own_units + ENDINGS, counted.agg(F.sum("count")).first()[0] or 0)
 
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
-        streams = (_amended(*batch.columns, np.dtype(np.int32)) for batch in batches)
-        return bigram_blocks(streams, layout)
-
-    partial = _unit_streams(docs, vocabulary, lexicon).mapInArrow(count_bigrams, BLOCK_TYPE)
-    assignment, transitions = cluster(context_table(partial, layout), layout, classes, rounds)
+    with _joined_bigrams(docs, vocabulary, lexicon, layout) as joined:
+        partial = _carried_bigrams(docs, lexicon, layout).union(joined)
+        with settled(context_table(partial, layout)) as contexts:
+            assignment, transitions = cluster(contexts, layout, classes, rounds)
 
     sizes = _classify(vocabulary, lexicon, assignment).groupBy("class").count().toArrow()
     class_words = np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), classes)
@@ -157,9 +157,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     texts = settle(docs.select("doc_id", sums).select(row, "doc_id", "sums.*"))
 
     # Rare words were taken as unknown above. The join makes up for those that are known.
-    rare_gain = F.sum(F.log10(1 + F.col("count") / PRIOR)).alias("rare_gain")
-    found = texts.select("row", F.inline("rare")).join(model.vocabulary, "word").repartition("row")
-    gains = found.groupBy("row").agg(F.count("*").alias("n_found"), rare_gain, _amendments())
+    gains = _rare_gains(texts, model.vocabulary)
 
     gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))
     score = gain + F.col("steps")
@@ -237,22 +235,60 @@ def _lexicon(vocabulary: DataFrame, carried: int, own_units: int) -> Lexicon:
     return Lexicon(words, table["count"].to_numpy(), units, own_units)
 
 
-def _unit_streams(docs: DataFrame, vocabulary: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each text's `units` as far as tasks know them, and `amendments` for its other words."""
+def _carried_bigrams(docs: DataFrame, lexicon: Lexicon, layout: Layout) -> DataFrame:
+    """Blocks of the bigrams of two carried words, which tasks count straight from the texts."""
+
+    def read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, stream, _ = _tokenize(texts)
+        places = places_among(words, lexicon.words)
+        is_carried = (places >= 0)[stream]
+        return lexicon.units[places][stream], is_carried & np.roll(is_carried, -1)
+
+    def count(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+        return bigram_blocks(map(read, slices), layout)
+
+    return scan_texts(docs, count, BLOCK_TYPE, SLICE_BYTES)
+
+
+@contextmanager
+def _joined_bigrams(
+    docs: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, layout: Layout
+) -> Iterator[DataFrame]:
+    """Blocks of all other bigrams, whose rare words get their units through a join.
+
+    Only an excerpt of each text waits for that join: its rare words, their neighbours and its end.
+    The bits of a rare word's unit are inverted there, to tell it from the neighbours.
+    """
 
     def read(texts: pa.Array) -> pa.StructArray:
         words, stream, rows = _tokenize(texts)
         places = places_among(words, lexicon.words)
-        units = lexicon.units_of(words, places).astype(np.int32)[stream]
-        return struct(units=_by_text(units, rows), rare=_rare_tokens(words, stream, rows, places))
+        units = lexicon.units_of(words, places).astype(np.int32)
+        units = np.where(places < 0, ~units, units)[stream]
+        kept = (units <= 0) | np.roll(units < 0, 1) | np.roll(units < 0, -1)
+        rare = _rare_tokens(words, stream[kept], rows[kept], places)
+        return struct(units=_by_text(units[kept], rows[kept]), rare=rare)
+
+    def restore(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        units = _amended(*batch.columns, np.dtype(np.int32))
+        is_rare = units < 0
+        return np.where(is_rare, ~units, units), is_rare | np.roll(is_rare, -1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        return bigram_blocks(map(restore, batches), layout)
 
     coded = sliced_udf(lambda: read, f"units binary, {_RARE_TYPE}", SLICE_BYTES)(whole_text())
     row = F.monotonically_increasing_id().alias("row")
-    texts = settle(docs.select(coded.alias("coded")).select(row, "coded.*"))
-    own = vocabulary.where(F.col("unit").isNotNull())
-    found = texts.select("row", F.inline("rare")).join(own, "word").repartition("row")
-    amendments = settle(found.groupBy("row").agg(_amendments()))
-    return texts.join(amendments, "row", "left").select("units", "amendments")
+    excerpts = docs.select(coded.alias("coded")).select(row, "coded.*").where(F.size("rare") > 0)
+    own = vocabulary.where(F.col("unit").isNotNull()).withColumn("unit", F.bitwise_not("unit"))
+    with ExitStack() as files:
+        with settled(excerpts) as texts:
+            found = texts.select("row", F.inline("rare")).join(own, "word").repartition("row")
+            with settled(found.groupBy("row").agg(_amendments())) as amendments:
+                amended = texts.join(amendments, "row", "left").select("units", "amendments")
+                blocks = files.enter_context(settled(amended.mapInArrow(count, BLOCK_TYPE)))
+        yield blocks
 
 
 def _by_text(values: np.ndarray, rows: np.ndarray) -> pa.Array:
@@ -271,6 +307,22 @@ def _rare_tokens(
     return lists(np.bincount(rows[rare], minlength=len(starts)), tokens)
 
 
+def _rare_gains(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each `row` with known rare words: their number, their gain and their amendments.
+
+    The join shuffles a row for every rare token, which takes more disk than any other step. So the
+    texts go through it in waves, and the shuffles of one are freed before the next begins.
+    """
+    rare_gain = F.sum(F.log10(1 + F.col("count") / PRIOR)).alias("rare_gain")
+
+    def of_wave(number: int) -> DataFrame:
+        tokens = texts.where(F.col("row") % JOIN_WAVES == number).select("row", F.inline("rare"))
+        found = tokens.join(vocabulary, "word").repartition("row").groupBy("row")
+        return settle(found.agg(F.count("*").alias("n_found"), rare_gain, _amendments()))
+
+    return reduce(DataFrame.union, map(of_wave, range(JOIN_WAVES)))
+
+
 def _amendments() -> Column:
     """Of a text's rare tokens, those that turn out to have a unit of their own."""
     amendment = F.when(F.col("unit").isNotNull(), F.struct("at", "unit"))

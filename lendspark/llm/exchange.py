@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.llm.arrays import mix, run_starts, sum_by_key
-from lendspark.llm.frames import settle
 
 FEWEST_BLOCKS = 512
 TOKENS_PER_BLOCK = 1 << 19
-BLOCK_TYPE = "block int, size long, packed binary"
+BLOCK_TYPE = "block int, size long, width int, packed binary"
 PENDING_KEYS = 1 << 21
 WEIGHED_AT_ONCE = 256
 
@@ -41,10 +40,18 @@ class Layout(NamedTuple):
         return max(FEWEST_BLOCKS, self.tokens // TOKENS_PER_BLOCK)
 
 
-def bigram_blocks(streams: Iterable[np.ndarray], layout: Layout) -> Iterator[pa.RecordBatch]:
-    """Count the bigrams in streams of whole texts' units, a few million at a time."""
-    pairs = (stream.astype(np.int64) * layout.units + np.roll(stream, -1) for stream in streams)
-    for pending in _batched(pairs, len):
+def bigram_blocks(
+    streams: Iterable[tuple[np.ndarray, np.ndarray]], layout: Layout
+) -> Iterator[pa.RecordBatch]:
+    """Count bigrams in streams of texts' units, a few million at a time.
+
+    Each stream comes with flags on the first units of the bigrams to count.
+    """
+    pairs = (
+        (stream.astype(np.int64) * layout.units + np.roll(stream, -1))[wanted]
+        for stream, wanted in streams
+    )
+    for pending in _batched(filter(len, pairs), len):
         counted = np.unique(np.concatenate(pending), return_counts=True)
         pending.clear()
         yield from _into_blocks(*counted, layout.units, layout.blocks)
@@ -66,7 +73,7 @@ def context_table(partial: DataFrame, layout: Layout) -> DataFrame:
     partitions = int(partial.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.pmod(F.xxhash64("packed"), F.lit(-(-partitions // layout.blocks)))
     filed = _sum_blocks(partial.repartition("block", salt), layout, both_ways)
-    return settle(_sum_blocks(filed.repartition("block"), layout, lambda *sums: sums))
+    return _sum_blocks(filed.repartition("block"), layout, lambda *sums: sums)
 
 
 def cluster(
@@ -252,20 +259,35 @@ def _batched(parts: Iterable, size_of: Callable) -> Iterator[list]:
 def _into_blocks(
     keys: np.ndarray, counts: np.ndarray, per_unit: int, blocks: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row per block, with the gaps between its ascending keys and their counts, compressed."""
+    """A row per block, with the gaps between its ascending keys and their counts, compressed.
+
+    Most of these numbers are small, so all lowest bytes come first, then all second ones, up to
+    the `width` of the largest number.
+    """
     block = (keys // per_unit % blocks).astype(np.min_scalar_type(blocks))
     order = np.argsort(block, kind="stable")
     for part in np.split(order, run_starts(block[order])[1:]):
         part = part[np.argsort(keys[part], kind="stable")]
         plain = np.concatenate([np.diff(keys[part], prepend=0), counts[part]], dtype="<i8")
-        packed = pa.compress(plain, "zstd", asbytes=True)
-        number = block[part[:1]].astype(np.int32)
-        yield pa.record_batch({"block": number, "size": [plain.nbytes], "packed": [packed]})
+        width = (int(plain.max()).bit_length() + 7) // 8
+        planes = plain.view(np.uint8).reshape(-1, 8)[:, :width].flatten("F")
+        yield pa.record_batch(
+            {
+                "block": block[part[:1]].astype(np.int32),
+                "size": [planes.nbytes],
+                "width": np.array([width], np.int32),
+                "packed": [pa.compress(planes, "zstd", asbytes=True)],
+            }
+        )
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for block, size, packed in zip(*batch.columns):
-            plain = pa.decompress(packed.as_buffer(), size.as_py(), "zstd")
-            gaps, counts = np.frombuffer(plain, "<i8").reshape(2, -1)
+        for block, size, width, packed in zip(*batch.columns):
+            planes = pa.decompress(packed.as_buffer(), size.as_py(), "zstd")
+            planes = np.frombuffer(planes, np.uint8).reshape(width.as_py(), -1)
+            plain = np.zeros((planes.shape[1], 8), np.uint8)
+            for place, plane in enumerate(planes):
+                plain[:, place] = plane
+            gaps, counts = plain.view("<i8").reshape(2, -1)
             yield block.as_py(), np.cumsum(gaps), counts

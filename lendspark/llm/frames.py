@@ -2,13 +2,14 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.llm.text import SLICE_BYTES, slices
-from lendspark.sources.scratch import stage
+from lendspark.sources.scratch import stage, temporary_path
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -83,17 +84,24 @@ def scan_texts(
     return scan_rows(texts, lambda parts: summarise(part["text"] for part in parts), returns, limit)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Stage rows, and have Spark free the shuffles behind them now instead of at some later GC."""
     conf = rows.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP_SETTING)
     conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return stage(rows)
+        return stage(rows, path)
     finally:
         conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+@contextmanager
+def settled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Settle rows for the length of a block, after which their own files are freed as well."""
+    with temporary_path(rows.sparkSession) as path:
+        yield settle(rows, path)
+
+
 def spare_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid.uuid4().hex}"

@@ -1,6 +1,9 @@
 """Small operations on whichever file system Spark is set up for (HDFS, object stores, local)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +31,16 @@ class Folder:
         self.create()
         self._fs.deleteOnExit(self._child(""))
 
+    @contextmanager
+    def temporary_path(self) -> Iterator[str]:
+        """A path to write to, in a new subfolder that is removed at the end of the block."""
+        own = Folder(self.spark, f"{self.path}/{uuid4().hex}")
+        own.create_for_this_run()
+        try:
+            yield f"{own.path}/rows"
+        finally:
+            self._fs.delete(own._child(""), True)
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder exists at this relative path."""
         return self._fs.exists(self._child(name))

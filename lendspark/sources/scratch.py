@@ -1,6 +1,7 @@
 """Working space on storage that all executors share and that outlives any one of them."""
 
 import uuid
+from contextlib import AbstractContextManager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,19 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_own_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def temporary_path(spark: SparkSession) -> AbstractContextManager[str]:
+    """The same, for files that are needed only until the end of a block."""
+    return Folder(spark, _own_folder(spark, shared_folder(spark))).temporary_path()
+
+
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once for several readers, by writing them to the shared folder.
 
     Unlike a cache, the files survive the loss of executors, and their size tells Spark whether
     they are small enough to broadcast.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from lendspark.llm import class_lm, exchange, queries
+from lendspark.sources.scratch import shared_folder
 from tests.llm.corpus import documents, odd_rows, prose, texts_of, words, write_corpus
 from tests.support import assert_same_rows, column, records
 
@@ -123,6 +125,35 @@ def test_every_frequent_word_is_classed_by_its_own_contexts(spark):
     assert scores[0] == pytest.approx(scores[1])
 
 
+@pytest.mark.parametrize("carried_words", [20, 10_000])
+def test_fitting_leaves_only_the_vocabulary_on_disk(spark, carried_words):
+    # Made-up texts of 200,000 words in all, but only 300 different ones.
+    rng, shared = random.Random(0), Path(shared_folder(spark))
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(2_000)) for _ in range(100)]
+    earlier = set(shared.rglob("*.parquet"))
+
+    model = class_lm.fit_class_model(documents(spark, texts), 4, 0, carried_words=carried_words)
+
+    assert model.train_tokens == sum(column(class_lm.word_classes(model), "count")) == 200_100
+    assert sum(file.stat().st_size for file in set(shared.rglob("*.parquet")) - earlier) < 30_000
+
+
+def test_blocks_hold_exactly_the_flagged_bigrams_however_large_their_keys():
+    layout = exchange.Layout(units=2**31 - 1, tokens=0)
+    stream = np.array([layout.units - 1, 7] * 300 + [5, 9, 0], np.int32)
+    bigrams = list(zip(stream.tolist(), np.roll(stream, -1).tolist()))
+
+    blocks = exchange.bigram_blocks([(stream, stream != 5)], layout)
+
+    found = {
+        divmod(int(key), layout.units): count
+        for _, keys, counts in exchange._rows(blocks)
+        for key, count in zip(keys, counts)
+    }
+    assert found == Counter(bigram for bigram in bigrams if bigram[0] != 5)
+    assert not list(exchange.bigram_blocks([(stream, stream < 0)], layout))
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     rng = np.random.default_rng(0)
     stream, assignment = rng.integers(9, size=400), rng.integers(4, size=9)
